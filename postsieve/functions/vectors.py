@@ -24,14 +24,17 @@ def dot(vector: str, weights: Iterable[float]) -> Column:
     return F.expr(" + ".join(products))
 
 
-def nearest_centre(coordinates: list[str], centres: Iterable[Iterable[float]]) -> Column:
-    """A struct of ``dist2`` and ``cluster`` for the nearest centre; ties go to the lower one."""
-    candidates = []
-    for cluster, centre in enumerate(centres):
+def nearest_centre(coordinates: list[str], centres: Iterable[Iterable[float]]) -> dict[str, Column]:
+    """The nearest ``cluster``, the lower one on a tie, and the squared distance ``dist2`` to it."""
+    distances = []
+    for centre in centres:
         gaps = [F.col(name) - float(at) for name, at in zip(coordinates, centre, strict=True)]
-        dist2 = sum(gap * gap for gap in gaps)
-        candidates.append(F.struct(dist2.alias("dist2"), F.lit(cluster).alias("cluster")))
-    return F.array_min(F.array(*candidates))
+        distances.append(sum(gap * gap for gap in gaps))
+    cluster, dist2 = F.lit(0), distances[0]
+    for number, distance in enumerate(distances[1:], start=1):
+        cluster = F.when(distance < dist2, number).otherwise(cluster)
+        dist2 = F.least(dist2, distance)
+    return {"cluster": cluster, "dist2": dist2}
 
 
 def plane_point(vector: str) -> dict[str, Column]:

@@ -47,7 +47,7 @@ def evaluate_on_holdout(
 ) -> DataFrame:
     """Hold out every message whose id is divisible by 11, train on the others, and score it.
 
-    Word vectors and model see the training messages only, the model one delivery at a time.
+    Word vectors and model see the training messages only, the model in ``batch_no`` order.
     """
     messages = labelled(corpus)
     is_held_out = F.col("mail_id") % HELD_OUT_ONE_IN == 0
@@ -56,7 +56,7 @@ def evaluate_on_holdout(
     with staged_batches(by_delivery(messages.where(~is_held_out))) as batches:
         embedding = learn_embedding(batches.all_rows(), stop_words, dim)
         folder.save_features(embedding)
-        folder.train(learner, batches, embedding)
+        folder.train(learner, batches.with_small_ones_joined(), embedding)
     held_out = messages.where(is_held_out).select("mail_id", "label", "text")
     scored = Classifier(embedding, *learner.models(embedding)).score(held_out)
     return save_test_results(scored.select("mail_id", "label", "score"), output_dir)
@@ -74,7 +74,7 @@ def cluster_corpus(
         embedding = learn_embedding(texts, stop_words, dim)
         plane = onto_principal_plane(embedding, texts)
         folder.save_features(plane)
-        folder.train(learner, batches, plane)
+        folder.train(learner, batches.with_small_ones_joined(), plane)
     clusterer = Clusterer(embedding, plane.axes, learner.centres(plane))
     assignments = clusterer.plot_table(messages.select("mail_id", "label", "text"), "mail_id")
     return publish(assignments, f"{output_dir}/assignments")

@@ -42,8 +42,8 @@ class Clusterer:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's point ``x1``, ``x2``, its nearest ``cluster`` and ``dist2`` to it."""
         points = self.features.project(rows, self.axes).withColumns(plane_point("projection"))
-        placed = points.withColumn("nearest", nearest_centre(["x1", "x2"], self.centres.positions))
-        return placed.select("*", "nearest.*").drop("projection", "nearest")
+        nearest = nearest_centre(["x1", "x2"], self.centres.positions)
+        return points.withColumns(nearest).drop("projection")
 
     def plot_table(self, rows: DataFrame, *keys: str) -> DataFrame:
         """What a scatter plot needs: the point, its label ``y_true`` and its cluster ``y_pred``."""

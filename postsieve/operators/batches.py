@@ -15,6 +15,9 @@ from postsieve.sources.workspace import scratch_folder
 
 # A task is worth a core from the first number of rows up, and is split beyond the second.
 ROWS_PER_TASK = (2_500, 1_000_000)
+# Small batches are joined up to this size, but a small table still gives about this many of them.
+WORTHWHILE_ROWS, LEAST_JOINED_BATCHES = 50_000, 12
+
 MESSAGE_SCHEMA = "batch bigint, place bigint, text string, label double"
 VECTOR_SCHEMA = "batch bigint, shard bigint, place bigint, feature array<float>, label double"
 
@@ -74,13 +77,17 @@ class BatchQueue:
         """Everything delivered so far."""
         return self._table.read()
 
-    def get(self, key: int) -> Batch:
-        """The waiting rows with this key."""
-        counts = self._waiting[key]
-        folders = [f"{self._table.folder(delivery)}/batch={key}" for delivery in sorted(counts)]
+    def get(self, *keys: int) -> Batch:
+        """The waiting rows with these keys as one batch, which goes by the last of them."""
+        parts = [(key, delivery) for key in keys for delivery in sorted(self._waiting[key])]
+        folders = [f"{self._table.folder(delivery)}/batch={key}" for key, delivery in parts]
         stored = StructType([field for field in self._table.schema if field.name != "batch"])
-        rows = self._table.spark.read.schema(stored).parquet(*folders)
-        return Batch(key, sum(counts.values()), rows, max(counts))
+        return Batch(
+            key=keys[-1],
+            n=sum(self._waiting[key][delivery] for key, delivery in parts),
+            rows=self._table.spark.read.schema(stored).parquet(*folders),
+            delivery=max(delivery for _, delivery in parts),
+        )
 
     def pop(self, key: int) -> Batch:
         """Like :meth:`get`, but the rows no longer count as waiting."""
@@ -91,6 +98,18 @@ class BatchQueue:
     def __iter__(self) -> Iterator[Batch]:
         return map(self.get, self.keys)
 
+    def with_small_ones_joined(self) -> Iterator[Batch]:
+        """The batches in order, where those too small to be worth a job join the next ones."""
+        enough = min(WORTHWHILE_ROWS, self.size / LEAST_JOINED_BATCHES)
+        keys, n = [], 0
+        for key in self.keys:
+            keys, n = [*keys, key], n + sum(self._waiting[key].values())
+            if n >= enough:
+                yield self.get(*keys)
+                keys, n = [], 0
+        if keys:
+            yield self.get(*keys)
+
     def _sizes(self, deliveries: list[int]) -> DataFrame:
         return self._table.read(deliveries, numbered=True).groupBy("batch", "version").count()
 

@@ -87,12 +87,12 @@ def assign(points: DataFrame, positions: np.ndarray, tasks: int | None = None) -
     return Assignment(positions, totals[:, -1].astype(np.int64), totals[:, :width], totals[:, width])
 
 
-def seed_along_principal_axis(points: DataFrame, k: int = CLUSTERS) -> Centres | None:
+def seed_along_principal_axis(points: DataFrame, width: int, k: int = CLUSTERS) -> Centres | None:
     """``k`` centres spread along the points' widest direction (after Su and Dy, 2007).
 
     This needs no random draw, and an outlier cannot become a seed. None without two distinct points.
     """
-    spread = principal_axes(points, 1)
+    spread = principal_axes(points, width, count=1)
     if spread is None:
         return None
     steps = [NormalDist().inv_cdf((i + 0.5) / k) for i in range(k)]

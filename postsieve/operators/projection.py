@@ -9,6 +9,8 @@ from postsieve.functions.arrow import to_matrix
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.partials import sum_over_partitions
 
+MIN_VARIANCE_SHARE = 1e-6
+
 
 @dataclass(frozen=True)
 class PrincipalAxes:
@@ -24,46 +26,50 @@ class PrincipalAxes:
         return self.variances / self.total_variance
 
 
-def principal_axes(rows: DataFrame, count: int = 2) -> PrincipalAxes | None:
+def principal_axes(rows: DataFrame, width: int, count: int = 2) -> PrincipalAxes | None:
     """The leading eigenvectors of the covariance matrix, or None without two distinct vectors.
 
     Each axis is signed so that its entry of largest magnitude is positive.
     """
-    vectors = rows.select("feature")
-    first = vectors.first()
-    if first is None:
-        return None
-    # Moments are taken around one of the vectors. That avoids cancellation when the spread is
-    # small beside the mean, and makes them exactly zero when all vectors are equal.
-    pivot = np.array(first.feature)
-    width = len(pivot)
-
-    def add_moments(batches, moments: np.ndarray) -> None:
-        for batch in batches:
-            shifted = np.ones((batch.num_rows, width + 1))
-            shifted[:, :width] = to_matrix(batch["feature"], width) - pivot
-            moments += shifted.T @ shifted
-
-    moments = sum_over_partitions(vectors, add_moments, (width + 1, width + 1))
-    moments /= moments[width, width]
-    shift, squares = moments[width, :width], moments[:width, :width]
-    if not squares.any():
+    mean, covariance = _mean_and_covariance(rows, np.zeros(width))
+    if covariance is None and mean.any():
+        mean, covariance = _mean_and_covariance(rows, mean)
+    if covariance is None:
         return None
-    variances, directions = np.linalg.eigh(squares - np.outer(shift, shift))
+    variances, directions = np.linalg.eigh(covariance)
     axes = directions.T[::-1][:count]
     largest = np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1)
     return PrincipalAxes(
         axes=axes * np.sign(largest),
         variances=variances[::-1][:count].clip(min=0),
         total_variance=float(variances.sum()),
-        mean=pivot + shift,
+        mean=mean,
     )
 
 
+def _mean_and_covariance(rows: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """From moments around ``origin``. There is no covariance if it is lost beside the vectors'
+    distance from there; a second pass around the mean then tells a tiny spread from none."""
+    width = len(origin)
+
+    def add_moments(batches, moments: np.ndarray) -> None:
+        for batch in batches:
+            shifted = np.ones((batch.num_rows, width + 1))
+            shifted[:, :width] = to_matrix(batch["feature"], width) - origin
+            moments += shifted.T @ shifted
+
+    moments = sum_over_partitions(rows.select("feature"), add_moments, (width + 1, width + 1))
+    moments /= max(moments[width, width], 1)
+    shift, squares = moments[width, :width], moments[:width, :width]
+    covariance = squares - np.outer(shift, shift)
+    is_precise = np.trace(covariance) > MIN_VARIANCE_SHARE * np.trace(squares)
+    return origin + shift, covariance if is_precise else None
+
+
 def onto_principal_plane(embedding: Embedding, messages: DataFrame) -> Embedding:
     """``embedding`` followed by a projection onto the two principal axes of ``messages``.
 
     If the messages do not differ, any axes are as good as others and the first two are taken.
     """
-    fitted = principal_axes(embedding.transform(messages.select("text")))
+    fitted = principal_axes(embedding.transform(messages.select("text")), embedding.width)
     return embedding.with_axes(fitted.axes if fitted else np.eye(2, embedding.width))

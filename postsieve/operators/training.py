@@ -143,7 +143,7 @@ class ClusterLearner:
         self._state = Centres.from_rows(saved)
 
     def _seeded(self, provisional: Centres, points: DataFrame) -> Centres:
-        seeds = seed_along_principal_axis(points, self._k)
+        seeds = seed_along_principal_axis(points, provisional.positions.shape[1], self._k)
         if seeds is None:
             return provisional
         nearest = squared_distances(provisional.positions, seeds.positions).argmin(axis=1)

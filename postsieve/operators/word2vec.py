@@ -1,20 +1,27 @@
-"""Learning skip-gram word vectors (Mikolov et al., 2013) from the terms of messages."""
+"""Skip-gram word vectors with negative sampling (Mikolov et al., 2013), learned across the cluster.
+
+Terms are counted, and the messages are dealt into shards of bounded size. Each shard passes once
+over its text, with vectors for its own words only. A word starts from the same values everywhere,
+so its vectors from different shards can be averaged, which one aggregation by word does.
+
+No process ever holds the whole vocabulary, which grows without end, and the result depends on the
+messages and the seed alone. MLlib's trainer has neither property: it collects the model, and its
+tasks update it concurrently.
+"""
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.text import is_stop_word, terms, tokens
+from postsieve.functions.arrow import from_matrix, list_bounds, to_lists
 from postsieve.operators.embedding import Embedding
-from postsieve.operators.ranking import count_at_place
+from postsieve.operators.lookup import TermLookup
 from postsieve.operators.terms import term_totals
-from postsieve.sources.local import local_table
 from postsieve.sources.workspace import materialize
 
 # Skip-gram settings: least occurrences of a word, context window and random seed.
@@ -22,103 +29,122 @@ MIN_COUNT = 5
 WINDOW = 5
 SEED = 42
 
-MAX_TRAINED_WORDS = 262_144
-# A partition is worth a core from the first number of terms up, and is split beyond the second.
-TERMS_PER_PARTITION = (75_000, 50_000_000)
+LEARNING_RATE = 0.5
+# Shards grow from the first number of terms to the second, and from then on only in number.
+SHARD_TERMS = (32_000, 16_000_000)
+# A tile of consecutive terms shares its negative samples, which turns the updates into small matrix
+# products (Ji et al., 2016). The vectors move once per step.
+TILE_TERMS, TILE_NEGATIVES, STEP_TERMS = 32, 8, 2_048
 
 
 class WordVectorTrainer:
     """Counts the terms of ``messages`` once, and then fits word vectors of any width to them.
 
-    MLlib keeps a copy of the whole model in every executor, and a corpus's vocabulary has no end.
-    It is therefore given the ``max_trained_words`` commonest words at most. Every other word that
-    reaches ``min_count`` gets the mean vector of the messages it occurs in (after Khodak et al.,
-    2018), computed by a join and an aggregation, so that the vocabulary stays whole.
-
     ``messages`` is read several times and should be a stored table. Its ``place`` column, a hash of
-    each message's key, fixes the order of training.
+    each message's key, decides the shards and the order within them.
     """
 
-    def __init__(
-        self,
-        messages: DataFrame,
-        stop_words: Sequence[str],
-        *,
-        min_count: int = MIN_COUNT,
-        max_trained_words: int = MAX_TRAINED_WORDS,
-    ):
+    def __init__(self, messages: DataFrame, stop_words: Sequence[str], min_count: int = MIN_COUNT):
         self._messages = messages.select("place", "text")
         self._stop_words = stop_words
-        self._counts = materialize(term_totals(messages, stop_words).where(F.col("n") >= min_count))
-        words, self._occurrences, self._highest = self._counts.agg(
-            F.count("*"), F.sum("n"), F.coalesce(F.max("n"), F.lit(0))
-        ).first()
-        self._has_rare_words = words > max_trained_words
-        self._trained_from = min_count
-        if self._has_rare_words:
-            self._trained_from = count_at_place(self._counts, max_trained_words + 1) + 1
-
-    def fit(self, dim: int, *, seed: int = SEED, partitions: int | None = None) -> Embedding:
-        """Word vectors from one pass over all terms. Their table also has each word's count ``n``.
-
-        ``partitions`` defaults to what suits the corpus and the cluster. Tasks in one executor
-        update a shared model without locks, so only a single partition repeats bit for bit.
-        """
-        vectors = self._skip_gram(dim, seed, partitions)
-        if self._has_rare_words:
-            vectors = materialize(vectors)
-            vectors = vectors.unionByName(self._from_contexts(vectors, dim, seed))
-        words = self._counts.withColumnRenamed("term", "word").join(vectors, "word")
-        feature_id = f"word2vec-{dim}-{uuid.uuid4().hex[:12]}"
-        return Embedding(materialize(words), dim, self._stop_words, feature_id)
+        counts = materialize(term_totals(messages, stop_words).where(F.col("n") >= min_count))
+        self._vocabulary = counts.withColumn("word_id", F.xxhash64("term"))
+        ids = self._vocabulary.select("term", F.array("word_id").alias("numbers"))
+        self._lookup = TermLookup(ids, 1, stop_words)
+        self._shards = _shard_count(counts.agg(F.sum("n")).first()[0] or 1)
 
-    def _skip_gram(self, dim: int, seed: int, partitions: int | None) -> DataFrame:
-        if self._highest < self._trained_from:
-            return local_table(self._messages.sparkSession, [], "word string, vector array<float>")
-        partitions = partitions or self._partitions()
-        sentences = (
-            self._messages.repartition(partitions, "place")
-            .sortWithinPartitions("place")
-            .select(terms(self._stop_words).alias("terms"))
-        )
-        model = Word2Vec(
-            vectorSize=dim,
-            minCount=self._trained_from,
-            windowSize=WINDOW,
-            maxIter=1,
-            numPartitions=partitions,
-            seed=seed,
-            inputCol="terms",
-        ).fit(sentences)
-        return model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
-
-    def _partitions(self) -> int:
-        least, most = TERMS_PER_PARTITION
-        cores = self._messages.sparkSession.sparkContext.defaultParallelism
-        return max(min(self._occurrences // least, cores), math.ceil(self._occurrences / most))
-
-    def _from_contexts(self, trained: DataFrame, dim: int, seed: int) -> DataFrame:
-        contexts = Embedding(trained, dim, self._stop_words, "contexts").transform(
-            self._messages.withColumn("tokens", F.array_distinct(tokens()))
-        )
-        uses = contexts.select("place", "feature", F.explode("tokens").alias("term"))
-        # The trained words are bounded in number, and hashed to a fixed size. They make up nearly
-        # all uses, which are shed here before any vector is shuffled.
-        common = F.broadcast(trained.select(F.md5("word").alias("digest")))
-        uses = uses.join(common, F.md5("term") == F.col("digest"), "left_anti").where(
-            ~is_stop_word(F.col("term"), self._stop_words)
-        )
-        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("feature"))))
-        means = uses.groupBy(F.col("term").alias("word")).agg(mean.alias("mean"))
+    def fit(self, dim: int, seed: int = SEED) -> Embedding:
+        """Word vectors from one pass over all terms. Their table also has each word's count ``n``."""
 
-        def with_start_value(value, position):
-            # Skip-gram starts from small random entries; a word without known contexts keeps those.
-            start = F.xxhash64("word", position, F.lit(seed)) / 2.0**64 / dim
-            return (value + start).cast("float")
+        def as_word_ids(numbers: np.ndarray):
+            return lambda hits: [to_lists(hits.bounds, numbers[hits.rows, 0])]
 
-        return means.select("word", F.transform("mean", with_start_value).alias("vector"))
+        sentences = self._lookup.encode(self._messages, as_word_ids, "word_ids array<bigint>")
+        trained = (
+            sentences.repartition(self._shards, "place")
+            .sortWithinPartitions("place")
+            .mapInArrow(
+                lambda batches: _train_shard(batches, dim, seed),
+                "word_id bigint, uses bigint, vector array<float>",
+            )
+        )
+        means = ", ".join(f"float(sum(uses * vector[{i}]) / sum(uses))" for i in range(dim))
+        vectors = trained.groupBy("word_id").agg(F.expr(f"array({means})").alias("vector"))
+        words = self._vocabulary.join(vectors, "word_id").selectExpr("term AS word", "n", "vector")
+        feature_id = f"word2vec-{dim}-{uuid.uuid4().hex[:12]}"
+        return Embedding(materialize(words), dim, self._stop_words, feature_id)
 
 
 def learn_embedding(messages: DataFrame, stop_words: Sequence[str], dim: int) -> Embedding:
     """Word vectors of width ``dim`` for ``messages``, with the default settings."""
     return WordVectorTrainer(messages, stop_words).fit(dim)
+
+
+def _shard_count(n_terms: int) -> int:
+    """About the square root of the corpus's size in small shards, as a power of two."""
+    least, most = SHARD_TERMS
+    return max(2 ** round(math.log2(n_terms / least) / 2), math.ceil(n_terms / most))
+
+
+def _train_shard(batches: Iterator[pa.RecordBatch], dim: int, seed: int) -> Iterator[pa.RecordBatch]:
+    parts = [batch["word_ids"] for batch in batches]
+    sentences = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+    encoded = sentences.flatten().dictionary_encode()
+    if len(encoded):
+        words = encoded.indices.to_numpy()
+        owners = np.repeat(np.arange(len(sentences), dtype=np.int32), np.diff(list_bounds(sentences)))
+        start = _start_vectors(encoded.dictionary.to_numpy(), dim, seed)
+        vectors = _skip_gram(words, owners, start, np.random.default_rng([seed, len(words)]))
+        columns = [encoded.dictionary, np.bincount(words), from_matrix(vectors)]
+        yield pa.record_batch(columns, ["word_id", "uses", "vector"])
+
+
+def _start_vectors(word_ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
+    """Random vectors of length about 0.6 that follow from the word, by multiplicative hashing."""
+    multipliers = np.random.default_rng(seed).integers(2**63, size=dim) | 1
+    return (word_ids[:, None] * multipliers).astype(np.float32) / (2.0**63 * math.sqrt(dim))
+
+
+def _skip_gram(
+    words: np.ndarray, owners: np.ndarray, start: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """The vectors after one pass over ``words``, where ``owners`` tells the messages apart."""
+    centres, contexts = _AdaGrad(start), _AdaGrad(np.zeros_like(start))
+    noise = np.cumsum(np.bincount(words) ** 0.75)
+    span, inner = np.arange(TILE_TERMS + 2 * WINDOW), slice(WINDOW, -WINDOW)
+    gaps = np.abs(span - span[inner, None])
+    closeness = np.float32((gaps > 0) * (WINDOW + 1 - gaps).clip(min=0) / WINDOW)
+    n_terms, margins = len(words), (WINDOW, TILE_TERMS + WINDOW)
+    words, owners = np.pad(words, margins), np.pad(owners, margins, constant_values=-1)
+
+    for first in range(0, n_terms, STEP_TERMS):
+        tiles = np.arange(first, min(first + STEP_TERMS, n_terms), TILE_TERMS)[:, None] + span
+        near, owner = words[tiles], owners[tiles]
+        negatives = np.searchsorted(noise, noise[-1] * random.random((len(tiles), TILE_NEGATIVES)))
+        sources, targets = near[:, inner], np.hstack([near, negatives])
+        # Pairs count by closeness, inside one message; a term's negatives weigh as much in all.
+        pairs = closeness * (owner[:, inner, None] == np.where(owner < 0, -2, owner)[:, None, :])
+        negative = np.repeat(pairs.sum(axis=2, keepdims=True) / TILE_NEGATIVES, TILE_NEGATIVES, axis=2)
+
+        u, v = centres.values[sources], contexts.values[targets]
+        errors = np.dstack([pairs, negative]) * (-0.5 - 0.5 * np.tanh(0.5 * u @ v.swapaxes(1, 2)))
+        errors[:, :, : len(span)] += pairs
+        centres.step(sources, errors @ v)
+        contexts.step(targets, errors.swapaxes(1, 2) @ u)
+    return centres.values
+
+
+class _AdaGrad:
+    """Vectors with a step size each (Duchi et al., 2011), so that no word is too common or too rare."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+        self._squares = np.ones(len(values), np.float32)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        dim = self.values.shape[1]
+        touched, slots = np.unique(rows.ravel(), return_inverse=True)
+        summed = np.zeros((len(touched), dim), np.float32)
+        np.add.at(summed.ravel(), (slots[:, None] * dim + np.arange(dim)).ravel(), gradients.ravel())
+        self._squares[touched] += np.einsum("ij,ij->i", summed, summed)
+        self.values[touched] += summed * (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]

@@ -95,7 +95,7 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two centres refined on all stored vectors until they settle: the yardstick for one pass."""
     schema = "cluster int, centre array<double>, n bigint, dist2_sum double, total bigint"
     with cached(tables.vectors(spark, data_dir).select("feature")) as points:
-        seeds = kmeans.seed_along_principal_axis(points)
+        seeds = kmeans.seed_along_principal_axis(points, STORED.width)
         if seeds is None:
             return local_table(spark, [], schema)
         stable = kmeans.refine_until_stable(points, seeds)

@@ -86,7 +86,7 @@ def fit_feature_chain(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_principal_axes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored vectors' two principal axes, entry by entry, with the variance each explains."""
-    fitted = principal_axes(tables.vectors(spark, data_dir))
+    fitted = principal_axes(tables.vectors(spark, data_dir), tables.FEATURE_WIDTH)
     axes = zip(fitted.axes, fitted.explained, strict=True) if fitted else []
     rows = [
         {"axis": axis, "position": position, "loading": loading, "explained": explained}
@@ -100,7 +100,7 @@ def fit_principal_axes(spark: SparkSession, data_dir: str, output_dir: str | Non
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored vector, uncentred, on the two principal axes. No rows if all vectors are equal."""
     rows = tables.vectors(spark, data_dir)
-    fitted = principal_axes(rows)
+    fitted = principal_axes(rows, tables.FEATURE_WIDTH)
     if fitted is None:
         return local_table(spark, [], "row_id bigint, label double, x1 double, x2 double")
     x1, x2 = (dot("feature", axis) for axis in fitted.axes)

@@ -15,6 +15,7 @@ from postsieve.sources.feeds import Source, arrival_second
 from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.tables import labelled
 from postsieve.sources.versioned import VersionedTable
+from postsieve.sources.workspace import cached
 from postsieve.streaming.runner import append_from_feed, run_feed
 
 VECTORS_SCHEMA = "line_id bigint, pos int, batch_start timestamp, feature array<double>, label double"
@@ -86,8 +87,8 @@ def track_frequent_terms(
     summary = VersionedTable(feed.spark, f"{output_dir}/summary", SUMMARY_SCHEMA)
 
     def merge(messages: DataFrame, delivery: int) -> None:
-        counts = term_totals(labelled(messages), stop_words, by=["class"])
-        summary.commit(delivery, merge_frequent_terms(summary.latest(), counts))
+        with cached(term_totals(labelled(messages), stop_words, by=["class"])) as counts:
+            summary.commit(delivery, merge_frequent_terms(summary.latest(), counts))
         summary.retire_snapshots()
 
     run_feed(feed, merge, output_dir, checkpoint_dir)
