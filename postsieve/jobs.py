@@ -1,20 +1,20 @@
 """End-to-end jobs on tables. Each takes its messages, an output folder and its settings.
 
 A *corpus* has the columns ``mail_id``, ``batch_no``, ``text`` and ``class``. *Training rows* come
-from :func:`~postsieve.operators.batches.by_delivery` or :func:`~postsieve.operators.batches.by_second`.
+from :func:`~postsieve.operators.batches.by_batch_no` or :func:`~postsieve.operators.batches.by_second`.
 A rerun into the same folder supersedes the earlier results and removes nothing.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.frames import union_all
 from postsieve.functions.labels import label_of, prediction_of
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import Classifier, Clusterer
-from postsieve.operators.batches import by_delivery, staged_batches
+from postsieve.operators.batches import by_batch_no, staged_batches
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.evaluation import score_per_model, summarize_models, summarize_scores
 from postsieve.operators.features import StoredVectors
@@ -24,6 +24,7 @@ from postsieve.operators.word2vec import WordVectorTrainer, learn_embedding
 from postsieve.sources.tables import labelled, spread
 from postsieve.sources.versioned import publish
 from postsieve.sources.workspace import cached
+from postsieve.threads import SparkThreads
 
 HELD_OUT_ONE_IN = 11
 
@@ -37,7 +38,7 @@ def fit_and_apply_chain(
     """
     messages = spread(labelled(corpus))
     folder = ModelFolder(corpus.sparkSession, output_dir)
-    embedding = learn_embedding(by_delivery(messages), stop_words, dim)
+    embedding = learn_embedding(by_batch_no(messages), stop_words, dim)
     folder.save_features(onto_principal_plane(embedding, messages))
     return folder.features().transform(messages.select("mail_id", "label", "text"))
 
@@ -51,14 +52,13 @@ def evaluate_on_holdout(
     """
     messages = labelled(corpus)
     is_held_out = F.col("mail_id") % HELD_OUT_ONE_IN == 0
-    folder = ModelFolder(corpus.sparkSession, output_dir)
-    learner = ClassifierLearner([algo], measure=False)
-    with staged_batches(by_delivery(messages.where(~is_held_out))) as batches:
+    with staged_batches(by_batch_no(messages.where(~is_held_out))) as batches:
         embedding = learn_embedding(batches.all_rows(), stop_words, dim)
-        folder.save_features(embedding)
-        folder.train(learner, batches.with_small_ones_joined(), embedding)
+        trained = ModelFolder(corpus.sparkSession, output_dir).train_afresh(
+            ClassifierLearner([algo], measure=False), batches.with_small_ones_joined(), embedding
+        )
     held_out = messages.where(is_held_out).select("mail_id", "label", "text")
-    scored = Classifier(embedding, *learner.models(embedding)).score(held_out)
+    scored = Classifier(embedding, *trained.models(embedding)).score(held_out)
     return save_test_results(scored.select("mail_id", "label", "score"), output_dir)
 
 
@@ -67,15 +67,14 @@ def cluster_corpus(
 ) -> DataFrame:
     """Learn word vectors, their principal plane and two centres in it, and assign every body."""
     messages = corpus.where(F.col("text").isNotNull()).withColumn("label", label_of())
-    folder = ModelFolder(corpus.sparkSession, output_dir)
-    learner = ClusterLearner(measure=False)
-    with staged_batches(by_delivery(messages).drop("label")) as batches:
+    with staged_batches(by_batch_no(messages).drop("label")) as batches:
         texts = batches.all_rows()
         embedding = learn_embedding(texts, stop_words, dim)
         plane = onto_principal_plane(embedding, texts)
-        folder.save_features(plane)
-        folder.train(learner, batches.with_small_ones_joined(), plane)
-    clusterer = Clusterer(embedding, plane.axes, learner.centres(plane))
+        trained = ModelFolder(corpus.sparkSession, output_dir).train_afresh(
+            ClusterLearner(measure=False), batches.with_small_ones_joined(), plane
+        )
+    clusterer = Clusterer(embedding, plane.axes, trained.centres(plane))
     assignments = clusterer.plot_table(messages.select("mail_id", "label", "text"), "mail_id")
     return publish(assignments, f"{output_dir}/assignments")
 
@@ -84,13 +83,12 @@ def classify_in_plane(
     training: DataFrame, test: DataFrame, output_dir: str, *, algo: str, embedding: Embedding
 ) -> DataFrame:
     """Train on the two principal components of the ``training`` rows, and score ``test`` there."""
-    folder = ModelFolder(training.sparkSession, output_dir)
-    learner = ClassifierLearner([algo], measure=False)
     with staged_batches(training) as batches:
         plane = onto_principal_plane(embedding, batches.all_rows())
-        folder.save_features(plane)
-        folder.train(learner, batches, plane)
-    classifier = Classifier(StoredVectors(plane.width), *learner.models(plane))
+        trained = ModelFolder(training.sparkSession, output_dir).train_afresh(
+            ClassifierLearner([algo], measure=False), batches, plane
+        )
+    classifier = Classifier(StoredVectors(plane.width), *trained.models(plane))
     return save_test_results(classifier.score(plane.transform(test)), output_dir)
 
 
@@ -105,24 +103,26 @@ def compare_vector_widths(
 ) -> DataFrame:
     """Train every algorithm on new word vectors of every width, and compare them on ``test``.
 
-    The models of a width are saved with their vectors under ``dim=<width>``, and the results as
+    The models of a width are saved with their vectors under ``dim-<width>``, and the results as
     ``comparison``. The messages are decoded and their terms counted once for all widths.
     """
-    results = []
+    spark = training.sparkSession
     with staged_batches(training) as batches, cached(test.select("label", "text")) as messages:
-        trainer = WordVectorTrainer(batches.all_rows(), stop_words)
-        for dim in dims:
-            embedding = trainer.fit(dim)
-            folder = ModelFolder(training.sparkSession, f"{output_dir}/dim={dim}")
-            learner = ClassifierLearner(algos, measure=False)
-            folder.save_features(embedding)
-            folder.train(learner, batches, embedding)
-            models = learner.models(embedding)
+        word_vectors = WordVectorTrainer(batches.all_rows(), stop_words)
+
+        def results_at(dim: int) -> DataFrame:
+            embedding = word_vectors.fit(dim)
+            trained = ModelFolder(spark, f"{output_dir}/dim-{dim}").train_afresh(
+                ClassifierLearner(algos, measure=False), batches, embedding
+            )
+            models = trained.models(embedding)
             tested = summarize_models(score_per_model(messages, embedding, models), models)
-            results.append(tested.withColumn("feature_id", F.lit(embedding.feature_id)))
-        comparison = reduce(lambda left, right: left.unionByName(right), results).drop("save_id")
-        with_spam = comparison.withColumn("spam", F.col("tp") + F.col("fn"))
-        return publish(with_spam, f"{output_dir}/comparison")
+            added = {"spam": F.col("tp") + F.col("fn"), "feature_id": F.lit(embedding.feature_id)}
+            return tested.withColumns(added).drop("save_id")
+
+        with SparkThreads(spark, len(dims)) as threads:
+            results = list(threads.map(results_at, dims))
+        return publish(union_all(results), f"{output_dir}/comparison")
 
 
 def save_test_results(scored: DataFrame, output_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@
     versions/version=N/attempt=X            the model after its N-th batch
 """
 
+import logging
 from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from postsieve.functions.labels import CLASSES
 from postsieve.models.ready import Classifier, Clusterer
@@ -23,12 +25,15 @@ from postsieve.operators.tfidf import TfIdf
 from postsieve.operators.training import ClassifierLearner, ClusterLearner, Learner
 from postsieve.sources.local import arrow_table
 from postsieve.sources.versioned import VersionedTable
+from postsieve.threads import SparkThreads
 
 MANIFEST_SCHEMA = (
     "feature_id string, kind string, width int, labels array<string>, stop_words array<string>, "
     "dim int, axes array<array<double>>, n_messages bigint, unit_length boolean"
 )
 BATCH_FIELDS = "batch bigint, delivery bigint, n bigint, feature_id string"
+LOGGED_FIELDS = ("batch", "n", "algo", "accuracy_after", "cluster", "score")
+LOG = logging.getLogger(__name__)
 
 
 class ModelFolder:
@@ -63,33 +68,52 @@ class ModelFolder:
             return StoredVectors(saved.width)
         return _put_together(saved, self.spark.read.parquet(f"{folder}/terms"))
 
-    def train(self, learner: Learner, batches: Iterable[Batch], features: Features) -> None:
-        """Learn the batches in turn. A version names its batch, so both commit in one step."""
+    def train[L: Learner](self, learner: L, batches: Iterable[Batch], features: Features) -> L:
+        """Learn the batches in turn, commit a version after each, and return the last state.
+
+        A version names its batch, so the model and its progress commit in one step. One batch is
+        measured and committed while the next is learned, and versions never overtake each other.
+        """
         versions = self._versions_with(learner.fields)
-        for batch in batches:
+
+        def commit(before: L, after: L, batch: Batch) -> None:
             origin = {
                 "batch": batch.key,
                 "delivery": batch.delivery,
                 "n": batch.n,
                 "feature_id": features.feature_id,
             }
-            state = [origin | row for row in learner.learn(batch, features)]
-            versions.commit_local(versions.last_version + 1, state)
-
-    def train_on_table(self, learner: Learner, rows: DataFrame, features: Features) -> DataFrame:
-        """Save ``features``, learn the batches of ``rows``, and return the versions this made."""
-        versions = self._versions_with(learner.fields)
-        first = versions.last_version + 1
+            rows = [origin | row for row in after.describe(before, batch, features)]
+            versions.commit_local(versions.last_version + 1, rows)
+            for row in rows:
+                progress = {name: row[name] for name in LOGGED_FIELDS if name in row}
+                LOG.info("Committed version %d: %s", versions.last_version, progress)
+
+        with SparkThreads(self.spark, 1) as committer:
+            committing = committer.submit(lambda: None)
+            for batch in batches:
+                before, learner = learner, learner.after(batch, features)
+                committing.result()
+                committing = committer.submit(commit, before, learner, batch)
+            committing.result()
+        return learner
+
+    def train_afresh[L: Learner](self, start: L, batches: Iterable[Batch], features: Features) -> L:
+        """Save ``features`` and train on them, superseding whatever the folder held."""
         self.save_features(features)
+        return self.train(start, batches, features)
+
+    def train_on_table(self, start: Learner, rows: DataFrame, features: Features) -> DataFrame:
+        """Train afresh on the batches of ``rows``, and return the versions that this made."""
+        earlier = self._versions_with(start.fields).last_version
         with staged_batches(rows) as batches:
-            self.train(learner, batches, features)
-        return versions.read(range(first, versions.last_version + 1))
+            self.train_afresh(start, batches, features)
+        return self.history(start).where(F.col("version") > earlier)
 
-    def resume(self, learner: Learner) -> None:
-        """Put ``learner`` into the last committed state, if there is one."""
-        versions = self._versions_with(learner.fields)
-        if versions.versions:
-            learner.restore(versions.latest().collect())
+    def resume[L: Learner](self, start: L) -> L:
+        """The learner in its last committed state, or ``start`` if there is none."""
+        versions = self._versions_with(start.fields)
+        return start.restored(versions.latest().collect()) if versions.versions else start
 
     def history(self, learner: Learner | type[Learner]) -> DataFrame:
         """All committed versions that this kind of learner left, each with its ``version``."""

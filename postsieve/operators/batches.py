@@ -14,7 +14,7 @@ from postsieve.sources.versioned import VersionedTable
 from postsieve.sources.workspace import scratch_folder
 
 # A task is worth a core from the first number of rows up, and is split beyond the second.
-ROWS_PER_TASK = (2_500, 1_000_000)
+ROWS_PER_TASK = (2_000, 250_000)
 # Small batches are joined up to this size, but a small table still gives about this many of them.
 WORTHWHILE_ROWS, LEAST_JOINED_BATCHES = 50_000, 12
 
@@ -24,19 +24,16 @@ VECTOR_SCHEMA = "batch bigint, shard bigint, place bigint, feature array<float>,
 
 @dataclass(frozen=True)
 class Batch:
-    """The ``n`` ``rows`` with one batch ``key`` that had come by ``delivery``."""
+    """The ``n`` ``rows`` with one batch ``key`` that had come by ``delivery``.
+
+    They are read in ``tasks`` tasks, as many as their number deserves.
+    """
 
     key: int
+    delivery: int
     n: int
+    tasks: int
     rows: DataFrame
-    delivery: int = 0
-
-    @property
-    def tasks(self) -> int:
-        """How many tasks a pass over this batch deserves."""
-        least, most = ROWS_PER_TASK
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(self.n // least, cores), math.ceil(self.n / most))
 
 
 class BatchQueue:
@@ -82,12 +79,13 @@ class BatchQueue:
         parts = [(key, delivery) for key in keys for delivery in sorted(self._waiting[key])]
         folders = [f"{self._table.folder(delivery)}/batch={key}" for key, delivery in parts]
         stored = StructType([field for field in self._table.schema if field.name != "batch"])
-        return Batch(
-            key=keys[-1],
-            n=sum(self._waiting[key][delivery] for key, delivery in parts),
-            rows=self._table.spark.read.schema(stored).parquet(*folders),
-            delivery=max(delivery for _, delivery in parts),
-        )
+        rows = self._table.spark.read.schema(stored).parquet(*folders)
+        n = sum(self._waiting[key][delivery] for key, delivery in parts)
+        least, most = ROWS_PER_TASK
+        cores = self._table.spark.sparkContext.defaultParallelism
+        tasks = max(min(n // least, cores), math.ceil(n / most))
+        last_delivery = max(delivery for _, delivery in parts)
+        return Batch(keys[-1], last_delivery, n, tasks, rows.coalesce(tasks))
 
     def pop(self, key: int) -> Batch:
         """Like :meth:`get`, but the rows no longer count as waiting."""
@@ -131,7 +129,7 @@ def staged_batches(rows: DataFrame) -> Iterator[BatchQueue]:
         folder.remove()
 
 
-def by_delivery(mail: DataFrame) -> DataFrame:
+def by_batch_no(mail: DataFrame) -> DataFrame:
     """Stored mail as training rows, one batch per ``batch_no``."""
     return _training_messages(mail, F.col("batch_no"), "mail_id")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ class Embedding:
         entries = words.select(F.col("word").alias("term"), F.col("vector").alias("numbers"))
         self._lookup = TermLookup(entries, dim, stop_words, broadcast_bytes)
 
+    @classmethod
+    def from_mllib(cls, model: Word2VecModel, stop_words: Sequence[str]) -> "Embedding":
+        """Word vectors that MLlib learned, for instance from ``Word2VecModel.load(path)``."""
+        words = model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+        return cls(words, model.getVectorSize(), stop_words, model.uid)
+
     @property
     def width(self) -> int:
         return self.dim if self.axes is None else len(self.axes)

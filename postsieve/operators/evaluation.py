@@ -31,14 +31,13 @@ def score_per_model(rows: DataFrame, features: Features, models: Sequence[Linear
     return scored.select("*", F.posexplode_outer("scores").alias("model", "score")).drop("scores")
 
 
-def describe_models(results: DataFrame, models: Sequence[LinearModel], how: str = "inner") -> DataFrame:
+def describe_models(
+    results: DataFrame, models: Sequence[LinearModel], how: str = "inner"
+) -> DataFrame:
     """Replace the ``model`` number by ``algo``, ``dim``, ``save_id`` and ``rows_seen``."""
     described = local_table(
         results.sparkSession,
-        [
-            {"model": i, "algo": m.algo, "dim": m.dim, "save_id": m.save_id, "rows_seen": m.rows_seen}
-            for i, m in enumerate(models)
-        ],
+        [model.as_row() | {"model": number} for number, model in enumerate(models)],
         "model int, algo string, dim int, save_id bigint, rows_seen bigint",
     )
     return described.join(results, "model", how).drop("model")

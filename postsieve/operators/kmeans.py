@@ -55,6 +55,17 @@ class Centres:
         rows = sorted(saved, key=lambda row: row.cluster)
         return cls(np.array([row.centre for row in rows]), np.array([row.absorbed for row in rows]))
 
+    def as_rows(self) -> list[dict]:
+        """The rows that :meth:`from_rows` reads."""
+        return [
+            {"cluster": cluster, "centre": position, "absorbed": self.counts[cluster]}
+            for cluster, position in enumerate(self.positions)
+        ]
+
+    @property
+    def width(self) -> int:
+        return self.positions.shape[1]
+
     def absorb(self, counts: np.ndarray, sums: np.ndarray) -> "Centres":
         """Move each centre to the mean of all rows it has received; without new ones it stays."""
         total = self.counts + counts

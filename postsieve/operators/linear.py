@@ -80,6 +80,10 @@ class LinearModel:
         weights = np.array(row.weights, dtype=np.float64)
         return cls(row.algo, weights, row.intercept, row.rows_seen, row.asDict().get("save_id"))
 
+    def as_row(self) -> dict:
+        """The columns that :meth:`from_row` reads."""
+        return vars(self) | {"dim": self.dim}
+
     @property
     def dim(self) -> int:
         return len(self.weights)

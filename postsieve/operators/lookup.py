@@ -69,9 +69,10 @@ class TermLookup:
                 added = encode(_find_terms(batch["text"], listed, len(stop_words)))
                 yield pa.record_batch(batch.drop_columns("text").columns + added, schema.names)
 
-        if shared is not None:
-            return messages.mapInArrow(lambda batches: encode_batches(batches, shared.value), schema)
-        return self._encode_in_blocks(messages, encode_batches, schema)
+        valid = messages.withColumn("text", F.make_valid_utf8("text"))
+        if shared is None:
+            return self._encode_in_blocks(valid, encode_batches, schema)
+        return valid.mapInArrow(lambda batches: encode_batches(batches, shared.value), schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:

@@ -1,11 +1,11 @@
-"""Learners: models that take batches in turn and leave a committed version after each."""
+"""Learners: models in training, which take batches in turn and can describe and restore themselves."""
 
 from collections.abc import Sequence
-from typing import Protocol
+from dataclasses import dataclass, replace
+from typing import ClassVar, Protocol, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from postsieve.operators.batches import Batch
 from postsieve.operators.features import Features, require_width
@@ -20,132 +20,118 @@ from postsieve.operators.linear import LinearModel, deal_into_shards, update_mod
 
 
 class Learner(Protocol):
-    """A model in training. Its state after a batch is a few rows with the columns ``fields``."""
+    """An immutable state of training, which is saved as a few rows with the columns ``fields``."""
 
-    fields: str
+    fields: ClassVar[str]
 
-    def learn(self, batch: Batch, features: Features) -> list[dict]:
-        """Take a batch in, and describe the new state."""
+    def after(self, batch: Batch, features: Features) -> Self:
+        """The learner that has also taken in ``batch``."""
 
-    def restore(self, saved: list[Row]) -> None:
-        """Go back to a state that :meth:`learn` described."""
+    def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
+        """The rows to save for this state, which ``before`` reached through ``batch``."""
 
+    def restored(self, saved: list[Row]) -> Self:
+        """The learner in a state that :meth:`describe` gave."""
 
+
+@dataclass(frozen=True)
 class ClassifierLearner:
     """Trains linear models side by side, one per algorithm.
 
-    Each of ``starts`` is a model to carry on with, or the name of an algorithm to start from zero.
-    With ``measure``, every batch is also scored by the models before and after it was learned,
-    which reads it a second time.
+    Each entry of ``state`` is a model, or the name of an algorithm that starts from zero. With
+    ``measure``, a batch is read a second time, to score it before and after it was learned.
     """
 
-    fields = (
+    state: Sequence[LinearModel | str]
+    measure: bool = True
+
+    fields: ClassVar[str] = (
         "algo string, dim int, rows_seen bigint, weights array<double>, intercept double, "
         "accuracy_before double, accuracy_after double"
     )
 
-    def __init__(self, starts: Sequence[LinearModel | str], *, measure: bool = True):
-        self._state = list(starts)
-        self._measure = measure
-
     def models(self, features: Features) -> list[LinearModel]:
         """The models as they stand. They are refused unless they are as wide as ``features``."""
         models = [
             LinearModel.untrained(model, features.width) if isinstance(model, str) else model
-            for model in self._state
+            for model in self.state
         ]
         for model in models:
             require_width(features, model.dim, f"{model.algo} model")
         return models
 
-    def learn(self, batch: Batch, features: Features) -> list[dict]:
-        before = self.models(features)
-        rows = batch.rows.coalesce(batch.tasks)
-        examples = features.transform(rows)
+    def after(self, batch: Batch, features: Features) -> Self:
+        examples = features.transform(batch.rows)
         if "shard" not in examples.columns:
             examples = deal_into_shards(examples, batch.n)
-        self._state = after = update_models(before, examples, batch.tasks)
-
-        accuracies = [None] * 2 * len(before)
-        if self._measure:
-            accuracies = _accuracies(rows, features, before + after)
-        return [
-            {
-                "algo": model.algo,
-                "dim": model.dim,
-                "rows_seen": model.rows_seen,
-                "weights": model.weights,
-                "intercept": model.intercept,
-                "accuracy_before": accuracies[i],
-                "accuracy_after": accuracies[len(before) + i],
-            }
-            for i, model in enumerate(after)
-        ]
-
-    def restore(self, saved: list[Row]) -> None:
+        return replace(self, state=update_models(self.models(features), examples, batch.tasks))
+
+    def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
+        models = self.models(features)
+        rows = [model.as_row() for model in models]
+        if self.measure:
+            accuracies = _accuracies(batch.rows, features, before.models(features) + models)
+            for i, row in enumerate(rows):
+                row.update(accuracy_before=accuracies[i], accuracy_after=accuracies[len(rows) + i])
+        return rows
+
+    def restored(self, saved: list[Row]) -> Self:
         found = {row.algo: LinearModel.from_row(row) for row in saved}
-        wanted = [model if isinstance(model, str) else model.algo for model in self._state]
+        wanted = [model if isinstance(model, str) else model.algo for model in self.state]
         if sorted(found) != sorted(wanted):
             raise ValueError(f"The store holds {sorted(found)}, so it cannot resume {wanted}.")
-        self._state = [found[algo] for algo in wanted]
+        return replace(self, state=[found[algo] for algo in wanted])
 
 
-def _accuracies(rows: DataFrame, features: Features, models: list[LinearModel]) -> list[float]:
+def _accuracies(rows: DataFrame, features: Features, models: list[LinearModel]) -> Row:
     shares = (f"avg(int((scores[{i}] > 0) = (label = 1)))" for i in range(len(models)))
-    scored = with_scores(rows.drop("place"), features, models)
-    return list(scored.selectExpr(*shares).collect()[0])
+    return with_scores(rows, features, models).selectExpr(*shares).first()
 
 
+@dataclass(frozen=True)
 class ClusterLearner:
-    """Mini-batch k-means, from the centres ``start`` or from the first batch with two distinct points.
+    """Mini-batch k-means, from given centres or from the first batch with two distinct points.
 
     Points that come before the seeds gather in one provisional centre, which the nearest seed then
-    absorbs. With ``measure``, every batch is also scored against the updated centres.
+    absorbs. With ``measure``, a batch is read a second time, to score it against the new centres.
     """
 
-    fields = (
+    state: Centres | None = None
+    measure: bool = True
+    k: int = CLUSTERS
+
+    fields: ClassVar[str] = (
         "cluster int, absorbed bigint, centre array<double>, rows_seen bigint, "
         "score double, baseline double"
     )
 
-    def __init__(self, start: Centres | None = None, k: int = CLUSTERS, *, measure: bool = True):
-        self._state = start
-        self._k = k
-        self._measure = measure
-
     def centres(self, features: Features) -> Centres:
         """The centres as they stand. They are refused unless they are as wide as ``features``."""
-        centres = self._state or Centres.at(np.zeros((1, features.width)))
-        require_width(features, centres.positions.shape[1], "cluster model")
+        centres = self.state or Centres.at(np.zeros((1, features.width)))
+        require_width(features, centres.width, "cluster model")
         return centres
 
-    def learn(self, batch: Batch, features: Features) -> list[dict]:
-        centres = self.centres(features)
-        points = features.transform(batch.rows.coalesce(batch.tasks))
-        if len(centres.counts) < self._k:
+    def after(self, batch: Batch, features: Features) -> Self:
+        centres, points = self.centres(features), features.transform(batch.rows)
+        if len(centres.counts) < self.k:
             centres = self._seeded(centres, points)
-        self._state = centres = centres.learn(points, batch.tasks)
-
-        fit = assign(points, centres.positions, batch.tasks) if self._measure else None
-        return [
-            {
-                "cluster": cluster,
-                "absorbed": centres.counts[cluster],
-                "centre": position,
-                "rows_seen": centres.counts.sum(),
-                "score": fit and fit.score,
-                "baseline": fit and fit.baseline,
-            }
-            for cluster, position in enumerate(centres.positions)
-        ]
+        return replace(self, state=centres.learn(points, batch.tasks))
+
+    def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
+        centres = self.centres(features)
+        shared = {"rows_seen": centres.counts.sum()}
+        if self.measure:
+            fit = assign(features.transform(batch.rows), centres.positions, batch.tasks)
+            shared.update(score=fit.score, baseline=fit.baseline)
+        return [row | shared for row in centres.as_rows()]
 
-    def restore(self, saved: list[Row]) -> None:
-        self._state = Centres.from_rows(saved)
+    def restored(self, saved: list[Row]) -> Self:
+        return replace(self, state=Centres.from_rows(saved))
 
     def _seeded(self, provisional: Centres, points: DataFrame) -> Centres:
-        seeds = seed_along_principal_axis(points, provisional.positions.shape[1], self._k)
+        seeds = seed_along_principal_axis(points, provisional.width, self.k)
         if seeds is None:
             return provisional
         nearest = squared_distances(provisional.positions, seeds.positions).argmin(axis=1)
-        handed_over = (nearest == np.arange(self._k)[:, None]) * provisional.counts
+        handed_over = (nearest == np.arange(self.k)[:, None]) * provisional.counts
         return seeds.absorb(handed_over.sum(axis=1), handed_over @ provisional.positions)

@@ -1,12 +1,12 @@
 """How good the saved classifiers are, on the test feed, the stored corpus and stored vectors."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import batched, product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postsieve.functions.frames import union_all
 from postsieve.functions.labels import CLASSES, class_counts
 from postsieve.functions.metrics import CELLS, METRICS
 from postsieve.models.catalog import Catalog
@@ -150,11 +150,10 @@ def _evaluate_on_feed(
 def _test_on_text(messages: DataFrame, catalog: Catalog, models: Sequence[LinearModel]) -> DataFrame:
     """Cells and metrics per model. Models of any width share a scan, up to ``MODELS_PER_SCAN``."""
     rows = messages.select("label", "text")
-    parts = [
+    return union_all(
         summarize_models(score_per_model(rows, *catalog.in_one_space(group)), group)
         for group in batched(models, MODELS_PER_SCAN)
-    ]
-    return reduce(lambda left, right: left.unionByName(right), parts)
+    )
 
 
 def _models_for_stored_vectors(spark: SparkSession, data_dir: str) -> list[LinearModel]:

@@ -12,7 +12,7 @@ from postsieve.operators.linear import ALGOS
 from postsieve.plans.common import feed_table, labelled_records, stream_folders
 from postsieve.sources import tables
 from postsieve.sources.workspace import output_folder
-from postsieve.streaming.training import train_tfidf_classifier
+from postsieve.streaming import training
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,16 +55,23 @@ def svm_on_projection(spark: SparkSession, data_dir: str, output_dir: str | None
 def train_tfidf_classifier_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The test feed scored by an SVM that learned the training feed's sparse TF-IDF vectors."""
+    """The test feed scored by an SVM that learned the training feed's sparse TF-IDF vectors.
+
+    If there was nothing to learn from, the model is still zero, and so is every score.
+    """
     model_dir, checkpoint_dir = stream_folders(spark, output_dir)
-    train_tfidf_classifier(
+    training.train_tfidf_classifiers(
         feed_table(spark, data_dir, "train_lines"),
         model_dir,
         checkpoint_dir,
-        algo="svm",
+        algos=["svm"],
         stop_words=tables.stop_words(spark, data_dir),
     )
-    scored = ModelFolder(spark, model_dir).classifier("svm").score(_test_messages(spark, data_dir))
+    folder, test = ModelFolder(spark, model_dir), _test_messages(spark, data_dir)
+    if folder.has_features:
+        scored = folder.classifier("svm").score(test)
+    else:
+        scored = test.withColumn("score", F.lit(0.0))
     return jobs.save_test_results(scored.select("line_id", "pos", "label", "score"), model_dir)
 
 

@@ -126,13 +126,13 @@ def restart_perceptron_stream(
     saved = Catalog(spark, data_dir).classifier("perceptron", STORED.width, STORED).model
     folders = stream_folders(spark, output_dir)
 
-    def run(schedule: training.Schedule) -> DataFrame:
+    def run(pace: training.Pace) -> DataFrame:
         source = vector_feed(spark, tables.table_path(data_dir, "feature_rows"))
         learner = ClassifierLearner([saved], measure=False)
-        return training.train_on_vectors(source, *folders, learner, STORED.width, schedule)
+        return training.train_on_vectors(source, *folders, learner, STORED.width, pace)
 
-    run(training.Schedule(max_batches=BATCHES_BEFORE_RESTART))
-    return run(training.Schedule()).select(_batch_no(), "rows_seen", "weights", "intercept")
+    run(training.Pace(max_batches=BATCHES_BEFORE_RESTART))
+    return run(training.Pace()).select(_batch_no(), "rows_seen", "weights", "intercept")
 
 
 def _train_on_vectors(
@@ -153,10 +153,10 @@ def _weights_by_batch(
 def _train_from_text(
     spark: SparkSession, data_dir: str, output_dir: str | None, algo: str, dim: int
 ) -> DataFrame:
-    versions = training.train_classifier(
+    versions = training.train_classifiers(
         feed_table(spark, data_dir, "train_lines"),
         *stream_folders(spark, output_dir),
-        algo=algo,
+        algos=[algo],
         dim=dim,
         stop_words=tables.stop_words(spark, data_dir),
     )

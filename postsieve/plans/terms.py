@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postsieve.functions.frames import union_all
 from postsieve.functions.metrics import totals
 from postsieve.functions.text import tokens, without_stop_words
 from postsieve.models.folder import ModelFolder
@@ -85,14 +86,9 @@ def vocabulary_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     mail = tables.bodies(spark, data_dir).select("mail_id", "batch_no", "text")
     pairs = term_totals(tables.spread(mail), tables.stop_words(spark, data_dir), by=["batch_no"])
     firsts = pairs.groupBy("term").agg(F.min("batch_no").alias("batch_no"))
-    one = F.lit(1)
-    counts = (
-        mail.select("batch_no", one.alias("messages"))
-        .unionByName(pairs.select("batch_no", one.alias("width")), allowMissingColumns=True)
-        .unionByName(firsts.select("batch_no", one.alias("new_terms")), allowMissingColumns=True)
-        .groupBy("batch_no")
-        .agg(*totals("messages", "width", "new_terms"))
-    )
+    counted = {"messages": mail, "width": pairs, "new_terms": firsts}
+    ones = union_all(rows.select("batch_no", F.lit(1).alias(n)) for n, rows in counted.items())
+    counts = ones.groupBy("batch_no").agg(*totals(*counted))
     # One row per delivery is left, and deliveries grow in size rather than in number.
     return counts.withColumn("total_terms", F.sum("new_terms").over(Window.orderBy("batch_no")))
 

@@ -3,11 +3,11 @@
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.functions.frames import union_all
 from postsieve.sources.files import FileSystem, escape_glob
 from postsieve.sources.tables import LINES_SCHEMA, SCHEMAS
 
@@ -71,7 +71,7 @@ def named_feeds(feeds: Mapping[str, Source]) -> Source:
     """Several feeds of one kind as a single source, told apart by a ``feed`` column."""
     named = [feed.rows.select(F.lit(name).alias("feed"), "*") for name, feed in feeds.items()]
     return Source(
-        reduce(lambda left, right: left.unionByName(right), named),
+        union_all(named),
         live=any(feed.live for feed in feeds.values()),
         replayable=all(feed.replayable for feed in feeds.values()),
     )

@@ -46,8 +46,8 @@ class KeyedTable:
         if is_large and len(self._pending_versions()) < self._max_pending:
             self._pending.commit(version, changes)
         else:
-            self._merged.commit(version, self._combine(self._stored().unionByName(changes)))
-            self._merged.retire_snapshots()
+            self._merged.supersede(version, self._combine(self._stored().unionByName(changes)))
+            self._pending.retire(before=base)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""

@@ -42,10 +42,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """A stop list, which operators take as a parameter, from Parquet with a ``word`` column."""
+    table = spark.read.schema(SCHEMAS["stop_words"]).parquet(path)
+    return tuple(sorted(row.word for row in collect_at_most(table, MAX_STOP_WORDS, "stop words")))
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The stop list, which operators take as a parameter."""
-    rows = collect_at_most(read_table(spark, data_dir, "stop_words"), MAX_STOP_WORDS, "stop words")
-    return tuple(sorted(row.word for row in rows))
+    """The stop list among the input tables."""
+    return read_stop_words(spark, table_path(data_dir, "stop_words"))
 
 
 def bodies(spark: SparkSession, data_dir: str) -> DataFrame:

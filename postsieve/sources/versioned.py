@@ -97,12 +97,18 @@ class VersionedTable:
         """The rows of the highest committed version."""
         return self.read(self.versions[-1:])
 
-    def retire_snapshots(self, keep: int = 2) -> None:
-        """Remove all but the newest ``keep`` of the versions that this very object wrote."""
-        for version in sorted(self._written)[:-keep]:
+    def retire(self, before: int) -> None:
+        """Remove the versions below ``before`` that this very object wrote; others always stay."""
+        for version in [version for version in self._written if version < before]:
             del self._folders[version]
             self._written.pop(version).remove()
 
+    def supersede(self, version: int, rows: DataFrame) -> None:
+        """Commit the next snapshot of a running job. The one before stays for ongoing reads."""
+        previous = self.last_version
+        self.commit(version, rows)
+        self.retire(before=previous)
+
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save ``rows`` as the snapshot that supersedes all earlier ones, and read it back."""

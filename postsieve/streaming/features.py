@@ -88,8 +88,7 @@ def track_frequent_terms(
 
     def merge(messages: DataFrame, delivery: int) -> None:
         with cached(term_totals(labelled(messages), stop_words, by=["class"])) as counts:
-            summary.commit(delivery, merge_frequent_terms(summary.latest(), counts))
-        summary.retire_snapshots()
+            summary.supersede(delivery, merge_frequent_terms(summary.latest(), counts))
 
     run_feed(feed, merge, output_dir, checkpoint_dir)
     return frequent_terms(summary.latest(), min_share)

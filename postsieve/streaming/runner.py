@@ -55,6 +55,9 @@ def run_stream(
         )
     try:
         query.awaitTermination()
+    except KeyboardInterrupt:
+        if not source.live:
+            raise
     finally:
         query.stop()
 

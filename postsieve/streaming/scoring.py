@@ -1,10 +1,15 @@
-"""Applying saved models to a stream: verdicts, cluster assignments and test results."""
+"""Applying saved models to a stream: verdicts, cluster assignments and test results.
+
+A ``model_store`` is the folder of a training job, or a folder with the catalog's tables. ``dim`` is
+the width of the word vectors, which only a catalog needs to be told.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.frames import union_all
 from postsieve.functions.labels import verdict_of
 from postsieve.functions.metrics import (
     CELLS,
@@ -15,6 +20,7 @@ from postsieve.functions.metrics import (
     totals,
 )
 from postsieve.models.catalog import open_model_store
+from postsieve.models.ready import Classifier
 from postsieve.operators.evaluation import describe_models, score_per_model, with_metrics
 from postsieve.operators.features import StoredVectors
 from postsieve.operators.linear import LinearModel
@@ -32,7 +38,13 @@ ASSIGNMENTS_SCHEMA = "line_id bigint, pos int, x1 double, x2 double, y_true doub
 
 
 def evaluate_classifier(
-    feed: Source, model_store: str, results_dir: str, checkpoint_dir: str, *, algo: str, dim: int | None
+    feed: Source,
+    model_store: str,
+    results_dir: str,
+    checkpoint_dir: str,
+    *,
+    algo: str,
+    dim: int | None = None,
 ) -> DataFrame:
     """Test the latest classifier in ``model_store`` on a feed, and return one row for all of it.
 
@@ -40,11 +52,10 @@ def evaluate_classifier(
     cells and metrics so far.
     """
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
-    save_id = F.lit(classifier.model.save_id).cast("bigint").alias("save_id")
     batches = VersionedTable(feed.spark, f"{results_dir}/batches", COUNTS_SCHEMA)
     overall = VersionedTable(feed.spark, f"{results_dir}/overall", OVERALL_SCHEMA)
-    if batches.versions and batches.latest().first().save_id != classifier.model.save_id:
-        raise ValueError(f"{results_dir} holds results of another model version; use a new folder.")
+    _require_results_of(classifier, batches.latest())
+    save_id = F.lit(classifier.model.save_id).cast("bigint").alias("save_id")
 
     def summed(counts: DataFrame) -> DataFrame:
         return with_metrics(counts.agg(save_id, *totals(*CELLS)))
@@ -52,9 +63,7 @@ def evaluate_classifier(
     def count(messages: DataFrame, delivery: int) -> None:
         scored = classifier.score(labelled(messages).select("label", "text"))
         batches.commit(delivery, scored.agg(save_id, *confusion_counts()))
-        so_far = overall.latest().unionByName(batches.read([delivery]), allowMissingColumns=True)
-        overall.commit(delivery, summed(so_far))
-        overall.retire_snapshots()
+        overall.supersede(delivery, summed(union_all([overall.latest(), batches.read([delivery])])))
 
     run_feed(feed, count, results_dir, checkpoint_dir)
     result = overall.latest() if overall.versions else summed(batches.read())
@@ -62,19 +71,26 @@ def evaluate_classifier(
 
 
 def evaluate_by_second(
-    feed: Source, model_store: str, results_dir: str, checkpoint_dir: str, *, algo: str, dim: int | None
+    feed: Source,
+    model_store: str,
+    results_dir: str,
+    checkpoint_dir: str,
+    *,
+    algo: str,
+    dim: int | None = None,
 ) -> DataFrame:
     """Keep a classifier's cells per second of arrival, where late rows add to their own second.
 
     Returns each second's accuracy beside the cells and metrics up to and including it.
     """
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
-    schema = f"batch_start timestamp, {CELLS_SCHEMA}"
-    seconds = KeyedTable(feed.spark, f"{results_dir}/seconds", schema, ["batch_start"], totals(*CELLS))
+    schema, keys = f"batch_start timestamp, {COUNTS_SCHEMA}", ["batch_start", "save_id"]
+    seconds = KeyedTable(feed.spark, f"{results_dir}/seconds", schema, keys, totals(*CELLS))
+    _require_results_of(classifier, seconds.read())
 
     def count(messages: DataFrame, delivery: int) -> None:
         scored = classifier.score(labelled(messages).select(arrival_second(), "label", "text"))
-        seconds.upsert(delivery, scored.groupBy("batch_start").agg(*confusion_counts()))
+        seconds.upsert(delivery, scored.groupBy(*keys).agg(*confusion_counts()))
 
     run_feed(feed, count, results_dir, checkpoint_dir)
     own = with_metrics(seconds.read()).select(
@@ -107,7 +123,13 @@ def evaluate_on_vectors(
 
 
 def classify_feed(
-    feed: Source, model_store: str, results_dir: str, checkpoint_dir: str, *, algo: str, dim: int | None
+    feed: Source,
+    model_store: str,
+    results_dir: str,
+    checkpoint_dir: str,
+    *,
+    algo: str,
+    dim: int | None = None,
 ) -> DataFrame:
     """Append a score and a verdict for every message of a feed, labelled or not, to ``verdicts``."""
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
@@ -121,7 +143,7 @@ def classify_feed(
 
 
 def assign_clusters(
-    feed: Source, model_store: str, results_dir: str, checkpoint_dir: str, *, dim: int | None
+    feed: Source, model_store: str, results_dir: str, checkpoint_dir: str, *, dim: int | None = None
 ) -> DataFrame:
     """Append the point, label and cluster of every labelled message to ``assignments``."""
     clusterer = open_model_store(feed.spark, model_store).clusterer(dim)
@@ -132,3 +154,13 @@ def assign_clusters(
         return clusterer.plot_table(keyed, "line_id", "pos")
 
     return append_from_feed(feed, assign, assignments, results_dir, checkpoint_dir)
+
+
+def _require_results_of(classifier: Classifier, results: DataFrame) -> None:
+    """A resumed test must not add one version's counts to those of another."""
+    other = results.where(F.col("save_id") != classifier.model.save_id).first()
+    if other:
+        raise ValueError(
+            f"The stored results are for version {other.save_id}, but the latest is "
+            f"{classifier.model.save_id}. Test it in a new folder, with a new checkpoint."
+        )

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import Classifier, Clusterer
-from postsieve.operators.batches import MESSAGE_SCHEMA, VECTOR_SCHEMA, BatchQueue, by_envelope, by_second
+from postsieve.operators.batches import (
+    MESSAGE_SCHEMA,
+    VECTOR_SCHEMA,
+    BatchQueue,
+    by_envelope,
+    by_second,
+)
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.features import Features, StoredVectors
 from postsieve.operators.projection import onto_principal_plane
@@ -31,7 +37,7 @@ FitFeatures = Callable[[DataFrame], Features]
 
 
 @dataclass(frozen=True)
-class Schedule:
+class Pace:
     """When a training job learns.
 
     A live job waits for ``warm_up_rows`` before it fits features, and lets rows be ``lateness``
@@ -43,6 +49,9 @@ class Schedule:
     max_batches: int | None = None
 
 
+DEFAULT_PACE = Pace()
+
+
 class _Training:
     """A learner, its queue and its folder, picked up where the last run left them."""
 
@@ -51,28 +60,38 @@ class _Training:
         source: Source,
         model_dir: str,
         schema: str,
-        learner: Learner,
+        start: Learner,
         features: Features | FitFeatures,
-        schedule: Schedule,
+        pace: Pace,
     ):
-        self._live, self._learner, self._schedule = source.live, learner, schedule
-        self._allowance = schedule.max_batches
-        self._folder = ModelFolder(source.spark, model_dir)
-        self._folder.resume(learner)
-        self._queue = BatchQueue(source.spark, f"{model_dir}/queue", schema)
-        self._queue.recover(self._folder.history(learner))
-        self._features = self._folder.features() if self._folder.has_features else features
+        self._source, self._model_dir, self._schema = source, model_dir, schema
+        self._start, self._features, self._pace = start, features, pace
+        self._allowance = pace.max_batches
+        self._recover()
 
     def receive(self, rows: DataFrame, delivery: int) -> None:
+        """Queue a delivery and, in a live job, learn the batches that it has left behind."""
         self._queue.put(delivery, rows)
-        is_warming_up = callable(self._features) and self._queue.size < self._schedule.warm_up_rows
-        if self._live and not is_warming_up:
+        is_warming_up = callable(self._features) and self._queue.size < self._pace.warm_up_rows
+        if self._source.live and not is_warming_up:
             keys = self._queue.keys
-            self._learn([key for key in keys if key < keys[-1] - self._schedule.lateness])
+            self._learn([key for key in keys if key < keys[-1] - self._pace.lateness])
 
     def finish(self) -> DataFrame:
+        """Learn what is still queued, and return all versions."""
+        if self._source.live:
+            # A stop may have cut a batch short, and only the store knows what was committed.
+            self._recover()
         self._learn(self._queue.keys)
-        return self._folder.history(self._learner)
+        return self._folder.history(self._start)
+
+    def _recover(self) -> None:
+        self._folder = ModelFolder(self._source.spark, self._model_dir)
+        self._learner = self._folder.resume(self._start)
+        self._queue = BatchQueue(self._source.spark, f"{self._model_dir}/queue", self._schema)
+        self._queue.recover(self._folder.history(self._start))
+        if self._folder.has_features:
+            self._features = self._folder.features()
 
     def _learn(self, keys: list[int]) -> None:
         if self._allowance is not None:
@@ -84,7 +103,8 @@ class _Training:
             self._features = self._features(self._queue.all_rows())
         if not self._folder.has_features:
             self._folder.save_features(self._features)
-        self._folder.train(self._learner, map(self._queue.pop, keys), self._features)
+        batches = map(self._queue.pop, keys)
+        self._learner = self._folder.train(self._learner, batches, self._features)
 
 
 def train_on_feed(
@@ -93,7 +113,7 @@ def train_on_feed(
     checkpoint_dir: str,
     learner: Learner,
     features: Features | FitFeatures,
-    schedule: Schedule = Schedule(),
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Train ``learner`` on a feed's labelled messages, and return all versions in ``model_dir``.
 
@@ -101,7 +121,7 @@ def train_on_feed(
     batch. Either way they are saved with the model and stay frozen, also across restarts. A second
     without labelled messages makes no version.
     """
-    training = _Training(feed, model_dir, MESSAGE_SCHEMA, learner, features, schedule)
+    training = _Training(feed, model_dir, MESSAGE_SCHEMA, learner, features, pace)
 
     def receive(messages: DataFrame, delivery: int) -> None:
         training.receive(by_second(labelled(messages)), delivery)
@@ -116,10 +136,10 @@ def train_on_vectors(
     checkpoint_dir: str,
     learner: Learner,
     width: int,
-    schedule: Schedule = Schedule(),
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Like :func:`train_on_feed`, for a stream of labelled vectors batched by ``batch_no``."""
-    training = _Training(source, model_dir, VECTOR_SCHEMA, learner, StoredVectors(width), schedule)
+    training = _Training(source, model_dir, VECTOR_SCHEMA, learner, StoredVectors(width), pace)
 
     def receive(rows: DataFrame, delivery: int) -> None:
         training.receive(by_envelope(sound_examples(rows, width)), delivery)
@@ -128,39 +148,39 @@ def train_on_vectors(
     return training.finish()
 
 
-def train_classifier(
+def train_classifiers(
     feed: Source,
     model_dir: str,
     checkpoint_dir: str,
     *,
-    algo: str,
+    algos: Sequence[str],
     dim: int,
     stop_words: Sequence[str],
-    schedule: Schedule = Schedule(),
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
-    """Learn word vectors of width ``dim`` from the feed, and train a classifier on them from zero."""
+    """Learn word vectors of width ``dim`` from the feed, and train new classifiers on them."""
 
     def fit(messages: DataFrame) -> Embedding:
         return learn_embedding(messages, stop_words, dim)
 
-    return train_on_feed(feed, model_dir, checkpoint_dir, ClassifierLearner([algo]), fit, schedule)
+    return train_on_feed(feed, model_dir, checkpoint_dir, ClassifierLearner(algos), fit, pace)
 
 
-def train_tfidf_classifier(
+def train_tfidf_classifiers(
     feed: Source,
     model_dir: str,
     checkpoint_dir: str,
     *,
-    algo: str,
+    algos: Sequence[str],
     stop_words: Sequence[str],
-    schedule: Schedule = Schedule(),
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
-    """Freeze a vocabulary on the feed, and train a classifier on unit-length TF-IDF vectors."""
+    """Freeze a vocabulary on the feed, and train new classifiers on unit-length TF-IDF vectors."""
 
     def fit(messages: DataFrame) -> TfIdf:
         return TfIdf.fit(messages, stop_words, unit_length=True)
 
-    return train_on_feed(feed, model_dir, checkpoint_dir, ClassifierLearner([algo]), fit, schedule)
+    return train_on_feed(feed, model_dir, checkpoint_dir, ClassifierLearner(algos), fit, pace)
 
 
 def train_clusters(
@@ -170,39 +190,31 @@ def train_clusters(
     *,
     dim: int,
     stop_words: Sequence[str],
-    schedule: Schedule = Schedule(),
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Learn word vectors and their principal plane from the feed, and train two centres in it."""
 
     def fit(messages: DataFrame) -> Embedding:
         return onto_principal_plane(learn_embedding(messages, stop_words, dim), messages)
 
-    return train_on_feed(feed, model_dir, checkpoint_dir, ClusterLearner(), fit, schedule)
+    return train_on_feed(feed, model_dir, checkpoint_dir, ClusterLearner(), fit, pace)
 
 
 def resume_classifier(
-    feed: Source,
-    model_dir: str,
-    checkpoint_dir: str,
-    saved: Classifier,
-    schedule: Schedule = Schedule(),
+    feed: Source, model_dir: str, checkpoint_dir: str, saved: Classifier, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Carry on training a ``saved`` classifier. New versions go to ``model_dir``, not its store."""
     learner = ClassifierLearner([saved.model])
-    return train_on_feed(feed, model_dir, checkpoint_dir, learner, saved.features, schedule)
+    return train_on_feed(feed, model_dir, checkpoint_dir, learner, saved.features, pace)
 
 
 def resume_clusters(
-    feed: Source,
-    model_dir: str,
-    checkpoint_dir: str,
-    saved: Clusterer,
-    schedule: Schedule = Schedule(),
+    feed: Source, model_dir: str, checkpoint_dir: str, saved: Clusterer, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
-    """Carry on moving the centres of a ``saved`` cluster model, keeping its counts and its plane."""
+    """Carry on moving the centres of a ``saved`` cluster model, keeping its counts and plane."""
     plane = saved.features.with_axes(saved.axes)
     learner = ClusterLearner(saved.centres)
-    return train_on_feed(feed, model_dir, checkpoint_dir, learner, plane, schedule)
+    return train_on_feed(feed, model_dir, checkpoint_dir, learner, plane, pace)
 
 
 def learn_word_vectors(
