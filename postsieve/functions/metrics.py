@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 CELLS = ("tn", "fp", "fn", "tp")
 CELLS_SCHEMA = "tn bigint, fp bigint, fn bigint, tp bigint"
 METRICS = ("accuracy", "precision", "recall", "f1")
+METRICS_SCHEMA = "accuracy double, precision double, recall double, f1 double"
 
 
 def confusion_counts(label: str = "label", score: str = "score") -> list[Column]:

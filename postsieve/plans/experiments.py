@@ -1,6 +1,7 @@
 """Whole experiments: fit features, train on one set of messages and test on another."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postsieve import jobs
 from postsieve.functions.metrics import CELLS, METRICS
@@ -11,8 +12,9 @@ from postsieve.operators.batches import by_second
 from postsieve.operators.linear import ALGOS
 from postsieve.plans.common import feed_table, labelled_records, stream_folders
 from postsieve.sources import tables
+from postsieve.sources.local import local_table
 from postsieve.sources.workspace import output_folder
-from postsieve.streaming import training
+from postsieve.streaming import scoring, training
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,5 +77,52 @@ def train_tfidf_classifier_stream(
     return jobs.save_test_results(scored.select("line_id", "pos", "label", "score"), model_dir)
 
 
+def train_then_evaluate_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a 32-wide SVM on the training feed, and test what it saved on the test feed.
+
+    The two stream jobs share nothing but the model folder. The result is one row of cells and
+    metrics, and there is none if the training feed had nothing to learn from.
+    """
+    folder = output_folder(spark, output_dir)
+    model_dir, checkpoint_dir = stream_folders(spark, f"{folder}/model")
+    versions = training.train_classifiers(
+        feed_table(spark, data_dir, "train_lines"),
+        model_dir,
+        checkpoint_dir,
+        algos=["svm"],
+        dim=32,
+        stop_words=tables.stop_words(spark, data_dir),
+    )
+    if versions.isEmpty():
+        return local_table(spark, [], scoring.OVERALL_SCHEMA)
+    test_feed = feed_table(spark, data_dir, "test_lines")
+    test_folders = stream_folders(spark, f"{folder}/test")
+    return scoring.evaluate_classifier(test_feed, model_dir, *test_folders, algo="svm")
+
+
+def train_then_assign_clusters_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train two clusters on the training feed, and place the test feed in the plane they saved.
+
+    The result is each test message's point, class and cluster, if there was anything to learn from.
+    """
+    folder = output_folder(spark, output_dir)
+    model_dir, checkpoint_dir = stream_folders(spark, f"{folder}/model")
+    versions = training.train_clusters(
+        feed_table(spark, data_dir, "train_lines"),
+        model_dir,
+        checkpoint_dir,
+        dim=32,
+        stop_words=tables.stop_words(spark, data_dir),
+    )
+    if versions.isEmpty():
+        return local_table(spark, [], scoring.ASSIGNMENTS_SCHEMA)
+    test_feed = feed_table(spark, data_dir, "test_lines")
+    return scoring.assign_clusters(test_feed, model_dir, *stream_folders(spark, f"{folder}/test"))
+
+
 def _test_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_records(spark, data_dir, "test_lines").select("line_id", "pos", "label", "text")

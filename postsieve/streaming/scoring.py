@@ -14,7 +14,7 @@ from postsieve.functions.labels import verdict_of
 from postsieve.functions.metrics import (
     CELLS,
     CELLS_SCHEMA,
-    METRICS,
+    METRICS_SCHEMA,
     confusion_counts,
     metrics,
     totals,
@@ -32,7 +32,7 @@ from postsieve.sources.versioned import VersionedTable
 from postsieve.streaming.runner import append_from_feed, run_feed, run_stream
 
 COUNTS_SCHEMA = f"save_id bigint, {CELLS_SCHEMA}"
-OVERALL_SCHEMA = f"{COUNTS_SCHEMA}, n bigint, " + ", ".join(f"{name} double" for name in METRICS)
+OVERALL_SCHEMA = f"save_id bigint, n bigint, {CELLS_SCHEMA}, {METRICS_SCHEMA}"
 VERDICTS_SCHEMA = "line_id bigint, pos int, save_id bigint, score double, verdict string"
 ASSIGNMENTS_SCHEMA = "line_id bigint, pos int, x1 double, x2 double, y_true double, y_pred int"
 
@@ -58,7 +58,7 @@ def evaluate_classifier(
     save_id = F.lit(classifier.model.save_id).cast("bigint").alias("save_id")
 
     def summed(counts: DataFrame) -> DataFrame:
-        return with_metrics(counts.agg(save_id, *totals(*CELLS)))
+        return with_metrics(counts.agg(save_id, *totals(*CELLS))).select(*overall.schema.names)
 
     def count(messages: DataFrame, delivery: int) -> None:
         scored = classifier.score(labelled(messages).select("label", "text"))
@@ -66,8 +66,7 @@ def evaluate_classifier(
         overall.supersede(delivery, summed(union_all([overall.latest(), batches.read([delivery])])))
 
     run_feed(feed, count, results_dir, checkpoint_dir)
-    result = overall.latest() if overall.versions else summed(batches.read())
-    return result.select("save_id", "n", *CELLS, *METRICS)
+    return overall.latest() if overall.versions else summed(batches.read())
 
 
 def evaluate_by_second(
