@@ -1,8 +1,8 @@
 """End-to-end jobs on tables. Each takes its messages, an output folder and its settings.
 
 A *corpus* has the columns ``mail_id``, ``batch_no``, ``text`` and ``class``. *Training rows* come
-from :func:`~postsieve.operators.batches.by_batch_no` or :func:`~postsieve.operators.batches.by_second`.
-A rerun into the same folder supersedes the earlier results and removes nothing.
+from ``by_batch_no`` or ``by_second`` in :mod:`postsieve.operators.batches`. A rerun into the same
+folder supersedes the earlier results and removes nothing.
 """
 
 from collections.abc import Sequence
@@ -127,6 +127,7 @@ def compare_vector_widths(
 
 def save_test_results(scored: DataFrame, output_dir: str) -> DataFrame:
     """Save scored test messages as ``predictions`` and their cells and metrics as ``metrics``."""
-    predictions = publish(scored.withColumn("prediction", prediction_of()), f"{output_dir}/predictions")
+    decided = scored.withColumn("prediction", prediction_of())
+    predictions = publish(decided, f"{output_dir}/predictions")
     publish(summarize_scores(predictions), f"{output_dir}/metrics")
     return predictions

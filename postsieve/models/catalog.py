@@ -1,4 +1,4 @@
-"""Earlier work kept as plain tables: word vectors, and the classifiers and clusters saved on them."""
+"""Earlier work kept as plain tables: word vectors, and the models saved on them."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -44,7 +44,8 @@ class Catalog:
 
     def recent_models(self, algo: str, dim: int, count: int) -> list[LinearModel]:
         """The last ``count`` versions of one classifier, the latest first."""
-        saves = self._committed("linear_models").where((F.col("algo") == algo) & (F.col("dim") == dim))
+        is_wanted = (F.col("algo") == algo) & (F.col("dim") == dim)
+        saves = self._committed("linear_models").where(is_wanted)
         return [LinearModel.from_row(row) for row in saves.orderBy(F.desc("save_id")).take(count)]
 
     def latest_models(self, wanted: Sequence[tuple[str, int]]) -> list[LinearModel]:
@@ -62,7 +63,7 @@ class Catalog:
 
     def all_models(self) -> list[LinearModel]:
         """Every committed classifier version, the oldest first."""
-        rows = collect_at_most(self._committed("linear_models"), MAX_VERSIONS, "classifier versions")
+        rows = collect_at_most(self._committed("linear_models"), MAX_VERSIONS, "model versions")
         return [LinearModel.from_row(row) for row in sorted(rows, key=lambda row: row.save_id)]
 
     def in_one_space(self, models: Sequence[LinearModel]) -> tuple[Embedding, list[LinearModel]]:

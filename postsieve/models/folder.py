@@ -31,7 +31,7 @@ MANIFEST_SCHEMA = (
     "feature_id string, kind string, width int, labels array<string>, stop_words array<string>, "
     "dim int, axes array<array<double>>, n_messages bigint, unit_length boolean"
 )
-BATCH_FIELDS = "batch bigint, delivery bigint, n bigint, feature_id string"
+BATCH_FIELDS = "batch bigint, micro_batch bigint, n bigint, feature_id string"
 LOGGED_FIELDS = ("batch", "n", "algo", "accuracy_after", "cluster", "score")
 LOG = logging.getLogger(__name__)
 
@@ -56,7 +56,8 @@ class ModelFolder:
         with self._features.writing(self._features.last_version + 1) as folder:
             if terms is not None:
                 terms.write.parquet(f"{folder.path}/terms")
-            folder.create_parquet(f"{folder.path}/manifest", arrow_table([manifest], MANIFEST_SCHEMA))
+            described = arrow_table([manifest], MANIFEST_SCHEMA)
+            folder.create_parquet(f"{folder.path}/manifest", described)
 
     def features(self) -> Features:
         """The features that were saved last, ready to apply without fitting."""
@@ -79,7 +80,7 @@ class ModelFolder:
         def commit(before: L, after: L, batch: Batch) -> None:
             origin = {
                 "batch": batch.key,
-                "delivery": batch.delivery,
+                "micro_batch": batch.micro_batch,
                 "n": batch.n,
                 "feature_id": features.feature_id,
             }
@@ -163,7 +164,7 @@ def _taken_apart(features: Features) -> tuple[dict, DataFrame | None]:
 
 def _put_together(saved: Row, terms: DataFrame) -> Features:
     if saved.kind == "tfidf":
-        sizes = (saved.width, saved.n_messages)
-        return TfIdf(terms, *sizes, saved.stop_words, saved.feature_id, unit_length=saved.unit_length)
+        settings = (saved.width, saved.n_messages, saved.stop_words, saved.feature_id)
+        return TfIdf(terms, *settings, unit_length=saved.unit_length)
     embedding = Embedding(terms, saved.dim, saved.stop_words, saved.feature_id)
     return embedding if saved.axes is None else embedding.with_axes(np.array(saved.axes))

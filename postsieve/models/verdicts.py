@@ -35,6 +35,7 @@ class VerdictTable:
 
     def changed(self) -> DataFrame:
         """The messages whose last update turned their verdict."""
-        turned = F.col("previous_score").isNotNull() & (verdict_of("previous_score") != verdict_of())
+        updated = self.read().where(F.col("previous_score").isNotNull())
+        turned = updated.where(verdict_of("previous_score") != F.col("verdict"))
         names = {"previous_score": "old_score", "score": "new_score", "verdict": "new_verdict"}
-        return self.read().where(turned).select("mail_id", *names).withColumnsRenamed(names)
+        return turned.select("mail_id", *names).withColumnsRenamed(names)

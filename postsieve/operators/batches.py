@@ -24,20 +24,20 @@ VECTOR_SCHEMA = "batch bigint, shard bigint, place bigint, feature array<float>,
 
 @dataclass(frozen=True)
 class Batch:
-    """The ``n`` ``rows`` with one batch ``key`` that had come by ``delivery``.
+    """The ``n`` ``rows`` with one batch ``key`` that had come by ``micro_batch``.
 
     They are read in ``tasks`` tasks, as many as their number deserves.
     """
 
     key: int
-    delivery: int
+    micro_batch: int
     n: int
     tasks: int
     rows: DataFrame
 
 
 class BatchQueue:
-    """Rows that wait to be learned, stored in one folder per delivery and ``batch`` key.
+    """Rows that wait to be learned, stored in one folder per micro-batch and ``batch`` key.
 
     Rows may be delivered in any order. Each is written once, and a batch reads only its own
     folders, so learning all batches costs one scan rather than one per batch.
@@ -57,16 +57,16 @@ class BatchQueue:
         """The keys of the waiting batches, ascending."""
         return sorted(self._waiting)
 
-    def put(self, delivery: int, rows: DataFrame) -> None:
-        """Store a delivery, unless it is stored already."""
-        if delivery not in self._table:
-            self._table.commit(delivery, rows, partition_by=["batch"])
-            self._note(self._sizes([delivery]))
+    def put(self, micro_batch: int, rows: DataFrame) -> None:
+        """Store a micro-batch, unless it is stored already."""
+        if micro_batch not in self._table:
+            self._table.commit(micro_batch, rows, partition_by=["batch"])
+            self._note(self._sizes([micro_batch]))
 
     def recover(self, learned: DataFrame) -> None:
         """After a restart, queue what is stored but not among the ``learned`` batches."""
         if self._table.versions:
-            reached = learned.groupBy("batch").agg(F.max("delivery").alias("reached"))
+            reached = learned.groupBy("batch").agg(F.max("micro_batch").alias("reached"))
             sizes = self._sizes(self._table.versions).join(reached, "batch", "left")
             self._note(sizes.where("reached IS NULL OR version > reached"))
 
@@ -76,16 +76,16 @@ class BatchQueue:
 
     def get(self, *keys: int) -> Batch:
         """The waiting rows with these keys as one batch, which goes by the last of them."""
-        parts = [(key, delivery) for key in keys for delivery in sorted(self._waiting[key])]
-        folders = [f"{self._table.folder(delivery)}/batch={key}" for key, delivery in parts]
+        parts = [(key, micro_batch) for key in keys for micro_batch in sorted(self._waiting[key])]
+        folders = [f"{self._table.folder(micro_batch)}/batch={key}" for key, micro_batch in parts]
         stored = StructType([field for field in self._table.schema if field.name != "batch"])
         rows = self._table.spark.read.schema(stored).parquet(*folders)
-        n = sum(self._waiting[key][delivery] for key, delivery in parts)
+        n = sum(self._waiting[key][micro_batch] for key, micro_batch in parts)
         least, most = ROWS_PER_TASK
         cores = self._table.spark.sparkContext.defaultParallelism
         tasks = max(min(n // least, cores), math.ceil(n / most))
-        last_delivery = max(delivery for _, delivery in parts)
-        return Batch(keys[-1], last_delivery, n, tasks, rows.coalesce(tasks))
+        last_micro_batch = max(micro_batch for _, micro_batch in parts)
+        return Batch(keys[-1], last_micro_batch, n, tasks, rows.coalesce(tasks))
 
     def pop(self, key: int) -> Batch:
         """Like :meth:`get`, but the rows no longer count as waiting."""
@@ -108,8 +108,8 @@ class BatchQueue:
         if keys:
             yield self.get(*keys)
 
-    def _sizes(self, deliveries: list[int]) -> DataFrame:
-        return self._table.read(deliveries, numbered=True).groupBy("batch", "version").count()
+    def _sizes(self, micro_batches: list[int]) -> DataFrame:
+        return self._table.read(micro_batches, numbered=True).groupBy("batch", "version").count()
 
     def _note(self, sizes: DataFrame) -> None:
         for row in sizes.collect():

@@ -24,7 +24,9 @@ CELL_NAMES = {"tn": "True Neg", "fp": "False Pos", "fn": "False Neg", "tp": "Tru
 AUC_QUANTILES = 2_000
 
 
-def score_per_model(rows: DataFrame, features: Features, models: Sequence[LinearModel]) -> DataFrame:
+def score_per_model(
+    rows: DataFrame, features: Features, models: Sequence[LinearModel]
+) -> DataFrame:
     """Each row once per ``model``, its place in ``models``, with that model's ``score``."""
     scored = with_scores(rows, features, models)
     # The outer form spares the emptiness filter that would compute the scores a second time.
@@ -106,7 +108,8 @@ def sweep_thresholds(scored: DataFrame, n_models: int, reach: int, per_unit: int
     }
     swept = filled.groupBy("model", "step").agg(*totals(*CLASSES)).withColumns(cells)
     threshold = (F.col("step") / per_unit).alias("threshold")
-    return swept.where(F.col("step") <= reach).select("model", "step", threshold, *CELLS, *metrics())
+    in_reach = swept.where(F.col("step") <= reach)
+    return in_reach.select("model", "step", threshold, *CELLS, *metrics())
 
 
 def estimate_auc(scored: DataFrame, quantiles: int = AUC_QUANTILES) -> DataFrame:

@@ -11,7 +11,7 @@ from postsieve.functions.vectors import dot
 
 
 class Features(Protocol):
-    """A vector space of ``width`` entries. Models record the ``feature_id`` they were trained in."""
+    """A vector space of ``width`` entries. A model records the ``feature_id`` it learned in."""
 
     feature_id: str
     width: int

@@ -17,7 +17,7 @@ def join_counted_keys(
     *,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner join of ``rows`` with ``keys``, a stored table of unique strings and their counts ``n``.
+    """Inner join of ``rows`` with ``keys``, a stored table of unique strings with counts ``n``.
 
     ``keys`` is measured, and broadcast if it is small. Otherwise both sides are shuffled, and the
     counts tell which keys are hot: their rows are dealt over several tasks by ``spread_by``.

@@ -79,7 +79,7 @@ class Centres:
 
 
 def squared_distances(points: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """One row per point and one column per centre, from plain differences so that ties are exact."""
+    """A row per point and a column per centre, from plain differences so that ties are exact."""
     return np.stack([np.square(points - position).sum(axis=1) for position in positions], axis=1)
 
 
@@ -95,13 +95,14 @@ def assign(points: DataFrame, positions: np.ndarray, tasks: int | None = None) -
             totals += members @ np.column_stack([vectors, dist2.min(axis=1), np.ones(len(vectors))])
 
     totals = sum_over_partitions(points.select("feature"), add_points, (k, width + 2), tasks)
-    return Assignment(positions, totals[:, -1].astype(np.int64), totals[:, :width], totals[:, width])
+    sums, dist2, counts = totals[:, :width], totals[:, width], totals[:, width + 1]
+    return Assignment(positions, counts.astype(np.int64), sums, dist2)
 
 
 def seed_along_principal_axis(points: DataFrame, width: int, k: int = CLUSTERS) -> Centres | None:
     """``k`` centres spread along the points' widest direction (after Su and Dy, 2007).
 
-    This needs no random draw, and an outlier cannot become a seed. None without two distinct points.
+    Nothing is drawn at random, so no outlier becomes a seed. None without two distinct points.
     """
     spread = principal_axes(points, width, count=1)
     if spread is None:

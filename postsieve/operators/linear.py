@@ -118,9 +118,9 @@ def update_models(
     and they stream through the learner, so a shard of any length needs constant memory.
     """
     width = models[0].dim
-    columns = [name for name in ("shard", "label", "indices", "feature") if name in examples.columns]
+    vector = ["indices", "feature"] if "indices" in examples.columns else ["feature"]
     together = examples.repartition(tasks, "shard") if tasks > 1 else examples.coalesce(1)
-    ordered = together.sortWithinPartitions("shard", "place").select(*columns)
+    ordered = together.sortWithinPartitions("shard", "place").select("shard", "label", *vector)
 
     def add_passes(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> None:
         for _, shard in groupby(_examples(batches, width), key=itemgetter(0)):
@@ -144,7 +144,7 @@ def update_models(
 class _Pass:
     """One model on its way through one shard.
 
-    The weights are ``scale * unscaled``, so that shrinking them costs nothing however wide they are.
+    The weights are ``scale * unscaled``, so shrinking them is free however wide they are.
     """
 
     def __init__(self, model: LinearModel):
@@ -180,6 +180,7 @@ def _examples(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
             entries = batch["feature"].flatten().to_numpy()
             places, vectors = (indices[s] for s in spans), (entries[s] for s in spans)
         else:
-            places, vectors = repeat(slice(None), batch.num_rows), to_matrix(batch["feature"], width)
+            places = repeat(slice(None), batch.num_rows)
+            vectors = to_matrix(batch["feature"], width)
         shards, signs = batch["shard"].to_numpy(), 2 * batch["label"].to_numpy() - 1
         yield from zip(shards.tolist(), signs.tolist(), places, vectors, strict=True)

@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FloatType, StructType
 
 from postsieve.functions.arrow import list_bounds, to_matrix, tokenize
 from postsieve.functions.text import tokens
 
 BROADCAST_BYTES = 192 * 2**20
 BLOCK_TEXT_BYTES = 8 * 2**20
+OFFSET_BYTES = 8
 
 
 class Hits(NamedTuple):
@@ -76,8 +77,8 @@ class TermLookup:
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
-        number_type = self._entries.schema["numbers"].dataType.elementType.typeName()
-        entry_bytes = F.octet_length("term") + self._width * (4 if number_type == "float" else 8) + 8
+        is_single = self._entries.schema["numbers"].dataType.elementType == FloatType()
+        entry_bytes = F.octet_length("term") + OFFSET_BYTES + self._width * (4 if is_single else 8)
         if (self._entries.agg(F.sum(entry_bytes)).first()[0] or 0) > self._broadcast_bytes:
             return None
         return self._entries.sparkSession.sparkContext.broadcast(self._entries.toArrow())
@@ -88,15 +89,16 @@ class TermLookup:
         text_bytes = messages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = messages.sparkSession.sparkContext.defaultParallelism
         block = F.pmod(F.xxhash64(*messages.columns), F.lit(cores + text_bytes // BLOCK_TEXT_BYTES))
-        wanted = messages.withColumn("_block", block).select("_block", F.explode(tokens()).alias("term"))
-        entries = wanted.distinct().join(self._entries, "term")
+        blocks = messages.withColumn("_block", block)
+        wanted = blocks.select("_block", F.explode(tokens()).alias("term")).distinct()
+        entries = wanted.join(self._entries, "term")
 
         def encode_block(rows: pa.Table, found: pa.Table) -> pa.Table:
             batches = rows.drop_columns("_block").to_batches()
             return pa.Table.from_batches(encode_batches(batches, found))
 
-        blocks = messages.withColumn("_block", block).groupBy("_block")
-        return blocks.cogroup(entries.groupBy("_block")).applyInArrow(encode_block, schema)
+        paired = blocks.groupBy("_block").cogroup(entries.groupBy("_block"))
+        return paired.applyInArrow(encode_block, schema)
 
 
 def _find_terms(texts: pa.Array, listed: pa.Array, stop_count: int) -> Hits:

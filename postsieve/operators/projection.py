@@ -47,7 +47,9 @@ def principal_axes(rows: DataFrame, width: int, count: int = 2) -> PrincipalAxes
     )
 
 
-def _mean_and_covariance(rows: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+def _mean_and_covariance(
+    rows: DataFrame, origin: np.ndarray
+) -> tuple[np.ndarray, np.ndarray | None]:
     """From moments around ``origin``. There is no covariance if it is lost beside the vectors'
     distance from there; a second pass around the mean then tells a tiny spread from none."""
     width = len(origin)

@@ -35,10 +35,11 @@ def running_totals(
         stored.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lift = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
     lifts = (
         ranged.groupBy("_range")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("_range", F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("_lift"))
+        .select("_range", lift.alias("_lift"))
     )
     in_range = up_to_here.partitionBy("_range")
     totals = {

@@ -14,7 +14,9 @@ SUMMARY_PLACES = 1_000
 SUMMARY_SCHEMA = "class string, term string, n bigint"
 
 
-def estimate_distinct_terms(messages: DataFrame, stop_words: Sequence[str], group: str) -> DataFrame:
+def estimate_distinct_terms(
+    messages: DataFrame, stop_words: Sequence[str], group: str
+) -> DataFrame:
     """``n_terms`` and about how many ``distinct_terms`` each ``scope`` has: a group, or ``all``."""
     exploded = messages.select(group, F.explode_outer(terms(stop_words)).alias("term"))
     # The sketch ignores empty strings, and the empty term counts, so it is fed hashes.
@@ -35,12 +37,15 @@ def estimate_distinct_terms(messages: DataFrame, stop_words: Sequence[str], grou
     return groups.union(overall)
 
 
-def merge_frequent_terms(summary: DataFrame, counts: DataFrame, places: int = SUMMARY_PLACES) -> DataFrame:
-    """Merge exact ``counts`` per class and term into a Misra-Gries ``summary`` (Agarwal et al., 2012).
+def merge_frequent_terms(
+    summary: DataFrame, counts: DataFrame, places: int = SUMMARY_PLACES
+) -> DataFrame:
+    """Merge exact ``counts`` per class and term into a Misra-Gries ``summary``.
 
     Per class, the summary holds fewer than ``places`` counters, and the exact number of occurrences
     in a row with a null term. No counter is too high, or too low by more than that number divided
-    by ``places``, however the counts were cut or ordered. ``counts`` is read twice.
+    by ``places``, however the counts were cut or ordered (Agarwal et al., 2012). ``counts`` is read
+    twice and should be cached.
     """
     is_total = F.col("term").isNull()
     class_totals = (

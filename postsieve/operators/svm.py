@@ -68,7 +68,9 @@ def fit_svm(
     raise RuntimeError(f"The SVM did not come within {tolerance} in {MAX_PASSES} passes.")
 
 
-def _probe(examples: DataFrame, point: np.ndarray, softness: float, penalty: float) -> _Probe | None:
+def _probe(
+    examples: DataFrame, point: np.ndarray, softness: float, penalty: float
+) -> _Probe | None:
     """One pass at ``point``, which holds the weights and then the intercept."""
     size = len(point)
 

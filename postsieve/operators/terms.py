@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from postsieve.functions.text import is_stop_word, terms, tokens
 
 
-def term_totals(messages: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def term_totals(
+    messages: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The occurrences ``n`` of each ``term``, within each group of ``by``.
 
     Tokens are counted inside each task before the shuffle, so a common term costs one row a task.

@@ -36,7 +36,8 @@ def count_known_terms(
 ) -> DataFrame:
     """One row per message and vocabulary term in it, with ``tf`` and the vocabulary's columns."""
     message_key = F.xxhash64(*messages.drop("text").columns)
-    return join_counted_keys(term_frequencies(messages, stop_words), vocabulary, "term", message_key)
+    counted = term_frequencies(messages, stop_words)
+    return join_counted_keys(counted, vocabulary, "term", spread_by=message_key)
 
 
 class TfIdf:
@@ -91,7 +92,7 @@ class TfIdf:
         return counted.select(*messages.drop("text").columns, "term", weight)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """Replace ``text`` by its non-zero weights, ``feature``, and their ascending ``indices``."""
+        """Replace ``text`` by its non-zero weights, ``feature``, and their rising ``indices``."""
         unit_length = self.unit_length
 
         def for_table(numbers: np.ndarray):
@@ -129,7 +130,7 @@ def append_entry(vectors: DataFrame, index: int, value: str) -> DataFrame:
         "feature": F.array_append("feature", F.col(value).cast("double")),
     }
     return vectors.withColumns(
-        {name: F.when(is_stored, longer).otherwise(F.col(name)) for name, longer in extended.items()}
+        {name: F.when(is_stored, new).otherwise(F.col(name)) for name, new in extended.items()}
     )
 
 

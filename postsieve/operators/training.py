@@ -1,4 +1,4 @@
-"""Learners: models in training, which take batches in turn and can describe and restore themselves."""
+"""Learners: models in training, which take batches in turn and can be saved and restored."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace

@@ -30,6 +30,8 @@ WINDOW = 5
 SEED = 42
 
 LEARNING_RATE = 0.5
+# Negative samples are drawn by this power of their frequency.
+NOISE_POWER = 0.75
 # Shards grow from the first number of terms to the second, and from then on only in number.
 SHARD_TERMS = (32_000, 16_000_000)
 # A tile of consecutive terms shares its negative samples, which turns the updates into small matrix
@@ -54,7 +56,7 @@ class WordVectorTrainer:
         self._shards = _shard_count(counts.agg(F.sum("n")).first()[0] or 1)
 
     def fit(self, dim: int, seed: int = SEED) -> Embedding:
-        """Word vectors from one pass over all terms. Their table also has each word's count ``n``."""
+        """Word vectors from one pass over all terms, in a table with each word's count ``n``."""
 
         def as_word_ids(numbers: np.ndarray):
             return lambda hits: [to_lists(hits.bounds, numbers[hits.rows, 0])]
@@ -86,13 +88,16 @@ def _shard_count(n_terms: int) -> int:
     return max(2 ** round(math.log2(n_terms / least) / 2), math.ceil(n_terms / most))
 
 
-def _train_shard(batches: Iterator[pa.RecordBatch], dim: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _train_shard(
+    batches: Iterator[pa.RecordBatch], dim: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """The vector and the number of uses of each word in one shard's sentences."""
     parts = [batch["word_ids"] for batch in batches]
     sentences = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
     encoded = sentences.flatten().dictionary_encode()
     if len(encoded):
-        words = encoded.indices.to_numpy()
-        owners = np.repeat(np.arange(len(sentences), dtype=np.int32), np.diff(list_bounds(sentences)))
+        words, lengths = encoded.indices.to_numpy(), np.diff(list_bounds(sentences))
+        owners = np.repeat(np.arange(len(sentences), dtype=np.int32), lengths)
         start = _start_vectors(encoded.dictionary.to_numpy(), dim, seed)
         vectors = _skip_gram(words, owners, start, np.random.default_rng([seed, len(words)]))
         columns = [encoded.dictionary, np.bincount(words), from_matrix(vectors)]
@@ -110,41 +115,50 @@ def _skip_gram(
 ) -> np.ndarray:
     """The vectors after one pass over ``words``, where ``owners`` tells the messages apart."""
     centres, contexts = _AdaGrad(start), _AdaGrad(np.zeros_like(start))
-    noise = np.cumsum(np.bincount(words) ** 0.75)
+    noise = np.cumsum(np.bincount(words) ** NOISE_POWER)
+    for near, pulls in _tiles(words, owners):
+        negatives = np.searchsorted(noise, noise[-1] * random.random((len(near), TILE_NEGATIVES)))
+        sources, targets = near[:, WINDOW:-WINDOW], np.hstack([near, negatives])
+        # A term's negative samples together push it as hard as its contexts pull it.
+        pushes = (pulls.sum(axis=2, keepdims=True) / TILE_NEGATIVES).repeat(TILE_NEGATIVES, axis=2)
+
+        u, v = centres.values[sources], contexts.values[targets]
+        believed = 0.5 + 0.5 * np.tanh(0.5 * u @ v.swapaxes(1, 2))
+        errors = -np.dstack([pulls, pushes]) * believed
+        errors[:, :, :-TILE_NEGATIVES] += pulls
+        centres.step(sources, errors @ v)
+        contexts.step(targets, errors.swapaxes(1, 2) @ u)
+    return centres.values
+
+
+def _tiles(words: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per step: tiles of words with a window's margin on either side, and how much each inner word
+    counts each word of its tile as context. That falls with distance and ends with the message."""
     span, inner = np.arange(TILE_TERMS + 2 * WINDOW), slice(WINDOW, -WINDOW)
     gaps = np.abs(span - span[inner, None])
     closeness = np.float32((gaps > 0) * (WINDOW + 1 - gaps).clip(min=0) / WINDOW)
     n_terms, margins = len(words), (WINDOW, TILE_TERMS + WINDOW)
     words, owners = np.pad(words, margins), np.pad(owners, margins, constant_values=-1)
-
     for first in range(0, n_terms, STEP_TERMS):
-        tiles = np.arange(first, min(first + STEP_TERMS, n_terms), TILE_TERMS)[:, None] + span
-        near, owner = words[tiles], owners[tiles]
-        negatives = np.searchsorted(noise, noise[-1] * random.random((len(tiles), TILE_NEGATIVES)))
-        sources, targets = near[:, inner], np.hstack([near, negatives])
-        # Pairs count by closeness, inside one message; a term's negatives weigh as much in all.
-        pairs = closeness * (owner[:, inner, None] == np.where(owner < 0, -2, owner)[:, None, :])
-        negative = np.repeat(pairs.sum(axis=2, keepdims=True) / TILE_NEGATIVES, TILE_NEGATIVES, axis=2)
-
-        u, v = centres.values[sources], contexts.values[targets]
-        errors = np.dstack([pairs, negative]) * (-0.5 - 0.5 * np.tanh(0.5 * u @ v.swapaxes(1, 2)))
-        errors[:, :, : len(span)] += pairs
-        centres.step(sources, errors @ v)
-        contexts.step(targets, errors.swapaxes(1, 2) @ u)
-    return centres.values
+        places = np.arange(first, min(first + STEP_TERMS, n_terms), TILE_TERMS)[:, None] + span
+        owner = owners[places]
+        same_message = (owner[:, inner, None] == owner[:, None, :]) & (owner[:, None, :] >= 0)
+        yield words[places], closeness * same_message
 
 
 class _AdaGrad:
-    """Vectors with a step size each (Duchi et al., 2011), so that no word is too common or too rare."""
+    """Vectors with a step size each (Duchi et al., 2011), which suits common and rare words."""
 
     def __init__(self, values: np.ndarray):
         self.values = values
         self._squares = np.ones(len(values), np.float32)
 
     def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Move ``rows``, which may repeat, along their summed ``gradients``."""
         dim = self.values.shape[1]
         touched, slots = np.unique(rows.ravel(), return_inverse=True)
         summed = np.zeros((len(touched), dim), np.float32)
-        np.add.at(summed.ravel(), (slots[:, None] * dim + np.arange(dim)).ravel(), gradients.ravel())
+        entries = slots[:, None] * dim + np.arange(dim)
+        np.add.at(summed.ravel(), entries.ravel(), gradients.ravel())
         self._squares[touched] += np.einsum("ij,ij->i", summed, summed)
         self.values[touched] += summed * (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]

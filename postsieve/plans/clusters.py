@@ -34,7 +34,8 @@ def train_clusters_stream(
         dim=128,
         stop_words=tables.stop_words(spark, data_dir),
     )
-    return versions.where("cluster = 0").select("batch_start", "n", "rows_seen", "score", "baseline")
+    one_per_batch = versions.where("cluster = 0")
+    return one_per_batch.select("batch_start", "n", "rows_seen", "score", "baseline")
 
 
 def resume_clusters_stream(
@@ -58,8 +59,10 @@ def assign_clusters_stream(
     return scoring.assign_clusters(feed, data_dir, *stream_folders(spark, output_dir), dim=128)
 
 
-def cluster_plot_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The point, class and cluster of each stored message, saved as ``assignments`` for plotting."""
+def cluster_plot_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The point, class and cluster of each stored message, saved for plotting."""
     mail = tables.bodies(spark, data_dir).select("mail_id", "label", "text")
     assignments = Catalog(spark, data_dir).clusterer(128).plot_table(mail, "mail_id")
     return publish(assignments, f"{output_folder(spark, output_dir)}/assignments")
@@ -129,7 +132,8 @@ def cluster_score_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes within each saved cluster, to see whether the clusters part spam from ham."""
-    counts = _assigned_vectors(spark, data_dir).groupBy("cluster").agg(F.count("*").alias("n"), *class_counts())
+    assigned = _assigned_vectors(spark, data_dir)
+    counts = assigned.groupBy("cluster").agg(F.count("*").alias("n"), *class_counts())
     clusters = local_table(spark, [{"cluster": i} for i in range(kmeans.CLUSTERS)], "cluster int")
     ham, spam = F.col(HAM), F.col(SPAM)
     return (

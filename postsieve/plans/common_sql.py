@@ -109,7 +109,7 @@ vectors AS (
 
 
 def scored(dim: int, algo: str | None = None, versions: int | None = 1) -> str:
-    """``models``, the last ``versions`` of each classifier, and ``vectors`` as ``scored`` by them."""
+    """``models``, the last ``versions`` of each classifier, and the ``scored`` vectors."""
     of_algo = f"AND algo = '{algo}'" if algo else ""
     recent = f"QUALIFY age <= {versions}" if versions else ""
     return f"""

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.text import snippet
 from postsieve.operators.evaluation import constant_baselines
-from postsieve.operators.labels import apply_label_index, fit_label_index, label_indexes_by, split_side
+from postsieve.operators.labels import (
+    apply_label_index,
+    fit_label_index,
+    label_indexes_by,
+    split_side,
+)
 from postsieve.sources import tables
 from postsieve.sources.versioned import publish
 from postsieve.sources.workspace import output_folder
@@ -28,7 +33,7 @@ def preview_mail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split all mail ten to one by a hash of its id, into the folders ``split=train`` and ``test``."""
+    """Split all mail ten to one by a hash of its id, into a training and a test folder."""
     sided = tables.read_table(spark, data_dir, "mail").withColumn("split", split_side("mail_id"))
     stored = publish(sided, f"{output_folder(spark, output_dir)}/mail", partition_by=["split"])
     return stored.select("mail_id", "class", "split")
@@ -37,7 +42,8 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete message with a number for its class string; the commonest class is 0."""
     mail = tables.complete_mail(spark, data_dir).select("mail_id", "class")
-    return apply_label_index(mail, fit_label_index(mail), "mail_id").select("mail_id", "class", "label")
+    indexed = apply_label_index(mail, fit_label_index(mail), "mail_id")
+    return indexed.select("mail_id", "class", "label")
 
 
 def index_labels_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,8 @@ def index_labels_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every body in Unicode code points, white space included."""
-    return tables.bodies(spark, data_dir).select("mail_id", "class", F.length("text").alias("length"))
+    length = F.length("text").alias("length")
+    return tables.bodies(spark, data_dir).select("mail_id", "class", length)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def upsert_evaluations_stream(
     )
 
 
-def confusion_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def confusion_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The labelled confusion matrix of each classifier in service, on the test feed.
 
     The test results are saved as ``results``, and the report is made from that table alone.
@@ -86,7 +88,7 @@ def confusion_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def compare_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The three classifiers at all three widths, placed by F1 on the corpus; saved as ``comparison``."""
+    """The three classifiers at all three widths, placed by F1 on the corpus, and saved."""
     catalog = Catalog(spark, data_dir)
     models = catalog.latest_models(list(product(ALGOS, tables.VECTOR_WIDTHS)))
     results = _test_on_text(tables.labelled_mail(spark, data_dir), catalog, models)
@@ -98,7 +100,8 @@ def compare_saved_models(
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every committed version on the test feed, and the right answers it ``gained`` on the last."""
     catalog = Catalog(spark, data_dir)
-    results = _test_on_text(labelled_records(spark, data_dir, "test_lines"), catalog, catalog.all_models())
+    messages = labelled_records(spark, data_dir, "test_lines")
+    results = _test_on_text(messages, catalog, catalog.all_models())
     right = F.col("tn") + F.col("tp")
     gained = right - F.lag(right).over(Window.partitionBy("algo", "dim").orderBy("save_id"))
     return results.select(
@@ -109,10 +112,12 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The three saved classifiers on the stored vectors, with how many rows had to be ``skipped``."""
+    """The three saved classifiers on the stored vectors, and how many rows were ``skipped``."""
     models, scored = _score_stored_vectors(spark, data_dir)
-    skipped = (tables.read_table(spark, data_dir, "feature_rows").count() - F.col("n")).alias("skipped")
-    results = summarize_models(scored, models).select("algo", "save_id", "n", skipped, *CELLS, *METRICS)
+    n_stored = tables.read_table(spark, data_dir, "feature_rows").count()
+    results = summarize_models(scored, models).select(
+        "algo", "save_id", "n", (n_stored - F.col("n")).alias("skipped"), *CELLS, *METRICS
+    )
     return publish(results, f"{output_folder(spark, output_dir)}/results", partition_by=["algo"])
 
 
@@ -142,12 +147,14 @@ def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _evaluate_on_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None, algo: str
 ) -> DataFrame:
-    feed = feed_table(spark, data_dir, "test_lines")
+    feed, dim = feed_table(spark, data_dir, "test_lines"), SERVING_WIDTHS[algo]
     folders = stream_folders(spark, output_dir)
-    return scoring.evaluate_classifier(feed, data_dir, *folders, algo=algo, dim=SERVING_WIDTHS[algo])
+    return scoring.evaluate_classifier(feed, data_dir, *folders, algo=algo, dim=dim)
 
 
-def _test_on_text(messages: DataFrame, catalog: Catalog, models: Sequence[LinearModel]) -> DataFrame:
+def _test_on_text(
+    messages: DataFrame, catalog: Catalog, models: Sequence[LinearModel]
+) -> DataFrame:
     """Cells and metrics per model. Models of any width share a scan, up to ``MODELS_PER_SCAN``."""
     rows = messages.select("label", "text")
     return union_all(
@@ -160,6 +167,8 @@ def _models_for_stored_vectors(spark: SparkSession, data_dir: str) -> list[Linea
     return Catalog(spark, data_dir).latest_models([(algo, STORED.width) for algo in ALGOS])
 
 
-def _score_stored_vectors(spark: SparkSession, data_dir: str) -> tuple[list[LinearModel], DataFrame]:
+def _score_stored_vectors(
+    spark: SparkSession, data_dir: str
+) -> tuple[list[LinearModel], DataFrame]:
     models = _models_for_stored_vectors(spark, data_dir)
     return models, score_per_model(tables.labelled_vectors(spark, data_dir), STORED, models)

@@ -17,7 +17,9 @@ from postsieve.sources.workspace import output_folder
 from postsieve.streaming import scoring, training
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def holdout_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The held-out eleventh of the corpus, scored by a perceptron that learned from the rest."""
     return jobs.evaluate_on_holdout(
         tables.read_table(spark, data_dir, "mail"),
@@ -28,7 +30,9 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def tune_vector_size(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_vector_size(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All three classifiers on new word vectors 32, 64 and 128 wide, compared on the test feed."""
     comparison = jobs.compare_vector_widths(
         by_second(labelled_records(spark, data_dir, "train_lines")),
@@ -41,8 +45,10 @@ def tune_vector_size(spark: SparkSession, data_dir: str, output_dir: str | None
     return comparison.select("algo", "dim", "n", "spam", *CELLS, *METRICS)
 
 
-def svm_on_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The test feed classified from two principal components alone: the signal that a plot keeps."""
+def svm_on_projection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The test feed classified from two principal components alone: the signal a plot keeps."""
     predictions = jobs.classify_in_plane(
         by_second(labelled_records(spark, data_dir, "train_lines")),
         _test_messages(spark, data_dir),

@@ -19,7 +19,9 @@ from postsieve.streaming import training
 BATCHES_BEFORE_RESTART = 4
 
 
-def svm_batch_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def svm_batch_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A linear SVM after each batch of stored vectors: one gradient pass per envelope, averaged."""
     return _weights_by_batch(spark, data_dir, output_dir, "svm")
 
@@ -69,7 +71,9 @@ def svm_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [row], schema)
 
 
-def train_svm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_svm_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a linear SVM on the raw feed with new 128-wide word vectors; accuracy per second."""
     return _train_from_text(spark, data_dir, output_dir, "svm", 128)
 
@@ -84,7 +88,7 @@ def train_perceptron_stream(
 def train_passive_aggressive_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a PA-I classifier on the raw feed with new 32-wide word vectors; accuracy per second."""
+    """Train a PA-I model on the raw feed with new 32-wide word vectors; accuracy per second."""
     return _train_from_text(spark, data_dir, output_dir, "passive_aggressive", 32)
 
 
@@ -139,7 +143,8 @@ def _train_on_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None, learner: ClassifierLearner
 ) -> DataFrame:
     folder = ModelFolder(spark, output_folder(spark, output_dir))
-    return folder.train_on_table(learner, by_envelope(tables.labelled_vectors(spark, data_dir)), STORED)
+    rows = by_envelope(tables.labelled_vectors(spark, data_dir))
+    return folder.train_on_table(learner, rows, STORED)
 
 
 def _weights_by_batch(

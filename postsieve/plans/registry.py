@@ -17,9 +17,11 @@ from postsieve.plans import (
     vectors,
 )
 
+_MODULES = (corpus, feeds, terms, vectors, learning, scoring, evaluation, clusters, experiments)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (corpus, feeds, terms, vectors, learning, scoring, evaluation, clusters, experiments)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

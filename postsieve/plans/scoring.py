@@ -18,7 +18,7 @@ from postsieve.streaming.scoring import classify_feed
 
 
 def classify_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The saved 128-wide SVM's verdict on every stored body, labelled or not, saved as ``verdicts``."""
+    """The saved 128-wide SVM's verdict on every stored body, labelled or not, as a table."""
     mail = tables.bodies(spark, data_dir).select("mail_id", "text")
     scored = Catalog(spark, data_dir).classifier("svm", 128).score(mail)
     verdicts = scored.select("mail_id", "save_id", "score", verdict_of().alias("verdict"))
@@ -34,7 +34,9 @@ def classify_feed_stream(
     return classify_feed(feed, data_dir, *folders, algo="perceptron", dim=32).drop("save_id")
 
 
-def rescore_mail_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rescore_mail_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The messages whose verdict the latest 32-wide perceptron changes from the version before.
 
     The older version's verdicts are stored first, and the newer ones are merged into that table.

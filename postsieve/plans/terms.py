@@ -26,10 +26,13 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body's tokens without the stop words, and how many of them were ``removed``."""
     kept = without_stop_words(F.col("tokens"), tables.stop_words(spark, data_dir))
     removed = (F.size("tokens") - F.size("terms")).alias("removed")
-    return tokenize_mail(spark, data_dir).withColumn("terms", kept).select("mail_id", "terms", removed)
+    tokenized = tokenize_mail(spark, data_dir)
+    return tokenized.withColumn("terms", kept).select("mail_id", "terms", removed)
 
 
-def count_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def count_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 262,144 commonest terms, numbered by frequency and saved as ``vocabulary``."""
     vocabulary = fit_vocabulary(_texts(spark, data_dir), tables.stop_words(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/vocabulary"
@@ -85,16 +88,19 @@ def vocabulary_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     mail = tables.bodies(spark, data_dir).select("mail_id", "batch_no", "text")
     pairs = term_totals(tables.spread(mail), tables.stop_words(spark, data_dir), by=["batch_no"])
-    firsts = pairs.groupBy("term").agg(F.min("batch_no").alias("batch_no"))
-    counted = {"messages": mail, "width": pairs, "new_terms": firsts}
-    ones = union_all(rows.select("batch_no", F.lit(1).alias(n)) for n, rows in counted.items())
-    counts = ones.groupBy("batch_no").agg(*totals(*counted))
+    # A term has one row per delivery at most, however common it is.
+    is_new = F.col("batch_no") == F.min("batch_no").over(Window.partitionBy("term"))
+    ones = [
+        mail.select("batch_no", F.lit(1).alias("messages")),
+        pairs.select("batch_no", F.lit(1).alias("width"), is_new.cast("int").alias("new_terms")),
+    ]
+    counts = union_all(ones).groupBy("batch_no").agg(*totals("messages", "width", "new_terms"))
     # One row per delivery is left, and deliveries grow in size rather than in number.
     return counts.withColumn("total_terms", F.sum("new_terms").over(Window.orderBy("batch_no")))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct terms each delivery and the whole corpus have; no term is shuffled."""
+    """About how many distinct terms each delivery and the whole corpus have, from sketches."""
     mail = tables.spread(tables.bodies(spark, data_dir).select("mail_id", "batch_no", "text"))
     return estimate_distinct_terms(mail, tables.stop_words(spark, data_dir), "batch_no")
 
@@ -102,7 +108,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_frozen_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The test feed's terms, weighted by a vocabulary and frequencies frozen on the stored corpus."""
+    """The test feed's terms, weighted by a vocabulary that is frozen on the stored corpus."""
     return features.weigh_feed_terms(
         feed_table(spark, data_dir, "test_lines"),
         _texts(spark, data_dir),

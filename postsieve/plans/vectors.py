@@ -62,7 +62,9 @@ def featurize_feed_stream(
     return featurize_feed(feed, embedding, *stream_folders(spark, output_dir))
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_word_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A 32-wide skip-gram vector for every term that occurs five times in the training feed."""
     embedding = learn_word_vectors(
         feed_table(spark, data_dir, "train_lines"),
@@ -73,8 +75,10 @@ def train_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
     return embedding.words
 
 
-def fit_feature_chain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Labelled mail as points in a plane, by a 128-wide chain that is fitted, saved and reloaded."""
+def fit_feature_chain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Labelled mail as points in a plane, by a 128-wide chain fitted, saved and reloaded."""
     points = fit_and_apply_chain(
         tables.read_table(spark, data_dir, "mail"),
         output_folder(spark, output_dir),
@@ -84,7 +88,9 @@ def fit_feature_chain(spark: SparkSession, data_dir: str, output_dir: str | None
     return points.withColumns(plane_point("feature")).drop("feature")
 
 
-def fit_principal_axes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_principal_axes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored vectors' two principal axes, entry by entry, with the variance each explains."""
     fitted = principal_axes(tables.vectors(spark, data_dir), tables.FEATURE_WIDTH)
     axes = zip(fitted.axes, fitted.explained, strict=True) if fitted else []
@@ -98,7 +104,7 @@ def fit_principal_axes(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored vector, uncentred, on the two principal axes. No rows if all vectors are equal."""
+    """Every stored vector, uncentred, on the two principal axes; no rows if all are equal."""
     rows = tables.vectors(spark, data_dir)
     fitted = principal_axes(rows, tables.FEATURE_WIDTH)
     if fitted is None:

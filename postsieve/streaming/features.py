@@ -18,7 +18,9 @@ from postsieve.sources.versioned import VersionedTable
 from postsieve.sources.workspace import cached
 from postsieve.streaming.runner import append_from_feed, run_feed
 
-VECTORS_SCHEMA = "line_id bigint, pos int, batch_start timestamp, feature array<double>, label double"
+VECTORS_SCHEMA = (
+    "line_id bigint, pos int, batch_start timestamp, feature array<double>, label double"
+)
 WEIGHTS_SCHEMA = "line_id bigint, pos int, term string, weight double"
 TERMS_SCHEMA = "term string, n bigint, df bigint, first_seen timestamp, last_seen timestamp"
 
@@ -26,7 +28,7 @@ TERMS_SCHEMA = "term string, n bigint, df bigint, first_seen timestamp, last_see
 def featurize_feed(
     feed: Source, embedding: Embedding, output_dir: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Append every message's vector and label to the table ``vectors``, for any learner to reuse."""
+    """Append every message's vector and label to ``vectors``, for any learner to reuse."""
 
     def featurize(messages: DataFrame) -> DataFrame:
         keyed = labelled(messages).select("line_id", "pos", arrival_second(), "label", "text")
@@ -37,7 +39,12 @@ def featurize_feed(
 
 
 def weigh_feed_terms(
-    feed: Source, corpus: DataFrame, output_dir: str, checkpoint_dir: str, *, stop_words: Sequence[str]
+    feed: Source,
+    corpus: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    stop_words: Sequence[str],
 ) -> DataFrame:
     """Append every message's TF-IDF weights to the table ``weights``.
 
@@ -63,10 +70,12 @@ def count_feed_terms(
     merge = [*totals("n", "df"), *seen]
     table = KeyedTable(feed.spark, f"{output_dir}/terms", TERMS_SCHEMA, ["term"], merge)
 
-    def upsert(messages: DataFrame, delivery: int) -> None:
+    def upsert(messages: DataFrame, micro_batch: int) -> None:
         arrival = F.col("received_at")
-        timed = labelled(messages).select("text", arrival.alias("first_seen"), arrival.alias("last_seen"))
-        table.upsert(delivery, term_statistics(timed, stop_words, *seen))
+        timed = labelled(messages).select(
+            "text", arrival.alias("first_seen"), arrival.alias("last_seen")
+        )
+        table.upsert(micro_batch, term_statistics(timed, stop_words, *seen))
 
     run_feed(feed, upsert, output_dir, checkpoint_dir)
     return table.read()
@@ -86,9 +95,9 @@ def track_frequent_terms(
     """
     summary = VersionedTable(feed.spark, f"{output_dir}/summary", SUMMARY_SCHEMA)
 
-    def merge(messages: DataFrame, delivery: int) -> None:
+    def merge(messages: DataFrame, micro_batch: int) -> None:
         with cached(term_totals(labelled(messages), stop_words, by=["class"])) as counts:
-            summary.supersede(delivery, merge_frequent_terms(summary.latest(), counts))
+            summary.supersede(micro_batch, merge_frequent_terms(summary.latest(), counts))
 
     run_feed(feed, merge, output_dir, checkpoint_dir)
     return frequent_terms(summary.latest(), min_share)

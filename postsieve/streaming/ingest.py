@@ -29,9 +29,13 @@ def ingest_feeds(feeds: Mapping[str, Source], output_dir: str, checkpoint_dir: s
     source = named_feeds(feeds)
     table = VersionedTable(source.spark, f"{output_dir}/messages", MESSAGES_SCHEMA)
 
-    def merge(messages: DataFrame, delivery: int) -> None:
-        earlier = [version for version in table.versions if version < first_of_checkpoint(delivery)]
-        table.commit(delivery, _not_among(messages, table.read(earlier)) if earlier else messages)
+    def merge(messages: DataFrame, micro_batch: int) -> None:
+        earlier = [
+            version for version in table.versions if version < first_of_checkpoint(micro_batch)
+        ]
+        table.commit(
+            micro_batch, _not_among(messages, table.read(earlier)) if earlier else messages
+        )
 
     run_feed(source, merge, output_dir, checkpoint_dir, keyed="line_id" in source.rows.columns)
     return table.read()
@@ -42,7 +46,8 @@ def _not_among(messages: DataFrame, stored: DataFrame) -> DataFrame:
     arrival = F.unix_micros("received_at")
     period = messages.agg(F.min(arrival), F.max(arrival)).first()
     start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in period)
-    return messages.join(stored.where(F.col("received_at").between(start, end)), MESSAGE_KEY, "anti")
+    same_period = stored.where(F.col("received_at").between(start, end))
+    return messages.join(same_period, MESSAGE_KEY, "anti")
 
 
 def land_complete_messages(feed: Source, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -52,24 +57,25 @@ def land_complete_messages(feed: Source, output_dir: str, checkpoint_dir: str) -
     """
     table = VersionedTable(feed.spark, f"{output_dir}/messages", "text string, class string")
 
-    def append(lines: DataFrame, delivery: int) -> None:
-        table.commit(delivery, envelopes.decode(lines).dropna(subset=["text", "class"]))
+    def append(lines: DataFrame, micro_batch: int) -> None:
+        table.commit(micro_batch, envelopes.decode(lines).dropna(subset=["text", "class"]))
 
     run_stream(feed, append, output_dir, checkpoint_dir)
     return table.read()
 
 
 def count_by_second(feed: Source, output_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Keep one row per second of arrival that counts its lines and records, however late they are."""
+    """Keep one row per second of arrival that counts its lines and records, late ones too."""
     schema = "batch_start timestamp, " + ", ".join(f"{name} bigint" for name in SECOND_COUNTS)
     sums = totals(*SECOND_COUNTS)
     table = KeyedTable(feed.spark, f"{output_dir}/seconds", schema, ["batch_start"], sums)
 
     def count(lines: DataFrame) -> DataFrame:
-        return envelopes.line_counts(lines.select(arrival_second(), F.lit(1).alias("lines"), "value"))
+        timed = lines.select(arrival_second(), "value")
+        return envelopes.line_counts(timed).withColumn("lines", F.lit(1))
 
-    def upsert(counts: DataFrame, delivery: int) -> None:
-        table.upsert(delivery, counts.groupBy("batch_start").agg(*sums))
+    def upsert(counts: DataFrame, micro_batch: int) -> None:
+        table.upsert(micro_batch, counts.groupBy("batch_start").agg(*sums))
 
     run_lines(feed, count, upsert, output_dir, checkpoint_dir)
     return table.read()

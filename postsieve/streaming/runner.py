@@ -1,9 +1,10 @@
 """Running a handler over a stream so that a stop at any moment loses and doubles nothing.
 
-Every micro-batch is a *delivery* with a number that stays the same when Spark replays it after a
-crash. Handlers commit their output under that number, and a commit that exists is not repeated.
+Every micro-batch has a number that stays the same when Spark replays it after a crash. Handlers
+commit their output under that number, and a commit that exists is not repeated.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,12 +18,13 @@ from postsieve.operators import envelopes
 from postsieve.sources.feeds import Source
 from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import VersionedTable
-from postsieve.sources.workspace import cached
+from postsieve.sources.workspace import cached, is_local
 
 Handler = Callable[[DataFrame, int], None]
 
 TRIGGER_INTERVAL = "1 second"
-DELIVERIES_PER_CHECKPOINT = 10**10
+MICRO_BATCHES_PER_CHECKPOINT = 10**10
+LEAST_CLUSTER_PARTITIONS = 200
 
 # The ids of all lines seen are state, which belongs on disk rather than on the executors' heap.
 STATE_STORE_DEFAULTS = {
@@ -36,7 +38,7 @@ STATE_STORE_DEFAULTS = {
 def run_stream(
     source: Source, handle: Handler, output_dir: str, checkpoint_dir: str, *, keyed: bool = False
 ) -> None:
-    """Call ``handle(rows, delivery)`` per micro-batch until the source ends or the job is stopped.
+    """Call ``handle(rows, number)`` per micro-batch until the source ends or the job is stopped.
 
     A new checkpoint reads a replayable source from its start again, so ``output_dir`` accepts a
     second checkpoint only if the output is ``keyed`` and recognizes rows that it already has.
@@ -44,9 +46,10 @@ def run_stream(
     if not source.replayable:
         checkpoint_dir = f"{checkpoint_dir}/run-{uuid.uuid4().hex}"
     may_share = keyed or not source.replayable
-    first = _enrol(source.spark, checkpoint_dir, output_dir, may_share) * DELIVERIES_PER_CHECKPOINT
+    earlier_checkpoints = _enrol(source.spark, checkpoint_dir, output_dir, may_share)
+    first = earlier_checkpoints * MICRO_BATCHES_PER_CHECKPOINT
     trigger = {"processingTime": TRIGGER_INTERVAL} if source.live else {"availableNow": True}
-    with _session_defaults(source.spark, STATE_STORE_DEFAULTS):
+    with _state_defaults(source.spark):
         query = (
             source.rows.writeStream.foreachBatch(lambda rows, number: handle(rows, first + number))
             .option("checkpointLocation", f"{checkpoint_dir}/stream")
@@ -71,21 +74,21 @@ def run_lines(
     *,
     keyed: bool = False,
 ) -> None:
-    """Hand ``prepare(lines)`` to ``handle``, cached, with each ``line_id`` in one delivery only.
+    """Hand ``prepare(lines)`` to ``handle``, cached, with each ``line_id`` in one micro-batch only.
 
     A copy of a line may come at any time, so no watermark limits how long ids are remembered.
     Lines that have no id are given one, and all of them count.
     """
     has_ids = "line_id" in feed.rows.columns
 
-    def handle_lines(lines: DataFrame, delivery: int) -> None:
+    def handle_lines(lines: DataFrame, micro_batch: int) -> None:
         if not has_ids:
-            line_id = F.xxhash64(F.lit(delivery), F.monotonically_increasing_id())
+            line_id = F.xxhash64(F.lit(micro_batch), F.monotonically_increasing_id())
             lines = lines.withColumn("line_id", line_id)
         with cached(prepare(lines)) as rows:
             # Reading all rows advances the state, also on a replay that has nothing left to write.
             rows.select().write.format("noop").mode("append").save()
-            handle(rows, delivery)
+            handle(rows, micro_batch)
 
     source = Source(_without_copies(feed.rows), feed.live, feed.replayable) if has_ids else feed
     run_stream(source, handle_lines, output_dir, checkpoint_dir, keyed=keyed)
@@ -97,11 +100,13 @@ def run_feed(
     """Hand the messages of a feed to ``handle``. Bad input goes to ``<output_dir>/rejects``."""
     rejects = VersionedTable(feed.spark, f"{output_dir}/rejects")
 
-    def quarantine_and_handle(screened: DataFrame, delivery: int) -> None:
-        rejects.commit(delivery, envelopes.rejected(screened))
-        handle(envelopes.accepted(screened), delivery)
+    def quarantine_and_handle(screened: DataFrame, micro_batch: int) -> None:
+        rejects.commit(micro_batch, envelopes.rejected(screened))
+        handle(envelopes.accepted(screened), micro_batch)
 
-    run_lines(feed, envelopes.screen, quarantine_and_handle, output_dir, checkpoint_dir, keyed=keyed)
+    run_lines(
+        feed, envelopes.screen, quarantine_and_handle, output_dir, checkpoint_dir, keyed=keyed
+    )
 
 
 def append_from_feed(
@@ -111,10 +116,10 @@ def append_from_feed(
     output_dir: str,
     checkpoint_dir: str,
 ) -> DataFrame:
-    """Append ``transform(messages)`` of every delivery to ``table``, and return the whole table."""
+    """Append ``transform(messages)`` of every micro-batch to ``table``, and return all of it."""
 
-    def append(messages: DataFrame, delivery: int) -> None:
-        table.commit(delivery, transform(messages))
+    def append(messages: DataFrame, micro_batch: int) -> None:
+        table.commit(micro_batch, transform(messages))
 
     run_feed(feed, append, output_dir, checkpoint_dir)
     return table.read()
@@ -125,9 +130,9 @@ def read_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{output_dir}/rejects").read()
 
 
-def first_of_checkpoint(delivery: int) -> int:
-    """The number of the first delivery that came through the same checkpoint."""
-    return delivery - delivery % DELIVERIES_PER_CHECKPOINT
+def first_of_checkpoint(micro_batch: int) -> int:
+    """The number of the first micro-batch that came through the same checkpoint."""
+    return micro_batch - micro_batch % MICRO_BATCHES_PER_CHECKPOINT
 
 
 def _without_copies(lines: DataFrame) -> DataFrame:
@@ -144,29 +149,39 @@ def _without_copies(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(keys)
 
 
+def _checkpoint_name(spark: SparkSession, checkpoint_dir: str) -> str:
+    """A random name that is kept in the checkpoint, so that one made anew has another."""
+    files = FileSystem(spark, checkpoint_dir)
+    if not files.glob(checkpoint_dir, "name-*"):
+        files.create(f"{checkpoint_dir}/name-{uuid.uuid4().hex}")
+    return files.glob(checkpoint_dir, "name-*")[0].rpartition("-")[2]
+
+
 def _enrol(spark: SparkSession, checkpoint_dir: str, output_dir: str, may_share: bool) -> int:
     """Record that this checkpoint feeds ``output_dir``, and return how many did so before it."""
-    checkpoint_files, output_files = FileSystem(spark, checkpoint_dir), FileSystem(spark, output_dir)
-    named = checkpoint_files.glob(checkpoint_dir, "name-*")
-    name = named[0].rpartition("-")[2] if named else uuid.uuid4().hex
-    if not named:
-        checkpoint_files.create(f"{checkpoint_dir}/name-{name}")
-
-    entries = [path.rpartition("/")[2].split("-") for path in output_files.glob(output_dir, "_fed_by/*-*")]
-    enrolled = {known: int(number) for number, known in entries}
-    if name not in enrolled:
-        if enrolled and not may_share:
-            raise ValueError(
-                f"{output_dir} was filled through another checkpoint than {checkpoint_dir}. "
-                "Resume with that one, or start again in a new output folder."
-            )
-        output_files.create(f"{output_dir}/_fed_by/{len(enrolled)}-{name}")
-    return enrolled.get(name, len(enrolled))
+    name, files = _checkpoint_name(spark, checkpoint_dir), FileSystem(spark, output_dir)
+    entries = (posixpath.basename(path) for path in files.glob(output_dir, "_fed_by/[0-9]*-*"))
+    enrolled = {known: int(number) for number, known in (entry.split("-") for entry in entries)}
+    if name in enrolled:
+        return enrolled[name]
+    if enrolled and not may_share:
+        raise ValueError(
+            f"{output_dir} was filled through another checkpoint than {checkpoint_dir}. "
+            "Resume with that one, or start again in a new output folder."
+        )
+    files.create(f"{output_dir}/_fed_by/{len(enrolled)}-{name}")
+    return len(enrolled)
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session does not have, for the duration of the block."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a query starts, fill in the state settings that the session leaves open.
+
+    A checkpoint fixes the number of state partitions for good, and they cannot adapt at run time.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, LEAST_CLUSTER_PARTITIONS)
+    defaults = STATE_STORE_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, defaults[key])

@@ -48,8 +48,8 @@ def evaluate_classifier(
 ) -> DataFrame:
     """Test the latest classifier in ``model_store`` on a feed, and return one row for all of it.
 
-    Each delivery's cells are appended to ``batches``, and ``overall`` gets a new snapshot with the
-    cells and metrics so far.
+    Each micro-batch's cells are appended to ``batches``, and ``overall`` gets a new snapshot with
+    the cells and metrics so far.
     """
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
     batches = VersionedTable(feed.spark, f"{results_dir}/batches", COUNTS_SCHEMA)
@@ -60,10 +60,12 @@ def evaluate_classifier(
     def summed(counts: DataFrame) -> DataFrame:
         return with_metrics(counts.agg(save_id, *totals(*CELLS))).select(*overall.schema.names)
 
-    def count(messages: DataFrame, delivery: int) -> None:
+    def count(messages: DataFrame, micro_batch: int) -> None:
         scored = classifier.score(labelled(messages).select("label", "text"))
-        batches.commit(delivery, scored.agg(save_id, *confusion_counts()))
-        overall.supersede(delivery, summed(union_all([overall.latest(), batches.read([delivery])])))
+        batches.commit(micro_batch, scored.agg(save_id, *confusion_counts()))
+        overall.supersede(
+            micro_batch, summed(union_all([overall.latest(), batches.read([micro_batch])]))
+        )
 
     run_feed(feed, count, results_dir, checkpoint_dir)
     return overall.latest() if overall.versions else summed(batches.read())
@@ -87,9 +89,9 @@ def evaluate_by_second(
     seconds = KeyedTable(feed.spark, f"{results_dir}/seconds", schema, keys, totals(*CELLS))
     _require_results_of(classifier, seconds.read())
 
-    def count(messages: DataFrame, delivery: int) -> None:
+    def count(messages: DataFrame, micro_batch: int) -> None:
         scored = classifier.score(labelled(messages).select(arrival_second(), "label", "text"))
-        seconds.upsert(delivery, scored.groupBy(*keys).agg(*confusion_counts()))
+        seconds.upsert(micro_batch, scored.groupBy(*keys).agg(*confusion_counts()))
 
     run_feed(feed, count, results_dir, checkpoint_dir)
     own = with_metrics(seconds.read()).select(
@@ -102,7 +104,7 @@ def evaluate_by_second(
 def evaluate_on_vectors(
     source: Source, models: Sequence[LinearModel], results_dir: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Keep the cells of each of ``models``, one per algorithm, for each ``batch_no`` of a stream."""
+    """Keep the cells of each of ``models`` for each ``batch_no`` of a stream."""
     features = StoredVectors(models[0].dim)
     results = KeyedTable(
         source.spark,
@@ -112,10 +114,10 @@ def evaluate_on_vectors(
         totals(*CELLS),
     )
 
-    def count(rows: DataFrame, delivery: int) -> None:
+    def count(rows: DataFrame, micro_batch: int) -> None:
         scored = score_per_model(sound_examples(rows, features.width), features, models)
         counts = scored.groupBy("model", "batch_no").agg(*confusion_counts())
-        results.upsert(delivery, describe_models(counts, models).drop("dim", "rows_seen"))
+        results.upsert(micro_batch, describe_models(counts, models).drop("dim", "rows_seen"))
 
     run_stream(source, count, results_dir, checkpoint_dir)
     return results.read()
@@ -130,7 +132,7 @@ def classify_feed(
     algo: str,
     dim: int | None = None,
 ) -> DataFrame:
-    """Append a score and a verdict for every message of a feed, labelled or not, to ``verdicts``."""
+    """Append a score and a verdict for every message, labelled or not, to ``verdicts``."""
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
     verdicts = VersionedTable(feed.spark, f"{results_dir}/verdicts", VERDICTS_SCHEMA)
 

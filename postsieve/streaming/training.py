@@ -1,7 +1,7 @@
 """Training on a stream, in batches of event time.
 
 Micro-batches follow the files and the clock, but a model must see each second whole and in order.
-So every delivery is first queued by the second it belongs to. A live job learns a second once the
+So every row is first queued under the second it belongs to. A live job learns a second once the
 feed has moved ``lateness`` seconds past it. A job that reads to the end of its source learns when
 it gets there, since any file may hold a late row. Rows that come after their second was learned
 are learned as a further batch with the same key: none is dropped and none is learned twice.
@@ -69,9 +69,9 @@ class _Training:
         self._allowance = pace.max_batches
         self._recover()
 
-    def receive(self, rows: DataFrame, delivery: int) -> None:
-        """Queue a delivery and, in a live job, learn the batches that it has left behind."""
-        self._queue.put(delivery, rows)
+    def receive(self, rows: DataFrame, micro_batch: int) -> None:
+        """Queue a micro-batch and, in a live job, learn the batches that it has left behind."""
+        self._queue.put(micro_batch, rows)
         is_warming_up = callable(self._features) and self._queue.size < self._pace.warm_up_rows
         if self._source.live and not is_warming_up:
             keys = self._queue.keys
@@ -123,8 +123,8 @@ def train_on_feed(
     """
     training = _Training(feed, model_dir, MESSAGE_SCHEMA, learner, features, pace)
 
-    def receive(messages: DataFrame, delivery: int) -> None:
-        training.receive(by_second(labelled(messages)), delivery)
+    def receive(messages: DataFrame, micro_batch: int) -> None:
+        training.receive(by_second(labelled(messages)), micro_batch)
 
     run_feed(feed, receive, model_dir, checkpoint_dir)
     return training.finish().withColumn("batch_start", F.timestamp_seconds("batch"))
@@ -141,8 +141,8 @@ def train_on_vectors(
     """Like :func:`train_on_feed`, for a stream of labelled vectors batched by ``batch_no``."""
     training = _Training(source, model_dir, VECTOR_SCHEMA, learner, StoredVectors(width), pace)
 
-    def receive(rows: DataFrame, delivery: int) -> None:
-        training.receive(by_envelope(sound_examples(rows, width)), delivery)
+    def receive(rows: DataFrame, micro_batch: int) -> None:
+        training.receive(by_envelope(sound_examples(rows, width)), micro_batch)
 
     run_stream(source, receive, model_dir, checkpoint_dir)
     return training.finish()

@@ -48,7 +48,9 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Saved models and word lists, but no mail, lines or vectors."""
     no_rows = dict.fromkeys(["mail", "train_lines", "test_lines", "feature_rows"], [])
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), samples.awkward_tables() | no_rows)
+    return samples.write_tables(
+        tmp_path_factory.mktemp("empty"), samples.awkward_tables() | no_rows
+    )
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])

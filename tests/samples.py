@@ -80,7 +80,9 @@ SCHEMAS = {
         "weights": _DOUBLES,
         "intercept": pa.float64(),
     },
-    "cluster_models": {**_SAVE, "axis_1": _DOUBLES, "axis_2": _DOUBLES, "centres": pa.list_(_CENTRE)},
+    "cluster_models": {
+        **_SAVE, "axis_1": _DOUBLES, "axis_2": _DOUBLES, "centres": pa.list_(_CENTRE)
+    },
 }
 
 
@@ -121,7 +123,9 @@ def feed(seed: int) -> list[tuple]:
         line(i, random.choice([0, 1, 7]) + random.random(), *(message(random) for _ in range(4)))
         for i in range(40)
     ]
-    lines += [line(100 + i, 1.5, (text, "ham"), (text, "spam")) for i, text in enumerate(AWKWARD_TEXTS)]
+    lines += [
+        line(100 + i, 1.5, (text, "ham"), (text, "spam")) for i, text in enumerate(AWKWARD_TEXTS)
+    ]
     lines += [(200 + i, START, value) for i, value in enumerate(AWKWARD_LINES)]
     lines += [line(300, 3.999999, ("cash", "spam")), (301, START + timedelta(seconds=5), "{bad")]
     lines += lines[::9] + [lines[3]] * 40
@@ -169,10 +173,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
     for committed, dim in product([True, True, False], [32, 64, 128]):
         for algo in ["svm", "perceptron", "passive_aggressive"]:
             weights = numbers(dim if committed else 5)
-            linear.append((len(linear), dim, committed, algo, 100 + len(linear), weights, *numbers(1)))
+            linear.append(
+                (len(linear), dim, committed, algo, 100 + len(linear), weights, *numbers(1))
+            )
         centres = [dict(zip(["n", "x1", "x2"], [n, *numbers(2)], strict=True)) for n in (30, 50)]
         axes = numbers(dim), numbers(dim)
-        clusters.append((len(clusters), dim, committed, *axes, centres if committed else centres[:1]))
+        clusters.append(
+            (len(clusters), dim, committed, *axes, centres if committed else centres[:1])
+        )
     return {
         "mail": mail(1),
         "train_lines": feed(2),

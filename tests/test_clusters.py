@@ -19,7 +19,9 @@ with_rows = pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], in
 @pytest.fixture
 def points(spark):
     def in_batches(*batches):
-        rows = [(i, [float(x) for x in point]) for i, batch in enumerate(batches) for point in batch]
+        rows = [
+            (i, [float(x) for x in point]) for i, batch in enumerate(batches) for point in batch
+        ]
         return spark.createDataFrame(rows, "batch long, feature array<double>")
 
     return in_batches
@@ -121,7 +123,8 @@ def test_batch_updates_equal_a_plain_loop(spark, data_dir):
 def test_resumed_centres_equal_a_plain_loop(spark, data_dir):
     saved = Catalog(spark, data_dir).clusterer(128)
     centres, counts, expected = saved.centres.positions, saved.centres.counts, []
-    for start, batch in plain.grouped(plain.feed_vectors(data_dir, "train_lines", 128), "batch_start"):
+    messages = plain.feed_vectors(data_dir, "train_lines", 128)
+    for start, batch in plain.grouped(messages, "batch_start"):
         plain.kmeans_step(plain.column(batch, "feature") @ saved.axes.T, centres, counts)
         expected += [
             {"batch_start": start, "cluster": i, "n": counts[i], "x1": x1, "x2": x2}

@@ -24,7 +24,9 @@ MALFORMED = [
 
 @pytest.fixture
 def lines(spark):
-    return lambda *values: spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    return lambda *values: spark.createDataFrame(
+        list(enumerate(values)), "line_id long, value string"
+    )
 
 
 def test_a_malformed_line_is_one_reject_and_no_record(lines):
@@ -58,7 +60,9 @@ def test_a_bad_record_does_not_cost_its_neighbours(lines):
 
 def test_fields_that_are_not_strings_read_as_their_json(lines):
     decoded = envelopes.decode(lines('[[12, {"a":[true]}, false, 4], null]')).collect()
-    assert sorted(decoded) == [(0, 0, 4, "12", '{"a":[true]}', "false"), (0, 1, 0, None, None, None)]
+    assert sorted(decoded) == [
+        (0, 0, 4, "12", '{"a":[true]}', "false"), (0, 1, 0, None, None, None)
+    ]
 
 
 def test_a_line_is_parsed_once_for_its_records(lines, capsys):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.metrics import CELLS_SCHEMA, METRICS, percent_text
 from postsieve.operators import evaluation, sketches
 from postsieve.plans import corpus, terms
+from postsieve.plans.common_sql import LABELLED_MAIL
 from postsieve.plans.evaluation import approx_ranking_quality
 from postsieve.plans.evaluation_sql import AREA_UNDER_ROC_CURVE
 from postsieve.plans.terms_sql import DISTINCT_TERMS_BY_SCOPE, TERM_COUNTS_BY_CLASS
@@ -35,7 +36,9 @@ def test_metrics_of_known_confusion_matrices(spark, cells, expected):
 
 
 def test_the_report_names_and_formats_each_cell(spark):
-    report = evaluation.confusion_cells(spark.createDataFrame([(655, 916, 144, 1285)], CELLS_SCHEMA))
+    report = evaluation.confusion_cells(
+        spark.createDataFrame([(655, 916, 144, 1285)], CELLS_SCHEMA)
+    )
     assert report.select("cell", "n", "percent").collect() == [
         ("True Neg", 655, "21.83%"),
         ("False Pos", 916, "30.53%"),
@@ -88,7 +91,7 @@ def test_vocabulary_sizes_are_close_to_the_exact_ones(spark, data_dir):
 
 
 def test_length_quantiles_stand_at_their_ranks(spark, data_dir):
-    statement = "SELECT class, length(text) AS n FROM mail WHERE n >= 0 AND class IN ('ham', 'spam')"
+    statement = f"WITH {LABELLED_MAIL} SELECT class, length(text) AS n FROM messages"
     by_class = dict(plain.grouped(run_sql(data_dir, statement), "class"))
     quantiles = rows_of(corpus.approx_length_quantiles(spark, data_dir))
     assert len(quantiles) == 6 * len(by_class)

@@ -92,7 +92,8 @@ def test_a_term_in_every_message_has_a_row_but_no_entry(spark):
     weights = {(row.id, row.term): row.weight for row in fitted.term_weights(texts).collect()}
     rare = pytest.approx(np.log(2))
     assert weights == {(1, "x"): 0, (2, "x"): 0, (3, "x"): 0, (1, "y"): rare, (2, "z"): rare}
-    assert dict(fitted.transform(texts).select("id", "indices").collect()) == {1: [1], 2: [2], 3: []}
+    indices = dict(fitted.transform(texts).select("id", "indices").collect())
+    assert indices == {1: [1], 2: [2], 3: []}
 
 
 def test_unit_vectors_project_like_any_other(mail):

@@ -35,7 +35,8 @@ def test_running_totals_in_ranges_equal_those_of_one_window(spark):
 
 @pytest.mark.parametrize(("place", "expected"), [(1, 9), (2, 4), (3, 4), (4, 1), (5, 0)])
 def test_the_count_at_a_place(spark, place, expected):
-    assert count_at_place(spark.createDataFrame([(4,), (9,), (1,), (4,)], "n long"), place) == expected
+    counts = spark.createDataFrame([(4,), (9,), (1,), (4,)], "n long")
+    assert count_at_place(counts, place) == expected
 
 
 @pytest.mark.parametrize("limit", [0, 1000])
@@ -45,7 +46,9 @@ def test_partial_sums_are_the_same_whether_collected_or_aggregated(spark, monkey
             totals += [[batch.num_rows, 0], [0, batch["id"].to_numpy().sum()]]
 
     monkeypatch.setattr(partials, "MAX_COLLECTED_NUMBERS", limit)
-    totals = partials.sum_over_partitions(spark.range(100, numPartitions=9), add_ids, (2, 2), tasks=4)
+    totals = partials.sum_over_partitions(
+        spark.range(100, numPartitions=9), add_ids, (2, 2), tasks=4
+    )
     assert totals.tolist() == [[100, 0], [0, 4950]]
 
 

@@ -54,7 +54,9 @@ def test_a_shard_may_span_many_arrow_batches(spark, setting, tasks, sparse):
     ]
     examples = spark.createDataFrame(rows, EXAMPLES_SCHEMA)
     if sparse:
-        entries = [{"indices": x.nonzero()[0].tolist(), "feature": x[x != 0].tolist()} for x in vectors]
+        entries = [
+            {"indices": x.nonzero()[0].tolist(), "feature": x[x != 0].tolist()} for x in vectors
+        ]
         sparse_rows = [row | entry for row, entry in zip(rows, entries, strict=True)]
         examples = spark.createDataFrame(sparse_rows, f"{EXAMPLES_SCHEMA}, indices array<int>")
 
@@ -85,7 +87,9 @@ def test_batch_updates_equal_a_plain_loop(spark, data_dir, algo):
 def test_accuracy_before_and_after_equals_a_plain_loop(spark, data_dir):
     expected = plain.linear_versions("perceptron", plain.stored_vectors(data_dir, labelled=True))
     actual = learning.batch_accuracy_before_after(spark, data_dir)
-    assert_same_rows(actual, plain.only(expected, "batch_no", "n", "accuracy_before", "accuracy_after"))
+    assert_same_rows(
+        actual, plain.only(expected, "batch_no", "n", "accuracy_before", "accuracy_after")
+    )
 
 
 def test_a_restarted_perceptron_equals_a_plain_loop_from_the_saved_one(spark, data_dir):

@@ -74,7 +74,9 @@ def test_upserts_count_once_across_replays_and_restarts(spark, tmp_path, rewrite
         changes = spark.range(version + 1, numPartitions=1).withColumn("n", F.lit(1).cast("long"))
         table.upsert(version, changes)
         opened().upsert(version, changes)
-        assert sorted(opened().read().collect()) == [(i, version + 1 - i) for i in range(version + 1)]
+        assert sorted(opened().read().collect()) == [
+            (i, version + 1 - i) for i in range(version + 1)
+        ]
 
 
 def test_merging_verdicts_inserts_updates_and_repeats_harmlessly(spark, tmp_path):

@@ -51,8 +51,10 @@ class Job:
 
     def train(self, features, pace=training.DEFAULT_PACE, algos=ALGOS, **options) -> list[dict]:
         learner = ClassifierLearner(algos)
-        versions = training.train_on_feed(self.feed(**options), *self.folders, learner, features, pace)
-        return rows_of(versions.drop("delivery").orderBy("version", "algo"))
+        versions = training.train_on_feed(
+            self.feed(**options), *self.folders, learner, features, pace
+        )
+        return rows_of(versions.drop("micro_batch").orderBy("version", "algo"))
 
 
 @pytest.fixture
@@ -133,7 +135,9 @@ def test_a_restart_with_a_replay_and_late_rows_equals_one_run(spark, awkward_dir
 
     forget_last_commit(f"{output_dir}/checkpoint")
     for table in STREAMED_TABLES:
-        samples.write_rows(tmp_path / f"{table}.parquet" / "late.parquet", table, whole[table][1::2])
+        samples.write_rows(
+            tmp_path / f"{table}.parquet" / "late.parquet", table, whole[table][1::2]
+        )
     assert_same_rows(QUERIES[name](spark, data_dir, output_dir), QUERIES[name](spark, awkward_dir))
 
 
@@ -212,7 +216,9 @@ def test_replaying_a_feed_through_a_new_checkpoint_adds_only_new_messages(job):
     job.add(line(1, 0, HAM, SPAM), line(2, 30, HAM))
     ingest.ingest_feeds({"a": job.feed()}, *job.folders)
     job.add(line(3, 5, HAM))
-    stored = ingest.ingest_feeds({"a": job.feed(files_per_trigger=1)}, job.output, f"{job.checkpoint}-new")
+    stored = ingest.ingest_feeds(
+        {"a": job.feed(files_per_trigger=1)}, job.output, f"{job.checkpoint}-new"
+    )
     assert sorted(stored.select("line_id", "pos").collect()) == [(1, 0), (1, 1), (2, 0), (3, 0)]
 
 
@@ -231,7 +237,9 @@ def test_a_socket_gives_the_same_columns_as_text_files(spark, job):
 
 
 def test_text_files_are_read_once_and_equal_lines_all_count(spark, job):
-    (job.source / "a.txt").write_text('[["s", "é", "junk"], ["s", "", "ham"], ["s", "x"]]\n{bad\n' * 2)
+    (job.source / "a.txt").write_text(
+        '[["s", "é", "junk"], ["s", "", "ham"], ["s", "x"]]\n{bad\n' * 2
+    )
     ingest.land_complete_messages(text_feed(spark, str(job.source)), *job.folders)
     (job.source / "b.txt").write_text('[["s", "é", "junk"]]')
     landed = ingest.land_complete_messages(text_feed(spark, str(job.source)), *job.folders)

@@ -39,7 +39,9 @@ def learned(spark, large_dir, tmp_path_factory) -> Embedding:
 def test_every_term_seen_five_times_gets_a_vector(spark, data_dir):
     words = rows_of(train_word_vectors(spark, data_dir))
     overall, _ = term_counts(data_dir)
-    assert sorted((w["word"], w["n"]) for w in words) == sorted(i for i in overall.items() if i[1] >= 5)
+    assert sorted((w["word"], w["n"]) for w in words) == sorted(
+        i for i in overall.items() if i[1] >= 5
+    )
     for word in words:
         assert len(word["vector"]) == 32
         assert np.isfinite(word["vector"]).all()
@@ -49,7 +51,9 @@ def test_every_term_seen_five_times_gets_a_vector(spark, data_dir):
 def test_words_lie_next_to_words_of_their_own_class(learned, large_dir):
     overall, in_spam = term_counts(large_dir)
     share = {term: in_spam[term] / n for term, n in overall.items() if n >= 50}
-    leaning = [row for row in rows_of(learned.words) if abs(share.get(row["word"], 0.5) - 0.5) >= 0.25]
+    leaning = [
+        row for row in rows_of(learned.words) if abs(share.get(row["word"], 0.5) - 0.5) >= 0.25
+    ]
     vectors = plain.column(leaning, "vector")
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = (vectors @ vectors.T - 3 * np.eye(len(vectors))).argmax(axis=1)
@@ -58,12 +62,16 @@ def test_words_lie_next_to_words_of_their_own_class(learned, large_dir):
 
 
 def test_vectors_separate_the_classes_as_well_as_those_of_mllib(spark, learned, large_dir):
-    train, test = (labelled_records(spark, large_dir, f"{name}_lines") for name in ("train", "test"))
+    train, test = (
+        labelled_records(spark, large_dir, f"{name}_lines") for name in ("train", "test")
+    )
     sentences = train.select(terms(learned.stop_words).alias("terms"))
     mllib = Word2Vec(vectorSize=32, seed=42, inputCol="terms").fit(sentences)
 
     def least_squares_accuracy(embedding: Embedding) -> float:
-        fit, held_out = (rows_of(embedding.transform(m.select("label", "text"))) for m in (train, test))
+        fit, held_out = (
+            rows_of(embedding.transform(m.select("label", "text"))) for m in (train, test)
+        )
         inputs = np.column_stack([plain.column(fit, "feature"), np.ones(len(fit))])
         *weights, intercept = np.linalg.lstsq(inputs, 2 * plain.column(fit, "label") - 1)[0]
         return plain.accuracy(held_out, weights, intercept)
@@ -75,7 +83,9 @@ def test_vectors_separate_the_classes_as_well_as_those_of_mllib(spark, learned,
 def test_vectors_do_not_depend_on_the_order_or_partitioning_of_messages(spark, small_dir):
     messages = by_batch_no(tables.bodies(spark, small_dir))
     reordered = messages.repartition(5).sortWithinPartitions(F.desc("text"))
-    assert_same_rows(learn_embedding(messages, [], 8).words, learn_embedding(reordered, [], 8).words)
+    assert_same_rows(
+        learn_embedding(messages, [], 8).words, learn_embedding(reordered, [], 8).words
+    )
 
 
 def test_one_word_on_its_own_trains_stably(spark):
