@@ -17,6 +17,8 @@ from postsieve.sources.workspace import scratch_folder
 ROWS_PER_TASK = (2_000, 250_000)
 # Small batches are joined up to this size, but a small table still gives about this many of them.
 WORTHWHILE_ROWS, LEAST_JOINED_BATCHES = 50_000, 12
+# Learning costs much per byte, and a file can be shared between tasks only at its row groups.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
 MESSAGE_SCHEMA = "batch bigint, place bigint, text string, label double"
 VECTOR_SCHEMA = "batch bigint, shard bigint, place bigint, feature array<float>, label double"
@@ -60,7 +62,7 @@ class BatchQueue:
     def put(self, micro_batch: int, rows: DataFrame) -> None:
         """Store a micro-batch, unless it is stored already."""
         if micro_batch not in self._table:
-            self._table.commit(micro_batch, rows, partition_by=["batch"])
+            self._table.commit(micro_batch, rows, ["batch"], SMALL_ROW_GROUPS)
             self._note(self._sizes([micro_batch]))
 
     def recover(self, learned: DataFrame) -> None:

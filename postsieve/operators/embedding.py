@@ -77,8 +77,12 @@ class Embedding:
         return directions if self.axes is None else directions @ self.axes
 
     def _encode(self, messages: DataFrame, directions: np.ndarray | None, name: str) -> DataFrame:
+        lookup = self._lookup
+        if directions is not None and not lookup.is_broadcast:
+            # Project a large table before it moves: it may then be small enough to broadcast.
+            lookup, directions = lookup.projected(directions), None
         fields = f"n_terms int, n_known int, {name} array<double>"
-        return self._lookup.encode(messages, _mean_encoder(directions), fields)
+        return lookup.encode(messages, _mean_encoder(directions), fields)
 
 
 def _mean_encoder(directions: np.ndarray | None) -> Encoder:

@@ -18,8 +18,10 @@ from pyspark.sql.types import FloatType, StructType
 
 from postsieve.functions.arrow import list_bounds, to_matrix, tokenize
 from postsieve.functions.text import tokens
+from postsieve.functions.vectors import dot
+from postsieve.sources.workspace import materialize
 
-BROADCAST_BYTES = 192 * 2**20
+BROADCAST_BYTES = 128 * 2**20
 BLOCK_TEXT_BYTES = 8 * 2**20
 OFFSET_BYTES = 8
 
@@ -75,6 +77,16 @@ class TermLookup:
             return self._encode_in_blocks(valid, encode_batches, schema)
         return valid.mapInArrow(lambda batches: encode_batches(batches, shared.value), schema)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self._broadcast is not None
+
+    def projected(self, directions: np.ndarray) -> "TermLookup":
+        """The narrower table of each term's dot products with ``directions``."""
+        products = F.array(*(dot("numbers", direction) for direction in directions))
+        entries = self._entries.withColumn("numbers", products.cast("array<double>"))
+        return TermLookup(entries, len(directions), self._stop_words, self._broadcast_bytes)
+
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         is_single = self._entries.schema["numbers"].dataType.elementType == FloatType()
@@ -86,18 +98,19 @@ class TermLookup:
     def _encode_in_blocks(
         self, messages: DataFrame, encode_batches: Callable, schema: StructType
     ) -> DataFrame:
-        text_bytes = messages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        cores = messages.sparkSession.sparkContext.defaultParallelism
-        block = F.pmod(F.xxhash64(*messages.columns), F.lit(cores + text_bytes // BLOCK_TEXT_BYTES))
-        blocks = messages.withColumn("_block", block)
-        wanted = blocks.select("_block", F.explode(tokens()).alias("term")).distinct()
-        entries = wanted.join(self._entries, "term")
+        # Copies of a text must not share a block, so rows are numbered, and stored to fix that.
+        stored = materialize(messages.withColumn("_row", F.monotonically_increasing_id()))
+        text_bytes = stored.agg(F.sum(F.octet_length("text") + OFFSET_BYTES)).first()[0] or 0
+        count = stored.sparkSession.sparkContext.defaultParallelism + text_bytes // BLOCK_TEXT_BYTES
+        blocks = stored.withColumn("_block", F.pmod(F.xxhash64("_row"), F.lit(count))).drop("_row")
+        wanted = blocks.select(F.col("_block").alias("_for"), F.explode(tokens()).alias("term"))
+        entries = wanted.distinct().join(self._entries, "term")
 
         def encode_block(rows: pa.Table, found: pa.Table) -> pa.Table:
             batches = rows.drop_columns("_block").to_batches()
             return pa.Table.from_batches(encode_batches(batches, found))
 
-        paired = blocks.groupBy("_block").cogroup(entries.groupBy("_block"))
+        paired = blocks.groupBy("_block").cogroup(entries.groupBy("_for"))
         return paired.applyInArrow(encode_block, schema)
 
 

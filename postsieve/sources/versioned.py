@@ -7,7 +7,7 @@ table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +66,19 @@ class VersionedTable:
         self._folders[version] = folder.path
         self._written[version] = folder
 
-    def commit(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def commit(
+        self,
+        version: int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, int | str] | None = None,
+    ) -> None:
         """Write ``rows`` as ``version``, unless that version is committed already."""
         self.schema = self.schema or rows.schema
         if version not in self:
+            writer = rows.select(*self.schema.names).write.options(**options or {})
             with self.writing(version) as folder:
-                writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
-                writer.mode("append").parquet(folder.path)
+                writer.partitionBy(*partition_by).mode("append").parquet(folder.path)
 
     def commit_local(self, version: int, rows: list[dict]) -> None:
         """Like :meth:`commit`, for a few rows that are already in memory."""

@@ -10,7 +10,7 @@ from postsieve.operators import envelopes
 from postsieve.sources.feeds import Source, arrival_second, named_feeds
 from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.versioned import VersionedTable
-from postsieve.streaming.runner import first_of_checkpoint, run_feed, run_lines, run_stream
+from postsieve.streaming.runner import first_of_checkpoint, rejects_table, run_lines, run_stream
 
 MESSAGE_KEY = ["feed", "line_id", "pos"]
 MESSAGES_SCHEMA = (
@@ -27,27 +27,31 @@ def ingest_feeds(feeds: Mapping[str, Source], output_dir: str, checkpoint_dir: s
     a new checkpoint, their keys are matched against what earlier checkpoints stored.
     """
     source = named_feeds(feeds)
-    table = VersionedTable(source.spark, f"{output_dir}/messages", MESSAGES_SCHEMA)
+    messages = VersionedTable(source.spark, f"{output_dir}/messages", MESSAGES_SCHEMA)
+    rejects = rejects_table(source.spark, output_dir)
 
-    def merge(messages: DataFrame, micro_batch: int) -> None:
-        earlier = [
-            version for version in table.versions if version < first_of_checkpoint(micro_batch)
-        ]
-        table.commit(
-            micro_batch, _not_among(messages, table.read(earlier)) if earlier else messages
-        )
+    def merge(screened: DataFrame, micro_batch: int) -> None:
+        _insert_missing(rejects, micro_batch, envelopes.rejected(screened))
+        _insert_missing(messages, micro_batch, envelopes.accepted(screened))
+
+    has_ids = "line_id" in source.rows.columns
+    run_lines(source, envelopes.screen, merge, output_dir, checkpoint_dir, keyed=has_ids)
+    return messages.read()
 
-    run_feed(source, merge, output_dir, checkpoint_dir, keyed="line_id" in source.rows.columns)
-    return table.read()
 
+def _insert_missing(table: VersionedTable, micro_batch: int, rows: DataFrame) -> None:
+    """Commit the rows whose key no earlier checkpoint stored.
 
-def _not_among(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Copies share their arrival time, so only the stored rows of the same period are read."""
-    arrival = F.unix_micros("received_at")
-    period = messages.agg(F.min(arrival), F.max(arrival)).first()
-    start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in period)
-    same_period = stored.where(F.col("received_at").between(start, end))
-    return messages.join(same_period, MESSAGE_KEY, "anti")
+    Copies share their arrival time, so only the stored rows of the same period are read.
+    """
+    earlier = [version for version in table.versions if version < first_of_checkpoint(micro_batch)]
+    if earlier:
+        arrival = F.unix_micros("received_at")
+        period = rows.agg(F.min(arrival), F.max(arrival)).first()
+        start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in period)
+        same_period = table.read(earlier).where(F.col("received_at").between(start, end))
+        rows = rows.join(same_period, MESSAGE_KEY, "anti").select(*rows.columns)
+    table.commit(micro_batch, rows)
 
 
 def land_complete_messages(feed: Source, output_dir: str, checkpoint_dir: str) -> DataFrame:

@@ -94,19 +94,15 @@ def run_lines(
     run_stream(source, handle_lines, output_dir, checkpoint_dir, keyed=keyed)
 
 
-def run_feed(
-    feed: Source, handle: Handler, output_dir: str, checkpoint_dir: str, *, keyed: bool = False
-) -> None:
-    """Hand the messages of a feed to ``handle``. Bad input goes to ``<output_dir>/rejects``."""
-    rejects = VersionedTable(feed.spark, f"{output_dir}/rejects")
+def run_feed(feed: Source, handle: Handler, output_dir: str, checkpoint_dir: str) -> None:
+    """Hand the messages of a feed to ``handle``, and set its bad lines and records aside."""
+    rejects = rejects_table(feed.spark, output_dir)
 
     def quarantine_and_handle(screened: DataFrame, micro_batch: int) -> None:
         rejects.commit(micro_batch, envelopes.rejected(screened))
         handle(envelopes.accepted(screened), micro_batch)
 
-    run_lines(
-        feed, envelopes.screen, quarantine_and_handle, output_dir, checkpoint_dir, keyed=keyed
-    )
+    run_lines(feed, envelopes.screen, quarantine_and_handle, output_dir, checkpoint_dir)
 
 
 def append_from_feed(
@@ -125,9 +121,9 @@ def append_from_feed(
     return table.read()
 
 
-def read_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The lines and records that the job with this output folder has set aside."""
-    return VersionedTable(spark, f"{output_dir}/rejects").read()
+def rejects_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The lines and records that the job with this output folder has set aside, with reasons."""
+    return VersionedTable(spark, f"{output_dir}/rejects")
 
 
 def first_of_checkpoint(micro_batch: int) -> int:
@@ -162,11 +158,11 @@ def _enrol(spark: SparkSession, checkpoint_dir: str, output_dir: str, may_share:
     name, files = _checkpoint_name(spark, checkpoint_dir), FileSystem(spark, output_dir)
     entries = (posixpath.basename(path) for path in files.glob(output_dir, "_fed_by/[0-9]*-*"))
     enrolled = {known: int(number) for number, known in (entry.split("-") for entry in entries)}
-    if name in enrolled:
+    if enrolled.get(name) == len(enrolled) - 1:
         return enrolled[name]
-    if enrolled and not may_share:
+    if name in enrolled or (enrolled and not may_share):
         raise ValueError(
-            f"{output_dir} was filled through another checkpoint than {checkpoint_dir}. "
+            f"{output_dir} was last filled through another checkpoint than {checkpoint_dir}. "
             "Resume with that one, or start again in a new output folder."
         )
     files.create(f"{output_dir}/_fed_by/{len(enrolled)}-{name}")

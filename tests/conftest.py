@@ -9,9 +9,10 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that tries a failed task a second time, as a cluster would."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",

@@ -43,13 +43,29 @@ def test_mean_vectors_equal_those_of_mllib(mail):
 
 def test_word_vectors_too_large_to_broadcast_give_the_same_vectors(mail, embedding, capsys):
     large = Embedding(embedding.words, 32, STOP_WORDS, "large", broadcast_bytes=0)
-    with_copies = mail.union(mail)
-    assert_same_rows(large.transform(with_copies), embedding.transform(with_copies))
+    assert_same_rows(large.transform(mail), embedding.transform(mail))
+    assert_same_rows(large.coverage(mail), embedding.coverage(mail))
     assert large.transform(mail.limit(0)).count() == 0
     large.transform(mail).explain()
     assert "CoGroups" in capsys.readouterr().out
 
 
+def test_copies_of_a_text_do_not_gather_in_one_block(spark, setting, embedding):
+    setting("spark.sql.adaptive.enabled", "false")
+    large = Embedding(embedding.words, 32, STOP_WORDS, "large", broadcast_bytes=0)
+    copies = large.transform(spark.range(800).select(F.lit("free cash").alias("text")))
+    task_sizes = [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_sizes) < sum(task_sizes) == 800
+
+
+def test_large_word_vectors_are_projected_and_then_broadcast(mail, embedding, capsys):
+    large = Embedding(embedding.words, 32, STOP_WORDS, "large", broadcast_bytes=1000)
+    directions = np.random.default_rng(0).normal(size=(2, 32))
+    assert_same_rows(large.project(mail, directions), embedding.project(mail, directions))
+    large.project(mail, directions).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_broadcast_word_vectors_need_no_shuffle(mail, embedding, capsys):
     embedding.transform(mail).explain()
     assert "Exchange" not in capsys.readouterr().out

@@ -24,7 +24,8 @@ def with_plain_json(rows: list[dict]) -> list[dict]:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
     expected = run_sql(data_dir, statement_of(name))
+    assert expected or data_dir == empty_dir
     actual = rows_of(QUERIES[name](spark, data_dir))
     assert_same_rows(with_plain_json(actual), with_plain_json(expected))

@@ -1,5 +1,6 @@
 """Stream jobs under cutting, late rows, restarts, replays and crashes."""
 
+import copy
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from postsieve.models.catalog import Catalog
@@ -20,7 +22,7 @@ from postsieve.sources.feeds import Source, parquet_feed, socket_feed, text_feed
 from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import MARKER, VersionedTable
 from postsieve.streaming import ingest, scoring, training
-from postsieve.streaming.runner import read_rejects
+from postsieve.streaming.runner import rejects_table
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import line
@@ -146,7 +148,7 @@ def test_training_does_not_depend_on_how_the_stream_is_cut(job, embedding, unbro
         job.add(*samples.feed(2)[part::3])
     assert_same_rows(job.train(embedding, files_per_trigger=1), unbroken)
     assert sorted({second for second, _ in seconds_and_sizes(unbroken)}) == [0, 1, 3, 7]
-    rejects = read_rejects(job.spark, job.output).drop("received_at")
+    rejects = rejects_table(job.spark, job.output).read().drop("received_at")
     assert_same_rows(rejects, quarantine_bad_records(job.spark, awkward_dir))
 
 
@@ -160,6 +162,25 @@ def test_training_after_a_crash_ends_like_an_unbroken_run(job, embedding, unbrok
     assert_same_rows(job.train(embedding), unbroken)
 
 
+def test_tasks_that_die_halfway_change_no_version(job, setting, embedding, unbroken):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("staged loss of an executor")
+
+    def unreliable(rows):
+        return rows.mapInArrow(die_once, rows.schema)
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    job.add(*samples.feed(2))
+    source = Source(unreliable(job.feed().rows))
+    features = copy.copy(embedding)
+    features.transform = lambda rows: unreliable(embedding.transform(rows))
+    versions = training.train_on_feed(source, *job.folders, ClassifierLearner(ALGOS), features)
+    assert_same_rows(versions.drop("micro_batch"), unbroken)
+
+
 def test_a_stopped_or_replayed_run_learns_each_batch_once(job, embedding, unbroken):
     job.add(*samples.feed(2))
     assert_same_rows(job.train(embedding, training.Pace(max_batches=1)), unbroken[:3])
@@ -212,14 +233,18 @@ def test_a_second_checkpoint_may_not_count_the_same_feed_again(job):
         ingest.count_by_second(job.feed(), job.output, f"{job.checkpoint}-new")
 
 
-def test_replaying_a_feed_through_a_new_checkpoint_adds_only_new_messages(job):
-    job.add(line(1, 0, HAM, SPAM), line(2, 30, HAM))
+def test_replaying_a_feed_through_a_new_checkpoint_adds_only_new_rows(job):
+    job.add(line(1, 0, HAM, SPAM), line(2, 30, HAM, (None, "ham")))
     ingest.ingest_feeds({"a": job.feed()}, *job.folders)
     job.add(line(3, 5, HAM))
-    stored = ingest.ingest_feeds(
-        {"a": job.feed(files_per_trigger=1)}, job.output, f"{job.checkpoint}-new"
-    )
+    job.add()
+    replayed = {"a": job.feed(files_per_trigger=1)}
+    stored = ingest.ingest_feeds(replayed, job.output, f"{job.checkpoint}-new")
     assert sorted(stored.select("line_id", "pos").collect()) == [(1, 0), (1, 1), (2, 0), (3, 0)]
+    rejects = rejects_table(job.spark, job.output).read().select(*ingest.MESSAGE_KEY, "reason")
+    assert rejects.collect() == [("a", 2, 1, "null_body")]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ingest.ingest_feeds({"a": job.feed()}, *job.folders)
 
 
 def test_each_run_on_a_source_that_cannot_replay_adds_what_it_gets(job):
