@@ -1,7 +1,6 @@
 """Train, test and apply spam classifiers and clusters on Spark."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
@@ -15,7 +14,7 @@ from postsieve.models.folder import ModelFolder
 from postsieve.operators.evaluation import confusion_cells
 from postsieve.operators.linear import ALGOS
 from postsieve.operators.training import ClassifierLearner
-from postsieve.plans.registry import QUERIES
+from postsieve.plans.registry import QUERIES, run_query
 from postsieve.session import build_session
 from postsieve.sources import tables
 from postsieve.sources.feeds import Source, parquet_feed, socket_feed, text_feed
@@ -44,12 +43,14 @@ OPTIONS = {
     "--dim": {"type": int, "default": 32, "help": "width of the word vectors (default: 32)"},
     "--saved-dim": {"type": int, "help": "which width to take from a folder of saved tables"},
     "--stop-words": {"help": "Parquet with a `word` column (default: Spark's English list)"},
-    "--warm-up-rows": {"type": int, "default": training.DEFAULT_PACE.warm_up_rows},
-    "--lateness": {"type": int, "default": training.DEFAULT_PACE.lateness, "help": "in seconds"},
+    "--warm-up-rows": {"type": int, "help": "messages a live job gathers before fitting features"},
+    "--lateness": {"type": int, "help": "seconds of feed that a live job waits for late lines"},
+    "--quiet-seconds": {"type": float, "help": "the pause after which a live job learns the rest"},
     "--max-batches": {"type": int, "help": "leave later batches to the next run"},
 }
 FEED = ("--source", "--format", "--live", "--checkpoint-dir")
-TRAINING = (*FEED, "--model-dir", "--warm-up-rows", "--lateness", "--max-batches")
+PACE = ("--warm-up-rows", "--lateness", "--quiet-seconds", "--max-batches")
+TRAINING = (*FEED, "--model-dir", *PACE)
 SAVED = ("--model-store", "--saved-dim")
 WORDS = ("--dim", "--stop-words")
 
@@ -140,9 +141,7 @@ def holdout(spark: SparkSession, args: Args) -> DataFrame:
 
 def run(spark: SparkSession, args: Args) -> DataFrame:
     """Run a named query on a folder of input tables."""
-    query = QUERIES[args.query]
-    saves = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, args.save_to) if saves else query(spark, args.data_dir)
+    result = run_query(args.query, spark, args.data_dir, args.save_to)
     return publish(result, f"{args.save_to}/result") if args.save_to else result
 
 
@@ -212,11 +211,12 @@ def _words(spark: SparkSession, args: Args) -> dict:
 
 
 def _training(spark: SparkSession, args: Args) -> dict:
+    pace = {name: getattr(args, name) for name in vars(training.DEFAULT_PACE)}
     return {
         "feed": _feed(spark, args),
         "model_dir": args.model_dir,
         "checkpoint_dir": args.checkpoint_dir,
-        "pace": training.Pace(args.warm_up_rows, args.lateness, args.max_batches),
+        "pace": training.Pace(**{name: given for name, given in pace.items() if given is not None}),
     }
 
 

@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.plans import (
     clusters,
@@ -25,3 +25,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(
+    name: str, spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run a query by its name. One that saves nothing has no use for ``output_dir``."""
+    query = QUERIES[name]
+    saves = "output_dir" in inspect.signature(query).parameters
+    return query(spark, data_dir, output_dir) if saves else query(spark, data_dir)

@@ -31,6 +31,10 @@ class Source:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def has_line_ids(self) -> bool:
+        return "line_id" in self.rows.columns
+
 
 def parquet_feed(
     spark: SparkSession, path: str, *, live: bool = False, files_per_trigger: int | None = None

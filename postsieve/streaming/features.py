@@ -16,7 +16,7 @@ from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.tables import labelled
 from postsieve.sources.versioned import VersionedTable
 from postsieve.sources.workspace import cached
-from postsieve.streaming.runner import append_from_feed, run_feed
+from postsieve.streaming.runner import StreamJob
 
 VECTORS_SCHEMA = (
     "line_id bigint, pos int, batch_start timestamp, feature array<double>, label double"
@@ -34,8 +34,7 @@ def featurize_feed(
         keyed = labelled(messages).select("line_id", "pos", arrival_second(), "label", "text")
         return embedding.transform(keyed)
 
-    table = VersionedTable(feed.spark, f"{output_dir}/vectors", VECTORS_SCHEMA)
-    return append_from_feed(feed, featurize, table, output_dir, checkpoint_dir)
+    return StreamJob(feed, output_dir, checkpoint_dir).append(featurize, "vectors", VECTORS_SCHEMA)
 
 
 def weigh_feed_terms(
@@ -58,8 +57,7 @@ def weigh_feed_terms(
     def weigh(messages: DataFrame) -> DataFrame:
         return frozen.term_weights(labelled(messages).select("line_id", "pos", "text"))
 
-    table = VersionedTable(feed.spark, f"{output_dir}/weights", WEIGHTS_SCHEMA)
-    return append_from_feed(feed, weigh, table, output_dir, checkpoint_dir)
+    return StreamJob(feed, output_dir, checkpoint_dir).append(weigh, "weights", WEIGHTS_SCHEMA)
 
 
 def count_feed_terms(
@@ -77,7 +75,7 @@ def count_feed_terms(
         )
         table.upsert(micro_batch, term_statistics(timed, stop_words, *seen))
 
-    run_feed(feed, upsert, output_dir, checkpoint_dir)
+    StreamJob(feed, output_dir, checkpoint_dir).run_on_messages(upsert)
     return table.read()
 
 
@@ -99,5 +97,5 @@ def track_frequent_terms(
         with cached(term_totals(labelled(messages), stop_words, by=["class"])) as counts:
             summary.supersede(micro_batch, merge_frequent_terms(summary.latest(), counts))
 
-    run_feed(feed, merge, output_dir, checkpoint_dir)
+    StreamJob(feed, output_dir, checkpoint_dir).run_on_messages(merge)
     return frequent_terms(summary.latest(), min_share)

@@ -10,7 +10,8 @@ from postsieve.operators import envelopes
 from postsieve.sources.feeds import Source, arrival_second, named_feeds
 from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.versioned import VersionedTable
-from postsieve.streaming.runner import first_of_checkpoint, rejects_table, run_lines, run_stream
+from postsieve.streaming.checkpoints import share_a_checkpoint
+from postsieve.streaming.runner import StreamJob
 
 MESSAGE_KEY = ["feed", "line_id", "pos"]
 MESSAGES_SCHEMA = (
@@ -27,15 +28,14 @@ def ingest_feeds(feeds: Mapping[str, Source], output_dir: str, checkpoint_dir: s
     a new checkpoint, their keys are matched against what earlier checkpoints stored.
     """
     source = named_feeds(feeds)
-    messages = VersionedTable(source.spark, f"{output_dir}/messages", MESSAGES_SCHEMA)
-    rejects = rejects_table(source.spark, output_dir)
+    job = StreamJob(source, output_dir, checkpoint_dir, keyed=source.has_line_ids)
+    messages, rejects = job.table("messages", MESSAGES_SCHEMA), job.rejects
 
     def merge(screened: DataFrame, micro_batch: int) -> None:
         _insert_missing(rejects, micro_batch, envelopes.rejected(screened))
         _insert_missing(messages, micro_batch, envelopes.accepted(screened))
 
-    has_ids = "line_id" in source.rows.columns
-    run_lines(source, envelopes.screen, merge, output_dir, checkpoint_dir, keyed=has_ids)
+    job.run_on_lines(envelopes.screen, merge)
     return messages.read()
 
 
@@ -44,7 +44,7 @@ def _insert_missing(table: VersionedTable, micro_batch: int, rows: DataFrame) ->
 
     Copies share their arrival time, so only the stored rows of the same period are read.
     """
-    earlier = [version for version in table.versions if version < first_of_checkpoint(micro_batch)]
+    earlier = [number for number in table.versions if not share_a_checkpoint(number, micro_batch)]
     if earlier:
         arrival = F.unix_micros("received_at")
         period = rows.agg(F.min(arrival), F.max(arrival)).first()
@@ -64,7 +64,7 @@ def land_complete_messages(feed: Source, output_dir: str, checkpoint_dir: str) -
     def append(lines: DataFrame, micro_batch: int) -> None:
         table.commit(micro_batch, envelopes.decode(lines).dropna(subset=["text", "class"]))
 
-    run_stream(feed, append, output_dir, checkpoint_dir)
+    StreamJob(feed, output_dir, checkpoint_dir).run(append)
     return table.read()
 
 
@@ -81,5 +81,5 @@ def count_by_second(feed: Source, output_dir: str, checkpoint_dir: str) -> DataF
     def upsert(counts: DataFrame, micro_batch: int) -> None:
         table.upsert(micro_batch, counts.groupBy("batch_start").agg(*sums))
 
-    run_lines(feed, count, upsert, output_dir, checkpoint_dir)
+    StreamJob(feed, output_dir, checkpoint_dir).run_on_lines(count, upsert)
     return table.read()

@@ -4,26 +4,28 @@ Every micro-batch has a number that stays the same when Spark replays it after a
 commit their output under that number, and a commit that exists is not repeated.
 """
 
-import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.operators import envelopes
 from postsieve.sources.feeds import Source
-from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import VersionedTable
 from postsieve.sources.workspace import cached, is_local
+from postsieve.streaming.checkpoints import first_number
 
 Handler = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
-TRIGGER_INTERVAL = "1 second"
-MICRO_BATCHES_PER_CHECKPOINT = 10**10
+TRIGGER_SECONDS = 1
 LEAST_CLUSTER_PARTITIONS = 200
 
 # The ids of all lines seen are state, which belongs on disk rather than on the executors' heap.
@@ -33,107 +35,107 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
-def run_stream(
-    source: Source, handle: Handler, output_dir: str, checkpoint_dir: str, *, keyed: bool = False
-) -> None:
-    """Call ``handle(rows, number)`` per micro-batch until the source ends or the job is stopped.
+@dataclass(frozen=True)
+class StreamJob:
+    """A source with its output folder and checkpoint.
 
-    A new checkpoint reads a replayable source from its start again, so ``output_dir`` accepts a
+    Each ``run`` method calls ``handle(rows, number)`` per micro-batch, and returns when the source
+    ends or the job is stopped. A live job also calls ``tick`` every second, in the caller's thread.
+
+    A new checkpoint reads a replayable source from its start again, so the output folder accepts a
     second checkpoint only if the output is ``keyed`` and recognizes rows that it already has.
     """
-    if not source.replayable:
-        checkpoint_dir = f"{checkpoint_dir}/run-{uuid.uuid4().hex}"
-    may_share = keyed or not source.replayable
-    earlier_checkpoints = _enrol(source.spark, checkpoint_dir, output_dir, may_share)
-    first = earlier_checkpoints * MICRO_BATCHES_PER_CHECKPOINT
-    trigger = {"processingTime": TRIGGER_INTERVAL} if source.live else {"availableNow": True}
-    with _state_defaults(source.spark):
-        query = (
-            source.rows.writeStream.foreachBatch(lambda rows, number: handle(rows, first + number))
-            .option("checkpointLocation", f"{checkpoint_dir}/stream")
-            .trigger(**trigger)
-            .start()
-        )
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        if not source.live:
-            raise
-    finally:
-        query.stop()
-
-
-def run_lines(
-    feed: Source,
-    prepare: Callable[[DataFrame], DataFrame],
-    handle: Handler,
-    output_dir: str,
-    checkpoint_dir: str,
-    *,
-    keyed: bool = False,
-) -> None:
-    """Hand ``prepare(lines)`` to ``handle``, cached, with each ``line_id`` in one micro-batch only.
-
-    A copy of a line may come at any time, so no watermark limits how long ids are remembered.
-    Lines that have no id are given one, and all of them count.
-    """
-    has_ids = "line_id" in feed.rows.columns
-
-    def handle_lines(lines: DataFrame, micro_batch: int) -> None:
-        if not has_ids:
-            line_id = F.xxhash64(F.lit(micro_batch), F.monotonically_increasing_id())
-            lines = lines.withColumn("line_id", line_id)
-        with cached(prepare(lines)) as rows:
-            # Reading all rows advances the state, also on a replay that has nothing left to write.
-            rows.select().write.format("noop").mode("append").save()
-            handle(rows, micro_batch)
-
-    source = Source(_without_copies(feed.rows), feed.live, feed.replayable) if has_ids else feed
-    run_stream(source, handle_lines, output_dir, checkpoint_dir, keyed=keyed)
-
-
-def run_feed(feed: Source, handle: Handler, output_dir: str, checkpoint_dir: str) -> None:
-    """Hand the messages of a feed to ``handle``, and set its bad lines and records aside."""
-    rejects = rejects_table(feed.spark, output_dir)
-
-    def quarantine_and_handle(screened: DataFrame, micro_batch: int) -> None:
-        rejects.commit(micro_batch, envelopes.rejected(screened))
-        handle(envelopes.accepted(screened), micro_batch)
-
-    run_lines(feed, envelopes.screen, quarantine_and_handle, output_dir, checkpoint_dir)
-
 
-def append_from_feed(
-    feed: Source,
-    transform: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
-    output_dir: str,
-    checkpoint_dir: str,
-) -> DataFrame:
-    """Append ``transform(messages)`` of every micro-batch to ``table``, and return all of it."""
-
-    def append(messages: DataFrame, micro_batch: int) -> None:
-        table.commit(micro_batch, transform(messages))
-
-    run_feed(feed, append, output_dir, checkpoint_dir)
-    return table.read()
-
-
-def rejects_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The lines and records that the job with this output folder has set aside, with reasons."""
-    return VersionedTable(spark, f"{output_dir}/rejects")
-
-
-def first_of_checkpoint(micro_batch: int) -> int:
-    """The number of the first micro-batch that came through the same checkpoint."""
-    return micro_batch - micro_batch % MICRO_BATCHES_PER_CHECKPOINT
+    source: Source
+    output_dir: str
+    checkpoint_dir: str
+    keyed: bool = False
+    tick: Callable[[], None] | None = None
+
+    @property
+    def rejects(self) -> VersionedTable:
+        """The lines and records that the job has set aside, with reasons."""
+        return self.table("rejects")
+
+    def table(self, name: str, schema: str | None = None) -> VersionedTable:
+        """A table in the output folder."""
+        return VersionedTable(self.source.spark, f"{self.output_dir}/{name}", schema)
+
+    def run(self, handle: Handler) -> None:
+        """Handle the source's rows as they are."""
+        self._await(self._start(self.source.rows, handle))
+
+    def run_on_lines(self, prepare: Transform, handle: Handler) -> None:
+        """Handle ``prepare(lines)``, cached, with each ``line_id`` in one micro-batch only.
+
+        A copy of a line may come at any time, so no watermark limits how long ids are remembered.
+        Lines that have no id are given one, and all of them count.
+        """
+        has_ids = self.source.has_line_ids
+
+        def handle_lines(lines: DataFrame, micro_batch: int) -> None:
+            if not has_ids:
+                line_id = F.xxhash64(F.lit(micro_batch), F.monotonically_increasing_id())
+                lines = lines.withColumn("line_id", line_id)
+            with cached(prepare(lines)) as rows:
+                # Reading every row advances the state, also in a replay with nothing left to write.
+                rows.select().write.format("noop").mode("append").save()
+                handle(rows, micro_batch)
+
+        stream = _without_copies(self.source.rows) if has_ids else self.source.rows
+        self._await(self._start(stream, handle_lines))
+
+    def run_on_messages(self, handle: Handler) -> None:
+        """Handle the messages of a feed, and add its bad lines and records to :attr:`rejects`."""
+        rejects = self.rejects
+
+        def quarantine_and_handle(screened: DataFrame, micro_batch: int) -> None:
+            rejects.commit(micro_batch, envelopes.rejected(screened))
+            handle(envelopes.accepted(screened), micro_batch)
+
+        self.run_on_lines(envelopes.screen, quarantine_and_handle)
+
+    def append(self, transform: Transform, name: str, schema: str) -> DataFrame:
+        """Append ``transform(messages)`` of every micro-batch to a table, and return all of it."""
+        table = self.table(name, schema)
+        self.run_on_messages(lambda messages, number: table.commit(number, transform(messages)))
+        return table.read()
+
+    def _start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        source, checkpoint_dir = self.source, self.checkpoint_dir
+        if not source.replayable:
+            checkpoint_dir = f"{checkpoint_dir}/run-{uuid.uuid4().hex}"
+        may_follow = self.keyed or not source.replayable
+        first = first_number(source.spark, checkpoint_dir, self.output_dir, may_follow)
+        writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, first + number))
+        if source.live:
+            writer = writer.trigger(processingTime=f"{TRIGGER_SECONDS} second")
+        else:
+            writer = writer.trigger(availableNow=True)
+        with _STARTING, _state_defaults(source.spark):
+            return writer.start(checkpointLocation=f"{checkpoint_dir}/stream")
+
+    def _await(self, query: StreamingQuery) -> None:
+        try:
+            while not query.awaitTermination(TRIGGER_SECONDS):
+                if self.tick and self.source.live:
+                    self.tick()
+        except KeyboardInterrupt:
+            if not self.source.live:
+                raise
+        finally:
+            query.stop()
 
 
 def _without_copies(lines: DataFrame) -> DataFrame:
-    """Streaming deduplication has no map-side step, so one is added: a line that is repeated very
-    often is thinned out where it is read, before the shuffle takes its copies to a single task."""
+    """Each line once, by its id.
+
+    Streaming deduplication has no map-side step, so one is added: a line that is repeated very
+    often is thinned out where it is read, before the shuffle takes its copies to a single task.
+    """
     keys = [name for name in ("feed", "line_id") if name in lines.columns]
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,30 +147,6 @@ def _without_copies(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(keys)
 
 
-def _checkpoint_name(spark: SparkSession, checkpoint_dir: str) -> str:
-    """A random name that is kept in the checkpoint, so that one made anew has another."""
-    files = FileSystem(spark, checkpoint_dir)
-    if not files.glob(checkpoint_dir, "name-*"):
-        files.create(f"{checkpoint_dir}/name-{uuid.uuid4().hex}")
-    return files.glob(checkpoint_dir, "name-*")[0].rpartition("-")[2]
-
-
-def _enrol(spark: SparkSession, checkpoint_dir: str, output_dir: str, may_share: bool) -> int:
-    """Record that this checkpoint feeds ``output_dir``, and return how many did so before it."""
-    name, files = _checkpoint_name(spark, checkpoint_dir), FileSystem(spark, output_dir)
-    entries = (posixpath.basename(path) for path in files.glob(output_dir, "_fed_by/[0-9]*-*"))
-    enrolled = {known: int(number) for number, known in (entry.split("-") for entry in entries)}
-    if enrolled.get(name) == len(enrolled) - 1:
-        return enrolled[name]
-    if name in enrolled or (enrolled and not may_share):
-        raise ValueError(
-            f"{output_dir} was last filled through another checkpoint than {checkpoint_dir}. "
-            "Resume with that one, or start again in a new output folder."
-        )
-    files.create(f"{output_dir}/_fed_by/{len(enrolled)}-{name}")
-    return len(enrolled)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """While a query starts, fill in the state settings that the session leaves open.

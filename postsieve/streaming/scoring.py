@@ -29,7 +29,7 @@ from postsieve.sources.feeds import Source, arrival_second
 from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.tables import labelled, sound_examples
 from postsieve.sources.versioned import VersionedTable
-from postsieve.streaming.runner import append_from_feed, run_feed, run_stream
+from postsieve.streaming.runner import StreamJob
 
 COUNTS_SCHEMA = f"save_id bigint, {CELLS_SCHEMA}"
 OVERALL_SCHEMA = f"save_id bigint, n bigint, {CELLS_SCHEMA}, {METRICS_SCHEMA}"
@@ -67,7 +67,7 @@ def evaluate_classifier(
             micro_batch, summed(union_all([overall.latest(), batches.read([micro_batch])]))
         )
 
-    run_feed(feed, count, results_dir, checkpoint_dir)
+    StreamJob(feed, results_dir, checkpoint_dir).run_on_messages(count)
     return overall.latest() if overall.versions else summed(batches.read())
 
 
@@ -93,7 +93,7 @@ def evaluate_by_second(
         scored = classifier.score(labelled(messages).select(arrival_second(), "label", "text"))
         seconds.upsert(micro_batch, scored.groupBy(*keys).agg(*confusion_counts()))
 
-    run_feed(feed, count, results_dir, checkpoint_dir)
+    StreamJob(feed, results_dir, checkpoint_dir).run_on_messages(count)
     own = with_metrics(seconds.read()).select(
         "batch_start", "n", F.col("accuracy").alias("batch_accuracy"), *CELLS
     )
@@ -119,7 +119,7 @@ def evaluate_on_vectors(
         counts = scored.groupBy("model", "batch_no").agg(*confusion_counts())
         results.upsert(micro_batch, describe_models(counts, models).drop("dim", "rows_seen"))
 
-    run_stream(source, count, results_dir, checkpoint_dir)
+    StreamJob(source, results_dir, checkpoint_dir).run(count)
     return results.read()
 
 
@@ -134,13 +134,13 @@ def classify_feed(
 ) -> DataFrame:
     """Append a score and a verdict for every message, labelled or not, to ``verdicts``."""
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
-    verdicts = VersionedTable(feed.spark, f"{results_dir}/verdicts", VERDICTS_SCHEMA)
 
     def classify(messages: DataFrame) -> DataFrame:
         scored = classifier.score(messages.select("line_id", "pos", "text"))
         return scored.withColumn("verdict", verdict_of())
 
-    return append_from_feed(feed, classify, verdicts, results_dir, checkpoint_dir)
+    job = StreamJob(feed, results_dir, checkpoint_dir)
+    return job.append(classify, "verdicts", VERDICTS_SCHEMA)
 
 
 def assign_clusters(
@@ -148,13 +148,13 @@ def assign_clusters(
 ) -> DataFrame:
     """Append the point, label and cluster of every labelled message to ``assignments``."""
     clusterer = open_model_store(feed.spark, model_store).clusterer(dim)
-    assignments = VersionedTable(feed.spark, f"{results_dir}/assignments", ASSIGNMENTS_SCHEMA)
 
     def assign(messages: DataFrame) -> DataFrame:
         keyed = labelled(messages).select("line_id", "pos", "label", "text")
         return clusterer.plot_table(keyed, "line_id", "pos")
 
-    return append_from_feed(feed, assign, assignments, results_dir, checkpoint_dir)
+    job = StreamJob(feed, results_dir, checkpoint_dir)
+    return job.append(assign, "assignments", ASSIGNMENTS_SCHEMA)
 
 
 def _require_results_of(classifier: Classifier, results: DataFrame) -> None:

@@ -2,11 +2,13 @@
 
 Micro-batches follow the files and the clock, but a model must see each second whole and in order.
 So every row is first queued under the second it belongs to. A live job learns a second once the
-feed has moved ``lateness`` seconds past it. A job that reads to the end of its source learns when
+feed has moved well past it, or has paused. A job that reads to the end of its source learns when
 it gets there, since any file may hold a late row. Rows that come after their second was learned
 are learned as a further batch with the same key: none is dropped and none is learned twice.
 """
 
+import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -30,8 +32,7 @@ from postsieve.operators.training import ClassifierLearner, ClusterLearner, Lear
 from postsieve.operators.word2vec import learn_embedding
 from postsieve.sources.feeds import Source
 from postsieve.sources.tables import labelled, sound_examples
-from postsieve.sources.versioned import VersionedTable
-from postsieve.streaming.runner import append_from_feed, run_feed, run_stream
+from postsieve.streaming.runner import StreamJob
 
 FitFeatures = Callable[[DataFrame], Features]
 
@@ -40,12 +41,14 @@ FitFeatures = Callable[[DataFrame], Features]
 class Pace:
     """When a training job learns.
 
-    A live job waits for ``warm_up_rows`` before it fits features, and lets rows be ``lateness``
-    batch keys late. Any job stops learning after ``max_batches``, leaving the rest to its next run.
+    A live job waits for ``warm_up_rows`` before it fits features. It lets rows be ``lateness``
+    batch keys late, and stops waiting for them when nothing has come for ``quiet_seconds``. Any job
+    stops learning after ``max_batches``, leaving the rest to its next run.
     """
 
     warm_up_rows: int = 10_000
     lateness: int = 5
+    quiet_seconds: float = 30
     max_batches: int | None = None
 
 
@@ -67,23 +70,36 @@ class _Training:
         self._source, self._model_dir, self._schema = source, model_dir, schema
         self._start, self._features, self._pace = start, features, pace
         self._allowance = pace.max_batches
+        self._lock = threading.Lock()
+        self._last_arrival = time.monotonic()
         self._recover()
 
     def receive(self, rows: DataFrame, micro_batch: int) -> None:
         """Queue a micro-batch and, in a live job, learn the batches that it has left behind."""
-        self._queue.put(micro_batch, rows)
-        is_warming_up = callable(self._features) and self._queue.size < self._pace.warm_up_rows
-        if self._source.live and not is_warming_up:
-            keys = self._queue.keys
-            self._learn([key for key in keys if key < keys[-1] - self._pace.lateness])
+        with self._lock:
+            self._queue.put(micro_batch, rows)
+            if self._source.live and self._is_warm():
+                keys = self._queue.keys
+                self._learn([key for key in keys if key < keys[-1] - self._pace.lateness])
+            self._last_arrival = time.monotonic()
+
+    def learn_if_quiet(self) -> None:
+        """Learn the newest batches too, once the source has paused."""
+        with self._lock:
+            if time.monotonic() - self._last_arrival > self._pace.quiet_seconds and self._is_warm():
+                self._learn(self._queue.keys)
 
     def finish(self) -> DataFrame:
         """Learn what is still queued, and return all versions."""
-        if self._source.live:
-            # A stop may have cut a batch short, and only the store knows what was committed.
-            self._recover()
-        self._learn(self._queue.keys)
-        return self._folder.history(self._start)
+        with self._lock:
+            if self._source.live:
+                # A stop may have cut a batch short, and only the store knows what was committed.
+                self._recover()
+            self._learn(self._queue.keys)
+            return self._folder.history(self._start)
+
+    def _is_warm(self) -> bool:
+        return not callable(self._features) or self._queue.size >= self._pace.warm_up_rows
 
     def _recover(self) -> None:
         self._folder = ModelFolder(self._source.spark, self._model_dir)
@@ -126,7 +142,8 @@ def train_on_feed(
     def receive(messages: DataFrame, micro_batch: int) -> None:
         training.receive(by_second(labelled(messages)), micro_batch)
 
-    run_feed(feed, receive, model_dir, checkpoint_dir)
+    job = StreamJob(feed, model_dir, checkpoint_dir, tick=training.learn_if_quiet)
+    job.run_on_messages(receive)
     return training.finish().withColumn("batch_start", F.timestamp_seconds("batch"))
 
 
@@ -144,7 +161,7 @@ def train_on_vectors(
     def receive(rows: DataFrame, micro_batch: int) -> None:
         training.receive(by_envelope(sound_examples(rows, width)), micro_batch)
 
-    run_stream(source, receive, model_dir, checkpoint_dir)
+    StreamJob(source, model_dir, checkpoint_dir, tick=training.learn_if_quiet).run(receive)
     return training.finish()
 
 
@@ -225,10 +242,8 @@ def learn_word_vectors(
     A rerun reads only what is new, learns from old and new together, and supersedes the earlier
     save. Other jobs load the vectors with ``ModelFolder(spark, output_dir).features()``.
     """
-    corpus = VersionedTable(feed.spark, f"{output_dir}/corpus", MESSAGE_SCHEMA)
-    messages = append_from_feed(
-        feed, lambda arrived: by_second(labelled(arrived)), corpus, output_dir, checkpoint_dir
-    )
+    job = StreamJob(feed, output_dir, checkpoint_dir)
+    messages = job.append(lambda arrived: by_second(labelled(arrived)), "corpus", MESSAGE_SCHEMA)
     folder = ModelFolder(feed.spark, output_dir)
     folder.save_features(learn_embedding(messages, stop_words, dim))
     return folder.features()

@@ -1,10 +1,19 @@
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
+from postsieve.plans.registry import run_query
 from postsieve.session import build_session
+from postsieve.threads import SparkThreads
 from tests import samples
+from tests.compare import rows_of
+
+
+class Outcome(NamedTuple):
+    rows: list[dict]
+    output_dir: str
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +80,32 @@ def setting(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, tmp_path_factory):
+    """Runs the queries whose :func:`outcome` a module's tests want, a few at a time.
+
+    A query on small tables mostly waits between its jobs, so several of them fit side by side.
+    """
+
+    def run(query: str, data_dir: str, output_dir: str) -> Outcome:
+        return Outcome(rows_of(run_query(query, spark, data_dir, output_dir)), output_dir)
+
+    wanted = [
+        (item.callspec.params["query"], item.callspec.params["data_dir"])
+        for item in request.session.items
+        if item.module is request.module and "outcome" in item.fixturenames
+    ]
+    threads, runs = SparkThreads(spark, 4), {}
+    for query, tables in wanted:
+        pair = query, request.getfixturevalue(tables)
+        runs[pair] = threads.submit(run, *pair, str(tmp_path_factory.mktemp("output")))
+    yield runs
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(started, query, data_dir) -> Outcome:
+    """What the test's ``query`` returned and saved for the test's ``data_dir``."""
+    return started[query, data_dir].result()

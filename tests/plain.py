@@ -80,6 +80,18 @@ def linear_versions(algo: str, rows: list[dict], start: dict | None = None) -> l
     return versions
 
 
+def optimal_svm(rows: list[dict]) -> np.ndarray:
+    """The best weights and intercept, by thousands of reweighted least-squares steps."""
+    signs = 2 * column(rows, "label") - 1
+    signed = signs[:, None] * np.column_stack([column(rows, "feature"), np.ones(len(rows))])
+    model = np.zeros(signed.shape[1])
+    penalty = np.diag([2 * len(rows) * 0.0001] * (len(model) - 1) + [0])
+    for _ in range(3000):
+        gaps = np.abs(1 - signed @ model).clip(min=1e-9)
+        model = np.linalg.solve(signed.T / gaps @ signed + penalty, signed.T @ (1 + 1 / gaps))
+    return model
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.array([[np.sum((point - centre) ** 2) for centre in centres] for point in points])
 

@@ -2,15 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from postsieve.models.catalog import Catalog
 from postsieve.operators.linear import ALGOS, LinearModel, update_models
 from postsieve.operators.svm import fit_svm
 from postsieve.plans import learning
-from postsieve.sources import tables
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
 
@@ -106,18 +102,14 @@ def test_a_rerun_on_a_table_returns_only_its_own_versions(spark, awkward_dir, tm
 
 
 @pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
-def test_the_converged_svm_is_as_good_as_that_of_mllib(spark, data_dir):
+def test_the_converged_svm_is_close_to_a_slow_exact_solver(spark, data_dir):
     rows = plain.stored_vectors(data_dir, labelled=True)
     [fit] = rows_of(learning.svm_until_converged(spark, data_dir))
     assert fit["n"] == len(rows)
     assert fit["objective"] == pytest.approx(objective(rows, fit["weights"], fit["intercept"]))
     assert fit["accuracy"] == pytest.approx(plain.accuracy(rows, fit["weights"], fit["intercept"]))
-
-    examples = tables.labelled_vectors(spark, data_dir)
-    theirs = LinearSVC(regParam=0.0001, standardization=False).fit(
-        examples.withColumn("features", array_to_vector(F.col("feature")))
-    )
-    assert fit["objective"] <= objective(rows, theirs.coefficients, theirs.intercept) + 0.005
+    *weights, intercept = plain.optimal_svm(rows)
+    assert -1e-5 <= fit["objective"] - objective(rows, weights, intercept) <= 0.005
 
 
 @pytest.mark.parametrize("scale", [0.001, 1.0, 1000.0])

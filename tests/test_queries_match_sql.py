@@ -7,7 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from postsieve.plans.registry import QUERIES
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 def statement_of(name: str) -> str | None:
@@ -23,9 +23,8 @@ def with_plain_json(rows: list[dict]) -> list[dict]:
     return rows
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
-    expected = run_sql(data_dir, statement_of(name))
+@pytest.mark.parametrize("query", [name for name in QUERIES if statement_of(name)])
+def test_query_matches_its_sql(outcome, query, data_dir, empty_dir):
+    expected = run_sql(data_dir, statement_of(query))
     assert expected or data_dir == empty_dir
-    actual = rows_of(QUERIES[name](spark, data_dir))
-    assert_same_rows(with_plain_json(actual), with_plain_json(expected))
+    assert_same_rows(with_plain_json(outcome.rows), with_plain_json(expected))

@@ -22,7 +22,6 @@ from postsieve.sources.feeds import Source, parquet_feed, socket_feed, text_feed
 from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import MARKER, VersionedTable
 from postsieve.streaming import ingest, scoring, training
-from postsieve.streaming.runner import rejects_table
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import line
@@ -48,6 +47,9 @@ class Job:
         os.utime(hidden, (time.time() + number,) * 2)
         hidden.rename(self.source / f"{number}.parquet")
 
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output}/{name}")
+
     def feed(self, **options) -> Source:
         return parquet_feed(self.spark, str(self.source), **options)
 
@@ -105,12 +107,25 @@ def crash_before_committing(version_folder: str):
             yield
 
 
-def wait_until(condition, running) -> None:
-    deadline = time.monotonic() + 120
-    while not condition():
-        assert not running.done(), running.result()
-        assert time.monotonic() < deadline
-        time.sleep(0.2)
+@contextmanager
+def training_live(job: Job, features, pace: training.Pace):
+    """Train in the background until the block ends. Gives a function that waits for a version."""
+
+    def wait_for(table: str, version: int) -> None:
+        deadline = time.monotonic() + 120
+        while version not in job.table(table):
+            assert not running.done(), running.result()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(job.train, features, pace, ["perceptron"], live=True)
+        try:
+            yield wait_for
+        finally:
+            for query in job.spark.streams.active:
+                query.stop()
+    running.result()
 
 
 @pytest.mark.parametrize(
@@ -148,7 +163,7 @@ def test_training_does_not_depend_on_how_the_stream_is_cut(job, embedding, unbro
         job.add(*samples.feed(2)[part::3])
     assert_same_rows(job.train(embedding, files_per_trigger=1), unbroken)
     assert sorted({second for second, _ in seconds_and_sizes(unbroken)}) == [0, 1, 3, 7]
-    rejects = rejects_table(job.spark, job.output).read().drop("received_at")
+    rejects = job.table("rejects").read().drop("received_at")
     assert_same_rows(rejects, quarantine_bad_records(job.spark, awkward_dir))
 
 
@@ -208,24 +223,27 @@ def test_rows_for_a_second_already_learned_are_learned_once_on_frozen_features(j
 
 
 def test_a_live_job_learns_the_seconds_that_the_feed_has_left_behind(spark, job, embedding):
-    def committed() -> int:
-        return len(VersionedTable(spark, f"{job.output}/versions").versions)
-
     job.add(line(1, 0, HAM, SPAM), line(2, 8, SPAM), line(3, 9, HAM))
-    with ThreadPoolExecutor() as threads:
-        pace = training.Pace(lateness=2)
-        running = threads.submit(job.train, embedding, pace, ["perceptron"], live=True)
-        try:
-            wait_until(lambda: committed() == 1, running)
-            job.add(line(4, 8.5, HAM), line(5, 20, SPAM))
-            wait_until(lambda: committed() == 3, running)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-    assert seconds_and_sizes(running.result()) == [(0, 2), (8, 2), (9, 1), (20, 1)]
+    with training_live(job, embedding, training.Pace(lateness=2, quiet_seconds=600)) as wait_for:
+        wait_for("versions", 0)
+        job.add(line(4, 8.5, HAM), line(5, 20, SPAM))
+        wait_for("versions", 2)
+    versions = job.table("versions").read(numbered=True).orderBy("version")
+    assert versions.selectExpr("batch % 60", "n").collect() == [(0, 2), (8, 2), (9, 1), (20, 1)]
     assert ModelFolder(spark, job.output).classifier("perceptron").model.rows_seen == 6
 
 
+def test_a_live_job_warms_up_and_then_learns_everything_in_a_pause(job, embedding):
+    job.add(line(1, 0, HAM, SPAM))
+    pace = training.Pace(warm_up_rows=3, quiet_seconds=0)
+    with training_live(job, lambda messages: embedding, pace) as wait_for:
+        wait_for("queue", 0)
+        time.sleep(2)
+        job.add(line(2, 0, HAM))
+        wait_for("versions", 0)
+    assert job.table("versions").read().select("n").collect() == [(3,)]
+
+
 def test_a_second_checkpoint_may_not_count_the_same_feed_again(job):
     job.add(line(1, 0, HAM))
     ingest.count_by_second(job.feed(), *job.folders)
@@ -241,7 +259,7 @@ def test_replaying_a_feed_through_a_new_checkpoint_adds_only_new_rows(job):
     replayed = {"a": job.feed(files_per_trigger=1)}
     stored = ingest.ingest_feeds(replayed, job.output, f"{job.checkpoint}-new")
     assert sorted(stored.select("line_id", "pos").collect()) == [(1, 0), (1, 1), (2, 0), (3, 0)]
-    rejects = rejects_table(job.spark, job.output).read().select(*ingest.MESSAGE_KEY, "reason")
+    rejects = job.table("rejects").read().select(*ingest.MESSAGE_KEY, "reason")
     assert rejects.collect() == [("a", 2, 1, "null_body")]
     with pytest.raises(ValueError, match="another checkpoint"):
         ingest.ingest_feeds({"a": job.feed()}, *job.folders)
@@ -289,7 +307,7 @@ def test_a_test_keeps_every_batch_and_refuses_a_newer_model(spark, job, awkward_
     with crash_before_committing("overall/version=1"):
         evaluate(awkward_dir)
     assert evaluate(awkward_dir).first().n == 3
-    batches = VersionedTable(spark, f"{job.output}/batches").read(numbered=True)
+    batches = job.table("batches").read(numbered=True)
     assert sorted(batches.selectExpr("version", "tn + fp + fn + tp").collect()) == [(0, 2), (1, 1)]
 
     newer = {"linear_models": [(99, 32, True, "svm", 0, [0.0] * 32, 0.0)]}
