@@ -2,6 +2,8 @@
 
 import argparse
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
@@ -195,9 +197,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _feed(spark: SparkSession, args: Args) -> Source:
     address = urlsplit(args.source)
     if address.scheme == "socket":
-        return socket_feed(spark, address.hostname, address.port)
-    from_files = text_feed if args.format == "text" else parquet_feed
-    return from_files(spark, args.source, live=args.live)
+        feed = socket_feed(spark, address.hostname, address.port)
+    else:
+        from_files = text_feed if args.format == "text" else parquet_feed
+        feed = from_files(spark, args.source, live=args.live)
+    if feed.live:
+        _stop_streams_on_interrupt(spark)
+    return feed
+
+
+def _stop_streams_on_interrupt(spark: SparkSession) -> None:
+    """The first interrupt ends the feed and lets the job finish what it has; a second one kills."""
+
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    def on_interrupt(number: int, frame: object) -> None:
+        signal.signal(number, signal.SIG_DFL)
+        # The interrupted thread may be in the middle of a call to the JVM and cannot make another.
+        threading.Thread(target=stop_streams).start()
+
+    signal.signal(signal.SIGINT, on_interrupt)
 
 
 def _stop_words(spark: SparkSession, args: Args) -> Sequence[str]:

@@ -123,9 +123,6 @@ class StreamJob:
             while not query.awaitTermination(TRIGGER_SECONDS):
                 if self.tick and self.source.live:
                     self.tick()
-        except KeyboardInterrupt:
-            if not self.source.live:
-                raise
         finally:
             query.stop()
 

@@ -1,5 +1,9 @@
 """The command line, from training to a report."""
 
+import signal
+import threading
+import time
+
 import pytest
 
 from postsieve.cli import main
@@ -63,6 +67,24 @@ def test_train_resume_and_assign_clusters(spark, on_feed, tmp_path):
     assert ModelFolder(spark, f"{tmp_path}/b").clusterer().centres.counts.sum() == 2 * assigned
 
 
+def test_an_interrupted_live_job_learns_what_it_has_received(spark, on_feed, tmp_path):
+    def interrupt_once_queued():
+        deadline = time.monotonic() + 120
+        while 0 not in VersionedTable(spark, f"{tmp_path}/queue") and time.monotonic() < deadline:
+            time.sleep(0.2)
+        if spark.streams.active:
+            signal.raise_signal(signal.SIGINT)
+
+    usual_handler = signal.getsignal(signal.SIGINT)
+    threading.Thread(target=interrupt_once_queued, daemon=True).start()
+    try:
+        on_feed(f"train-classifiers --live --dim 8 --model-dir {tmp_path}")
+    finally:
+        signal.signal(signal.SIGINT, usual_handler)
+    received = VersionedTable(spark, f"{tmp_path}/queue").read().count()
+    assert ModelFolder(spark, str(tmp_path)).classifier("svm").model.rows_seen == received
+
+
 def test_ingest_a_feed(spark, on_feed, tmp_path):
     on_feed(f"ingest-feed --feed-name inbound --output-dir {tmp_path}")
     messages = VersionedTable(spark, f"{tmp_path}/messages").read()
