@@ -67,12 +67,15 @@ class WordVectorTrainer:
             .sortWithinPartitions("place")
             .mapInArrow(
                 lambda batches: _train_shard(batches, dim, seed),
-                "word_id bigint, uses bigint, vector array<float>",
+                "word_id bigint, weighted array<float>",
             )
         )
-        means = ", ".join(f"float(sum(uses * vector[{i}]) / sum(uses))" for i in range(dim))
-        vectors = trained.groupBy("word_id").agg(F.expr(f"array({means})").alias("vector"))
-        words = self._vocabulary.join(vectors, "word_id").selectExpr("term AS word", "n", "vector")
+        sums = ", ".join(f"sum(get(weighted, {i}))" for i in range(dim))
+        summed = trained.groupBy("word_id").agg(F.expr(f"array({sums})").alias("total"))
+        mean = F.transform("total", lambda entry: (entry / F.col("n")).cast("float"))
+        words = self._vocabulary.join(summed, "word_id").select(
+            F.col("term").alias("word"), "n", mean.alias("vector")
+        )
         feature_id = f"word2vec-{dim}-{uuid.uuid4().hex[:12]}"
         return Embedding(materialize(words), dim, self._stop_words, feature_id)
 
@@ -91,7 +94,7 @@ def _shard_count(n_terms: int) -> int:
 def _train_shard(
     batches: Iterator[pa.RecordBatch], dim: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """The vector and the number of uses of each word in one shard's sentences."""
+    """The vector of each word in one shard's sentences, times its occurrences there."""
     parts = [batch["word_ids"] for batch in batches]
     sentences = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
     encoded = sentences.flatten().dictionary_encode()
@@ -100,8 +103,8 @@ def _train_shard(
         owners = np.repeat(np.arange(len(sentences), dtype=np.int32), lengths)
         start = _start_vectors(encoded.dictionary.to_numpy(), dim, seed)
         vectors = _skip_gram(words, owners, start, np.random.default_rng([seed, len(words)]))
-        columns = [encoded.dictionary, np.bincount(words), from_matrix(vectors)]
-        yield pa.record_batch(columns, ["word_id", "uses", "vector"])
+        weighted = vectors * np.bincount(words).astype(np.float32)[:, None]
+        yield pa.record_batch({"word_id": encoded.dictionary, "weighted": from_matrix(weighted)})
 
 
 def _start_vectors(word_ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
