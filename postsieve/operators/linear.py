@@ -98,24 +98,29 @@ def with_scores(rows: DataFrame, features: Features, models: Sequence[LinearMode
     return projected.withColumn("scores", F.expr(f"array({', '.join(scores)})")).drop("projection")
 
 
-def deal_into_shards(examples: DataFrame, n: int) -> DataFrame:
-    """Add a ``shard`` to ``n`` rows by their hashed ``place``.
+def deal_and_update_models(
+    models: Sequence[LinearModel], examples: DataFrame, n: int, tasks: int
+) -> list[LinearModel]:
+    """Like :func:`update_models` for ``n`` examples without shards, which a hashed ``place`` deals.
 
     Shards grow in both number and length with the square root of ``n``: many of them average out
-    the noise of a single pass, and long ones let each pass get somewhere.
+    the noise of a single pass, and long ones let each pass get somewhere. Each counts only its own
+    share of the rows seen, or else the SVM's steps would vanish after one very large batch.
     """
     shards = math.ceil(n / max(MIN_SHARD_ROWS, math.isqrt(n)))
-    return examples.withColumn("shard", F.pmod("place", F.lit(shards)))
+    dealt = examples.withColumn("shard", F.pmod("place", F.lit(shards)))
+    return update_models(models, dealt, tasks, share_seen=1 / shards)
 
 
 def update_models(
-    models: Sequence[LinearModel], examples: DataFrame, tasks: int
+    models: Sequence[LinearModel], examples: DataFrame, tasks: int, share_seen: float = 1.0
 ) -> list[LinearModel]:
     """The models after one pass over ``examples``, which all of them share.
 
     Examples have a ``shard``, a ``place`` within it, a ``label`` of 0 or 1, and a ``feature`` that
     is dense, or sparse if there is an ``indices`` column. Spark sorts them, spilling if it must,
-    and they stream through the learner, so a shard of any length needs constant memory.
+    and they stream through the learner, so a shard of any length needs constant memory. A batch so
+    small that ``tasks`` is one is not shuffled.
     """
     width = models[0].dim
     vector = ["indices", "feature"] if "indices" in examples.columns else ["feature"]
@@ -124,7 +129,7 @@ def update_models(
 
     def add_passes(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> None:
         for _, shard in groupby(_examples(batches, width), key=itemgetter(0)):
-            passes = [_Pass(model) for model in models]
+            passes = [_Pass(model, share_seen * model.rows_seen) for model in models]
             for _, sign, at, x in shard:
                 for one in passes:
                     one.learn(sign, at, x)
@@ -147,12 +152,12 @@ class _Pass:
     The weights are ``scale * unscaled``, so shrinking them is free however wide they are.
     """
 
-    def __init__(self, model: LinearModel):
+    def __init__(self, model: LinearModel, rows_before: float):
         self.rule = RULES[model.algo]
         self.unscaled = model.weights.copy()
         self.scale = 1.0
         self.intercept = model.intercept
-        self.rows_before = model.rows_seen
+        self.rows_before = rows_before
         self.rows = 0
 
     def learn(self, sign: float, at: np.ndarray | slice, x: np.ndarray) -> None:

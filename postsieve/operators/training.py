@@ -16,7 +16,12 @@ from postsieve.operators.kmeans import (
     seed_along_principal_axis,
     squared_distances,
 )
-from postsieve.operators.linear import LinearModel, deal_into_shards, update_models, with_scores
+from postsieve.operators.linear import (
+    LinearModel,
+    deal_and_update_models,
+    update_models,
+    with_scores,
+)
 
 
 class Learner(Protocol):
@@ -61,10 +66,10 @@ class ClassifierLearner:
         return models
 
     def after(self, batch: Batch, features: Features) -> Self:
-        examples = features.transform(batch.rows)
-        if "shard" not in examples.columns:
-            examples = deal_into_shards(examples, batch.n)
-        return replace(self, state=update_models(self.models(features), examples, batch.tasks))
+        models, examples = self.models(features), features.transform(batch.rows)
+        if "shard" in examples.columns:
+            return replace(self, state=update_models(models, examples, batch.tasks))
+        return replace(self, state=deal_and_update_models(models, examples, batch.n, batch.tasks))
 
     def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
         models = self.models(features)

@@ -92,6 +92,7 @@ def compare_saved_models(
     catalog = Catalog(spark, data_dir)
     models = catalog.latest_models(list(product(ALGOS, tables.VECTOR_WIDTHS)))
     results = _test_on_text(tables.labelled_mail(spark, data_dir), catalog, models)
+    # The window holds one row per model.
     place = F.rank().over(Window.orderBy(F.desc("f1"))).alias("place")
     placed = results.select("algo", "dim", "save_id", *CELLS, *METRICS, place)
     return publish(placed, f"{output_folder(spark, output_dir)}/comparison")

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postsieve.models.catalog import Catalog
-from postsieve.operators.linear import ALGOS, LinearModel, update_models
+from postsieve.operators.linear import ALGOS, LinearModel, deal_and_update_models, update_models
 from postsieve.operators.svm import fit_svm
 from postsieve.plans import learning
 from tests import plain
@@ -63,6 +64,19 @@ def test_a_shard_may_span_many_arrow_batches(spark, setting, tasks, sparse):
         np.testing.assert_allclose([*model.weights, model.intercept], total / 300)
 
 
+def test_an_svm_that_has_seen_many_rows_still_follows_a_large_batch(spark):
+    n, is_spam = 200_000, F.col("id") % 2
+    examples = spark.range(n).select(
+        F.xxhash64("id").alias("place"),
+        F.array(0.02 * is_spam - 0.01).alias("feature"),
+        is_spam.cast("double").alias("label"),
+    )
+    outdated = LinearModel("svm", np.array([-5.0]), rows_seen=n)
+    [model] = deal_and_update_models([outdated], examples, n, tasks=8)
+    assert model.weights[0] > 0
+    assert model.rows_seen == 2 * n
+
+
 def test_no_examples_leave_the_model_as_it_is(spark):
     start = LinearModel("svm", np.ones(2), 1.0, rows_seen=3)
     assert update_models([start], spark.createDataFrame([], EXAMPLES_SCHEMA), tasks=2) == [start]

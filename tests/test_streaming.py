@@ -134,6 +134,7 @@ def training_live(job: Job, features, pace: training.Pace):
         "ingest_feeds_stream",
         "feed_batch_counts_stream",
         "featurize_feed_stream",
+        "train_word_vectors",
         "tfidf_frozen_stream",
         "vocabulary_upsert_stream",
         "approx_frequent_terms_stream",
@@ -177,6 +178,16 @@ def test_training_after_a_crash_ends_like_an_unbroken_run(job, embedding, unbrok
     assert_same_rows(job.train(embedding), unbroken)
 
 
+@pytest.mark.parametrize("name", ["restart_perceptron_stream", "train_clusters_stream"])
+def test_a_half_written_version_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, name):
+    with crash_before_committing("versions/version=2"):
+        QUERIES[name](spark, awkward_dir, str(tmp_path))
+    forget_last_commit(f"{tmp_path}/checkpoint")
+    resumed = QUERIES[name](spark, awkward_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("versions/version=2/attempt=*"))) == 2
+    assert_same_rows(resumed, QUERIES[name](spark, awkward_dir))
+
+
 def test_tasks_that_die_halfway_change_no_version(job, setting, embedding, unbroken):
     def die_once(batches):
         for batch in batches:
