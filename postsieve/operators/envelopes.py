@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from postsieve.functions.labels import CLASSES, SPAM
 
 FIELDS = ("subject", "text", "class")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON and all of it: Spark's defaults allow more syntax, but only shorter strings.
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _END = "end of the feed line"
 
 
@@ -20,7 +25,7 @@ def parse_line(value: str = "value") -> Column:
     is therefore parsed inside a list, where an end mark has to be the very next element.
     """
     framed = F.concat(F.lit("["), value, F.lit(f',[["{_END}"]]]'))
-    parsed = F.from_json(framed, "array<array<array<string>>>", _STRICT_JSON)
+    parsed = F.from_json(framed, "array<array<array<string>>>", _STANDARD_JSON)
     end_mark = F.array(F.array(F.lit(_END)))
     # Passing the result through a lambda lets it be used twice while it is parsed once.
     checked = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1) == end_mark, pair[0]))
@@ -59,7 +64,7 @@ def screen(lines: DataFrame) -> DataFrame:
     has_bad_record = F.exists("records", lambda record: reject_reason(record).isNotNull())
     # Fields are read as strings, which loses their JSON types; bad records are read again as text.
     parsed = lines.withColumn("records", parse_line()).withColumn(
-        "sources", F.when(has_bad_record, F.from_json("value", "array<string>"))
+        "sources", F.when(has_bad_record, F.from_json("value", "array<string>", _STANDARD_JSON))
     )
 
     def describe(record: Column, pos: Column) -> Column:

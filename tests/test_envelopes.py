@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from postsieve.operators import envelopes
 
@@ -65,6 +66,12 @@ def test_fields_that_are_not_strings_read_as_their_json(lines):
     ]
 
 
+def test_a_body_of_any_length_is_read_whole(spark):
+    line = F.concat(F.lit('[["s", "'), F.repeat(F.lit("x"), 21_000_000), F.lit('", "ham"], [1]]'))
+    screened = envelopes.screen(spark.range(1).select(line.alias("value")))
+    assert screened.select(F.length("text"), "raw").collect() == [(21_000_000, None), (None, "[1]")]
+
+
 def test_a_line_is_parsed_once_for_its_records(lines, capsys):
     envelopes.decode(lines("[]")).where("text IS NOT NULL").explain()
     assert capsys.readouterr().out.count("from_json") == 1
