@@ -141,6 +141,19 @@ def holdout(spark: SparkSession, args: Args) -> DataFrame:
     return jobs.evaluate_on_holdout(corpus, args.output_dir, algo=args.algo, **_words(spark, args))
 
 
+def cluster_corpus(spark: SparkSession, args: Args) -> DataFrame:
+    """Find two clusters in a corpus from its text alone."""
+    corpus = spark.read.parquet(args.corpus)
+    return jobs.cluster_corpus(corpus, args.output_dir, **_words(spark, args))
+
+
+def classify_corpus(spark: SparkSession, args: Args) -> DataFrame:
+    """Bring the stored verdicts on a corpus up to date with a classifier's latest version."""
+    classifier = open_model_store(spark, args.model_store).classifier(args.algo, args.saved_dim)
+    corpus = spark.read.parquet(args.corpus)
+    return jobs.update_verdicts(corpus, args.output_dir, classifier).read()
+
+
 def run(spark: SparkSession, args: Args) -> DataFrame:
     """Run a named query on a folder of input tables."""
     result = run_query(args.query, spark, args.data_dir, args.save_to)
@@ -162,6 +175,8 @@ COMMANDS: dict[Callable[[SparkSession, Args], DataFrame], Sequence[str]] = {
     ingest_feed: (*FEED, "--feed-name", "--output-dir"),
     fit_features: ("--corpus", "--output-dir", *WORDS),
     holdout: ("--corpus", "--output-dir", "--algo", *WORDS),
+    cluster_corpus: ("--corpus", "--output-dir", *WORDS),
+    classify_corpus: ("--corpus", "--output-dir", *SAVED, "--algo"),
     run: ("query", "--data-dir", "--save-to"),
 }
 

@@ -14,6 +14,7 @@ from postsieve.functions.frames import union_all
 from postsieve.functions.labels import label_of, prediction_of
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import Classifier, Clusterer
+from postsieve.models.verdicts import VerdictTable
 from postsieve.operators.batches import by_batch_no, staged_batches
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.evaluation import score_per_model, summarize_models, summarize_scores
@@ -79,6 +80,15 @@ def cluster_corpus(
     return publish(assignments, f"{output_dir}/assignments")
 
 
+def update_verdicts(corpus: DataFrame, output_dir: str, *versions: Classifier) -> VerdictTable:
+    """Merge the verdicts of a classifier's ``versions`` on every body into ``verdicts``."""
+    bodies = corpus.where(F.col("text").isNotNull()).select("mail_id", "text")
+    verdicts = VerdictTable(corpus.sparkSession, f"{output_dir}/verdicts")
+    for classifier in versions:
+        verdicts.merge(classifier.score(bodies))
+    return verdicts
+
+
 def classify_in_plane(
     training: DataFrame, test: DataFrame, output_dir: str, *, algo: str, embedding: Embedding
 ) -> DataFrame:

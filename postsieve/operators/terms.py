@@ -23,16 +23,14 @@ def term_totals(
 def term_statistics(messages: DataFrame, stop_words: Sequence[str], *more: Column) -> DataFrame:
     """Per ``term``: occurrences ``n``, messages ``df`` that hold it, and the aggregates ``more``.
 
-    Each message contributes its tokens and then its distinct tokens, so both counts come from one
+    Each message contributes its terms and then its distinct terms, so both counts come from one
     aggregation by term, with no shuffle by message. ``more`` must not mind repeated rows.
     """
-    carried = messages.drop("text").columns
-    tokenized = messages.withColumn("tokens", tokens()).withColumn("length", F.size("tokens"))
-    both = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("at", "term")
+    split = messages.withColumn("terms", terms(stop_words)).withColumn("length", F.size("terms"))
+    both = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("at", "term")
     is_occurrence = F.col("at") < F.col("length")
     return (
-        tokenized.select(*carried, "length", both)
-        .where(~is_stop_word(F.col("term"), stop_words))
+        split.select(*messages.drop("text").columns, "length", both)
         .groupBy("term")
         .agg(F.count_if(is_occurrence).alias("n"), F.count_if(~is_occurrence).alias("df"), *more)
     )

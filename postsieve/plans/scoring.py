@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from postsieve.functions.labels import prediction_of, verdict_of
 from postsieve.functions.metrics import confusion_counts
 from postsieve.functions.vectors import dot
+from postsieve.jobs import update_verdicts
 from postsieve.models.catalog import Catalog
 from postsieve.models.ready import Classifier
-from postsieve.models.verdicts import VerdictTable
 from postsieve.operators.terms import term_shares
 from postsieve.plans.common import feed_table, stream_folders
 from postsieve.sources import tables
@@ -42,12 +42,10 @@ def rescore_mail_merge(
     The older version's verdicts are stored first, and the newer ones are merged into that table.
     """
     catalog = Catalog(spark, data_dir)
-    embedding = catalog.embedding(32)
-    mail = tables.bodies(spark, data_dir).select("mail_id", "text")
-    verdicts = VerdictTable(spark, f"{output_folder(spark, output_dir)}/verdicts")
-    for model in reversed(catalog.recent_models("perceptron", 32, count=2)):
-        verdicts.merge(Classifier(embedding, model).score(mail))
-    return verdicts.changed()
+    embedding, models = catalog.embedding(32), catalog.recent_models("perceptron", 32, count=2)
+    versions = [Classifier(embedding, model) for model in reversed(models)]
+    mail = tables.read_table(spark, data_dir, "mail")
+    return update_verdicts(mail, output_folder(spark, output_dir), *versions).changed()
 
 
 def errors_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:

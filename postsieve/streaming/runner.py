@@ -21,6 +21,7 @@ from postsieve.sources.feeds import Source
 from postsieve.sources.versioned import VersionedTable
 from postsieve.sources.workspace import cached, is_local
 from postsieve.streaming.checkpoints import first_number
+from postsieve.threads import SparkThreads
 
 Handler = Callable[[DataFrame, int], None]
 Transform = Callable[[DataFrame], DataFrame]
@@ -93,8 +94,10 @@ class StreamJob:
         rejects = self.rejects
 
         def quarantine_and_handle(screened: DataFrame, micro_batch: int) -> None:
-            rejects.commit(micro_batch, envelopes.rejected(screened))
-            handle(envelopes.accepted(screened), micro_batch)
+            with SparkThreads(self.source.spark, 1) as aside:
+                quarantine = aside.submit(rejects.commit, micro_batch, envelopes.rejected(screened))
+                handle(envelopes.accepted(screened), micro_batch)
+                quarantine.result()
 
         self.run_on_lines(envelopes.screen, quarantine_and_handle)
 

@@ -91,7 +91,18 @@ def test_ingest_a_feed(spark, on_feed, tmp_path):
     assert messages.select("feed").distinct().collect() == [("inbound",)]
 
 
-@pytest.mark.parametrize(("command", "width"), [("fit-features", 2), ("holdout --algo svm", 8)])
+def test_classifying_a_corpus_twice_leaves_one_verdict_per_body(spark, awkward_dir, tmp_path):
+    corpus, model = f"{awkward_dir}/mail.parquet", f"{awkward_dir} --algo svm --saved-dim 64"
+    command = f"classify-corpus --corpus {corpus} --model-store {model} --output-dir {tmp_path}"
+    for _ in range(2):
+        main(command.split())
+    bodies = spark.read.parquet(corpus).where("text IS NOT NULL").count()
+    assert read_published(spark, f"{tmp_path}/verdicts").count() == bodies
+
+
+@pytest.mark.parametrize(
+    ("command", "width"), [("fit-features", 2), ("cluster-corpus", 2), ("holdout --algo svm", 8)]
+)
 def test_jobs_on_a_corpus_save_their_features(spark, awkward_dir, tmp_path, command, width):
     main(f"{command} --dim 8 --corpus {awkward_dir}/mail.parquet --output-dir {tmp_path}".split())
     assert ModelFolder(spark, str(tmp_path)).features().width == width
