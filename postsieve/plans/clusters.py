@@ -83,7 +83,10 @@ def cluster_mail_from_text(
 def kmeans_batch_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Two centres after each batch of stored vectors, starting from the first two that differ."""
+    """Two centres after each batch of stored vectors, starting from the first two that differ.
+
+    If no two vectors differ, nothing is learned and there are no rows.
+    """
     rows = tables.vectors(spark, data_dir)
     seeds = kmeans.seed_with_first_points(rows, "batch_no", "row_id")
     points = rows.select(F.col("batch_no").cast("bigint").alias("batch"), "feature")

@@ -4,7 +4,7 @@ import copy
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
@@ -21,7 +21,7 @@ from postsieve.plans.registry import QUERIES
 from postsieve.sources.feeds import Source, parquet_feed, socket_feed, text_feed
 from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import MARKER, VersionedTable
-from postsieve.streaming import ingest, scoring, training
+from postsieve.streaming import ingest, runner, scoring, training
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import line
@@ -207,6 +207,13 @@ def test_tasks_that_die_halfway_change_no_version(job, setting, embedding, unbro
     assert_same_rows(versions.drop("micro_batch"), unbroken)
 
 
+def test_a_micro_batch_that_must_be_recomputed_is_the_same(job, monkeypatch, embedding, unbroken):
+    monkeypatch.setattr(runner, "cached", nullcontext)
+    for part in range(2):
+        job.add(*samples.feed(2)[part::2])
+    assert_same_rows(job.train(embedding, files_per_trigger=1), unbroken)
+
+
 def test_a_stopped_or_replayed_run_learns_each_batch_once(job, embedding, unbroken):
     job.add(*samples.feed(2))
     assert_same_rows(job.train(embedding, training.Pace(max_batches=1)), unbroken[:3])
