@@ -107,7 +107,10 @@ class _Training:
         self._queue = BatchQueue(self._source.spark, f"{self._model_dir}/queue", self._schema)
         self._queue.recover(self._folder.history(self._start))
         if self._folder.has_features:
-            self._features = self._folder.features()
+            frozen = self._folder.features()
+            if not callable(self._features) and self._features.feature_id != frozen.feature_id:
+                raise ValueError(f"{self._model_dir} is frozen on features {frozen.feature_id!r}.")
+            self._features = frozen
 
     def _learn(self, keys: list[int]) -> None:
         if self._allowance is not None:

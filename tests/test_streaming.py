@@ -240,6 +240,13 @@ def test_rows_for_a_second_already_learned_are_learned_once_on_frozen_features(j
         job.train(fit, algos=["perceptron"])
 
 
+def test_training_does_not_resume_on_other_features(spark, job, embedding, awkward_dir):
+    job.add(line(1, 0, HAM, SPAM))
+    job.train(embedding)
+    with pytest.raises(ValueError, match="frozen on features 'saved-32'"):
+        job.train(Catalog(spark, awkward_dir).embedding(64))
+
+
 def test_a_live_job_learns_the_seconds_that_the_feed_has_left_behind(spark, job, embedding):
     job.add(line(1, 0, HAM, SPAM), line(2, 8, SPAM), line(3, 9, HAM))
     with training_live(job, embedding, training.Pace(lateness=2, quiet_seconds=600)) as wait_for:
