@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 64
-# No join key may hold much more than one part in this many of all rows.
-KEY_SHARES = 10_000
+# No join key may hold much more than one part in this many of all rows, unless those are very few.
+KEY_SHARES, LEAST_SHARE_ROWS = 10_000, 32
 
 
 def join_counted_keys(
@@ -19,18 +19,29 @@ def join_counted_keys(
 ) -> DataFrame:
     """Inner join of ``rows`` with ``keys``, a stored table of unique strings with counts ``n``.
 
-    ``keys`` is measured, and broadcast if it is small. Otherwise both sides are shuffled, and the
-    counts tell which keys are hot: their rows are dealt over several tasks by ``spread_by``.
+    ``keys`` is measured, and broadcast if it is small. Otherwise this is :func:`join_salted`.
     """
-    size, total = keys.agg(F.sum(F.octet_length(on) + ROW_OVERHEAD_BYTES), F.sum("n")).first()
-    if (size or 0) <= broadcast_bytes:
+    size = keys.agg(F.sum(F.octet_length(on) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= broadcast_bytes:
         return rows.join(F.broadcast(keys), on)
+    return join_salted(rows, keys, on, spread_by)
 
-    parts = F.ceil(F.col("n") / total * KEY_SHARES)
+
+def join_salted(
+    rows: DataFrame, keys: DataFrame, on: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of ``rows`` with ``keys``, a stored table of unique, counted keys.
+
+    Both sides are shuffled, and the counts ``n`` tell which keys are hot: their rows are dealt over
+    several tasks by ``spread_by``.
+    """
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    parts = F.ceil(F.col("n") / max(total / KEY_SHARES, LEAST_SHARE_ROWS))
     # Fewer than KEY_SHARES keys can exceed one share, and a digest gives each a fixed size.
-    hot = keys.select(F.md5(on).alias("_digest"), parts.alias("_parts")).where("_parts > 1")
-    salted_rows = rows.join(F.broadcast(hot), F.md5(on) == F.col("_digest"), "left").withColumn(
+    digest = F.md5(F.col(on).cast("string"))
+    hot = keys.select(digest.alias("_digest"), parts.alias("_parts")).where("_parts > 1")
+    salted_rows = rows.join(F.broadcast(hot), digest == F.col("_digest"), "left").withColumn(
         "_salt", F.pmod(spread_by, F.coalesce("_parts", F.lit(1)))
     )
     salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted_rows.join(salted_keys, [on, "_salt"]).drop("_digest", "_parts", "_salt")
+    return salted_rows.drop("_digest", "_parts").join(salted_keys, [on, "_salt"], how).drop("_salt")

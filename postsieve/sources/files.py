@@ -58,3 +58,7 @@ class NewFolder(FileSystem):
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        """Leave it to Hadoop to remove the folder when the application ends."""
+        self._fs.deleteOnExit(self._path(self.path))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +42,43 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the written table."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into the shared folder and continue from the written table.
+
+    It stays until the application ends. One needed for less long belongs in a :class:`Scratch`.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    folder.remove_at_exit()
+    return _written(rows, folder)
+
+
+class Scratch:
+    """Owns intermediate tables, and removes them at the end of its ``with`` block."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, NewFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into the shared folder and continue from the written table."""
+        folder = scratch_folder(rows.sparkSession, "table")
+        stored = _written(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _written(rows: DataFrame, folder: NewFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
