@@ -15,18 +15,19 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
-_END = "end of the feed line"
 
 
 def parse_line(value: str = "value") -> Column:
     """The records of a line, or null unless it is a JSON array of arrays and nulls.
 
     Spark's parser stops after the first JSON value and would accept anything behind it. The line
-    is therefore parsed inside a list, where an end mark has to be the very next element.
+    is therefore parsed inside a list, where an end mark has to be the very next element. The mark
+    is the line's own digest, which no line can hold.
     """
-    framed = F.concat(F.lit("["), value, F.lit(f',[["{_END}"]]]'))
+    digest = F.md5(value)
+    framed = F.concat(F.lit("["), value, F.lit(',[["'), digest, F.lit('"]]]'))
     parsed = F.from_json(framed, "array<array<array<string>>>", _STANDARD_JSON)
-    end_mark = F.array(F.array(F.lit(_END)))
+    end_mark = F.array(F.array(digest))
     # Passing the result through a lambda lets it be used twice while it is parsed once.
     checked = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1) == end_mark, pair[0]))
     return checked[0]

@@ -20,6 +20,8 @@ MALFORMED = [
     '[["s", "body", "ham"]], []',
     "[['s', 'body', 'ham']]",
     '[["s", NaN, "ham"]]',
+    '[["s", "body", "ham"]],[["end of the feed line"]]] junk',
+    '[["s", "body", "ham"]],[[""]]] junk',
 ]
 
 
