@@ -52,13 +52,24 @@ def running_totals(
 def commonest(counts: DataFrame, key: str, size: int, rank: str) -> DataFrame:
     """The ``size`` rows with the highest ``n``, ties by ``key``, numbered from 0 in ``rank``.
 
-    ``counts`` is read twice and should be cached. Rows that cannot make the list are dropped
-    first, or else every partition would send its own best ``size`` rows to one task.
+    ``counts`` is read several times and should be cached.
     """
-    order = [F.desc("n"), F.asc(key)]
-    candidates = counts.where(F.col("n") >= count_at_place(counts, size))
-    number = F.row_number().over(Window.orderBy(*order)) - 1
-    return candidates.orderBy(*order).limit(size).withColumn(rank, number)
+    number = F.row_number().over(Window.orderBy(F.desc("n"), key)) - 1
+    return shortlist(counts, key, size).withColumn(rank, number)
+
+
+def shortlist(counts: DataFrame, key: str, size: int) -> DataFrame:
+    """The rows of :func:`commonest` in no order, chosen without bringing any others together.
+
+    Rows above the cut are taken as they are. Those tied at it may be most of the table, and are
+    ranked in ranges.
+    """
+    cut = count_at_place(counts, size)
+    if cut == 0:
+        return counts
+    above, tied = counts.where(F.col("n") > cut), counts.where(F.col("n") == cut)
+    placed = running_totals(tied, [key], {"_place": F.lit(1)}, rows_per_window=size)
+    return above.unionByName(placed.where(F.col("_place") <= size - above.count()).drop("_place"))
 
 
 def count_at_place(counts: DataFrame, place: int) -> int:

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsieve.operators import partials
-from postsieve.operators.batches import staged_batches
 from postsieve.operators.joins import join_counted_keys
-from postsieve.operators.ranking import count_at_place, running_totals
+from postsieve.operators.ranking import commonest, count_at_place, running_totals, shortlist
 from postsieve.plans import evaluation
 from postsieve.sources.local import collect_at_most
 from tests.compare import assert_same_rows, rows_of
@@ -58,13 +57,12 @@ def test_many_models_are_scored_in_several_scans(spark, awkward_dir, monkeypatch
     assert_same_rows(evaluation.learning_curve(spark, awkward_dir), at_once)
 
 
-def test_small_batches_join_their_successors_and_keep_every_row(spark):
-    rows = spark.range(120).withColumn("batch", F.greatest(F.col("id") - 100, F.lit(-3)))
-    with staged_batches(rows) as queue:
-        batches = list(queue.with_small_ones_joined())
-        assert [(batch.key, batch.n) for batch in batches] == [(-3, 98), (7, 10), (17, 10), (19, 2)]
-        ids = [sorted(row.id for row in batch.rows.collect()) for batch in batches]
-    assert [i for batch in ids for i in batch] == list(range(120))
+def test_a_large_tie_at_the_cut_is_settled_before_the_ranking_task(spark):
+    counts = spark.range(2000).selectExpr("lpad(id, 4, '0') AS term", "if(id < 1990, 1L, id) AS n")
+    expected = [f"{i:04}" for i in [*range(1999, 1989, -1), *range(90)]]
+    assert sorted(row.term for row in shortlist(counts, "term", 100).collect()) == sorted(expected)
+    ranked = commonest(counts, "term", 100, "place").select("place", "term")
+    assert sorted(ranked.collect()) == list(enumerate(expected))
 
 
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
