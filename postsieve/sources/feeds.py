@@ -1,8 +1,8 @@
 """Streaming sources. A *feed* is a stream of text lines, each a JSON list of messages."""
 
 import posixpath
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from postsieve.sources.tables import LINES_SCHEMA, SCHEMAS
 
 # A backlog is cut into micro-batches that the executors can cache and that are cheap to redo.
 BYTES_PER_CORE_AND_TRIGGER = 256 * 2**20
+# Spark would pass over a file that is a week older than the newest, but none is too late here.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -21,11 +23,13 @@ class Source:
 
     A ``live`` source is read every second until the job is stopped; any other is read up to its
     present end. A source that is not ``replayable`` cannot repeat what it sent before a restart.
+    ``present_files`` lists what a source of files holds, by which a job knows that it has read all.
     """
 
     rows: DataFrame
     live: bool = False
     replayable: bool = True
+    present_files: Callable[[], list[str]] = list
 
     @property
     def spark(self) -> SparkSession:
@@ -40,16 +44,16 @@ def parquet_feed(
     spark: SparkSession, path: str, *, live: bool = False, files_per_trigger: int | None = None
 ) -> Source:
     """Stored lines with their ``line_id`` and ``received_at``. Repeated ids are copies."""
-    return Source(_file_stream(spark, "parquet", LINES_SCHEMA, path, files_per_trigger), live)
+    return _file_source(spark, "parquet", LINES_SCHEMA, path, live, files_per_trigger)
 
 
 def text_feed(
     spark: SparkSession, path: str, *, live: bool = False, files_per_trigger: int | None = None
 ) -> Source:
     """Lines of UTF-8 text files. A line has no id and arrives when its file was last changed."""
-    lines = _file_stream(spark, "text", "value string", path, files_per_trigger)
+    lines = _file_source(spark, "text", "value string", path, live, files_per_trigger)
     arrival = F.col("_metadata.file_modification_time").alias("received_at", metadata={})
-    return Source(lines.select(arrival, "value"), live)
+    return replace(lines, rows=lines.rows.select(arrival, "value"))
 
 
 def socket_feed(spark: SparkSession, host: str, port: int) -> Source:
@@ -67,8 +71,7 @@ def vector_feed(
     spark: SparkSession, path: str, *, live: bool = False, files_per_trigger: int | None = None
 ) -> Source:
     """Ready-made message vectors, laid out like the ``feature_rows`` table."""
-    schema = SCHEMAS["feature_rows"]
-    return Source(_file_stream(spark, "parquet", schema, path, files_per_trigger), live)
+    return _file_source(spark, "parquet", SCHEMAS["feature_rows"], path, live, files_per_trigger)
 
 
 def named_feeds(feeds: Mapping[str, Source]) -> Source:
@@ -78,6 +81,7 @@ def named_feeds(feeds: Mapping[str, Source]) -> Source:
         union_all(named),
         live=any(feed.live for feed in feeds.values()),
         replayable=all(feed.replayable for feed in feeds.values()),
+        present_files=lambda: [file for feed in feeds.values() for file in feed.present_files()],
     )
 
 
@@ -86,10 +90,15 @@ def arrival_second() -> Column:
     return F.timestamp_seconds(F.unix_seconds("received_at")).alias("batch_start")
 
 
-def _file_stream(
-    spark: SparkSession, file_format: str, schema: str, path: str, files_per_trigger: int | None
-) -> DataFrame:
-    reader = spark.readStream.format(file_format).schema(schema)
+def _file_source(
+    spark: SparkSession,
+    file_format: str,
+    schema: str,
+    path: str,
+    live: bool,
+    files_per_trigger: int | None,
+) -> Source:
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:
@@ -99,4 +108,8 @@ def _file_stream(
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         folder, name = posixpath.split(escape_glob(path))
         path = posixpath.join(folder, f"{{{name}}}")
-    return reader.load(path)
+
+    def present_files() -> list[str]:
+        return spark.read.load(path, file_format, schema).inputFiles()
+
+    return Source(reader.load(path), live, present_files=present_files)

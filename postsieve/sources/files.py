@@ -33,6 +33,14 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def read_lines(self, path: str) -> list[str]:
+        """The lines of a small text file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+        finally:
+            stream.close()
+
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
@@ -49,15 +57,21 @@ class FileSystem:
 
 
 class NewFolder(FileSystem):
-    """A folder made here and now under a random name: the only thing the library ever removes."""
+    """A folder made here and now under a random name: the only thing the library ever removes.
+
+    It may be made ``within`` a subfolder of ``parent``, which goes with the last thing in it.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, within: str | None = None):
         super().__init__(spark, parent)
-        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._holder = within and f"{parent}/{within}"
+        self.path = f"{self._holder or parent}/{prefix}{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(self.path))
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)
+        if self._holder and not self.glob(self._holder, "*"):
+            self._fs.delete(self._path(self._holder), False)
 
     def remove_at_exit(self) -> None:
         """Leave it to Hadoop to remove the folder when the application ends."""

@@ -4,9 +4,14 @@ Each attempt at a version writes its own folder, ``version=N/attempt=X``, and co
 file stands in it. A crash therefore leaves nothing that a reader sees, a replayed write finds its
 version already there, and nothing is overwritten or renamed, which suits object stores too. A
 table has one writer at a time.
+
+A log's small versions are merged into a further attempt at the last of them, whose marker names the
+first. Readers take the attempt that covers the most.
 """
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -17,7 +22,11 @@ from postsieve.sources.files import FileSystem, NewFolder
 from postsieve.sources.local import arrow_table, as_struct, local_table
 
 MARKER = "_COMMITTED"
-_MARKER_PATH = re.compile(rf"(?P<folder>.*/version=(?P<version>\d+)/attempt=\w+)/{MARKER}")
+# A log merges this many neighbouring versions at a time, unless together they exceed this size.
+MERGED_VERSIONS, MERGED_BYTES = 32, 2**30
+_MARKER_PATH = re.compile(
+    rf"(?P<folder>.*/version=(?P<last>\d+)/attempt=\w+)/{MARKER}(?:_FROM_(?P<first>\d+))?"
+)
 _FOLDER_FIELDS = [StructField("version", LongType()), StructField("attempt", StringType())]
 
 
@@ -32,10 +41,12 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = as_struct(schema) if schema else None
         self._files = FileSystem(spark, self.path)
-        markers = self._files.glob(self.path, f"version=*/attempt=*/{MARKER}")
-        matches = map(_MARKER_PATH.fullmatch, sorted(markers))
-        self._folders = {int(match["version"]): match["folder"] for match in matches if match}
+        markers = self._files.glob(self.path, f"version=*/attempt=*/{MARKER}*")
+        self._folders = _committed_folders(markers)
         self._written: dict[int, NewFolder] = {}
+        # Ranges of versions by how often they were merged, and what the last merge replaced.
+        self._tiers: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._replaced: list[NewFolder] = []
 
     def __contains__(self, version: int) -> bool:
         return version in self._folders
@@ -58,11 +69,11 @@ class VersionedTable:
         return self._files.size(self.folder(version)) if version in self else 0
 
     @contextmanager
-    def writing(self, version: int) -> Iterator[NewFolder]:
+    def writing(self, version: int, marker: str = MARKER) -> Iterator[NewFolder]:
         """A folder to fill, which becomes ``version`` if the block ends without an error."""
-        folder = NewFolder(self.spark, f"{self.path}/version={version}", "attempt=")
+        folder = NewFolder(self.spark, self.path, "attempt=", within=f"version={version}")
         yield folder
-        folder.create(f"{folder.path}/{MARKER}")
+        folder.create(f"{folder.path}/{marker}")
         self._folders[version] = folder.path
         self._written[version] = folder
 
@@ -80,6 +91,17 @@ class VersionedTable:
             with self.writing(version) as folder:
                 writer.partitionBy(*partition_by).mode("append").parquet(folder.path)
 
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Commit the next version of a log, and merge older ones that this very object appended.
+
+        Merged rows go by their last version, so the folders grow with the logarithm of the number
+        of versions. The newest, which alone can be replayed, always stays by itself.
+        """
+        previous = self.last_version
+        self.commit(version, rows)
+        if previous < version and previous in self._written:
+            self._merge_when_full(0, previous, previous)
+
     def commit_local(self, version: int, rows: list[dict]) -> None:
         """Like :meth:`commit`, for a few rows that are already in memory."""
         if version not in self:
@@ -115,6 +137,39 @@ class VersionedTable:
         self.commit(version, rows)
         self.retire(before=previous)
 
+    def _merge_when_full(self, tier: int, first: int, last: int) -> None:
+        self._tiers[tier].append((first, last))
+        if len(self._tiers[tier]) < MERGED_VERSIONS:
+            return
+        (first, *_), versions = zip(*self._tiers.pop(tier), strict=True)
+        if sum(map(self.size, versions)) > MERGED_BYTES:
+            # They stay as they are, and nothing can be merged across them.
+            self._tiers.clear()
+            return
+        # What was replaced stays for ongoing reads until the first tier is full again.
+        while tier == 0 and self._replaced:
+            self._replaced.pop().remove()
+        parts = [self._written[version] for version in versions]
+        with self.writing(last, f"{MARKER}_FROM_{first}") as folder:
+            self.read(versions).hint("rebalance").write.mode("append").parquet(folder.path)
+        self._replaced += parts
+        for version in versions[:-1]:
+            del self._folders[version], self._written[version]
+        self._merge_when_full(tier + 1, first, last)
+
+
+def _committed_folders(markers: Iterable[str]) -> dict[int, str]:
+    """The folder of each version that no merged one covers."""
+    found = [
+        (int(marker["last"]), -int(marker["first"] or marker["last"]), marker["folder"])
+        for marker in filter(None, map(_MARKER_PATH.fullmatch, markers))
+    ]
+    folders, covered_from = {}, math.inf
+    for last, minus_first, folder in sorted(found, reverse=True):
+        if last < covered_from:
+            folders[last], covered_from = folder, -minus_first
+    return folders
+
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save ``rows`` as the snapshot that supersedes all earlier ones, and read it back."""

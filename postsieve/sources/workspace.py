@@ -1,14 +1,19 @@
 """Room for intermediate results that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.sources.files import NewFolder
 
+_OWNER: ContextVar["Scratch | None"] = ContextVar("owner of materialized tables", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -27,7 +32,9 @@ def shared_dir(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postsieve-"))
+    temporary = tempfile.mkdtemp(prefix="postsieve-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -44,8 +51,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
-    It stays until the application ends. One needed for less long belongs in a :class:`Scratch`.
+    It stays until the enclosing :func:`temporary_tables` block ends, or else the application.
     """
+    if owner := _OWNER.get():
+        return owner.store(rows)
     folder = scratch_folder(rows.sparkSession, "table")
     folder.remove_at_exit()
     return _written(rows, folder)
@@ -76,8 +85,26 @@ class Scratch:
             self._folders.pop(table).remove()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, remove the tables that operators materialize in it on this thread.
+
+    Their results must therefore be written or collected within the block.
+    """
+    with Scratch() as scratch:
+        outer = _OWNER.set(scratch)
+        try:
+            yield
+        finally:
+            _OWNER.reset(outer)
+
+
 def _written(rows: DataFrame, folder: NewFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path, compression="zstd")
+    try:
+        rows.write.mode("append").parquet(folder.path, compression="zstd")
+    except Exception:
+        folder.remove()
+        raise
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -5,14 +5,18 @@ numbers. So each checkpoint has a name, an output folder lists the names it was
 each of them gets a range of numbers of its own.
 """
 
+import json
 import posixpath
 import uuid
+from collections.abc import Iterable, Iterator
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
 from postsieve.sources.files import FileSystem
 
 NUMBERS_PER_CHECKPOINT = 10**10
+_BATCH_LOGS = ("offsets", "commits")
 
 
 def first_number(
@@ -41,6 +45,38 @@ def share_a_checkpoint(micro_batch: int, other: int) -> bool:
     return micro_batch // NUMBERS_PER_CHECKPOINT == other // NUMBERS_PER_CHECKPOINT
 
 
+def has_committed(spark: SparkSession, location: str, wanted: Iterable[str]) -> bool:
+    """Whether the stream with its checkpoint at ``location`` has finished every micro-batch that it
+    began, and those hold all the ``wanted`` files.
+
+    A query ends alike when it is stopped and when its source is used up; only its logs differ.
+    """
+    files = FileSystem(spark, location)
+    begun, ended = (max(_log(files, f"{location}/{name}"), default=-1) for name in _BATCH_LOGS)
+    missing = {urlsplit(file).path for file in wanted}
+    if missing and ended >= 0:
+        # After a format version and the settings, an entry has a line per source.
+        for source, offset in enumerate(files.read_lines(f"{location}/offsets/{ended}")[2:]):
+            last = -1 if offset == "-" else json.loads(offset)["logOffset"]
+            missing.difference_update(_files_taken(files, f"{location}/sources/{source}", last))
+    return begun == ended and not missing
+
+
+def _files_taken(files: FileSystem, source_log: str, last: int) -> Iterator[str]:
+    entries = _log(files, source_log)
+    for number in range(last, -1, -1):
+        for line in files.read_lines(entries[number])[1:]:
+            yield urlsplit(json.loads(line)["path"]).path
+        if entries[number].endswith(".compact"):
+            return
+
+
+def _log(files: FileSystem, folder: str) -> dict[int, str]:
+    """The entries of one of Spark's stream logs, by their numbers."""
+    names = {posixpath.basename(path): path for path in files.glob(folder, "[0-9]*")}
+    return {int(name.removesuffix(".compact")): path for name, path in names.items()}
+
+
 def _name_of(spark: SparkSession, checkpoint_dir: str) -> str:
     """A random name that is kept in the checkpoint, so that one made anew has another."""
     files = FileSystem(spark, checkpoint_dir)

@@ -51,7 +51,7 @@ def _insert_missing(table: VersionedTable, micro_batch: int, rows: DataFrame) ->
         start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in period)
         same_period = table.read(earlier).where(F.col("received_at").between(start, end))
         rows = rows.join(same_period, MESSAGE_KEY, "anti").select(*rows.columns)
-    table.commit(micro_batch, rows)
+    table.append(micro_batch, rows)
 
 
 def land_complete_messages(feed: Source, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def land_complete_messages(feed: Source, output_dir: str, checkpoint_dir: str) -
     table = VersionedTable(feed.spark, f"{output_dir}/messages", "text string, class string")
 
     def append(lines: DataFrame, micro_batch: int) -> None:
-        table.commit(micro_batch, envelopes.decode(lines).dropna(subset=["text", "class"]))
+        table.append(micro_batch, envelopes.decode(lines).dropna(subset=["text", "class"]))
 
     StreamJob(feed, output_dir, checkpoint_dir).run(append)
     return table.read()

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve.operators import envelopes
 from postsieve.sources.feeds import Source
 from postsieve.sources.versioned import VersionedTable
-from postsieve.sources.workspace import cached, is_local
-from postsieve.streaming.checkpoints import first_number
+from postsieve.sources.workspace import cached, is_local, temporary_tables
+from postsieve.streaming.checkpoints import first_number, has_committed
 from postsieve.threads import SparkThreads
 
 Handler = Callable[[DataFrame, int], None]
@@ -44,7 +44,8 @@ class StreamJob:
     """A source with its output folder and checkpoint.
 
     Each ``run`` method calls ``handle(rows, number)`` per micro-batch, and returns when the source
-    ends or the job is stopped. A live job also calls ``tick`` every second, in the caller's thread.
+    ends or the job is stopped. It tells whether all that the source held at the start was handled.
+    A live job also calls ``tick`` every second, in the caller's thread.
 
     A new checkpoint reads a replayable source from its start again, so the output folder accepts a
     second checkpoint only if the output is ``keyed`` and recognizes rows that it already has.
@@ -65,11 +66,11 @@ class StreamJob:
         """A table in the output folder."""
         return VersionedTable(self.source.spark, f"{self.output_dir}/{name}", schema)
 
-    def run(self, handle: Handler) -> None:
+    def run(self, handle: Handler) -> bool:
         """Handle the source's rows as they are."""
-        self._await(self._start(self.source.rows, handle))
+        return self._run(self.source.rows, handle)
 
-    def run_on_lines(self, prepare: Transform, handle: Handler) -> None:
+    def run_on_lines(self, prepare: Transform, handle: Handler) -> bool:
         """Handle ``prepare(lines)``, cached, with each ``line_id`` in one micro-batch only.
 
         A copy of a line may come at any time, so no watermark limits how long ids are remembered.
@@ -87,39 +88,47 @@ class StreamJob:
                 handle(rows, micro_batch)
 
         stream = _without_copies(self.source.rows) if has_ids else self.source.rows
-        self._await(self._start(stream, handle_lines))
+        return self._run(stream, handle_lines)
 
-    def run_on_messages(self, handle: Handler) -> None:
+    def run_on_messages(self, handle: Handler) -> bool:
         """Handle the messages of a feed, and add its bad lines and records to :attr:`rejects`."""
         rejects = self.rejects
 
         def quarantine_and_handle(screened: DataFrame, micro_batch: int) -> None:
             with SparkThreads(self.source.spark, 1) as aside:
-                quarantine = aside.submit(rejects.commit, micro_batch, envelopes.rejected(screened))
+                quarantine = aside.submit(rejects.append, micro_batch, envelopes.rejected(screened))
                 handle(envelopes.accepted(screened), micro_batch)
                 quarantine.result()
 
-        self.run_on_lines(envelopes.screen, quarantine_and_handle)
+        return self.run_on_lines(envelopes.screen, quarantine_and_handle)
 
     def append(self, transform: Transform, name: str, schema: str) -> DataFrame:
         """Append ``transform(messages)`` of every micro-batch to a table, and return all of it."""
         table = self.table(name, schema)
-        self.run_on_messages(lambda messages, number: table.commit(number, transform(messages)))
+        self.run_on_messages(lambda messages, number: table.append(number, transform(messages)))
         return table.read()
 
-    def _start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
+    def _run(self, stream: DataFrame, handle: Handler) -> bool:
         source, checkpoint_dir = self.source, self.checkpoint_dir
         if not source.replayable:
             checkpoint_dir = f"{checkpoint_dir}/run-{uuid.uuid4().hex}"
         may_follow = self.keyed or not source.replayable
         first = first_number(source.spark, checkpoint_dir, self.output_dir, may_follow)
-        writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, first + number))
+
+        def handle_and_tidy(rows: DataFrame, number: int) -> None:
+            with temporary_tables():
+                handle(rows, first + number)
+
+        writer = stream.writeStream.foreachBatch(handle_and_tidy)
         if source.live:
             writer = writer.trigger(processingTime=f"{TRIGGER_SECONDS} second")
         else:
             writer = writer.trigger(availableNow=True)
+        backlog, location = source.present_files(), f"{checkpoint_dir}/stream"
         with _STARTING, _state_defaults(source.spark):
-            return writer.start(checkpointLocation=f"{checkpoint_dir}/stream")
+            query = writer.start(checkpointLocation=location)
+        self._await(query)
+        return has_committed(source.spark, location, backlog)
 
     def _await(self, query: StreamingQuery) -> None:
         try:
