@@ -9,45 +9,51 @@ their order follow from the rows alone, so the model does not depend on the part
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise, repeat
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from postsieve.functions.arrow import list_bounds, to_matrix
+from postsieve.functions.ragged import run_bounds
 from postsieve.operators.features import Features, require_width
 from postsieve.operators.partials import sum_over_partitions
+from postsieve.operators.shard_weights import vectors_of
 
 # The SVM's L2 penalty and the row count its step schedule starts from, and PA-I's largest step.
 L2_PENALTY = 0.0001
 SCHEDULE_START = 1000
 AGGRESSIVENESS = 1.0
 
-MIN_SHARD_ROWS = 64
+SHARD_ROWS = 128
 
+Step = tuple[float, np.ndarray]
 
-def _hinge_step(margin: float, x: np.ndarray, t: int) -> tuple[float, float]:
-    """Stochastic gradient descent on the hinge loss, with steps that fall as 1/t (Bottou, 2012)."""
-    rate = 1 / L2_PENALTY / (SCHEDULE_START + t - 1)
-    return 1 - L2_PENALTY * rate, rate if margin <= 1 else 0.0
 
+def svm_rate(t: float) -> float:
+    """The size of the SVM's ``t``-th step, which falls as 1/t (Bottou, 2012)."""
+    return 1 / L2_PENALTY / (SCHEDULE_START + t - 1)
 
-def _perceptron_step(margin: float, x: np.ndarray, t: int) -> tuple[float, float]:
+
+def _hinge_step(margins: np.ndarray, squared_lengths: np.ndarray, t: float) -> Step:
+    """Stochastic gradient descent on the hinge loss."""
+    return 1 - L2_PENALTY * svm_rate(t), svm_rate(t) * (margins <= 1)
+
+
+def _perceptron_step(margins: np.ndarray, squared_lengths: np.ndarray, t: float) -> Step:
     """A whole step on every mistake (Rosenblatt, 1958)."""
-    return 1.0, 1.0 if margin <= 0 else 0.0
+    return 1.0, margins <= 0
 
 
-def _passive_aggressive_step(margin: float, x: np.ndarray, t: int) -> tuple[float, float]:
+def _passive_aggressive_step(margins: np.ndarray, squared_lengths: np.ndarray, t: float) -> Step:
     """The step that would restore a margin of one, capped (PA-I: Crammer et al., 2006)."""
-    length2 = float(x.dot(x)) if margin < 1 else 0.0
-    return 1.0, min(AGGRESSIVENESS, (1 - margin) / length2) if length2 else 0.0
+    wanted = np.maximum(1 - margins, 0) / np.where(squared_lengths > 0, squared_lengths, np.inf)
+    return 1.0, np.minimum(wanted, AGGRESSIVENESS)
 
 
-# From a row's signed score, its vector and its number, each rule gives the factor by which the
-# weights shrink and the size of the step towards the row.
+# From the signed scores and squared lengths of the shards' t-th rows, each rule gives the factor by
+# which the weights shrink and the size of each shard's step towards its row.
 RULES = {
     "svm": _hinge_step,
     "perceptron": _perceptron_step,
@@ -58,13 +64,22 @@ ALGOS = tuple(RULES)
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """A classifier whose score is ``weights · vector + intercept``; above zero means spam."""
+    """A classifier whose score is ``weights · vector + intercept``; above zero means spam.
+
+    ``steps`` counts the updates made one after another, where shards side by side count once. It
+    only rises, and the SVM's rate follows it. Unless it is given, it is ``rows_seen``.
+    """
 
     algo: str
     weights: np.ndarray
     intercept: float = 0.0
     rows_seen: int = 0
     save_id: int | None = None
+    steps: float | None = None
+
+    def __post_init__(self):
+        if self.steps is None:
+            object.__setattr__(self, "steps", float(self.rows_seen))
 
     @classmethod
     def untrained(cls, algo: str, dim: int) -> "LinearModel":
@@ -78,7 +93,8 @@ class LinearModel:
         if len(row.weights) != row.dim:
             raise ValueError(f"The {row.algo} model is {len(row.weights)} wide, not {row.dim}.")
         weights = np.array(row.weights, dtype=np.float64)
-        return cls(row.algo, weights, row.intercept, row.rows_seen, row.asDict().get("save_id"))
+        optional = map(row.asDict().get, ("save_id", "steps"))
+        return cls(row.algo, weights, row.intercept, row.rows_seen, *optional)
 
     def as_row(self) -> dict:
         """The columns that :meth:`from_row` reads."""
@@ -98,24 +114,39 @@ def with_scores(rows: DataFrame, features: Features, models: Sequence[LinearMode
     return projected.withColumn("scores", F.expr(f"array({', '.join(scores)})")).drop("projection")
 
 
+def accuracies(models: Sequence[LinearModel], examples: DataFrame, tasks: int) -> np.ndarray:
+    """The share of ``examples``, of which there must be some, that each model gets right."""
+
+    def count_right(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> None:
+        for batch in batches:
+            vectors, is_spam = vectors_of(batch, models[0].dim), batch["label"].to_numpy() == 1
+            verdicts = (vectors.dot(model.weights) + model.intercept > 0 for model in models)
+            totals += [*(np.sum(flagged == is_spam) for flagged in verdicts), len(is_spam)]
+
+    labelled = examples.select("label", *_vector_columns(examples))
+    totals = sum_over_partitions(labelled, count_right, (len(models) + 1,), tasks)
+    return totals[:-1] / totals[-1]
+
+
 def deal_and_update_models(
-    models: Sequence[LinearModel], examples: DataFrame, n: int, tasks: int
+    models: Sequence[LinearModel],
+    examples: DataFrame,
+    n: int,
+    tasks: int,
+    shard_rows: int = SHARD_ROWS,
 ) -> list[LinearModel]:
-    """Like :func:`update_models` for ``n`` examples without shards, which a hashed ``place`` deals.
-
-    Shards grow in both number and length with the square root of ``n``: many of them average out
-    the noise of a single pass, and long ones let each pass get somewhere. Each counts only its own
-    share of the rows seen, or else the SVM's steps would vanish after one very large batch.
+    """Like :func:`update_models` for ``n`` examples, dealt by their hashed ``place`` into shards of
+    about ``shard_rows``. Longer shards get further in a batch, and more of them average out noise.
     """
-    shards = math.ceil(n / max(MIN_SHARD_ROWS, math.isqrt(n)))
+    shards = math.ceil(n / shard_rows)
     dealt = examples.withColumn("shard", F.pmod("place", F.lit(shards)))
-    return update_models(models, dealt, tasks, share_seen=1 / shards)
+    return update_models(models, dealt, tasks, steps=n / shards)
 
 
 def update_models(
-    models: Sequence[LinearModel], examples: DataFrame, tasks: int, share_seen: float = 1.0
+    models: Sequence[LinearModel], examples: DataFrame, tasks: int, steps: float | None = None
 ) -> list[LinearModel]:
-    """The models after one pass over ``examples``, which all of them share.
+    """The models after one pass over ``examples``, which counts as ``steps``, or one per example.
 
     Examples have a ``shard``, a ``place`` within it, a ``label`` of 0 or 1, and a ``feature`` that
     is dense, or sparse if there is an ``indices`` column. Spark sorts them, spilling if it must,
@@ -123,69 +154,84 @@ def update_models(
     small that ``tasks`` is one is not shuffled.
     """
     width = models[0].dim
-    vector = ["indices", "feature"] if "indices" in examples.columns else ["feature"]
     together = examples.repartition(tasks, "shard") if tasks > 1 else examples.coalesce(1)
-    ordered = together.sortWithinPartitions("shard", "place").select("shard", "label", *vector)
+    ordered = together.sortWithinPartitions("shard", "place")
+    start = np.array([np.append(model.weights, model.intercept) for model in models])
 
     def add_passes(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> None:
-        for _, shard in groupby(_examples(batches, width), key=itemgetter(0)):
-            passes = [_Pass(model, share_seen * model.rows_seen) for model in models]
-            for _, sign, at, x in shard:
-                for one in passes:
-                    one.learn(sign, at, x)
-            for total, one in zip(totals, passes, strict=True):
-                one.add_to(total)
-
-    totals = sum_over_partitions(ordered, add_passes, (len(models), width + 2), tasks)
+        for rows, mean in _passes(models, start, batches):
+            totals[:, :-1] += rows * mean
+            totals[:, -1] += rows
+
+    needed = ordered.select("shard", "label", *_vector_columns(examples))
+    totals = sum_over_partitions(needed, add_passes, (len(models), width + 2), tasks)
     n = int(totals[0, -1])
     if n == 0:
         return list(models)
     return [
-        LinearModel(model.algo, mean[:width], float(mean[width]), model.rows_seen + n)
+        LinearModel(
+            model.algo,
+            mean[:width],
+            float(mean[width]),
+            rows_seen=model.rows_seen + n,
+            steps=model.steps + (steps or n),
+        )
         for model, mean in zip(models, totals / n, strict=True)
     ]
 
 
-class _Pass:
-    """One model on its way through one shard.
+def _vector_columns(examples: DataFrame) -> list[str]:
+    return ["indices", "feature"] if "indices" in examples.columns else ["feature"]
 
-    The weights are ``scale * unscaled``, so shrinking them is free however wide they are.
-    """
 
-    def __init__(self, model: LinearModel, rows_before: float):
-        self.rule = RULES[model.algo]
-        self.unscaled = model.weights.copy()
-        self.scale = 1.0
-        self.intercept = model.intercept
-        self.rows_before = rows_before
-        self.rows = 0
-
-    def learn(self, sign: float, at: np.ndarray | slice, x: np.ndarray) -> None:
-        self.rows += 1
-        score = self.scale * float(self.unscaled[at].dot(x)) + self.intercept
-        shrink, step = self.rule(sign * score, x, self.rows_before + self.rows)
-        self.scale *= shrink
-        if step:
-            self.unscaled[at] += (sign * step / self.scale) * x
-            self.intercept += sign * step
-
-    def add_to(self, total: np.ndarray) -> None:
-        """Add the weights, the intercept and a one, each times the number of rows."""
-        total[:-2] += (self.rows * self.scale) * self.unscaled
-        total[-2] += self.rows * self.intercept
-        total[-1] += self.rows
-
-
-def _examples(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
-    """Per row: its shard, its label as -1 or 1, where its entries belong, and the entries."""
+def _passes(
+    models: Sequence[LinearModel], start: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For one group of whole shards after another, their rows and their mean state.
+
+    The first and the last shard of an Arrow batch may go on in the next, so they pass alone.
+    """
+    open_shard, done, state = None, 0, start
     for batch in batches:
-        if "indices" in batch.schema.names:
-            spans = [slice(*span) for span in pairwise(list_bounds(batch["indices"]).tolist())]
-            indices = batch["indices"].flatten().to_numpy().astype(np.intp)
-            entries = batch["feature"].flatten().to_numpy()
-            places, vectors = (indices[s] for s in spans), (entries[s] for s in spans)
-        else:
-            places = repeat(slice(None), batch.num_rows)
-            vectors = to_matrix(batch["feature"], width)
-        shards, signs = batch["shard"].to_numpy(), 2 * batch["label"].to_numpy() - 1
-        yield from zip(shards.tolist(), signs.tolist(), places, vectors, strict=True)
+        shards = batch["shard"].to_numpy()
+        bounds = run_bounds(shards).tolist()
+        for first, end in pairwise(sorted({*bounds[:2], *bounds[-2:]})):
+            if shards[first] != open_shard:
+                yield done, state
+                done, state = 0, start
+            state = _pass_side_by_side(models, state, done, batch[first:end])
+            open_shard, done = shards[first], done + end - first
+    yield done, state
+
+
+def _pass_side_by_side(
+    models: Sequence[LinearModel], states: np.ndarray, done: int, rows: pa.RecordBatch
+) -> np.ndarray:
+    """Each model's weights and intercept after the shards in ``rows``, as their mean by length.
+
+    All shards take their k-th step at once, the longest first so that the active ones are a prefix.
+    Weights are kept apart from their ``scales``, which makes shrinking them free however wide.
+    """
+    bounds = run_bounds(rows["shard"].to_numpy())
+    lengths = np.diff(bounds)
+    longest_first = np.argsort(-lengths, kind="stable")
+    firsts, shares = bounds[longest_first], lengths[longest_first] / rows.num_rows
+    still_active = (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
+    shard_of_row = np.repeat(np.argsort(longest_first), lengths)
+    vectors, signs = vectors_of(rows, models[0].dim), 2 * rows["label"].to_numpy() - 1
+
+    def mean_after(model: LinearModel, state: np.ndarray) -> np.ndarray:
+        vectors.start(state[:-1], shard_of_row)
+        scales, intercepts = np.ones(len(lengths)), np.full(len(lengths), state[-1])
+        for k, active in enumerate(still_active):
+            at, scale, intercept = firsts[:active] + k, scales[:active], intercepts[:active]
+            margins = signs[at] * (scale * vectors.visit(at) + intercept)
+            t = model.steps + done + k + 1
+            shrink, sizes = RULES[model.algo](margins, vectors.squared_lengths[at], t)
+            pulls = signs[at] * sizes
+            scale *= shrink
+            intercept += pulls
+            vectors.step(pulls / scale)
+        return np.append(vectors.mixed(shares * scales), shares @ intercepts)
+
+    return np.array(list(map(mean_after, models, states)))

@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsieve.models.catalog import Catalog
-from postsieve.operators.linear import ALGOS, LinearModel, deal_and_update_models, update_models
+from postsieve.operators.linear import (
+    ALGOS,
+    LinearModel,
+    deal_and_update_models,
+    svm_rate,
+    update_models,
+)
 from postsieve.operators.svm import fit_svm
 from postsieve.plans import learning
 from tests import plain
@@ -64,19 +70,57 @@ def test_a_shard_may_span_many_arrow_batches(spark, setting, tasks, sparse):
         np.testing.assert_allclose([*model.weights, model.intercept], total / 300)
 
 
-def test_an_svm_that_has_seen_many_rows_still_follows_a_large_batch(spark):
-    n, is_spam = 200_000, F.col("id") % 2
-    examples = spark.range(n).select(
+def alternating(spark, n: int, spam_at: float):
+    is_spam = F.col("id") % 2
+    return spark.range(n).select(
         F.xxhash64("id").alias("place"),
-        F.array(0.02 * is_spam - 0.01).alias("feature"),
+        F.array((2 * is_spam - 1) * spam_at).alias("feature"),
         is_spam.cast("double").alias("label"),
     )
-    outdated = LinearModel("svm", np.array([-5.0]), rows_seen=n)
-    [model] = deal_and_update_models([outdated], examples, n, tasks=8)
-    assert model.weights[0] > 0
+
+
+def test_an_svm_that_has_seen_many_rows_still_follows_a_large_batch(spark):
+    n, untrained = 200_000, LinearModel.untrained("svm", 1)
+    [outdated] = deal_and_update_models([untrained], alternating(spark, n, -0.01), n, tasks=8)
+    [model] = deal_and_update_models([outdated], alternating(spark, n, 0.02), n, tasks=8)
+    assert outdated.weights[0] < -5 and model.weights[0] > 0
     assert model.rows_seen == 2 * n
 
 
+def test_the_svm_step_only_falls_over_small_large_and_small_batches(spark):
+    def next_step(model: LinearModel) -> float:
+        hopeless = spark.createDataFrame([(0, 0, [-1e6], 1.0)], EXAMPLES_SCHEMA)
+        return deal_and_update_models([model], hopeless, 1, tasks=1)[0].intercept - model.intercept
+
+    models = [LinearModel.untrained("svm", 1)]
+    for n in (50, 20_000, 50):
+        models += deal_and_update_models(models[-1:], alternating(spark, n, 1.0), n, 2, 100)
+    assert [model.steps for model in models] == [0, 50, 150, 200]
+    assert list(map(next_step, models)) == pytest.approx([svm_rate(t) for t in (1, 51, 151, 201)])
+    assert svm_rate(1) > svm_rate(51) > svm_rate(151) > svm_rate(201)
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_many_shards_of_unequal_length_step_side_by_side(spark, sparse):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(400, 6)) * (random.random((400, 6)) < 0.4)
+    rows = [
+        {"shard": int(random.geometric(0.05)), "place": i, "feature": x.tolist(), "label": i % 2.0}
+        for i, x in enumerate(vectors)
+    ]
+    examples = spark.createDataFrame(rows, EXAMPLES_SCHEMA)
+    if sparse:
+        indices = F.expr("filter(sequence(0, 5), i -> feature[i] != 0)")
+        entries = F.filter("feature", lambda entry: entry != 0)
+        examples = examples.withColumns({"indices": indices, "feature": entries})
+
+    starts = [LinearModel(algo, np.ones(6), 0.5, rows_seen=10) for algo in ALGOS]
+    for model in update_models(starts, examples, tasks=1):
+        shards = [shard for _, shard in plain.grouped(rows, "shard")]
+        total = sum(len(s) * plain.one_pass(model.algo, s, np.ones(6), 0.5, 10) for s in shards)
+        np.testing.assert_allclose([*model.weights, model.intercept], total / 400)
+
+
 def test_no_examples_leave_the_model_as_it_is(spark):
     start = LinearModel("svm", np.ones(2), 1.0, rows_seen=3)
     assert update_models([start], spark.createDataFrame([], EXAMPLES_SCHEMA), tasks=2) == [start]
