@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructType
 
 from postsieve.functions.arrow import list_bounds, to_matrix, tokenize
+from postsieve.functions.ragged import bounds_of
 from postsieve.functions.text import tokens
 from postsieve.functions.vectors import dot
 from postsieve.sources.workspace import materialize
@@ -58,6 +59,7 @@ class TermLookup:
         self._width = width
         self._stop_words = sorted({word.lower() for word in stop_words})
         self._broadcast_bytes = broadcast_bytes
+        self._projection: tuple[np.ndarray, TermLookup] | None = None
 
     def encode(self, messages: DataFrame, encoder: Encoder, fields: str) -> DataFrame:
         """Replace the non-null column ``text`` by the encoder's arrays, described by ``fields``."""
@@ -66,10 +68,9 @@ class TermLookup:
 
         def encode_batches(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator:
             known = entries["term"].combine_chunks()
-            listed = pa.concat_arrays([pa.array(stop_words, known.type), known])
             encode = encoder(to_matrix(entries["numbers"].combine_chunks(), width, dtype=None))
             for batch in batches:
-                added = encode(_find_terms(batch["text"], listed, len(stop_words)))
+                added = encode(_find_terms(batch["text"], known, stop_words))
                 yield pa.record_batch(batch.drop_columns("text").columns + added, schema.names)
 
         valid = messages.withColumn("text", F.make_valid_utf8("text"))
@@ -82,10 +83,22 @@ class TermLookup:
         return self._broadcast is not None
 
     def projected(self, directions: np.ndarray) -> "TermLookup":
-        """The narrower table of each term's dot products with ``directions``."""
+        """The narrower table of each term's dot products with ``directions``.
+
+        The last one is kept, so a stream that scores with one model measures and broadcasts it
+        once. The executors let go of it when another takes its place.
+        """
+        if self._projection:
+            last_directions, last = self._projection
+            if np.array_equal(last_directions, directions):
+                return last
+            if last.is_broadcast:
+                last._broadcast.unpersist()
         products = F.array(*(dot("numbers", direction) for direction in directions))
         entries = self._entries.withColumn("numbers", products.cast("array<double>"))
-        return TermLookup(entries, len(directions), self._stop_words, self._broadcast_bytes)
+        narrower = TermLookup(entries, len(directions), self._stop_words, self._broadcast_bytes)
+        self._projection = directions, narrower
+        return narrower
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
@@ -114,16 +127,22 @@ class TermLookup:
         return paired.applyInArrow(encode_block, schema)
 
 
-def _find_terms(texts: pa.Array, listed: pa.Array, stop_count: int) -> Hits:
-    """Match tokens against ``listed``, which holds the stop words and then the table's terms."""
-    token_lists = tokenize(texts)
-    token_bounds = list_bounds(token_lists)
-    places = pc.index_in(token_lists.flatten(), listed).fill_null(len(listed)).to_numpy()
-    is_term = places >= stop_count
-    is_known = is_term & (places < len(listed))
-
-    def bounds_of(kept: np.ndarray) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(kept)])[token_bounds]
+def _find_terms(texts: pa.Array, known: pa.Array, stop_words: Sequence[str]) -> Hits:
+    """Match tokens against the ``known`` terms.
 
-    rows = places[is_known].astype(np.intp) - stop_count
-    return Hits(np.diff(bounds_of(is_term)), bounds_of(is_known), rows)
+    Only the batch's distinct tokens are put in a hash table, which stays small and in cache however
+    large the vocabulary that is probed against it.
+    """
+    token_lists = tokenize(texts)
+    encoded = token_lists.flatten().dictionary_encode()
+    distinct, occurrences = encoded.dictionary, encoded.indices.to_numpy()
+    places = pc.index_in(known, distinct)
+    table_rows = np.full(len(distinct), -1)
+    table_rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    is_stop_word = pc.is_in(distinct, pa.array(stop_words, distinct.type))
+
+    rows = table_rows[occurrences]
+    is_term = ~is_stop_word.to_numpy(zero_copy_only=False)[occurrences]
+    is_known, token_bounds = is_term & (rows >= 0), list_bounds(token_lists)
+    n_terms = np.diff(bounds_of(is_term)[token_bounds])
+    return Hits(n_terms, bounds_of(is_known)[token_bounds], rows[is_known])
