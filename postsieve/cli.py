@@ -14,8 +14,11 @@ from postsieve import jobs
 from postsieve.models.catalog import open_model_store
 from postsieve.models.folder import ModelFolder
 from postsieve.operators.evaluation import confusion_cells
-from postsieve.operators.linear import ALGOS
+from postsieve.operators.kmeans import CLUSTERS
+from postsieve.operators.linear import ALGOS, SHARD_ROWS
+from postsieve.operators.recipes import KINDS, WORD_VECTORS, FeatureRecipe
 from postsieve.operators.training import ClassifierLearner
+from postsieve.operators.word2vec import SHARD_TERMS
 from postsieve.plans.registry import QUERIES, run_query
 from postsieve.session import build_session
 from postsieve.sources import tables
@@ -45,29 +48,35 @@ OPTIONS = {
     "--dim": {"type": int, "default": 32, "help": "width of the word vectors (default: 32)"},
     "--saved-dim": {"type": int, "help": "which width to take from a folder of saved tables"},
     "--stop-words": {"help": "Parquet with a `word` column (default: Spark's English list)"},
-    "--warm-up-rows": {"type": int, "help": "messages a live job gathers before fitting features"},
+    "--kind": {"choices": KINDS, "default": WORD_VECTORS, "help": "of features"},
+    "--pca-k": {"type": int, "help": "reduce word vectors to this many principal components"},
+    "--k": {"type": int, "default": CLUSTERS, "help": "the number of clusters"},
+    "--shard-rows": {"type": int, "default": SHARD_ROWS, "help": "messages per sequential pass"},
+    "--shard-terms": {"type": int, "default": SHARD_TERMS, "help": "terms per word-vector shard"},
+    "--bootstrap": {"help": "fit features on this corpus, not on the feed; a live job needs one"},
     "--lateness": {"type": int, "help": "seconds of feed that a live job waits for late lines"},
     "--quiet-seconds": {"type": float, "help": "the pause after which a live job learns the rest"},
     "--max-batches": {"type": int, "help": "leave later batches to the next run"},
 }
 FEED = ("--source", "--format", "--live", "--checkpoint-dir")
-PACE = ("--warm-up-rows", "--lateness", "--quiet-seconds", "--max-batches")
+PACE = ("--lateness", "--quiet-seconds", "--max-batches")
 TRAINING = (*FEED, "--model-dir", *PACE)
 SAVED = ("--model-store", "--saved-dim")
-WORDS = ("--dim", "--stop-words")
+WORDS = ("--dim", "--stop-words", "--shard-terms")
+LEARNERS = ("--algos", "--shard-rows")
 
 
 def train_classifiers(spark: SparkSession, args: Args) -> DataFrame:
     """Learn word vectors from a feed and train classifiers on them, second by second."""
     return training.train_classifiers(
-        **_training(spark, args), algos=args.algos, **_words(spark, args)
+        **_fitting(spark, args), **_learners(args), **_words(spark, args)
     )
 
 
 def train_tfidf_classifiers(spark: SparkSession, args: Args) -> DataFrame:
     """Train classifiers on a feed's TF-IDF vectors, second by second."""
     return training.train_tfidf_classifiers(
-        **_training(spark, args), algos=args.algos, stop_words=_stop_words(spark, args)
+        **_fitting(spark, args), **_learners(args), stop_words=_stop_words(spark, args)
     )
 
 
@@ -75,7 +84,7 @@ def train_on_features(spark: SparkSession, args: Args) -> DataFrame:
     """Train classifiers on a feed, with features that another job has saved."""
     return training.train_on_feed(
         **_training(spark, args),
-        learner=ClassifierLearner(args.algos),
+        learner=ClassifierLearner(args.algos, shard_rows=args.shard_rows),
         features=ModelFolder(spark, args.features_dir).features(),
     )
 
@@ -83,12 +92,14 @@ def train_on_features(spark: SparkSession, args: Args) -> DataFrame:
 def resume_classifier(spark: SparkSession, args: Args) -> DataFrame:
     """Carry on training a saved classifier in a new model folder."""
     saved = open_model_store(spark, args.model_store).classifier(args.algo, args.saved_dim)
-    return training.resume_classifier(**_training(spark, args), saved=saved)
+    return training.resume_classifier(
+        **_training(spark, args), saved=saved, shard_rows=args.shard_rows
+    )
 
 
 def train_clusters(spark: SparkSession, args: Args) -> DataFrame:
-    """Learn word vectors and their plane from a feed, and train two clusters there."""
-    return training.train_clusters(**_training(spark, args), **_words(spark, args))
+    """Learn word vectors and their plane from a feed, and train clusters there."""
+    return training.train_clusters(**_fitting(spark, args), k=args.k, **_words(spark, args))
 
 
 def resume_clusters(spark: SparkSession, args: Args) -> DataFrame:
@@ -130,21 +141,24 @@ def ingest_feed(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def fit_features(spark: SparkSession, args: Args) -> DataFrame:
-    """Fit and save the chain from text to a point in the principal plane."""
+    """Fit and save the chain from text to vectors, for `train-on-features`."""
     corpus = spark.read.parquet(args.corpus)
-    return jobs.fit_and_apply_chain(corpus, args.output_dir, **_words(spark, args))
+    recipe = FeatureRecipe(kind=args.kind, pca_k=args.pca_k, **_words(spark, args))
+    return jobs.fit_and_apply_chain(corpus, args.output_dir, recipe)
 
 
 def holdout(spark: SparkSession, args: Args) -> DataFrame:
     """Train on ten elevenths of a corpus and test on the rest."""
     corpus = spark.read.parquet(args.corpus)
-    return jobs.evaluate_on_holdout(corpus, args.output_dir, algo=args.algo, **_words(spark, args))
+    return jobs.evaluate_on_holdout(
+        corpus, args.output_dir, algo=args.algo, shard_rows=args.shard_rows, **_words(spark, args)
+    )
 
 
 def cluster_corpus(spark: SparkSession, args: Args) -> DataFrame:
-    """Find two clusters in a corpus from its text alone."""
+    """Find clusters in a corpus from its text alone."""
     corpus = spark.read.parquet(args.corpus)
-    return jobs.cluster_corpus(corpus, args.output_dir, **_words(spark, args))
+    return jobs.cluster_corpus(corpus, args.output_dir, k=args.k, **_words(spark, args))
 
 
 def classify_corpus(spark: SparkSession, args: Args) -> DataFrame:
@@ -161,11 +175,11 @@ def run(spark: SparkSession, args: Args) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, Args], DataFrame], Sequence[str]] = {
-    train_classifiers: (*TRAINING, "--algos", *WORDS),
-    train_tfidf_classifiers: (*TRAINING, "--algos", "--stop-words"),
-    train_on_features: (*TRAINING, "--algos", "--features-dir"),
-    resume_classifier: (*TRAINING, *SAVED, "--algo"),
-    train_clusters: (*TRAINING, *WORDS),
+    train_classifiers: (*TRAINING, "--bootstrap", *LEARNERS, *WORDS),
+    train_tfidf_classifiers: (*TRAINING, "--bootstrap", *LEARNERS, "--stop-words"),
+    train_on_features: (*TRAINING, *LEARNERS, "--features-dir"),
+    resume_classifier: (*TRAINING, *SAVED, "--algo", "--shard-rows"),
+    train_clusters: (*TRAINING, "--bootstrap", "--k", *WORDS),
     resume_clusters: (*TRAINING, *SAVED),
     train_word_vectors: (*FEED, "--output-dir", *WORDS),
     evaluate: (*FEED, *SAVED, "--results-dir", "--algo"),
@@ -173,9 +187,9 @@ COMMANDS: dict[Callable[[SparkSession, Args], DataFrame], Sequence[str]] = {
     classify: (*FEED, *SAVED, "--results-dir", "--algo"),
     assign_clusters: (*FEED, *SAVED, "--results-dir"),
     ingest_feed: (*FEED, "--feed-name", "--output-dir"),
-    fit_features: ("--corpus", "--output-dir", *WORDS),
-    holdout: ("--corpus", "--output-dir", "--algo", *WORDS),
-    cluster_corpus: ("--corpus", "--output-dir", *WORDS),
+    fit_features: ("--corpus", "--output-dir", "--kind", "--pca-k", *WORDS),
+    holdout: ("--corpus", "--output-dir", "--algo", "--shard-rows", *WORDS),
+    cluster_corpus: ("--corpus", "--output-dir", "--k", *WORDS),
     classify_corpus: ("--corpus", "--output-dir", *SAVED, "--algo"),
     run: ("query", "--data-dir", "--save-to"),
 }
@@ -256,6 +270,15 @@ def _training(spark: SparkSession, args: Args) -> dict:
     }
 
 
+def _fitting(spark: SparkSession, args: Args) -> dict:
+    bootstrap = spark.read.parquet(args.bootstrap) if args.bootstrap else None
+    return _training(spark, args) | {"bootstrap": bootstrap}
+
+
+def _learners(args: Args) -> dict:
+    return {"algos": args.algos, "shard_rows": args.shard_rows}
+
+
 def _scoring(spark: SparkSession, args: Args) -> dict:
     return {
         "feed": _feed(spark, args),

@@ -18,10 +18,13 @@ from postsieve.models.verdicts import VerdictTable
 from postsieve.operators.batches import by_batch_no, staged_batches
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.evaluation import score_per_model, summarize_models, summarize_scores
-from postsieve.operators.features import StoredVectors
-from postsieve.operators.projection import onto_principal_plane
+from postsieve.operators.features import Features, StoredVectors
+from postsieve.operators.kmeans import CLUSTERS
+from postsieve.operators.linear import SHARD_ROWS
+from postsieve.operators.projection import onto_principal_axes
+from postsieve.operators.recipes import FeatureRecipe
 from postsieve.operators.training import ClassifierLearner, ClusterLearner
-from postsieve.operators.word2vec import WordVectorTrainer, learn_embedding
+from postsieve.operators.word2vec import SHARD_TERMS, WordVectorTrainer, learn_embedding
 from postsieve.sources.tables import labelled, spread
 from postsieve.sources.versioned import publish
 from postsieve.sources.workspace import cached
@@ -30,33 +33,39 @@ from postsieve.threads import SparkThreads
 HELD_OUT_ONE_IN = 11
 
 
-def fit_and_apply_chain(
-    corpus: DataFrame, output_dir: str, *, dim: int, stop_words: Sequence[str]
-) -> DataFrame:
-    """Fit word vectors and their principal plane on the labelled messages, and save the chain.
-
-    Returns the messages as the reloaded chain sees them, with their point in ``feature``.
-    """
-    messages = spread(labelled(corpus))
+def fit_features(corpus: DataFrame, output_dir: str, recipe: FeatureRecipe) -> Features:
+    """Fit a chain of features on all labelled messages, save it, and return it as reloaded."""
     folder = ModelFolder(corpus.sparkSession, output_dir)
-    embedding = learn_embedding(by_batch_no(messages), stop_words, dim)
-    folder.save_features(onto_principal_plane(embedding, messages))
-    return folder.features().transform(messages.select("mail_id", "label", "text"))
+    folder.save_features(recipe(by_batch_no(spread(labelled(corpus)))))
+    return folder.features()
+
+
+def fit_and_apply_chain(corpus: DataFrame, output_dir: str, recipe: FeatureRecipe) -> DataFrame:
+    """The labelled messages with their ``feature``, by a chain from :func:`fit_features`."""
+    messages = spread(labelled(corpus)).select("mail_id", "label", "text")
+    return fit_features(corpus, output_dir, recipe).transform(messages)
 
 
 def evaluate_on_holdout(
-    corpus: DataFrame, output_dir: str, *, algo: str, dim: int, stop_words: Sequence[str]
+    corpus: DataFrame,
+    output_dir: str,
+    *,
+    algo: str,
+    dim: int,
+    stop_words: Sequence[str],
+    shard_rows: int = SHARD_ROWS,
+    shard_terms: int = SHARD_TERMS,
 ) -> DataFrame:
     """Hold out every message whose id is divisible by 11, train on the others, and score it.
 
-    Word vectors and model see the training messages only, the model in ``batch_no`` order.
+    Word vectors and model see the training messages only, the model in one batch per ``batch_no``.
     """
     messages = labelled(corpus)
     is_held_out = F.col("mail_id") % HELD_OUT_ONE_IN == 0
     with staged_batches(by_batch_no(messages.where(~is_held_out))) as batches:
-        embedding = learn_embedding(batches.all_rows(), stop_words, dim)
+        embedding = learn_embedding(batches.all_rows(), stop_words, dim, shard_terms)
         trained = ModelFolder(corpus.sparkSession, output_dir).train_afresh(
-            ClassifierLearner([algo], measure=False), batches.with_small_ones_joined(), embedding
+            ClassifierLearner([algo], measure=False, shard_rows=shard_rows), batches, embedding
         )
     held_out = messages.where(is_held_out).select("mail_id", "label", "text")
     scored = Classifier(embedding, *trained.models(embedding)).score(held_out)
@@ -64,16 +73,22 @@ def evaluate_on_holdout(
 
 
 def cluster_corpus(
-    corpus: DataFrame, output_dir: str, *, dim: int, stop_words: Sequence[str]
+    corpus: DataFrame,
+    output_dir: str,
+    *,
+    dim: int,
+    stop_words: Sequence[str],
+    k: int = CLUSTERS,
+    shard_terms: int = SHARD_TERMS,
 ) -> DataFrame:
-    """Learn word vectors, their principal plane and two centres in it, and assign every body."""
+    """Learn word vectors, their principal plane and ``k`` centres in it, and assign every body."""
     messages = corpus.where(F.col("text").isNotNull()).withColumn("label", label_of())
     with staged_batches(by_batch_no(messages).drop("label")) as batches:
         texts = batches.all_rows()
-        embedding = learn_embedding(texts, stop_words, dim)
-        plane = onto_principal_plane(embedding, texts)
+        embedding = learn_embedding(texts, stop_words, dim, shard_terms)
+        plane = onto_principal_axes(embedding, texts)
         trained = ModelFolder(corpus.sparkSession, output_dir).train_afresh(
-            ClusterLearner(measure=False), batches.with_small_ones_joined(), plane
+            ClusterLearner(measure=False, k=k), batches, plane
         )
     clusterer = Clusterer(embedding, plane.axes, trained.centres(plane))
     assignments = clusterer.plot_table(messages.select("mail_id", "label", "text"), "mail_id")
@@ -94,7 +109,7 @@ def classify_in_plane(
 ) -> DataFrame:
     """Train on the two principal components of the ``training`` rows, and score ``test`` there."""
     with staged_batches(training) as batches:
-        plane = onto_principal_plane(embedding, batches.all_rows())
+        plane = onto_principal_axes(embedding, batches.all_rows())
         trained = ModelFolder(training.sparkSession, output_dir).train_afresh(
             ClassifierLearner([algo], measure=False), batches, plane
         )

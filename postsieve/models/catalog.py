@@ -29,6 +29,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.lineage = f"catalog {data_dir.rstrip('/')}"
 
     @cached_property
     def stop_words(self) -> tuple[str, ...]:
@@ -84,7 +85,7 @@ class Catalog:
         latest = self.recent_models(algo, dim, 1)
         if not latest:
             raise LookupError(f"No committed {algo} model of width {dim} in {self.data_dir}.")
-        return Classifier(features or self.embedding(dim), latest[0])
+        return Classifier(features or self.embedding(dim), latest[0], self.lineage)
 
     def clusterer(self, dim: int, features: Features | None = None) -> Clusterer:
         """The latest cluster model, on the saved word vectors unless ``features`` are given."""

@@ -2,13 +2,13 @@
 
 ::
 
-    features/version=N/attempt=X/manifest   id, width, stop words, labels and axes
+    features/version=N/attempt=X/manifest   id, lineage, settings, stop words, labels and axes
     features/version=N/attempt=X/terms      word vectors, or the vocabulary with its weights
     versions/version=N/attempt=X            the model after its N-th batch
 """
 
 import logging
-from collections.abc import Iterable
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.labels import CLASSES
 from postsieve.models.ready import Classifier, Clusterer
-from postsieve.operators.batches import Batch, staged_batches
+from postsieve.operators.batches import Batch, BatchQueue, staged_batches
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.features import Features, StoredVectors
 from postsieve.operators.kmeans import Centres
@@ -29,7 +29,8 @@ from postsieve.threads import SparkThreads
 
 MANIFEST_SCHEMA = (
     "feature_id string, kind string, width int, labels array<string>, stop_words array<string>, "
-    "dim int, axes array<array<double>>, n_messages bigint, unit_length boolean"
+    "dim int, axes array<array<double>>, n_messages bigint, unit_length boolean, "
+    "shard_terms bigint, lineage string"
 )
 BATCH_FIELDS = "batch bigint, micro_batch bigint, n bigint, feature_id string"
 LOGGED_FIELDS = ("batch", "n", "algo", "accuracy_after", "cluster", "score")
@@ -50,8 +51,12 @@ class ModelFolder:
         return bool(self._features.versions)
 
     def save_features(self, features: Features) -> None:
-        """Commit all stages of ``features`` together; they supersede an earlier save."""
+        """Commit all stages of ``features`` together; they supersede an earlier save.
+
+        The models that follow belong to a new lineage, and are not comparable with earlier ones.
+        """
         manifest, terms = _taken_apart(features)
+        manifest["lineage"] = uuid.uuid4().hex
         manifest |= {"feature_id": features.feature_id, "width": features.width, "labels": CLASSES}
         with self._features.writing(self._features.last_version + 1) as folder:
             if terms is not None:
@@ -61,16 +66,12 @@ class ModelFolder:
 
     def features(self) -> Features:
         """The features that were saved last, ready to apply without fitting."""
-        if not self.has_features:
-            raise FileNotFoundError(f"No features are committed in {self.path}.")
-        folder = self._features.folder(self._features.last_version)
-        saved = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest").first()
-        if saved.kind == "stored":
-            return StoredVectors(saved.width)
-        return _put_together(saved, self.spark.read.parquet(f"{folder}/terms"))
+        return self._features_and_lineage()[0]
 
-    def train[L: Learner](self, learner: L, batches: Iterable[Batch], features: Features) -> L:
-        """Learn the batches in turn, commit a version after each, and return the last state.
+    def train[L: Learner](
+        self, learner: L, queue: BatchQueue, keys: list[int], features: Features
+    ) -> L:
+        """Learn these batches in turn, commit a version after each, and return the last state.
 
         A version names its batch, so the model and its progress commit in one step. One batch is
         measured and committed while the next is learned, and versions never overtake each other.
@@ -90,7 +91,7 @@ class ModelFolder:
                 progress = {name: row[name] for name in LOGGED_FIELDS if name in row}
                 LOG.info("Committed version %d: %s", versions.last_version, progress)
 
-        with SparkThreads(self.spark, 1) as committer:
+        with queue.as_vectors(keys, features) as batches, SparkThreads(self.spark, 1) as committer:
             committing = committer.submit(lambda: None)
             for batch in batches:
                 before, learner = learner, learner.after(batch, features)
@@ -99,10 +100,10 @@ class ModelFolder:
             committing.result()
         return learner
 
-    def train_afresh[L: Learner](self, start: L, batches: Iterable[Batch], features: Features) -> L:
+    def train_afresh[L: Learner](self, start: L, queue: BatchQueue, features: Features) -> L:
         """Save ``features`` and train on them, superseding whatever the folder held."""
         self.save_features(features)
-        return self.train(start, batches, features)
+        return self.train(start, queue, queue.keys, features)
 
     def train_on_table(self, start: Learner, rows: DataFrame, features: Features) -> DataFrame:
         """Train afresh on the batches of ``rows``, and return the versions that this made."""
@@ -122,15 +123,15 @@ class ModelFolder:
 
     def classifier(self, algo: str, dim: int | None = None) -> Classifier:
         """The latest model of ``algo``, whose ``save_id`` is its version."""
-        features, rows = self._latest(ClassifierLearner.fields, dim)
+        features, lineage, rows = self._latest(ClassifierLearner.fields, dim)
         for row in rows:
             if row.algo == algo:
-                return Classifier(features, LinearModel.from_row(row))
+                return Classifier(features, LinearModel.from_row(row), lineage)
         raise LookupError(f"No {algo} model is committed in {self.path}.")
 
     def clusterer(self, dim: int | None = None) -> Clusterer:
         """The latest centres, in the plane that the saved features project onto."""
-        features, rows = self._latest(ClusterLearner.fields, dim)
+        features, _, rows = self._latest(ClusterLearner.fields, dim)
         return Clusterer(features, np.eye(2), Centres.from_rows(rows))
 
     def _versions_with(self, fields: str) -> VersionedTable:
@@ -139,8 +140,17 @@ class ModelFolder:
             self._versions[fields] = VersionedTable(self.spark, f"{self.path}/versions", schema)
         return self._versions[fields]
 
-    def _latest(self, fields: str, dim: int | None) -> tuple[Features, list[Row]]:
-        features, versions = self.features(), self._versions_with(fields)
+    def _features_and_lineage(self) -> tuple[Features, str]:
+        if not self.has_features:
+            raise FileNotFoundError(f"No features are committed in {self.path}.")
+        folder = self._features.folder(self._features.last_version)
+        saved = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest").first()
+        if saved.kind == "stored":
+            return StoredVectors(saved.width), saved.lineage
+        return _put_together(saved, self.spark.read.parquet(f"{folder}/terms")), saved.lineage
+
+    def _latest(self, fields: str, dim: int | None) -> tuple[Features, str, list[Row]]:
+        (features, lineage), versions = self._features_and_lineage(), self._versions_with(fields)
         latest = versions.read(versions.versions[-1:], numbered=True)
         rows = latest.withColumnRenamed("version", "save_id").collect()
         if not rows or rows[0].feature_id != features.feature_id:
@@ -148,14 +158,14 @@ class ModelFolder:
         saved_dim = features.dim if isinstance(features, Embedding) else features.width
         if dim not in (None, saved_dim):
             raise ValueError(f"The vectors in {self.path} are {saved_dim} wide, not {dim}.")
-        return features, rows
+        return features, lineage, rows
 
 
 def _taken_apart(features: Features) -> tuple[dict, DataFrame | None]:
     if isinstance(features, Embedding):
         axes = None if features.axes is None else features.axes.tolist()
-        settings = {"kind": "embedding", "dim": features.dim, "axes": axes}
-        return settings | {"stop_words": features.stop_words}, features.words
+        settings = {"dim": features.dim, "axes": axes, "shard_terms": features.shard_terms}
+        return settings | {"kind": "embedding", "stop_words": features.stop_words}, features.words
     if isinstance(features, TfIdf):
         settings = {"n_messages": features.n_messages, "unit_length": features.unit_length}
         return settings | {"kind": "tfidf", "stop_words": features.stop_words}, features.vocabulary
@@ -166,5 +176,6 @@ def _put_together(saved: Row, terms: DataFrame) -> Features:
     if saved.kind == "tfidf":
         settings = (saved.width, saved.n_messages, saved.stop_words, saved.feature_id)
         return TfIdf(terms, *settings, unit_length=saved.unit_length)
-    embedding = Embedding(terms, saved.dim, saved.stop_words, saved.feature_id)
+    settings = (saved.dim, saved.stop_words, saved.feature_id)
+    embedding = Embedding(terms, *settings, shard_terms=saved.shard_terms)
     return embedding if saved.axes is None else embedding.with_axes(np.array(saved.axes))

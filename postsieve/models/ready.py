@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.vectors import nearest_centre, plane_point
@@ -11,20 +11,32 @@ from postsieve.operators.features import Features, require_width
 from postsieve.operators.kmeans import Centres
 from postsieve.operators.linear import LinearModel, with_scores
 
+# Versions can be compared by `save_id` only if they agree in the columns of their series.
+SERIES = ("algo", "feature_id", "lineage")
+IDENTITY_SCHEMA = "algo string, feature_id string, lineage string, save_id bigint"
+
 
 @dataclass(frozen=True)
 class Classifier:
-    """A linear model with its features."""
+    """A linear model with its features, and the ``lineage`` within which its versions count."""
 
     features: Features
     model: LinearModel
+    lineage: str | None = None
 
     def __post_init__(self):
         require_width(self.features, self.model.dim, f"{self.model.algo} model")
 
+    @property
+    def identity(self) -> dict[str, Column]:
+        """The columns of ``IDENTITY_SCHEMA``, by which saved results know this model."""
+        series = zip(SERIES, (self.model.algo, self.features.feature_id, self.lineage), strict=True)
+        version = {"save_id": F.lit(self.model.save_id).cast("bigint")}
+        return {name: F.lit(value).cast("string") for name, value in series} | version
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the model's ``save_id`` and each row's ``score``. Rows need no label."""
-        added = {"save_id": F.lit(self.model.save_id).cast("bigint"), "score": F.get("scores", 0)}
+        """Add the model's :attr:`identity` and each row's ``score``. Rows need no label."""
+        added = self.identity | {"score": F.get("scores", 0)}
         return with_scores(rows, self.features, [self.model]).withColumns(added).drop("scores")
 
 

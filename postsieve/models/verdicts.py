@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import verdict_of
+from postsieve.models.ready import IDENTITY_SCHEMA, SERIES
 from postsieve.sources.versioned import VersionedTable
 
-SCHEMA = "mail_id bigint, save_id bigint, score double, previous_score double, verdict string"
+SCHEMA = f"mail_id bigint, {IDENTITY_SCHEMA}, score double, previous_score double, verdict string"
 
 
 class VerdictTable:
@@ -16,13 +17,14 @@ class VerdictTable:
         self._table = VersionedTable(spark, path, SCHEMA)
 
     def merge(self, scored: DataFrame) -> None:
-        """Insert new messages, and update those whose stored verdict is from an older ``save_id``.
-
-        Merging the same scores again therefore changes no row.
-        """
-        fresh = scored.select("mail_id", F.struct("save_id", "score").alias("fresh"))
-        is_newer = F.col("save_id").isNull() | (F.col("fresh.save_id") > F.col("save_id"))
-        sources = {"save_id": "fresh.save_id", "score": "fresh.score", "previous_score": "score"}
+        """Insert new messages, and update the others unless their stored verdict is from the same
+        series of models and at least as new. Merging the same scores again changes no row."""
+        scoring = [*SERIES, "save_id", "score"]
+        fresh = scored.select("mail_id", F.struct(*scoring).alias("fresh"))
+        same_series = " AND ".join(f"{name} <=> fresh.{name}" for name in SERIES)
+        is_current = f"coalesce({same_series} AND save_id >= fresh.save_id, false)"
+        is_newer = F.expr(f"fresh IS NOT NULL AND NOT {is_current}")
+        sources = {name: f"fresh.{name}" for name in scoring} | {"previous_score": "score"}
         updates = {
             name: F.when(is_newer, F.col(source)).otherwise(F.col(name))
             for name, source in sources.items()

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve.operators.features import Features, StoredVectors
 from postsieve.sources.versioned import VersionedTable
-from postsieve.sources.workspace import scratch_folder
+from postsieve.sources.workspace import scratch_folder, temporary_tables
 
 # A task is worth a core from the first number of rows up, and is split beyond the second.
-ROWS_PER_TASK = (2_000, 250_000)
-# Small batches are joined up to this size, but a small table still gives about this many of them.
-WORTHWHILE_ROWS, LEAST_JOINED_BATCHES = 50_000, 12
+ROWS_PER_TASK = (20_000, 250_000)
 # Learning costs much per byte, and a file can be shared between tasks only at its row groups.
-SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+PARQUET_OPTIONS = {"parquet.block.size": 4 * 2**20, "parquet.enable.dictionary": "false"}
 
 MESSAGE_SCHEMA = "batch bigint, place bigint, text string, label double"
 VECTOR_SCHEMA = "batch bigint, shard bigint, place bigint, feature array<float>, label double"
@@ -49,11 +48,6 @@ class BatchQueue:
         self._table = VersionedTable(spark, path, schema)
         self._waiting: dict[int, dict[int, int]] = defaultdict(dict)
 
-    @property
-    def size(self) -> int:
-        """The number of waiting rows."""
-        return sum(sum(counts.values()) for counts in self._waiting.values())
-
     @property
     def keys(self) -> list[int]:
         """The keys of the waiting batches, ascending."""
@@ -62,53 +56,65 @@ class BatchQueue:
     def put(self, micro_batch: int, rows: DataFrame) -> None:
         """Store a micro-batch, unless it is stored already."""
         if micro_batch not in self._table:
-            self._table.commit(micro_batch, rows, ["batch"], SMALL_ROW_GROUPS)
+            # Rebalancing splits large batches and packs small ones, for files of a sensible size.
+            balanced = rows.hint("rebalance", "batch")
+            self._table.commit(micro_batch, balanced, ["batch"], PARQUET_OPTIONS)
             self._note(self._sizes([micro_batch]))
 
     def recover(self, learned: DataFrame) -> None:
         """After a restart, queue what is stored but not among the ``learned`` batches."""
+        self._waiting.clear()
         if self._table.versions:
             reached = learned.groupBy("batch").agg(F.max("micro_batch").alias("reached"))
             sizes = self._sizes(self._table.versions).join(reached, "batch", "left")
             self._note(sizes.where("reached IS NULL OR version > reached"))
 
     def all_rows(self) -> DataFrame:
-        """Everything delivered so far."""
+        """Everything delivered so far, as long as no batch has been learned."""
         return self._table.read()
 
-    def get(self, *keys: int) -> Batch:
-        """The waiting rows with these keys as one batch, which goes by the last of them."""
-        parts = [(key, micro_batch) for key in keys for micro_batch in sorted(self._waiting[key])]
-        folders = [f"{self._table.folder(micro_batch)}/batch={key}" for key, micro_batch in parts]
-        stored = StructType([field for field in self._table.schema if field.name != "batch"])
+    @contextmanager
+    def as_vectors(self, keys: list[int], features: Features) -> Iterator[Iterator[Batch]]:
+        """The waiting batches with these keys, with their ``features`` instead of their texts.
+
+        One job encodes them all into the shared folder, where they stay until the block ends.
+        """
+        table = self._table
+        if isinstance(features, StoredVectors) or not keys:
+            yield (self._batch(key, self._folders(key), table.schema) for key in keys)
+            return
+        reader = table.spark.read.schema(table.schema).option("basePath", table.path)
+        texts = reader.parquet(*(folder for key in keys for folder in self._folders(key)))
+        staged = scratch_folder(table.spark, "vectors")
+        try:
+            with temporary_tables():
+                vectors = features.transform(texts.select(*table.schema.names))
+                writer = vectors.write.options(**PARQUET_OPTIONS).partitionBy("batch")
+                writer.mode("append").parquet(staged.path)
+            yield (self._batch(key, [f"{staged.path}/batch={key}"], vectors.schema) for key in keys)
+        finally:
+            staged.remove()
+
+    def mark_learned(self, keys: list[int]) -> None:
+        """Forget these batches, and remove the micro-batches of this run that are used up.
+
+        The newest stays, so that it is recognized if it is replayed.
+        """
+        for key in keys:
+            del self._waiting[key]
+        needed = (micro_batch for counts in self._waiting.values() for micro_batch in counts)
+        self._table.retire(before=min(needed, default=self._table.last_version))
+
+    def _folders(self, key: int) -> list[str]:
+        return [f"{self._table.folder(number)}/batch={key}" for number in self._waiting[key]]
+
+    def _batch(self, key: int, folders: list[str], schema: StructType) -> Batch:
+        stored = StructType([field for field in schema if field.name != "batch"])
         rows = self._table.spark.read.schema(stored).parquet(*folders)
-        n = sum(self._waiting[key][micro_batch] for key, micro_batch in parts)
-        least, most = ROWS_PER_TASK
+        n, (least, most) = sum(self._waiting[key].values()), ROWS_PER_TASK
         cores = self._table.spark.sparkContext.defaultParallelism
         tasks = max(min(n // least, cores), math.ceil(n / most))
-        last_micro_batch = max(micro_batch for _, micro_batch in parts)
-        return Batch(keys[-1], last_micro_batch, n, tasks, rows.coalesce(tasks))
-
-    def pop(self, key: int) -> Batch:
-        """Like :meth:`get`, but the rows no longer count as waiting."""
-        batch = self.get(key)
-        del self._waiting[key]
-        return batch
-
-    def __iter__(self) -> Iterator[Batch]:
-        return map(self.get, self.keys)
-
-    def with_small_ones_joined(self) -> Iterator[Batch]:
-        """The batches in order, where those too small to be worth a job join the next ones."""
-        enough = min(WORTHWHILE_ROWS, self.size / LEAST_JOINED_BATCHES)
-        keys, n = [], 0
-        for key in self.keys:
-            keys, n = [*keys, key], n + sum(self._waiting[key].values())
-            if n >= enough:
-                yield self.get(*keys)
-                keys, n = [], 0
-        if keys:
-            yield self.get(*keys)
+        return Batch(key, max(self._waiting[key]), n, tasks, rows.coalesce(tasks))
 
     def _sizes(self, micro_batches: list[int]) -> DataFrame:
         return self._table.read(micro_batches, numbered=True).groupBy("batch", "version").count()
@@ -124,8 +130,7 @@ def staged_batches(rows: DataFrame) -> Iterator[BatchQueue]:
     folder = scratch_folder(rows.sparkSession, "batches")
     try:
         queue = BatchQueue(rows.sparkSession, folder.path, rows.schema)
-        # Rebalancing splits large batches and packs small ones, giving files of a sensible size.
-        queue.put(0, rows.hint("rebalance", "batch"))
+        queue.put(0, rows)
         yield queue
     finally:
         folder.remove()

@@ -21,6 +21,7 @@ class Embedding:
     ``words`` holds unique ``word`` strings, each with a ``vector`` of ``dim`` numbers. A message is
     the sum of its known terms' vectors divided by the number of all its terms, and zeros if it has
     none. Results also tell ``n_terms`` and ``n_known``, and no longer hold ``text``.
+    ``shard_terms`` records how vectors that this library learned were sharded.
     """
 
     def __init__(
@@ -30,12 +31,14 @@ class Embedding:
         stop_words: Sequence[str],
         feature_id: str,
         *,
+        shard_terms: int | None = None,
         broadcast_bytes: int = BROADCAST_BYTES,
     ):
         self.words = words
         self.dim = dim
         self.stop_words = tuple(stop_words)
         self.feature_id = feature_id
+        self.shard_terms = shard_terms
         self.axes: np.ndarray | None = None
         entries = words.select(F.col("word").alias("term"), F.col("vector").alias("numbers"))
         self._lookup = TermLookup(entries, dim, stop_words, broadcast_bytes)

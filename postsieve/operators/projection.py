@@ -68,10 +68,10 @@ def _mean_and_covariance(
     return origin + shift, covariance if is_precise else None
 
 
-def onto_principal_plane(embedding: Embedding, messages: DataFrame) -> Embedding:
-    """``embedding`` followed by a projection onto the two principal axes of ``messages``.
+def onto_principal_axes(embedding: Embedding, messages: DataFrame, count: int = 2) -> Embedding:
+    """``embedding`` followed by a projection onto the ``count`` principal axes of ``messages``.
 
-    If the messages do not differ, any axes are as good as others and the first two are taken.
+    If the messages do not differ, any axes are as good as others and the first are taken.
     """
-    fitted = principal_axes(embedding.transform(messages.select("text")), embedding.width)
-    return embedding.with_axes(fitted.axes if fitted else np.eye(2, embedding.width))
+    fitted = principal_axes(embedding.transform(messages.select("text")), embedding.width, count)
+    return embedding.with_axes(fitted.axes if fitted else np.eye(count, embedding.width))

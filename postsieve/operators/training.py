@@ -17,10 +17,11 @@ from postsieve.operators.kmeans import (
     squared_distances,
 )
 from postsieve.operators.linear import (
+    SHARD_ROWS,
     LinearModel,
+    accuracies,
     deal_and_update_models,
     update_models,
-    with_scores,
 )
 
 
@@ -30,7 +31,7 @@ class Learner(Protocol):
     fields: ClassVar[str]
 
     def after(self, batch: Batch, features: Features) -> Self:
-        """The learner that has also taken in ``batch``."""
+        """The learner that has also taken in ``batch``, whose rows hold their ``features``."""
 
     def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
         """The rows to save for this state, which ``before`` reached through ``batch``."""
@@ -44,15 +45,17 @@ class ClassifierLearner:
     """Trains linear models side by side, one per algorithm.
 
     Each entry of ``state`` is a model, or the name of an algorithm that starts from zero. With
-    ``measure``, a batch is read a second time, to score it before and after it was learned.
+    ``measure``, a batch is read a second time, to score it before and after it was learned. Rows
+    that name no shard are dealt into shards of ``shard_rows``, which is saved with every version.
     """
 
     state: Sequence[LinearModel | str]
     measure: bool = True
+    shard_rows: int = SHARD_ROWS
 
     fields: ClassVar[str] = (
         "algo string, dim int, rows_seen bigint, weights array<double>, intercept double, "
-        "accuracy_before double, accuracy_after double"
+        "steps double, shard_rows int, accuracy_before double, accuracy_after double"
     )
 
     def models(self, features: Features) -> list[LinearModel]:
@@ -66,18 +69,19 @@ class ClassifierLearner:
         return models
 
     def after(self, batch: Batch, features: Features) -> Self:
-        models, examples = self.models(features), features.transform(batch.rows)
-        if "shard" in examples.columns:
-            return replace(self, state=update_models(models, examples, batch.tasks))
-        return replace(self, state=deal_and_update_models(models, examples, batch.n, batch.tasks))
+        models = self.models(features)
+        if "shard" in batch.rows.columns:
+            return replace(self, state=update_models(models, batch.rows, batch.tasks))
+        dealt = deal_and_update_models(models, batch.rows, batch.n, batch.tasks, self.shard_rows)
+        return replace(self, state=dealt)
 
     def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
         models = self.models(features)
-        rows = [model.as_row() for model in models]
+        rows = [model.as_row() | {"shard_rows": self.shard_rows} for model in models]
         if self.measure:
-            accuracies = _accuracies(batch.rows, features, before.models(features) + models)
+            shares = accuracies(before.models(features) + models, batch.rows, batch.tasks)
             for i, row in enumerate(rows):
-                row.update(accuracy_before=accuracies[i], accuracy_after=accuracies[len(rows) + i])
+                row.update(accuracy_before=shares[i], accuracy_after=shares[len(rows) + i])
         return rows
 
     def restored(self, saved: list[Row]) -> Self:
@@ -85,14 +89,11 @@ class ClassifierLearner:
         wanted = [model if isinstance(model, str) else model.algo for model in self.state]
         if sorted(found) != sorted(wanted):
             raise ValueError(f"The store holds {sorted(found)}, so it cannot resume {wanted}.")
+        if saved[0].shard_rows not in (None, self.shard_rows):
+            raise ValueError(f"The store was trained in shards of {saved[0].shard_rows} rows.")
         return replace(self, state=[found[algo] for algo in wanted])
 
 
-def _accuracies(rows: DataFrame, features: Features, models: list[LinearModel]) -> Row:
-    shares = (f"avg(int((scores[{i}] > 0) = (label = 1)))" for i in range(len(models)))
-    return with_scores(rows, features, models).selectExpr(*shares).first()
-
-
 @dataclass(frozen=True)
 class ClusterLearner:
     """Mini-batch k-means, from given centres or from the first batch with two distinct points.
@@ -117,16 +118,16 @@ class ClusterLearner:
         return centres
 
     def after(self, batch: Batch, features: Features) -> Self:
-        centres, points = self.centres(features), features.transform(batch.rows)
+        centres = self.centres(features)
         if len(centres.counts) < self.k:
-            centres = self._seeded(centres, points)
-        return replace(self, state=centres.learn(points, batch.tasks))
+            centres = self._seeded(centres, batch.rows)
+        return replace(self, state=centres.learn(batch.rows, batch.tasks))
 
     def describe(self, before: Self, batch: Batch, features: Features) -> list[dict]:
         centres = self.centres(features)
         shared = {"rows_seen": centres.counts.sum()}
         if self.measure:
-            fit = assign(features.transform(batch.rows), centres.positions, batch.tasks)
+            fit = assign(batch.rows, centres.positions, batch.tasks)
             shared.update(score=fit.score, baseline=fit.baseline)
         return [row | shared for row in centres.as_rows()]
 

@@ -2,11 +2,12 @@
 
 Terms are counted, and the messages are dealt into shards of bounded size. Each shard passes once
 over its text, with vectors for its own words only. A word starts from the same values everywhere,
-so its vectors from different shards can be averaged, which one aggregation by word does.
+so its vectors from different shards can be averaged, which one aggregation by word does. That
+random start would drown what many shards agree on, so it is shrunk as averaging shrinks noise.
 
 No process ever holds the whole vocabulary, which grows without end, and the result depends on the
-messages and the seed alone. MLlib's trainer has neither property: it collects the model, and its
-tasks update it concurrently.
+messages, the seed and the shard size alone. MLlib's trainer has neither property: it collects the
+model, and its tasks update it concurrently.
 """
 
 import math
@@ -32,8 +33,7 @@ SEED = 42
 LEARNING_RATE = 0.5
 # Negative samples are drawn by this power of their frequency.
 NOISE_POWER = 0.75
-# Shards grow from the first number of terms to the second, and from then on only in number.
-SHARD_TERMS = (32_000, 16_000_000)
+SHARD_TERMS = 200_000
 # A tile of consecutive terms shares its negative samples, which turns the updates into small matrix
 # products (Ji et al., 2016). The vectors move once per step.
 TILE_TERMS, TILE_NEGATIVES, STEP_TERMS = 32, 8, 2_048
@@ -43,17 +43,25 @@ class WordVectorTrainer:
     """Counts the terms of ``messages`` once, and then fits word vectors of any width to them.
 
     ``messages`` is read several times and should be a stored table. Its ``place`` column, a hash of
-    each message's key, decides the shards and the order within them.
+    each message's key, deals it into shards of about ``shard_terms`` terms and orders them. Larger
+    shards shuffle fewer vectors, and smaller ones keep more cores busy on a small corpus.
     """
 
-    def __init__(self, messages: DataFrame, stop_words: Sequence[str], min_count: int = MIN_COUNT):
+    def __init__(
+        self,
+        messages: DataFrame,
+        stop_words: Sequence[str],
+        shard_terms: int = SHARD_TERMS,
+        min_count: int = MIN_COUNT,
+    ):
         self._messages = messages.select("place", "text")
         self._stop_words = stop_words
         counts = materialize(term_totals(messages, stop_words).where(F.col("n") >= min_count))
         self._vocabulary = counts.withColumn("word_id", F.xxhash64("term"))
         ids = self._vocabulary.select("term", F.array("word_id").alias("numbers"))
         self._lookup = TermLookup(ids, 1, stop_words)
-        self._shards = _shard_count(counts.agg(F.sum("n")).first()[0] or 1)
+        self._shard_terms = shard_terms
+        self.shards = math.ceil((counts.agg(F.sum("n")).first()[0] or 1) / shard_terms)
 
     def fit(self, dim: int, seed: int = SEED) -> Embedding:
         """Word vectors from one pass over all terms, in a table with each word's count ``n``."""
@@ -62,11 +70,12 @@ class WordVectorTrainer:
             return lambda hits: [to_lists(hits.bounds, numbers[hits.rows, 0])]
 
         sentences = self._lookup.encode(self._messages, as_word_ids, "word_ids array<bigint>")
+        shards = self.shards
         trained = (
-            sentences.repartition(self._shards, "place")
+            sentences.repartition(shards, "place")
             .sortWithinPartitions("place")
             .mapInArrow(
-                lambda batches: _train_shard(batches, dim, seed),
+                lambda batches: _train_shard(batches, dim, seed, shards),
                 "word_id bigint, weighted array<float>",
             )
         )
@@ -77,22 +86,19 @@ class WordVectorTrainer:
             F.col("term").alias("word"), "n", mean.alias("vector")
         )
         feature_id = f"word2vec-{dim}-{uuid.uuid4().hex[:12]}"
-        return Embedding(materialize(words), dim, self._stop_words, feature_id)
+        stored = materialize(words)
+        return Embedding(stored, dim, self._stop_words, feature_id, shard_terms=self._shard_terms)
 
 
-def learn_embedding(messages: DataFrame, stop_words: Sequence[str], dim: int) -> Embedding:
-    """Word vectors of width ``dim`` for ``messages``, with the default settings."""
-    return WordVectorTrainer(messages, stop_words).fit(dim)
-
-
-def _shard_count(n_terms: int) -> int:
-    """About the square root of the corpus's size in small shards, as a power of two."""
-    least, most = SHARD_TERMS
-    return max(2 ** round(math.log2(n_terms / least) / 2), math.ceil(n_terms / most))
+def learn_embedding(
+    messages: DataFrame, stop_words: Sequence[str], dim: int, shard_terms: int = SHARD_TERMS
+) -> Embedding:
+    """Word vectors of width ``dim`` for ``messages``."""
+    return WordVectorTrainer(messages, stop_words, shard_terms).fit(dim)
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], dim: int, seed: int
+    batches: Iterator[pa.RecordBatch], dim: int, seed: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """The vector of each word in one shard's sentences, times its occurrences there."""
     parts = [batch["word_ids"] for batch in batches]
@@ -103,6 +109,7 @@ def _train_shard(
         owners = np.repeat(np.arange(len(sentences), dtype=np.int32), lengths)
         start = _start_vectors(encoded.dictionary.to_numpy(), dim, seed)
         vectors = _skip_gram(words, owners, start, np.random.default_rng([seed, len(words)]))
+        vectors -= start * (1 - 1 / math.sqrt(shards))
         weighted = vectors * np.bincount(words).astype(np.float32)[:, None]
         yield pa.record_batch({"word_id": encoded.dictionary, "weighted": from_matrix(weighted)})
 
@@ -117,7 +124,7 @@ def _skip_gram(
     words: np.ndarray, owners: np.ndarray, start: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
     """The vectors after one pass over ``words``, where ``owners`` tells the messages apart."""
-    centres, contexts = _AdaGrad(start), _AdaGrad(np.zeros_like(start))
+    centres, contexts = _AdaGrad(start.copy()), _AdaGrad(np.zeros_like(start))
     noise = np.cumsum(np.bincount(words) ** NOISE_POWER)
     for near, pulls in _tiles(words, owners):
         negatives = np.searchsorted(noise, noise[-1] * random.random((len(near), TILE_NEGATIVES)))

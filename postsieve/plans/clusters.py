@@ -11,7 +11,7 @@ from postsieve.models.catalog import Catalog
 from postsieve.models.folder import ModelFolder
 from postsieve.operators import kmeans
 from postsieve.operators.training import ClusterLearner
-from postsieve.plans.common import STORED, feed_table, stream_folders
+from postsieve.plans.common import STORED, feed_table, one_per_batch, stream_folders
 from postsieve.sources import tables
 from postsieve.sources.local import local_table
 from postsieve.sources.versioned import publish
@@ -34,8 +34,8 @@ def train_clusters_stream(
         dim=128,
         stop_words=tables.stop_words(spark, data_dir),
     )
-    one_per_batch = versions.where("cluster = 0")
-    return one_per_batch.select("batch_start", "n", "rows_seen", "score", "baseline")
+    per_second = one_per_batch(versions, "cluster").where("cluster = 0")
+    return per_second.select("batch_start", "n", "rows_seen", "score", "baseline")
 
 
 def resume_clusters_stream(
@@ -47,8 +47,8 @@ def resume_clusters_stream(
         *stream_folders(spark, output_dir),
         Catalog(spark, data_dir).clusterer(128),
     )
-    centres = versions.withColumns({"n": F.col("absorbed"), **plane_point("centre")})
-    return centres.select("batch_start", "cluster", "n", "x1", "x2")
+    centres = one_per_batch(versions, "cluster").withColumns(plane_point("centre"))
+    return centres.select("batch_start", "cluster", F.col("absorbed").alias("n"), "x1", "x2")
 
 
 def assign_clusters_stream(

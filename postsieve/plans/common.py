@@ -1,6 +1,7 @@
 """Inputs and folders that several named queries share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from postsieve.operators import envelopes
 from postsieve.operators.features import StoredVectors
@@ -26,3 +27,19 @@ def stream_folders(spark: SparkSession, output_dir: str | None) -> tuple[str, st
     """A stream job's output folder and its checkpoint folder. Using them again resumes the job."""
     folder = output_folder(spark, output_dir)
     return folder, f"{folder}/checkpoint"
+
+
+def one_per_batch(versions: DataFrame, part: str) -> DataFrame:
+    """For each batch and each ``part`` of the model, its last version, with measures of all.
+
+    Rows that come after their batch was learned make a further version with the same key.
+    """
+    same, n = Window.partitionBy("batch", part), F.col("n")
+    sums = {name: F.sum(name).over(same) for name in ("n", "score", "baseline")}
+    means = {
+        name: F.sum(F.col(name) * n).over(same) / sums["n"]
+        for name in ("accuracy_before", "accuracy_after")
+    }
+    measures = {name: value for name, value in (sums | means).items() if name in versions.columns}
+    merged = versions.withColumns(measures | {"last": F.max("version").over(same)})
+    return merged.where("version = last").drop("last")

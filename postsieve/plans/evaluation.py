@@ -10,6 +10,7 @@ from postsieve.functions.frames import union_all
 from postsieve.functions.labels import CLASSES, class_counts
 from postsieve.functions.metrics import CELLS, METRICS
 from postsieve.models.catalog import Catalog
+from postsieve.models.ready import SERIES
 from postsieve.operators.evaluation import (
     confusion_cells,
     describe_models,
@@ -150,7 +151,7 @@ def _evaluate_on_feed(
 ) -> DataFrame:
     feed, dim = feed_table(spark, data_dir, "test_lines"), SERVING_WIDTHS[algo]
     folders = stream_folders(spark, output_dir)
-    return scoring.evaluate_classifier(feed, data_dir, *folders, algo=algo, dim=dim)
+    return scoring.evaluate_classifier(feed, data_dir, *folders, algo=algo, dim=dim).drop(*SERIES)
 
 
 def _test_on_text(

@@ -8,6 +8,7 @@ from postsieve.functions.metrics import CELLS, METRICS
 from postsieve.functions.vectors import plane_point
 from postsieve.models.catalog import Catalog
 from postsieve.models.folder import ModelFolder
+from postsieve.models.ready import SERIES
 from postsieve.operators.batches import by_second
 from postsieve.operators.linear import ALGOS
 from postsieve.plans.common import feed_table, labelled_records, stream_folders
@@ -102,10 +103,11 @@ def train_then_evaluate_stream(
         stop_words=tables.stop_words(spark, data_dir),
     )
     if versions.isEmpty():
-        return local_table(spark, [], scoring.OVERALL_SCHEMA)
+        return local_table(spark, [], scoring.OVERALL_SCHEMA).drop(*SERIES)
     test_feed = feed_table(spark, data_dir, "test_lines")
     test_folders = stream_folders(spark, f"{folder}/test")
-    return scoring.evaluate_classifier(test_feed, model_dir, *test_folders, algo="svm")
+    tested = scoring.evaluate_classifier(test_feed, model_dir, *test_folders, algo="svm")
+    return tested.drop(*SERIES)
 
 
 def train_then_assign_clusters_stream(

@@ -9,7 +9,7 @@ from postsieve.operators.batches import by_envelope
 from postsieve.operators.linear import ALGOS
 from postsieve.operators.svm import fit_svm
 from postsieve.operators.training import ClassifierLearner
-from postsieve.plans.common import STORED, feed_table, stream_folders
+from postsieve.plans.common import STORED, feed_table, one_per_batch, stream_folders
 from postsieve.sources import tables
 from postsieve.sources.feeds import vector_feed
 from postsieve.sources.local import local_table
@@ -102,7 +102,8 @@ def train_three_classifiers_stream(
         ClassifierLearner(ALGOS),
         Catalog(spark, data_dir).embedding(64),
     )
-    return versions.select("algo", "batch_start", "n", "weights", "intercept", _accuracy())
+    per_second = one_per_batch(versions, "algo")
+    return per_second.select("algo", "batch_start", "n", "weights", "intercept", _accuracy())
 
 
 def resume_classifier_stream(
@@ -114,7 +115,7 @@ def resume_classifier_stream(
         *stream_folders(spark, output_dir),
         Catalog(spark, data_dir).classifier("passive_aggressive", 32),
     )
-    return versions.select(
+    return one_per_batch(versions, "algo").select(
         "batch_start", "rows_seen", "weights", "intercept", "accuracy_before", "accuracy_after"
     )
 
@@ -136,7 +137,8 @@ def restart_perceptron_stream(
         return training.train_on_vectors(source, *folders, learner, STORED.width, pace)
 
     run(training.Pace(max_batches=BATCHES_BEFORE_RESTART))
-    return run(training.Pace()).select(_batch_no(), "rows_seen", "weights", "intercept")
+    versions = one_per_batch(run(training.Pace()), "algo")
+    return versions.select(_batch_no(), "rows_seen", "weights", "intercept")
 
 
 def _train_on_vectors(
@@ -165,7 +167,7 @@ def _train_from_text(
         dim=dim,
         stop_words=tables.stop_words(spark, data_dir),
     )
-    return versions.select("batch_start", "n", "rows_seen", _accuracy())
+    return one_per_batch(versions, "algo").select("batch_start", "n", "rows_seen", _accuracy())
 
 
 def _batch_no() -> Column:

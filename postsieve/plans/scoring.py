@@ -8,7 +8,7 @@ from postsieve.functions.metrics import confusion_counts
 from postsieve.functions.vectors import dot
 from postsieve.jobs import update_verdicts
 from postsieve.models.catalog import Catalog
-from postsieve.models.ready import Classifier
+from postsieve.models.ready import SERIES, Classifier
 from postsieve.operators.terms import term_shares
 from postsieve.plans.common import feed_table, stream_folders
 from postsieve.sources import tables
@@ -31,7 +31,8 @@ def classify_feed_stream(
     """The saved 32-wide perceptron's verdict on each message of the test feed, as it arrives."""
     feed = feed_table(spark, data_dir, "test_lines")
     folders = stream_folders(spark, output_dir)
-    return classify_feed(feed, data_dir, *folders, algo="perceptron", dim=32).drop("save_id")
+    verdicts = classify_feed(feed, data_dir, *folders, algo="perceptron", dim=32)
+    return verdicts.drop(*SERIES, "save_id")
 
 
 def rescore_mail_merge(
@@ -43,7 +44,7 @@ def rescore_mail_merge(
     """
     catalog = Catalog(spark, data_dir)
     embedding, models = catalog.embedding(32), catalog.recent_models("perceptron", 32, count=2)
-    versions = [Classifier(embedding, model) for model in reversed(models)]
+    versions = [Classifier(embedding, model, catalog.lineage) for model in reversed(models)]
     mail = tables.read_table(spark, data_dir, "mail")
     return update_verdicts(mail, output_folder(spark, output_dir), *versions).changed()
 

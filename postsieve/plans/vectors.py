@@ -8,6 +8,7 @@ from postsieve.functions.vectors import dot, plane_point
 from postsieve.jobs import fit_and_apply_chain
 from postsieve.models.catalog import Catalog
 from postsieve.operators.projection import principal_axes
+from postsieve.operators.recipes import FeatureRecipe
 from postsieve.operators.terms import term_totals
 from postsieve.operators.word2vec import MIN_COUNT
 from postsieve.plans.common import feed_table, stream_folders
@@ -82,8 +83,7 @@ def fit_feature_chain(
     points = fit_and_apply_chain(
         tables.read_table(spark, data_dir, "mail"),
         output_folder(spark, output_dir),
-        dim=128,
-        stop_words=tables.stop_words(spark, data_dir),
+        FeatureRecipe(tables.stop_words(spark, data_dir), dim=128, pca_k=2),
     )
     return points.withColumns(plane_point("feature")).drop("feature")
 

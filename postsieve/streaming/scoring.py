@@ -20,7 +20,7 @@ from postsieve.functions.metrics import (
     totals,
 )
 from postsieve.models.catalog import open_model_store
-from postsieve.models.ready import Classifier
+from postsieve.models.ready import IDENTITY_SCHEMA, Classifier
 from postsieve.operators.evaluation import describe_models, score_per_model, with_metrics
 from postsieve.operators.features import StoredVectors
 from postsieve.operators.linear import LinearModel
@@ -31,9 +31,9 @@ from postsieve.sources.tables import labelled, sound_examples
 from postsieve.sources.versioned import VersionedTable
 from postsieve.streaming.runner import StreamJob
 
-COUNTS_SCHEMA = f"save_id bigint, {CELLS_SCHEMA}"
-OVERALL_SCHEMA = f"save_id bigint, n bigint, {CELLS_SCHEMA}, {METRICS_SCHEMA}"
-VERDICTS_SCHEMA = "line_id bigint, pos int, save_id bigint, score double, verdict string"
+COUNTS_SCHEMA = f"{IDENTITY_SCHEMA}, {CELLS_SCHEMA}"
+OVERALL_SCHEMA = f"{IDENTITY_SCHEMA}, n bigint, {CELLS_SCHEMA}, {METRICS_SCHEMA}"
+VERDICTS_SCHEMA = f"line_id bigint, pos int, {IDENTITY_SCHEMA}, score double, verdict string"
 ASSIGNMENTS_SCHEMA = "line_id bigint, pos int, x1 double, x2 double, y_true double, y_pred int"
 
 
@@ -49,20 +49,21 @@ def evaluate_classifier(
     """Test the latest classifier in ``model_store`` on a feed, and return one row for all of it.
 
     Each micro-batch's cells are appended to ``batches``, and ``overall`` gets a new snapshot with
-    the cells and metrics so far.
+    the cells and metrics so far. A folder that holds the results of another model is refused.
     """
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
     batches = VersionedTable(feed.spark, f"{results_dir}/batches", COUNTS_SCHEMA)
     overall = VersionedTable(feed.spark, f"{results_dir}/overall", OVERALL_SCHEMA)
     _require_results_of(classifier, batches.latest())
-    save_id = F.lit(classifier.model.save_id).cast("bigint").alias("save_id")
 
     def summed(counts: DataFrame) -> DataFrame:
-        return with_metrics(counts.agg(save_id, *totals(*CELLS))).select(*overall.schema.names)
+        cells = counts.agg(*totals(*CELLS)).withColumns(classifier.identity)
+        return with_metrics(cells).select(*overall.schema.names)
 
     def count(messages: DataFrame, micro_batch: int) -> None:
         scored = classifier.score(labelled(messages).select("label", "text"))
-        batches.commit(micro_batch, scored.agg(save_id, *confusion_counts()))
+        cells = scored.agg(*confusion_counts()).withColumns(classifier.identity)
+        batches.commit(micro_batch, cells)
         overall.supersede(
             micro_batch, summed(union_all([overall.latest(), batches.read([micro_batch])]))
         )
@@ -85,7 +86,7 @@ def evaluate_by_second(
     Returns each second's accuracy beside the cells and metrics up to and including it.
     """
     classifier = open_model_store(feed.spark, model_store).classifier(algo, dim)
-    schema, keys = f"batch_start timestamp, {COUNTS_SCHEMA}", ["batch_start", "save_id"]
+    schema, keys = f"batch_start timestamp, {COUNTS_SCHEMA}", ["batch_start", *classifier.identity]
     seconds = KeyedTable(feed.spark, f"{results_dir}/seconds", schema, keys, totals(*CELLS))
     _require_results_of(classifier, seconds.read())
 
@@ -109,7 +110,7 @@ def evaluate_on_vectors(
     results = KeyedTable(
         source.spark,
         f"{results_dir}/evaluations",
-        f"algo string, batch_no int, {COUNTS_SCHEMA}",
+        f"algo string, batch_no int, save_id bigint, {CELLS_SCHEMA}",
         ["algo", "batch_no", "save_id"],
         totals(*CELLS),
     )
@@ -158,10 +159,13 @@ def assign_clusters(
 
 
 def _require_results_of(classifier: Classifier, results: DataFrame) -> None:
-    """A resumed test must not add one version's counts to those of another."""
-    other = results.where(F.col("save_id") != classifier.model.save_id).first()
-    if other:
+    """A resumed test must not add one model's counts to those of another."""
+    identity = classifier.identity
+    own = F.struct(*(value.alias(name) for name, value in identity.items()))
+    if other := results.where(F.struct(*identity) != own).first():
+        model = classifier.model
         raise ValueError(
-            f"The stored results are for version {other.save_id}, but the latest is "
-            f"{classifier.model.save_id}. Test it in a new folder, with a new checkpoint."
+            f"The stored results are for {other.algo} version {other.save_id} of {other.lineage}, "
+            f"but the latest is {model.save_id}, for {model.algo} of {classifier.lineage}. "
+            "Test it in a new folder, with a new checkpoint."
         )

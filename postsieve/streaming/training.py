@@ -3,8 +3,9 @@
 Micro-batches follow the files and the clock, but a model must see each second whole and in order.
 So every row is first queued under the second it belongs to. A live job learns a second once the
 feed has moved well past it, or has paused. A job that reads to the end of its source learns when
-it gets there, since any file may hold a late row. Rows that come after their second was learned
-are learned as a further batch with the same key: none is dropped and none is learned twice.
+it gets there, since any file may hold a late row; stopped before that, it fits and learns nothing.
+Rows that come after their second was learned are learned as a further batch with the same key:
+none is dropped and none is learned twice.
 """
 
 import threading
@@ -21,15 +22,17 @@ from postsieve.operators.batches import (
     MESSAGE_SCHEMA,
     VECTOR_SCHEMA,
     BatchQueue,
+    by_batch_no,
     by_envelope,
     by_second,
 )
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.features import Features, StoredVectors
-from postsieve.operators.projection import onto_principal_plane
-from postsieve.operators.tfidf import TfIdf
+from postsieve.operators.kmeans import CLUSTERS
+from postsieve.operators.linear import SHARD_ROWS
+from postsieve.operators.recipes import TF_IDF, FeatureRecipe
 from postsieve.operators.training import ClassifierLearner, ClusterLearner, Learner
-from postsieve.operators.word2vec import learn_embedding
+from postsieve.operators.word2vec import SHARD_TERMS, learn_embedding
 from postsieve.sources.feeds import Source
 from postsieve.sources.tables import labelled, sound_examples
 from postsieve.streaming.runner import StreamJob
@@ -41,12 +44,11 @@ FitFeatures = Callable[[DataFrame], Features]
 class Pace:
     """When a training job learns.
 
-    A live job waits for ``warm_up_rows`` before it fits features. It lets rows be ``lateness``
-    batch keys late, and stops waiting for them when nothing has come for ``quiet_seconds``. Any job
-    stops learning after ``max_batches``, leaving the rest to its next run.
+    A live job lets rows be ``lateness`` batch keys late, and stops waiting for them when nothing
+    has come for ``quiet_seconds``. Any job stops learning after ``max_batches``, leaving the rest
+    to its next run.
     """
 
-    warm_up_rows: int = 10_000
     lateness: int = 5
     quiet_seconds: float = 30
     max_batches: int | None = None
@@ -67,18 +69,30 @@ class _Training:
         features: Features | FitFeatures,
         pace: Pace,
     ):
-        self._source, self._model_dir, self._schema = source, model_dir, schema
+        self._source, self._model_dir = source, model_dir
         self._start, self._features, self._pace = start, features, pace
         self._allowance = pace.max_batches
         self._lock = threading.Lock()
         self._last_arrival = time.monotonic()
+        self._queue = BatchQueue(source.spark, f"{model_dir}/queue", schema)
         self._recover()
 
+    @property
+    def has_features(self) -> bool:
+        return not callable(self._features)
+
+    def freeze_features(self, messages: Callable[[], DataFrame]) -> None:
+        """Fit the features on ``messages()`` and save them, as far as that is still to be done."""
+        if not self.has_features:
+            self._features = self._features(messages())
+        if not self._folder.has_features:
+            self._folder.save_features(self._features)
+
     def receive(self, rows: DataFrame, micro_batch: int) -> None:
         """Queue a micro-batch and, in a live job, learn the batches that it has left behind."""
         with self._lock:
             self._queue.put(micro_batch, rows)
-            if self._source.live and self._is_warm():
+            if self._source.live:
                 keys = self._queue.keys
                 self._learn([key for key in keys if key < keys[-1] - self._pace.lateness])
             self._last_arrival = time.monotonic()
@@ -86,29 +100,26 @@ class _Training:
     def learn_if_quiet(self) -> None:
         """Learn the newest batches too, once the source has paused."""
         with self._lock:
-            if time.monotonic() - self._last_arrival > self._pace.quiet_seconds and self._is_warm():
+            if time.monotonic() - self._last_arrival > self._pace.quiet_seconds:
                 self._learn(self._queue.keys)
 
-    def finish(self) -> DataFrame:
-        """Learn what is still queued, and return all versions."""
+    def finish(self, has_read_all: bool) -> DataFrame:
+        """Learn what is still queued, unless a bounded job was cut short. Returns all versions."""
         with self._lock:
             if self._source.live:
                 # A stop may have cut a batch short, and only the store knows what was committed.
                 self._recover()
-            self._learn(self._queue.keys)
+            if self._source.live or has_read_all:
+                self._learn(self._queue.keys)
             return self._folder.history(self._start)
 
-    def _is_warm(self) -> bool:
-        return not callable(self._features) or self._queue.size >= self._pace.warm_up_rows
-
     def _recover(self) -> None:
         self._folder = ModelFolder(self._source.spark, self._model_dir)
         self._learner = self._folder.resume(self._start)
-        self._queue = BatchQueue(self._source.spark, f"{self._model_dir}/queue", self._schema)
         self._queue.recover(self._folder.history(self._start))
         if self._folder.has_features:
             frozen = self._folder.features()
-            if not callable(self._features) and self._features.feature_id != frozen.feature_id:
+            if self.has_features and self._features.feature_id != frozen.feature_id:
                 raise ValueError(f"{self._model_dir} is frozen on features {frozen.feature_id!r}.")
             self._features = frozen
 
@@ -116,14 +127,10 @@ class _Training:
         if self._allowance is not None:
             keys = keys[: self._allowance]
             self._allowance -= len(keys)
-        if not keys:
-            return
-        if callable(self._features):
-            self._features = self._features(self._queue.all_rows())
-        if not self._folder.has_features:
-            self._folder.save_features(self._features)
-        batches = map(self._queue.pop, keys)
-        self._learner = self._folder.train(self._learner, batches, self._features)
+        if keys:
+            self.freeze_features(self._queue.all_rows)
+            self._learner = self._folder.train(self._learner, self._queue, keys, self._features)
+            self._queue.mark_learned(keys)
 
 
 def train_on_feed(
@@ -133,21 +140,27 @@ def train_on_feed(
     learner: Learner,
     features: Features | FitFeatures,
     pace: Pace = DEFAULT_PACE,
+    bootstrap: DataFrame | None = None,
 ) -> DataFrame:
     """Train ``learner`` on a feed's labelled messages, and return all versions in ``model_dir``.
 
-    ``features`` are ready, or a function that fits them on the messages queued before the first
-    batch. Either way they are saved with the model and stay frozen, also across restarts. A second
-    without labelled messages makes no version.
+    ``features`` are ready, or a function that fits them: on all labelled mail of the ``bootstrap``
+    corpus if there is one, and else on the whole feed, which a live feed never is. Either way they
+    are saved with the model and stay frozen, also across restarts. A second without labelled
+    messages makes no version.
     """
     training = _Training(feed, model_dir, MESSAGE_SCHEMA, learner, features, pace)
+    if bootstrap is not None:
+        training.freeze_features(lambda: by_batch_no(labelled(bootstrap)))
+    if feed.live and not training.has_features:
+        raise ValueError("A live feed has no end: give it saved features or a bootstrap corpus.")
 
     def receive(messages: DataFrame, micro_batch: int) -> None:
         training.receive(by_second(labelled(messages)), micro_batch)
 
     job = StreamJob(feed, model_dir, checkpoint_dir, tick=training.learn_if_quiet)
-    job.run_on_messages(receive)
-    return training.finish().withColumn("batch_start", F.timestamp_seconds("batch"))
+    versions = training.finish(job.run_on_messages(receive))
+    return versions.withColumn("batch_start", F.timestamp_seconds("batch"))
 
 
 def train_on_vectors(
@@ -164,8 +177,8 @@ def train_on_vectors(
     def receive(rows: DataFrame, micro_batch: int) -> None:
         training.receive(by_envelope(sound_examples(rows, width)), micro_batch)
 
-    StreamJob(source, model_dir, checkpoint_dir, tick=training.learn_if_quiet).run(receive)
-    return training.finish()
+    job = StreamJob(source, model_dir, checkpoint_dir, tick=training.learn_if_quiet)
+    return training.finish(job.run(receive))
 
 
 def train_classifiers(
@@ -176,14 +189,15 @@ def train_classifiers(
     algos: Sequence[str],
     dim: int,
     stop_words: Sequence[str],
+    shard_rows: int = SHARD_ROWS,
+    shard_terms: int = SHARD_TERMS,
     pace: Pace = DEFAULT_PACE,
+    bootstrap: DataFrame | None = None,
 ) -> DataFrame:
-    """Learn word vectors of width ``dim`` from the feed, and train new classifiers on them."""
-
-    def fit(messages: DataFrame) -> Embedding:
-        return learn_embedding(messages, stop_words, dim)
-
-    return train_on_feed(feed, model_dir, checkpoint_dir, ClassifierLearner(algos), fit, pace)
+    """Learn word vectors of width ``dim``, and train new classifiers on them."""
+    learner = ClassifierLearner(algos, shard_rows=shard_rows)
+    recipe = FeatureRecipe(stop_words, dim=dim, shard_terms=shard_terms)
+    return train_on_feed(feed, model_dir, checkpoint_dir, learner, recipe, pace, bootstrap)
 
 
 def train_tfidf_classifiers(
@@ -193,14 +207,14 @@ def train_tfidf_classifiers(
     *,
     algos: Sequence[str],
     stop_words: Sequence[str],
+    shard_rows: int = SHARD_ROWS,
     pace: Pace = DEFAULT_PACE,
+    bootstrap: DataFrame | None = None,
 ) -> DataFrame:
-    """Freeze a vocabulary on the feed, and train new classifiers on unit-length TF-IDF vectors."""
-
-    def fit(messages: DataFrame) -> TfIdf:
-        return TfIdf.fit(messages, stop_words, unit_length=True)
-
-    return train_on_feed(feed, model_dir, checkpoint_dir, ClassifierLearner(algos), fit, pace)
+    """Freeze a vocabulary, and train new classifiers on unit-length TF-IDF vectors."""
+    learner = ClassifierLearner(algos, shard_rows=shard_rows)
+    recipe = FeatureRecipe(stop_words, TF_IDF)
+    return train_on_feed(feed, model_dir, checkpoint_dir, learner, recipe, pace, bootstrap)
 
 
 def train_clusters(
@@ -210,21 +224,27 @@ def train_clusters(
     *,
     dim: int,
     stop_words: Sequence[str],
+    k: int = CLUSTERS,
+    shard_terms: int = SHARD_TERMS,
     pace: Pace = DEFAULT_PACE,
+    bootstrap: DataFrame | None = None,
 ) -> DataFrame:
-    """Learn word vectors and their principal plane from the feed, and train two centres in it."""
-
-    def fit(messages: DataFrame) -> Embedding:
-        return onto_principal_plane(learn_embedding(messages, stop_words, dim), messages)
-
-    return train_on_feed(feed, model_dir, checkpoint_dir, ClusterLearner(), fit, pace)
+    """Learn word vectors and their principal plane, and train ``k`` centres in it."""
+    learner = ClusterLearner(k=k)
+    recipe = FeatureRecipe(stop_words, dim=dim, pca_k=2, shard_terms=shard_terms)
+    return train_on_feed(feed, model_dir, checkpoint_dir, learner, recipe, pace, bootstrap)
 
 
 def resume_classifier(
-    feed: Source, model_dir: str, checkpoint_dir: str, saved: Classifier, pace: Pace = DEFAULT_PACE
+    feed: Source,
+    model_dir: str,
+    checkpoint_dir: str,
+    saved: Classifier,
+    pace: Pace = DEFAULT_PACE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Carry on training a ``saved`` classifier. New versions go to ``model_dir``, not its store."""
-    learner = ClassifierLearner([saved.model])
+    learner = ClassifierLearner([saved.model], shard_rows=shard_rows)
     return train_on_feed(feed, model_dir, checkpoint_dir, learner, saved.features, pace)
 
 
@@ -238,15 +258,28 @@ def resume_clusters(
 
 
 def learn_word_vectors(
-    feed: Source, output_dir: str, checkpoint_dir: str, *, dim: int, stop_words: Sequence[str]
+    feed: Source,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    dim: int,
+    stop_words: Sequence[str],
+    shard_terms: int = SHARD_TERMS,
 ) -> Embedding:
     """Gather a feed's labelled messages and, when it ends, learn word vectors from all of them.
 
     A rerun reads only what is new, learns from old and new together, and supersedes the earlier
-    save. Other jobs load the vectors with ``ModelFolder(spark, output_dir).features()``.
+    save. Other jobs load the vectors with ``ModelFolder(spark, output_dir).features()``. A bounded
+    job that is stopped early saves nothing and raises :class:`InterruptedError`.
     """
     job = StreamJob(feed, output_dir, checkpoint_dir)
-    messages = job.append(lambda arrived: by_second(labelled(arrived)), "corpus", MESSAGE_SCHEMA)
+    corpus = job.table("corpus", MESSAGE_SCHEMA)
+
+    def gather(messages: DataFrame, micro_batch: int) -> None:
+        corpus.append(micro_batch, by_second(labelled(messages)))
+
+    if not job.run_on_messages(gather) and not feed.live:
+        raise InterruptedError("The feed was not read to its end. Run the job again to resume.")
     folder = ModelFolder(feed.spark, output_dir)
-    folder.save_features(learn_embedding(messages, stop_words, dim))
+    folder.save_features(learn_embedding(corpus.read(), stop_words, dim, shard_terms))
     return folder.features()

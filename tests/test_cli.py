@@ -60,14 +60,15 @@ def test_reuse_word_vectors_resume_and_classify(spark, on_feed, awkward_dir, tmp
 
 
 def test_train_resume_and_assign_clusters(spark, on_feed, tmp_path):
-    on_feed(f"train-clusters --dim 8 --model-dir {tmp_path}/a")
+    on_feed(f"train-clusters --dim 8 --k 3 --model-dir {tmp_path}/a")
     on_feed(f"resume-clusters --model-store {tmp_path}/a --model-dir {tmp_path}/b")
     on_feed(f"assign-clusters --model-store {tmp_path}/b --results-dir {tmp_path}/out")
     assigned = VersionedTable(spark, f"{tmp_path}/out/assignments").read().count()
-    assert ModelFolder(spark, f"{tmp_path}/b").clusterer().centres.counts.sum() == 2 * assigned
+    counts = ModelFolder(spark, f"{tmp_path}/b").clusterer().centres.counts
+    assert (len(counts), counts.sum()) == (3, 2 * assigned)
 
 
-def test_an_interrupted_live_job_learns_what_it_has_received(spark, on_feed, tmp_path):
+def test_an_interrupted_live_job_learns_what_it_received(spark, on_feed, awkward_dir, tmp_path):
     def interrupt_once_queued():
         deadline = time.monotonic() + 120
         while 0 not in VersionedTable(spark, f"{tmp_path}/queue") and time.monotonic() < deadline:
@@ -78,7 +79,8 @@ def test_an_interrupted_live_job_learns_what_it_has_received(spark, on_feed, tmp
     usual_handler = signal.getsignal(signal.SIGINT)
     threading.Thread(target=interrupt_once_queued, daemon=True).start()
     try:
-        on_feed(f"train-classifiers --live --dim 8 --model-dir {tmp_path}")
+        bootstrap = f"--bootstrap {awkward_dir}/mail.parquet"
+        on_feed(f"train-classifiers --live {bootstrap} --dim 8 --model-dir {tmp_path}")
     finally:
         signal.signal(signal.SIGINT, usual_handler)
     received = VersionedTable(spark, f"{tmp_path}/queue").read().count()
@@ -101,8 +103,20 @@ def test_classifying_a_corpus_twice_leaves_one_verdict_per_body(spark, awkward_d
 
 
 @pytest.mark.parametrize(
-    ("command", "width"), [("fit-features", 2), ("cluster-corpus", 2), ("holdout --algo svm", 8)]
+    ("command", "width"),
+    [("fit-features --pca-k 3", 3), ("cluster-corpus", 2), ("holdout --algo svm", 8)],
 )
 def test_jobs_on_a_corpus_save_their_features(spark, awkward_dir, tmp_path, command, width):
     main(f"{command} --dim 8 --corpus {awkward_dir}/mail.parquet --output-dir {tmp_path}".split())
     assert ModelFolder(spark, str(tmp_path)).features().width == width
+
+
+@pytest.mark.parametrize("kind", ["word2vec", "tfidf"])
+def test_a_classifier_is_as_wide_as_the_saved_chain(spark, on_feed, awkward_dir, tmp_path, kind):
+    chain, corpus = f"{tmp_path}/chain", f"{awkward_dir}/mail.parquet"
+    main(f"fit-features --kind {kind} --dim 8 --corpus {corpus} --output-dir {chain}".split())
+    on_feed(f"train-on-features --features-dir {chain} --shard-rows 16 --model-dir {tmp_path}/m")
+    width = ModelFolder(spark, chain).features().width
+    assert (width == 8) == (kind == "word2vec")
+    saved = VersionedTable(spark, f"{tmp_path}/m/versions").latest()
+    assert set(saved.select("dim", "shard_rows").collect()) == {(width, 16)}

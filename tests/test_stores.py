@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from postsieve.functions.metrics import totals
 from postsieve.models.catalog import Catalog
 from postsieve.models.folder import ModelFolder
-from postsieve.models.ready import Classifier, Clusterer
+from postsieve.models.ready import IDENTITY_SCHEMA, Classifier, Clusterer
 from postsieve.models.verdicts import VerdictTable
 from postsieve.operators.features import StoredVectors
 from postsieve.operators.labels import split_side
 from postsieve.plans import corpus, feeds, learning
+from postsieve.sources import versioned
 from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.versioned import VersionedTable, publish, read_published
 from postsieve.sources.workspace import materialize, shared_dir
@@ -79,13 +80,36 @@ def test_upserts_count_once_across_replays_and_restarts(spark, tmp_path, rewrite
         ]
 
 
-def test_merging_verdicts_inserts_updates_and_repeats_harmlessly(spark, tmp_path):
-    def scores(save_id: int, by_message: dict):
-        rows = [(mail_id, save_id, score) for mail_id, score in by_message.items()]
-        return spark.createDataFrame(rows, "mail_id long, save_id long, score double")
+def test_a_log_merges_its_own_older_versions_and_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_VERSIONS", 2)
+    VersionedTable(spark, str(tmp_path)).append(0, spark.range(1))
+    log = VersionedTable(spark, str(tmp_path))
+    for version in range(1, 12):
+        for _ in range(2):
+            log.append(version, spark.range(version, version + 1, numPartitions=1))
+        assert ids(VersionedTable(spark, str(tmp_path)).read()) == list(range(version + 1))
+    assert log.versions == VersionedTable(spark, str(tmp_path)).versions == [0, 8, 10, 11]
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def scores(spark, save_id: int, by_message: dict, lineage: str = "first"):
+    series = ("svm", "saved-32", lineage)
+    rows = [(mail_id, *series, save_id, score) for mail_id, score in by_message.items()]
+    return spark.createDataFrame(rows, f"mail_id long, {IDENTITY_SCHEMA}, score double")
+
 
+def test_a_retrained_model_replaces_verdicts_whatever_its_version(spark, tmp_path):
+    table = VerdictTable(spark, str(tmp_path))
+    table.merge(scores(spark, 1103, {1: -1.0, 2: -1.0}))
+    table.merge(scores(spark, 9, {1: 1.0}, lineage="retrained"))
+    verdicts = sorted(table.read().select("mail_id", "lineage", "verdict").collect())
+    assert verdicts == [(1, "retrained", "spam"), (2, "first", "ham")]
+
+
+def test_merging_verdicts_inserts_updates_and_repeats_harmlessly(spark, tmp_path):
     table = VerdictTable(spark, str(tmp_path))
-    old, new = scores(1, {1: -1.0, 2: 1.0, 3: 1.0}), scores(2, {2: 0.0, 3: 2.0, 4: 1.0})
+    old = scores(spark, 1, {1: -1.0, 2: 1.0, 3: 1.0})
+    new = scores(spark, 2, {2: 0.0, 3: 2.0, 4: 1.0})
     table.merge(old)
     assert table.changed().count() == 0
     for scored in (new, new, old):

@@ -2,6 +2,7 @@
 
 import copy
 import os
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
@@ -13,15 +14,19 @@ from pyspark.errors import StreamingQueryException
 
 from postsieve.models.catalog import Catalog
 from postsieve.models.folder import ModelFolder
+from postsieve.operators.embedding import Embedding
 from postsieve.operators.linear import ALGOS
+from postsieve.operators.lookup import TermLookup
 from postsieve.operators.tfidf import TfIdf
 from postsieve.operators.training import ClassifierLearner
 from postsieve.plans.feeds import quarantine_bad_records
 from postsieve.plans.registry import QUERIES
+from postsieve.sources import feeds, versioned
 from postsieve.sources.feeds import Source, parquet_feed, socket_feed, text_feed
 from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import MARKER, VersionedTable
 from postsieve.streaming import ingest, runner, scoring, training
+from postsieve.streaming.checkpoints import has_committed
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import line
@@ -107,6 +112,27 @@ def crash_before_committing(version_folder: str):
             yield
 
 
+@contextmanager
+def stop_during_micro_batch(spark, number: int):
+    """Call ``query.stop()`` from another thread once that micro-batch is handled."""
+    receive, stopper = training._Training.receive, threading.Thread(target=stop_all, args=[spark])
+
+    def receive_then_stop(self, rows, micro_batch):
+        receive(self, rows, micro_batch)
+        if micro_batch == number and stopper.ident is None:
+            stopper.start()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training._Training, "receive", receive_then_stop)
+        yield
+    stopper.join()
+
+
+def stop_all(spark) -> None:
+    for query in spark.streams.active:
+        query.stop()
+
+
 @contextmanager
 def training_live(job: Job, features, pace: training.Pace):
     """Train in the background until the block ends. Gives a function that waits for a version."""
@@ -123,8 +149,7 @@ def training_live(job: Job, features, pace: training.Pace):
         try:
             yield wait_for
         finally:
-            for query in job.spark.streams.active:
-                query.stop()
+            stop_all(job.spark)
     running.result()
 
 
@@ -258,15 +283,106 @@ def test_a_live_job_learns_the_seconds_that_the_feed_has_left_behind(spark, job,
     assert ModelFolder(spark, job.output).classifier("perceptron").model.rows_seen == 6
 
 
-def test_a_live_job_warms_up_and_then_learns_everything_in_a_pause(job, embedding):
+def test_a_live_job_learns_everything_in_a_pause(job, embedding):
     job.add(line(1, 0, HAM, SPAM))
-    pace = training.Pace(warm_up_rows=3, quiet_seconds=0)
-    with training_live(job, lambda messages: embedding, pace) as wait_for:
-        wait_for("queue", 0)
-        time.sleep(2)
-        job.add(line(2, 0, HAM))
+    with training_live(job, embedding, training.Pace(quiet_seconds=0)) as wait_for:
         wait_for("versions", 0)
-    assert job.table("versions").read().select("n").collect() == [(3,)]
+    assert job.table("versions").read().select("n").collect() == [(2,)]
+
+
+def test_a_live_job_never_fits_features_on_the_start_of_its_feed(job, embedding):
+    job.add(line(1, 0, HAM, SPAM))
+    with pytest.raises(ValueError, match="bootstrap corpus"):
+        job.train(lambda messages: embedding, live=True)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "restart_perceptron_stream",
+        "train_perceptron_stream",
+        "train_clusters_stream",
+        "train_tfidf_classifier_stream",
+    ],
+)
+def test_a_job_stopped_midway_resumes_like_an_unbroken_one(spark, tmp_path, monkeypatch, name):
+    whole = samples.awkward_tables()
+    data_dir = samples.write_tables(tmp_path, whole)
+    for table in ("train_lines", "feature_rows"):
+        for part in range(3):
+            file = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+            samples.write_rows(file, table, whole[table][part::3])
+    unbroken = rows_of(QUERIES[name](spark, data_dir, f"{tmp_path}/unbroken"))
+
+    monkeypatch.setattr(feeds, "BYTES_PER_CORE_AND_TRIGGER", 1)
+    with stop_during_micro_batch(spark, 0):
+        QUERIES[name](spark, data_dir, f"{tmp_path}/stopped")
+    if name != "restart_perceptron_stream":
+        assert not ModelFolder(spark, f"{tmp_path}/stopped").has_features
+    assert_same_rows(QUERIES[name](spark, data_dir, f"{tmp_path}/stopped"), unbroken)
+
+    def versions(run: str):
+        table = VersionedTable(spark, f"{tmp_path}/{run}/versions")
+        return table.read(numbered=True).drop("micro_batch", "feature_id")
+
+    assert_same_rows(versions("stopped"), versions("unbroken"))
+
+
+def test_a_stop_between_two_micro_batches_is_not_the_end(spark, job):
+    job.add(line(1, 0, HAM))
+    assert runner.StreamJob(job.feed(), *job.folders).run(lambda rows, number: None)
+    job.add(line(2, 0, HAM))
+    assert not has_committed(spark, f"{job.checkpoint}/stream", job.feed().present_files())
+
+
+def test_a_query_returns_a_second_once_even_if_it_was_learned_twice(spark, tmp_path):
+    first_lines = {"train_lines": [line(1, 0, HAM, SPAM), line(2, 4, SPAM)]}
+    data_dir = samples.write_tables(tmp_path, samples.awkward_tables() | first_lines)
+    QUERIES["resume_classifier_stream"](spark, data_dir, f"{tmp_path}/out")
+    late = tmp_path / "train_lines.parquet" / "late.parquet"
+    samples.write_rows(late, "train_lines", [line(3, 0.5, HAM)])
+    seconds = QUERIES["resume_classifier_stream"](spark, data_dir, f"{tmp_path}/out")
+    zero, four = seconds.orderBy("batch_start").collect()
+    assert zero.rows_seen == four.rows_seen + 1
+
+
+def test_texts_meet_a_large_word_table_once_and_leave_no_copy(job, embedding, monkeypatch):
+    joins, in_blocks = [], TermLookup._encode_in_blocks
+    monkeypatch.setattr(
+        TermLookup, "_encode_in_blocks", lambda *args: joins.append(1) or in_blocks(*args)
+    )
+    shared = Path(job.spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    job.add(*samples.feed(2))
+    large = Embedding(embedding.words, 32, embedding.stop_words, "large", broadcast_bytes=0)
+    assert len(job.train(large, algos=["svm"])) == 4
+    assert (len(joins), set(shared.iterdir())) == (1, before)
+
+
+def test_a_long_live_run_keeps_few_folders(job, embedding, monkeypatch):
+    monkeypatch.setattr(feeds, "BYTES_PER_CORE_AND_TRIGGER", 1)
+    monkeypatch.setattr(versioned, "MERGED_VERSIONS", 3)
+    for second in range(10):
+        job.add(line(second, second, HAM, SPAM, (None, "ham")))
+    with training_live(job, embedding, training.Pace(lateness=0)) as wait_for:
+        wait_for("rejects", 9)
+        wait_for("versions", 8)
+    assert [path.name for path in Path(job.output, "queue").iterdir()] == ["version=9"]
+    assert job.table("rejects").versions == [8, 9]
+    assert job.table("rejects").read().count() == job.table("versions").read().count() == 10
+
+
+def test_a_test_refuses_another_algorithm_and_another_training(job, embedding, tmp_path):
+    job.add(line(1, 0, HAM, SPAM))
+    job.train(embedding)
+    retrained = Job(job.spark, tmp_path / "again")
+    retrained.add(line(1, 0, SPAM))
+    retrained.train(embedding)
+    folders = (f"{tmp_path}/results", f"{tmp_path}/results-checkpoint")
+    assert scoring.evaluate_classifier(job.feed(), job.output, *folders, algo="svm").first().n == 2
+    for store, algo in ((job.output, "perceptron"), (retrained.output, "svm")):
+        with pytest.raises(ValueError, match="results are for svm version 0"):
+            scoring.evaluate_classifier(job.feed(), store, *folders, algo=algo)
 
 
 def test_a_second_checkpoint_may_not_count_the_same_feed_again(job):

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.text import terms
 from postsieve.models.folder import ModelFolder
-from postsieve.operators.batches import by_batch_no
+from postsieve.operators.batches import by_batch_no, by_second
 from postsieve.operators.embedding import Embedding
-from postsieve.operators.word2vec import learn_embedding
+from postsieve.operators.word2vec import SHARD_TERMS, WordVectorTrainer, learn_embedding
 from postsieve.plans.common import labelled_records
 from postsieve.plans.terms_sql import TERM_COUNTS_BY_CLASS
 from postsieve.plans.vectors import train_word_vectors
 from postsieve.sources import tables
+from postsieve.sources.workspace import cached
 from tests import plain
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -49,6 +50,19 @@ def test_every_term_seen_five_times_gets_a_vector(spark, data_dir):
 
 
 def test_words_lie_next_to_words_of_their_own_class(learned, large_dir):
+    assert learned.shard_terms == SHARD_TERMS
+    assert share_next_to_own_class(learned, large_dir) >= 0.9
+
+
+@pytest.mark.parametrize(("shard_terms", "shards"), [(10**9, [1]), (10_000, range(32, 200))])
+def test_that_holds_in_one_shard_and_in_many(spark, large_dir, shard_terms, shards):
+    with cached(by_second(labelled_records(spark, large_dir, "train_lines"))) as messages:
+        trainer = WordVectorTrainer(messages, tables.stop_words(spark, large_dir), shard_terms)
+        assert trainer.shards in shards
+        assert share_next_to_own_class(trainer.fit(32), large_dir) >= 0.9
+
+
+def share_next_to_own_class(learned: Embedding, large_dir: str) -> float:
     overall, in_spam = term_counts(large_dir)
     share = {term: in_spam[term] / n for term, n in overall.items() if n >= 50}
     leaning = [
@@ -58,7 +72,7 @@ def test_words_lie_next_to_words_of_their_own_class(learned, large_dir):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = (vectors @ vectors.T - 3 * np.eye(len(vectors))).argmax(axis=1)
     is_spam = np.array([share[row["word"]] > 0.5 for row in leaning])
-    assert np.mean(is_spam[nearest] == is_spam) >= 0.9
+    return np.mean(is_spam[nearest] == is_spam)
 
 
 def test_vectors_separate_the_classes_as_well_as_those_of_mllib(spark, learned, large_dir):
