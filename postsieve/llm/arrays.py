@@ -1,4 +1,4 @@
-"""Texts and lists as flat arrays with *bounds*: item ``i`` is ``bounds[i]:bounds[i + 1]``."""
+"""Arrow texts as flat bytes and words, with the *bounds* of :mod:`postsieve.functions.ragged`."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from postsieve.functions.ragged import bounds_of, run_bounds
+
 # Working on a text takes some tens of times its size, so tasks take this much text at a time.
 CHUNK_BYTES = 2 * 2**20
 
@@ -26,31 +28,6 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """The bounds of items with these ``lengths``."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def owners_of(bounds: np.ndarray) -> np.ndarray:
-    """For each value, the number of the item it belongs to."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ``range(start, start + length)`` end to end."""
-    bounds = bounds_of(lengths)
-    numbers = np.repeat(starts - bounds[:-1], lengths)
-    numbers += np.arange(bounds[-1])
-    return numbers
-
-
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal ``values``."""
-    is_bound = np.ones(len(values) + 1, bool)
-    is_bound[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(is_bound)
-
-
 def split_words(
     data: np.ndarray, bounds: np.ndarray, classes: np.ndarray
 ) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -18,14 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.arrow import list_bounds
-from postsieve.llm.arrays import (
-    CHUNK_BYTES,
-    chunk_slices,
-    owners_of,
-    ranges,
-    split_words,
-    text_bytes,
-)
+from postsieve.functions.ragged import owners_of, ranges
+from postsieve.llm.arrays import CHUNK_BYTES, chunk_slices, split_words, text_bytes
 from postsieve.llm.expressions import let
 from postsieve.llm.rows import boxed, unboxed
 from postsieve.llm.suffix_array import SuffixArray

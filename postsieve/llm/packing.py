@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import bounds_of, owners_of, text_chunks, to_binary
+from postsieve.functions.ragged import bounds_of, owners_of
+from postsieve.llm.arrays import text_chunks, to_binary
 from postsieve.llm.positions import expand_runs, with_position
 from postsieve.llm.rows import boxed, row_number, unboxed
 from postsieve.llm.tokens import share_encoder, tokenizable

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.arrow import list_bounds, to_lists
-from postsieve.llm.arrays import chunk_slices, owners_of, split_words, text_bytes, text_chunks
+from postsieve.functions.ragged import owners_of
+from postsieve.llm.arrays import chunk_slices, split_words, text_bytes, text_chunks
 from postsieve.llm.logistic import sigmoid
 from postsieve.llm.sampling import bounded_sample
 from postsieve.sources.workspace import cached

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from postsieve.llm.arrays import bounds_of, ranges
+from postsieve.functions.ragged import bounds_of, ranges
 from postsieve.llm.tokens import ID_TYPE
 
 # A block starts with: a mark, its number of ids, their CRC-32, and the bytes of its alphabet. Then

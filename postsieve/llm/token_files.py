@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.arrays import bounds_of, text_chunks, to_binary
+from postsieve.functions.ragged import bounds_of
+from postsieve.llm.arrays import text_chunks, to_binary
 from postsieve.llm.range_coder import DamagedBlock, decode, encode
 from postsieve.llm.tokens import share_encoder, tokenizable
 

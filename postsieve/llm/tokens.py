@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from postsieve.llm.arrays import bounds_of, ranges, text_bytes, to_binary
+from postsieve.functions.ragged import bounds_of, ranges
+from postsieve.llm.arrays import text_bytes, to_binary
 from postsieve.llm.rows import doc_id
 
 ID_TYPE = np.dtype("<u4")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.arrow import list_bounds, to_lists
-from postsieve.llm.arrays import bounds_of, run_bounds
+from postsieve.functions.ragged import bounds_of, run_bounds
 from postsieve.llm.sampling import bounded_sample
 from postsieve.sources.workspace import Scratch
 
