@@ -53,11 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     It stays until the enclosing :func:`temporary_tables` block ends, or else the application.
     """
-    if owner := _OWNER.get():
-        return owner.store(rows)
-    folder = scratch_folder(rows.sparkSession, "table")
-    folder.remove_at_exit()
-    return _written(rows, folder)
+    scratch = Scratch()
+    stored = scratch.store(rows)
+    scratch.keep(stored)
+    return stored
 
 
 class Scratch:
@@ -79,6 +78,15 @@ class Scratch:
         self._folders[stored] = folder
         return stored
 
+    def keep(self, *tables: DataFrame) -> None:
+        """Let stored tables outlive the block, as long as those of :func:`materialize` do."""
+        for table in tables:
+            folder = self._folders.pop(table)
+            if owner := _OWNER.get():
+                owner._folders[table] = folder
+            else:
+                folder.remove_at_exit()
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that :meth:`store` returned and that nothing will read again."""
         for table in tables:
