@@ -23,7 +23,7 @@ from postsieve.llm.arrays import CHUNK_BYTES, chunk_slices, split_words, text_by
 from postsieve.llm.expressions import let
 from postsieve.llm.rows import boxed, unboxed
 from postsieve.llm.suffix_array import SuffixArray
-from postsieve.sources.workspace import materialize
+from postsieve.sources.workspace import Scratch
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = Fraction(1, 20)
@@ -61,19 +61,7 @@ def find_contamination(
     The benchmark is broadcast in blocks of ``block_bytes``. Each block after the first costs one
     more pass, through a copy of the documents in the shared folder.
     """
-    no_findings = [
-        F.array().cast(SPANS_TYPE).alias("spans"),
-        F.array().cast(MATCHES_TYPE).alias("matches"),
-    ]
-    rows = boxed(docs, *no_findings)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            rows = materialize(rows)
-        items = docs.sparkSession.sparkContext.broadcast(block)
-        searched = rows.withColumn("found", _search(items, window, shard_bytes))
-        matches = F.concat("matches", "found.matches").alias("matches")
-        rows = searched.select("row", "found.n_words", "found.spans", matches)
-
+    rows = _searched(docs, _blocks(benchmark, block_bytes), window, shard_bytes)
     zero = F.lit(0).cast("bigint")
     n_hit = F.aggregate("spans", zero, lambda total, span: total + span.end - span.start)
     is_enough = n_hit * share.denominator >= F.col("n_words") * share.numerator
@@ -121,6 +109,26 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(block, schema)
 
 
+def _searched(
+    docs: DataFrame, blocks: Iterator[pa.RecordBatch], window: int, shard_bytes: int
+) -> DataFrame:
+    """The boxed documents with ``n_words``, and the ``spans`` and ``matches`` of all blocks."""
+    no_spans, no_matches = F.array().cast(SPANS_TYPE), F.array().cast(MATCHES_TYPE)
+    rows, last_copy = boxed(docs, no_spans.alias("spans"), no_matches.alias("matches")), []
+    with Scratch() as scratch:
+        for number, block in enumerate(blocks):
+            if number:
+                rows = scratch.store(rows)
+                scratch.release(*last_copy)
+                last_copy = [rows]
+            items = docs.sparkSession.sparkContext.broadcast(block)
+            searched = rows.withColumn("found", _search(items, window, shard_bytes))
+            matches = F.concat("matches", "found.matches").alias("matches")
+            rows = searched.select("row", "found.n_words", "found.spans", matches)
+        scratch.keep(*last_copy)
+    return rows
+
+
 def _search(items: Broadcast, window: int, shard_bytes: int) -> Column:
     """The ``n_words``, the ``spans`` including those found earlier, and the new ``matches``."""
 
