@@ -43,7 +43,8 @@ def trim_documents(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 def _shortened(docs: DataFrame, window: int) -> DataFrame:
     with Scratch() as scratch:
         cuts = materialize(_later_occurrences(scratch.store(_windows(docs, window)), scratch))
-    marked = boxed(docs, document_key()).join(cuts, "document", "left")
+    # The cuts grow with the corpus and look small only on disk, so they are never broadcast.
+    marked = boxed(docs, document_key()).join(cuts.hint("merge"), "document", "left")
     measured = marked.select(
         "row",
         F.split("row.text", "\n").alias("lines"),
