@@ -69,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     with Scratch() as scratch:
         ranked = _ranked_within_length(stored.drop("row"), histogram, scratch)
         places = materialize(ranked.join(slots, ["length", "rank"]).drop("length", "rank"))
-    placed = stored.join(places, "row_no")
+    placed = stored.join(places.hint("merge"), "row_no")
     return unboxed(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

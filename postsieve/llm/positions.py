@@ -32,11 +32,14 @@ def with_position(stored: DataFrame, order: Sequence[Column | str], scratch: Scr
 
 
 def expand_runs(runs: DataFrame) -> DataFrame:
-    """Each row ``count`` times, numbered from 0 in ``nth``. Long runs are shared between tasks."""
+    """Each row ``count`` times, numbered from 0 in ``nth``. Long runs are shared between tasks.
+
+    Spark takes the result for as small as the runs, so it is marked never to be broadcast.
+    """
     last = F.col("count").cast("bigint") - 1
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_STRETCH)))
     stretch = F.explode(F.sequence("nth", F.least(F.col("nth") + ROWS_PER_STRETCH - 1, last)))
-    return fanned_out(runs.withColumn("nth", starts)).withColumn("nth", stretch)
+    return fanned_out(runs.withColumn("nth", starts)).withColumn("nth", stretch).hint("merge")
 
 
 def fanned_out(seeds: DataFrame) -> DataFrame:
