@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postsieve.functions.arrow import list_bounds, to_lists
@@ -21,6 +21,7 @@ from postsieve.llm.sampling import bounded_sample
 from postsieve.sources.workspace import Scratch
 
 MAX_PIVOTS = 2_048
+CLASSES_PER_ANSWER = 8
 ROWS_AT_A_TIME = 1_024
 # Distances on the unit sphere are off by far less than this, so no bound can cut off an answer.
 SLACK = 1e-5
@@ -153,10 +154,15 @@ def _extents(placed: DataFrame) -> DataFrame:
 
 
 def _cores(placed: DataFrame, size: int) -> DataFrame:
-    """Per cell that has so many, the distance from its pivot within which ``size`` ids lie."""
-    per_id = placed.groupBy("cell", "vec_id").agg(F.min("distance").alias("distance"))
-    nth = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    return per_id.withColumn("nth", nth).where(F.col("nth") == size).select("cell", "distance")
+    """Per cell that has enough, a distance from its pivot within which ``size`` ids lie.
+
+    Ids are hashed into classes, and the nearest of different classes are surely different ids. That
+    is nearly as tight as ranking a cell's rows, and is aggregated where they lie.
+    """
+    id_class = F.pmod(F.xxhash64("vec_id"), F.lit(CLASSES_PER_ANSWER * size))
+    nearest = placed.groupBy("cell", id_class).agg(F.min("distance").alias("distance"))
+    core = F.get(F.sort_array(F.collect_list("distance")), size - 1)
+    return nearest.groupBy("cell").agg(core).dropna()
 
 
 def _by_cell(summary: DataFrame, count: int, defaults: list[float]) -> np.ndarray:
