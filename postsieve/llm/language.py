@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 MAX_LANGUAGES = 1_000
 SAMPLE_TEXTS = 1_000
-DICTIONARY_BYTES = 64 * 2**10
+DICTIONARY_BYTES, STRIPE_BYTES = 64 * 2**10, 2**10
 LETTER = r"\p{L}"
 # Longer runs of letters are no words, or come from a script without spaces, and are cut up.
 DICTIONARY_WORD = r"[\p{L}\p{M}]{1,24}"
@@ -54,8 +54,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of at most ``sample_texts`` documents per language.
 
-        They are the distinct texts with the smallest hashes, so repeats and row order do not
-        matter. Rows without a language or without a letter teach nothing.
+        Texts are hashed into that many classes, and the smallest hash of each is drawn, so repeats
+        and row order do not matter. Rows without a language or without a letter teach nothing.
         """
         collect_at_most(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
@@ -103,20 +103,23 @@ class LanguageModel:
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
     hashed = docs.withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn("place", place)
-    chosen = F.broadcast(ranked.where(F.col("place") <= size))
+    draws = hashed.groupBy("lang", F.pmod("hash", F.lit(size))).agg(F.min("hash").alias("hash"))
+    chosen = F.broadcast(draws.select("lang", "hash"))
     return hashed.join(chosen, ["lang", "hash"], "left_semi").select("lang", "text").distinct()
 
 
 def _commonest_words(docs: DataFrame, size: int) -> DataFrame:
-    """Per language, the words in the most texts, ``n``, as far as they fit ``size`` bytes."""
+    """Per language, the words in the most texts, ``n``, as far as they fit ``size`` bytes.
+
+    Words are hashed into stripes that each fill an equal share, so no task ranks a whole language.
+    """
     distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(DICTIONARY_WORD), 0))
     words = docs.select("lang", F.explode(distinct).alias("word"))
     counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("n"), F.xxhash64("word"))
-    filled = F.sum(F.octet_length("word") + 1).over(commonest_first)
-    return counted.withColumn("filled", filled).where(F.col("filled") <= size)
+    stripes, word_hash = max(size // STRIPE_BYTES, 1), F.xxhash64("word")
+    stripe = Window.partitionBy("lang", F.pmod(word_hash, F.lit(stripes)))
+    filled = F.sum(F.octet_length("word") + 1).over(stripe.orderBy(F.desc("n"), word_hash))
+    return counted.withColumn("filled", filled).where(F.col("filled") <= size // stripes)
 
 
 class _Compressors:
