@@ -29,5 +29,9 @@ def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` and the ``results``, which replace columns of the same name."""
-    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names} | results
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    # Spark does not tell names apart by their case, and the names of results are in lower case.
+    carried = {
+        name.lower() if name.lower() in results else name: F.col("row")[name]
+        for name in rows.schema["row"].dataType.names
+    }
+    return rows.select(*(column.alias(name) for name, column in (carried | results).items()))

@@ -6,8 +6,9 @@ and never sees a single group. Sizes that sum to ``N`` take fewer than ``sqrt(2
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from postsieve.sources.workspace import Scratch, materialize
 
 ROW_OVERHEAD_BYTES = 16
 RUN_FIELDS = ["first_position", "count", "shard", "first_slot"]
+RUNS_AT_A_TIME = 10_000
 
 
 def document_size() -> Column:
@@ -94,25 +96,29 @@ def _heaviest_first() -> list[Column]:
     return [F.desc("weight"), F.asc("n")]
 
 
+def _schedule(histogram: Iterable[dict], shards: int) -> Iterator[tuple[int, int, int, int]]:
+    """The ``RUN_FIELDS`` of consecutive rows that go to consecutive slots of one shard."""
+    heap, slots, position = [(0, shard) for shard in range(shards)], Counter(), 0
+    for alike in histogram:
+        taken = place_groups(heap, alike["weight"], alike["count"])
+        for shard in sorted(taken):
+            rows = taken[shard] * alike["n"]
+            yield position, rows, shard, slots[shard]
+            position += rows
+            slots[shard] += rows
+
+
 def _planned_slots(groups: DataFrame, shards: int) -> DataFrame:
     """The shard and slot of the row at each ``position`` when the heaviest groups come first."""
 
-    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heap, slots, position = [(0, shard) for shard in range(shards)], Counter(), 0
-        for batch in batches:
-            runs = []
-            for alike in batch.to_pylist():
-                taken = place_groups(heap, alike["weight"], alike["count"])
-                for shard in sorted(taken):
-                    rows = taken[shard] * alike["n"]
-                    runs.append((position, rows, shard, slots[shard]))
-                    position += rows
-                    slots[shard] += rows
-            yield pa.record_batch([list(column) for column in zip(*runs, strict=True)], RUN_FIELDS)
+    def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for batch in batches for entry in batch.to_pylist())
+        for runs in batched(_schedule(entries, shards), RUNS_AT_A_TIME):
+            yield pa.record_batch(list(map(list, zip(*runs, strict=True))), RUN_FIELDS)
 
     histogram = groups.groupBy("weight", "n").count()
     in_order = histogram.repartition(1).sortWithinPartitions(*_heaviest_first())
-    runs = in_order.mapInArrow(schedule, ", ".join(f"{name} bigint" for name in RUN_FIELDS))
+    runs = in_order.mapInArrow(to_runs, ", ".join(f"{name} bigint" for name in RUN_FIELDS))
     return expand_runs(runs).selectExpr(
         "first_position + nth AS position", "int(shard) AS shard", "first_slot + nth AS slot"
     )
