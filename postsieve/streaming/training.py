@@ -8,6 +8,7 @@ Rows that come after their second was learned are learned as a further batch wit
 none is dropped and none is learned twice.
 """
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Sequence
@@ -38,6 +39,7 @@ from postsieve.sources.tables import labelled, sound_examples
 from postsieve.streaming.runner import StreamJob
 
 FitFeatures = Callable[[DataFrame], Features]
+LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -111,6 +113,8 @@ class _Training:
                 self._recover()
             if self._source.live or has_read_all:
                 self._learn(self._queue.keys)
+            else:
+                LOG.warning("Stopped before the end of the source. Run the job again to learn it.")
             return self._folder.history(self._start)
 
     def _recover(self) -> None:

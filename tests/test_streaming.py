@@ -113,17 +113,21 @@ def crash_before_committing(version_folder: str):
 
 
 @contextmanager
-def stop_during_micro_batch(spark, number: int):
-    """Call ``query.stop()`` from another thread once that micro-batch is handled."""
-    receive, stopper = training._Training.receive, threading.Thread(target=stop_all, args=[spark])
+def stop_after_one_micro_batch(spark):
+    """Call ``query.stop()`` from another thread as soon as one micro-batch has been handled."""
+    stopper = threading.Thread(target=stop_all, args=[spark])
 
-    def receive_then_stop(self, rows, micro_batch):
-        receive(self, rows, micro_batch)
-        if micro_batch == number and stopper.ident is None:
+    @contextmanager
+    def handle_then_stop():
+        yield
+        if stopper.ident is None:
+            [query] = spark.streams.active
             stopper.start()
+            while query.isActive:
+                time.sleep(0.01)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training._Training, "receive", receive_then_stop)
+        patch.setattr(runner, "temporary_tables", handle_then_stop)
         yield
     stopper.join()
 
@@ -315,7 +319,7 @@ def test_a_job_stopped_midway_resumes_like_an_unbroken_one(spark, tmp_path, monk
     unbroken = rows_of(QUERIES[name](spark, data_dir, f"{tmp_path}/unbroken"))
 
     monkeypatch.setattr(feeds, "BYTES_PER_CORE_AND_TRIGGER", 1)
-    with stop_during_micro_batch(spark, 0):
+    with stop_after_one_micro_batch(spark):
         QUERIES[name](spark, data_dir, f"{tmp_path}/stopped")
     if name != "restart_perceptron_stream":
         assert not ModelFolder(spark, f"{tmp_path}/stopped").has_features
@@ -328,11 +332,14 @@ def test_a_job_stopped_midway_resumes_like_an_unbroken_one(spark, tmp_path, monk
     assert_same_rows(versions("stopped"), versions("unbroken"))
 
 
-def test_a_stop_between_two_micro_batches_is_not_the_end(spark, job):
-    job.add(line(1, 0, HAM))
-    assert runner.StreamJob(job.feed(), *job.folders).run(lambda rows, number: None)
-    job.add(line(2, 0, HAM))
-    assert not has_committed(spark, f"{job.checkpoint}/stream", job.feed().present_files())
+def test_the_end_is_reached_when_every_file_is_committed_whatever_its_name(spark, tmp_path):
+    job = Job(spark, tmp_path / "with space é")
+    for number in range(12):
+        (job.source / f"100% of {number}.txt").write_text("[]" * (number % 2))
+    feed = text_feed(spark, str(job.source), files_per_trigger=1)
+    assert runner.StreamJob(feed, *job.folders).run(lambda rows, number: None)
+    (job.source / "unread.txt").write_text("[]")
+    assert not has_committed(spark, f"{job.checkpoint}/stream", feed.present_files())
 
 
 def test_a_query_returns_a_second_once_even_if_it_was_learned_twice(spark, tmp_path):
