@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the one before kept, and the folder of tables.
 All but the last return the columns they were given, and no documents give no rows.
+
+As a script, it takes the folder of tables and a new folder for the packed pieces.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from postsieve.llm.line_dedup import trim_documents
 from postsieve.llm.packing import cut_pieces, pack_pieces
 from postsieve.llm.queries import PACKING_END_ID, is_held_out, read_table
 from postsieve.llm.simhash import drop_near_duplicates
+from postsieve.session import build_session
 from postsieve.sources.workspace import Scratch
 
 
@@ -63,3 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             written = [docs]
         # Packing stores its pieces at once, so its result outlives the last of the documents.
         return pack(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
