@@ -13,8 +13,9 @@ def document_key() -> Column:
 
     Rows that share an id are told apart by a hash of their text. Only repeated rows share a key.
     """
-    fields = [F.isnull("doc_id").alias("no_id"), doc_id(), F.xxhash64("text").alias("text_hash")]
-    return F.struct(*fields).alias("document")
+    # With the very type that a stored key has, a join needs no cast and can reuse a partitioning.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>").alias("document")
 
 
 def row_number() -> Column:
