@@ -1,9 +1,13 @@
 """Work on whole Arrow arrays inside tasks, without a Python object per row."""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from postsieve.functions.ragged import run_bounds
 from postsieve.functions.text import WHITE_SPACE
 
 # Capital dotted I and capital sigma: the only letters that Unicode does not lower-case one to one.
@@ -33,6 +37,16 @@ def list_bounds(lists: pa.Array) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each run of equal numbers in ``column``, its rows, as slices of the ``batches``."""
+    slices = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise(run_bounds(batch[column].to_numpy()).tolist())
+    )
+    return (run for _, run in groupby(slices, key=lambda rows: rows[column][0].as_py()))
+
+
 def tokenize(texts: pa.Array) -> pa.Array:
     """The same lists as :func:`postsieve.functions.text.tokens`, for texts already in Arrow.
 

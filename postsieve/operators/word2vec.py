@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.arrow import from_matrix, list_bounds, to_lists
+from postsieve.functions.arrow import from_matrix, list_bounds, runs_of, to_lists
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.lookup import TermLookup
 from postsieve.operators.terms import term_totals
@@ -34,6 +34,8 @@ LEARNING_RATE = 0.5
 # Negative samples are drawn by this power of their frequency.
 NOISE_POWER = 0.75
 SHARD_TERMS = 200_000
+# A task learns shards of about this many terms in all, and sums their vectors before the shuffle.
+TASK_TERMS = 32_000_000
 # A tile of consecutive terms shares its negative samples, which turns the updates into small matrix
 # products (Ji et al., 2016). The vectors move once per step.
 TILE_TERMS, TILE_NEGATIVES, STEP_TERMS = 32, 8, 2_048
@@ -44,7 +46,7 @@ class WordVectorTrainer:
 
     ``messages`` is read several times and should be a stored table. Its ``place`` column, a hash of
     each message's key, deals it into shards of about ``shard_terms`` terms and orders them. Larger
-    shards shuffle fewer vectors, and smaller ones keep more cores busy on a small corpus.
+    shards get further in their pass, and smaller ones keep more cores busy on a small corpus.
     """
 
     def __init__(
@@ -61,7 +63,10 @@ class WordVectorTrainer:
         ids = self._vocabulary.select("term", F.array("word_id").alias("numbers"))
         self._lookup = TermLookup(ids, 1, stop_words)
         self._shard_terms = shard_terms
-        self.shards = math.ceil((counts.agg(F.sum("n")).first()[0] or 1) / shard_terms)
+        n_terms = counts.agg(F.sum("n")).first()[0] or 1
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        self.shards = math.ceil(n_terms / shard_terms)
+        self._tasks = min(self.shards, max(cores, n_terms // TASK_TERMS))
 
     def fit(self, dim: int, seed: int = SEED) -> Embedding:
         """Word vectors from one pass over all terms, in a table with each word's count ``n``."""
@@ -71,13 +76,16 @@ class WordVectorTrainer:
 
         sentences = self._lookup.encode(self._messages, as_word_ids, "word_ids array<bigint>")
         shards = self.shards
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in runs_of(batches, "shard"):
+                yield from _train_shard(shard, dim, seed, shards)
+
         trained = (
-            sentences.repartition(shards, "place")
-            .sortWithinPartitions("place")
-            .mapInArrow(
-                lambda batches: _train_shard(batches, dim, seed, shards),
-                "word_id bigint, weighted array<float>",
-            )
+            sentences.withColumn("shard", F.pmod(F.hash("place"), F.lit(shards)))
+            .repartitionById(self._tasks, F.col("shard") % self._tasks)
+            .sortWithinPartitions("shard", "place")
+            .mapInArrow(train, "word_id bigint, weighted array<float>")
         )
         sums = ", ".join(f"sum(get(weighted, {i}))" for i in range(dim))
         summed = trained.groupBy("word_id").agg(F.expr(f"array({sums})").alias("total"))
@@ -101,8 +109,7 @@ def _train_shard(
     batches: Iterator[pa.RecordBatch], dim: int, seed: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """The vector of each word in one shard's sentences, times its occurrences there."""
-    parts = [batch["word_ids"] for batch in batches]
-    sentences = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+    sentences = pa.concat_arrays([batch["word_ids"] for batch in batches])
     encoded = sentences.flatten().dictionary_encode()
     if len(encoded):
         words, lengths = encoded.indices.to_numpy(), np.diff(list_bounds(sentences))
