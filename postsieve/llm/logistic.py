@@ -1,7 +1,9 @@
-"""Between probabilities and log-odds."""
+"""Probabilities, log-odds, and logistic regression on a small table of counted examples."""
 
 import numpy as np
 
+NEWTON_STEPS, HALVINGS = 50, 40
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability, in a form that cannot overflow."""
@@ -10,3 +12,28 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def logit(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability) - np.log1p(-probability)
+
+
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float
+) -> np.ndarray:
+    """The weights with the least penalized cross-entropy to soft labels, by Newton's method.
+
+    A full step can overshoot when the ``counts`` differ widely, so it is halved until it gains.
+    """
+
+    def loss(weights: np.ndarray) -> float:
+        odds = features @ weights
+        return counts @ (np.logaddexp(0, odds) - labels * odds) + ridge / 2 * weights @ weights
+
+    weights, penalty = np.zeros(features.shape[1]), ridge * np.eye(features.shape[1])
+    for _ in range(NEWTON_STEPS):
+        predicted, before = sigmoid(features @ weights), loss(weights)
+        gradient = (counts * (predicted - labels)) @ features + ridge * weights
+        curvature = (counts * predicted * (1 - predicted) * features.T) @ features + penalty
+        tries = weights - np.outer(0.5 ** np.arange(HALVINGS), np.linalg.solve(curvature, gradient))
+        better = next((tried for tried in tries if loss(tried) < before), None)
+        if better is None:
+            break
+        weights = better
+    return weights

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postsieve.llm.expressions import let
-from postsieve.llm.logistic import logit, sigmoid
+from postsieve.llm.logistic import fit_logistic, logit, sigmoid
 from postsieve.llm.pii.labelers import KINDS, LABELERS, candidates, votes
 from postsieve.llm.pii.rules import RULES, digits_of, rule_spans
 from postsieve.llm.pii.spans import redact, spans_where
@@ -31,7 +31,7 @@ FORM_FEATURES = MAX_DIGITS + 1 + 2 ** len(MARKS)
 
 # The believed accuracies weigh as much as this many votes. No labeler is useless or infallible.
 BELIEF_VOTES, ACCURACY_RANGE, EM_STEPS = 20, (0.55, 0.98), 200
-RIDGE, NEWTON_STEPS = 0.05, 25
+RIDGE = 0.05
 
 
 class SpanClassifier(NamedTuple):
@@ -140,20 +140,10 @@ def _classifier_for(rows: list[Row]) -> SpanClassifier:
     # Each candidate is also shown with each labeler silenced, so that the form learns to stand in.
     heard = np.vstack([np.ones(len(LABELERS)), 1 - np.eye(len(LABELERS))])
     shares = np.array([len(LABELERS)] + [1] * len(LABELERS)) / (2 * len(LABELERS))
-    weights = _fit_logistic(
+    weights = fit_logistic(
         np.vstack([np.hstack([cast * mask, forms]) for mask in heard]),
         np.tile(probable_labels(cast, accuracies), len(heard)),
         np.outer(shares, counts).ravel(),
+        RIDGE,
     )
     return SpanClassifier(accuracies, weights[: len(LABELERS)], weights[len(LABELERS) :])
-
-
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The weights with the least penalized cross-entropy to soft labels, by Newton's method."""
-    weights, ridge = np.zeros(features.shape[1]), RIDGE * np.eye(features.shape[1])
-    for _ in range(NEWTON_STEPS):
-        predicted = sigmoid(features @ weights)
-        gradient = (counts * (predicted - labels)) @ features + RIDGE * weights
-        curvature = (counts * predicted * (1 - predicted) * features.T) @ features + ridge
-        weights -= np.linalg.solve(curvature, gradient)
-    return weights

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from postsieve.llm.logistic import fit_logistic, sigmoid
 from postsieve.llm.pii.model import PiiModel, estimate_accuracies
 from tests.llm.corpus import ODD_DOCUMENTS, assert_columns_untouched, documents
 
@@ -96,6 +97,16 @@ def test_reliabilities_are_recovered_from_votes_alone():
     assert estimate_accuracies(distinct, counts, np.full(4, 0.75)) == pytest.approx(true, abs=0.02)
 
 
+def test_the_classifier_fit_converges_when_counts_differ_by_billions():
+    chance = np.random.default_rng(0)
+    for _ in range(100):
+        features, counts = chance.integers(-1, 2, (30, 20)), 10 ** chance.uniform(0, 11, 30)
+        labels = sigmoid(chance.normal(0, 6, 30))
+        weights = fit_logistic(features, labels, counts, ridge=0.05)
+        gradient = (counts * (sigmoid(features @ weights) - labels)) @ features + 0.05 * weights
+        assert np.abs(gradient).max() < 1e-6 * counts.max()
+
+
 def test_finding_needs_neither_python_workers_nor_a_shuffle(spark, small_dir, model, capsys):
     model.find(spark.read.parquet(f"{small_dir}/documents.parquet")).explain()
     assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)
