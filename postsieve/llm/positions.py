@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from postsieve.sources.workspace import Scratch
 
-ROWS_PER_STRETCH = 256
+MAX_TASKS = 100_000
+# A run is cut into long stretches and those into short ones, so that no array of numbers is large.
+LONG_STRETCH, SHORT_STRETCH = 2**22, 256
 
 
 def with_position(stored: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
@@ -36,10 +38,15 @@ def expand_runs(runs: DataFrame) -> DataFrame:
 
     Spark takes the result for as small as the runs, so it is marked never to be broadcast.
     """
-    last = F.col("count").cast("bigint") - 1
-    starts = F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_STRETCH)))
-    stretch = F.explode(F.sequence("nth", F.least(F.col("nth") + ROWS_PER_STRETCH - 1, last)))
-    return fanned_out(runs.withColumn("nth", starts)).withColumn("nth", stretch).hint("merge")
+    count, nth = F.col("count").cast("bigint"), F.col("nth")
+
+    def cut(stretches: DataFrame, length: Column | int, step: int) -> DataFrame:
+        starts = F.sequence(nth, F.least(nth + length, count) - 1, F.lit(step))
+        return stretches.withColumn("nth", F.explode(starts))
+
+    whole = runs.withColumn("nth", F.lit(0).cast("bigint"))
+    short = cut(cut(whole, count, LONG_STRETCH), LONG_STRETCH, SHORT_STRETCH)
+    return cut(fanned_out(short), SHORT_STRETCH, 1).hint("merge")
 
 
 def fanned_out(seeds: DataFrame) -> DataFrame:

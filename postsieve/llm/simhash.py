@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.components import connected_components
-from postsieve.llm.positions import fanned_out
+from postsieve.llm.positions import MAX_TASKS, fanned_out
 from postsieve.llm.rows import boxed, document_key, row_number, unboxed
 from postsieve.operators.joins import join_salted
 from postsieve.sources.workspace import Scratch, materialize
@@ -82,7 +82,7 @@ def link_fingerprints(stored: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     variant = F.col("fingerprint").bitwiseXOR(F.col("flips"))
     variants = _variants(stored.select("fingerprint"), radius)
-    tasks = 1 + variants.count() // VARIANTS_PER_TASK
+    tasks = min(1 + variants.count() // VARIANTS_PER_TASK, MAX_TASKS)
     nearest_first = Window.partitionBy(variant).orderBy(F.bit_count("flips"), "fingerprint")
     hub = F.first("fingerprint").over(nearest_first.rowsBetween(Window.unboundedPreceding, 0))
     collided = variants.repartition(tasks, variant).select("fingerprint", hub.alias("hub"))

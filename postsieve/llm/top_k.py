@@ -7,21 +7,21 @@ reach it. Each group is solved in *tiles* of bounded size, so a crowded cell is
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.functions.ragged import run_bounds
+from postsieve.functions.arrow import runs_of
+from postsieve.llm.positions import MAX_TASKS
 from postsieve.llm.voronoi import Cells, Group, in_parts, padded_matrix, plan_groups, replicate
 from postsieve.sources.local import local_table
 from postsieve.sources.workspace import Scratch, materialize
 
 TILE_QUERIES, TILE_ROWS = 1_024, 8_192
-MAX_TASKS = 100_000
+QUERY_SIDE, DATA_SIDE = 0, 1
 LAYOUT_SCHEMA = "group bigint, cells array<bigint>, first bigint, blocks bigint, slices bigint"
 NO_SCORE = np.iinfo(np.int64).min
 
@@ -58,7 +58,7 @@ def top_k_inner_products(
     groups = plan_groups(cells, asking, data, k, tile_queries)
     layout = list(_lay_out(groups, tile_queries, tile_rows))
     dealt = _dealt_to_tiles(asking, replicate(cells, groups, data), layout)
-    found = dealt.sortWithinPartitions("tile", F.desc("is_query"), "vec_id").mapInArrow(
+    found = dealt.sortWithinPartitions("tile", "side", "vec_id").mapInArrow(
         lambda batches: _solve_tiles(batches, cells, k),
         "query_id bigint, query_hash bigint, vec_id bigint, score bigint",
     )
@@ -90,12 +90,14 @@ def _dealt_to_tiles(asking: DataFrame, answering: DataFrame, layout: list[dict])
     queries = (
         asking.join(F.broadcast(cells.drop("cells")), "cell")
         .withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
-        .selectExpr(*content, "true is_query", "first + pmod(hash, blocks) * slices + slice tile")
+        .selectExpr(*content, "first + pmod(hash, blocks) * slices + slice AS tile")
+        .withColumn("side", F.lit(QUERY_SIDE))
     )
     rows = (
         answering.join(F.broadcast(groups.drop("cells")), "group")
         .withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
-        .selectExpr(*content, "false is_query", "first + block * slices + pmod(hash, slices) tile")
+        .selectExpr(*content, "first + block * slices + pmod(hash, slices) AS tile")
+        .withColumn("side", F.lit(DATA_SIDE))
     )
     tasks = min(1 + sum(group["blocks"] * group["slices"] for group in layout), MAX_TASKS)
     task = F.pmod("tile", F.lit(tasks)).cast("int")
@@ -106,10 +108,10 @@ def _solve_tiles(
     batches: Iterator[pa.RecordBatch], cells: Cells, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Hold a tile's queries, and stream its data past them in order of id."""
-    for _, parts in groupby(_runs_of_one_side(batches), key=itemgetter(0)):
+    for tile in runs_of(in_parts(batches), "tile"):
         waiting, best = [], None
-        for _, part in parts:
-            if part["is_query"][0].as_py():
+        for part in chain.from_iterable(runs_of(tile, "side")):
+            if part["side"][0].as_py() == QUERY_SIDE:
                 waiting.append(part)
             elif waiting:
                 best = best or _BestSoFar(pa.concat_batches(waiting), cells, k)
@@ -118,14 +120,6 @@ def _solve_tiles(
             yield best.answers()
 
 
-def _runs_of_one_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in in_parts(batches):
-        tiles = batch["tile"].to_numpy()
-        sides = 2 * tiles + batch["is_query"].to_numpy(zero_copy_only=False)
-        for first, end in pairwise(run_bounds(sides).tolist()):
-            yield tiles[first], batch[first:end]
-
-
 class _BestSoFar:
     """The ``k`` best of the rows offered to some queries. Of equal scores the earlier stays."""
 
