@@ -2,7 +2,9 @@
 
 import numpy as np
 
-NEWTON_STEPS, HALVINGS = 50, 40
+NEWTON_STEPS, HALVINGS = 200, 40
+# A row that is confidently wrong has no curvature left, and would ask for an endless step.
+LEAST_CURVATURE = 1e-6
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -30,7 +32,8 @@ def fit_logistic(
     for _ in range(NEWTON_STEPS):
         predicted, before = sigmoid(features @ weights), loss(weights)
         gradient = (counts * (predicted - labels)) @ features + ridge * weights
-        curvature = (counts * predicted * (1 - predicted) * features.T) @ features + penalty
+        bends = np.maximum(predicted * (1 - predicted), LEAST_CURVATURE)
+        curvature = (counts * bends * features.T) @ features + penalty
         tries = weights - np.outer(0.5 ** np.arange(HALVINGS), np.linalg.solve(curvature, gradient))
         better = next((tried for tried in tries if loss(tried) < before), None)
         if better is None:

@@ -52,7 +52,7 @@ def plain_spans(text: str) -> list[tuple]:
     return [
         (kind, *match.span())
         for kind, pattern in PLAIN_PATTERNS.items()
-        if kind != "email" or "@" in text
+        if {"email": "@", "ip": "."}.get(kind, "") in text
         for match in re.finditer(pattern, text)
         if passes(kind, match[0])
     ]
