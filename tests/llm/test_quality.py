@@ -47,12 +47,17 @@ def test_updates_follow_the_published_algorithm():
 
 
 def test_features_are_the_words_and_pairs_of_one_text_alone():
-    _, pairs, empty, null, _ = vectors("x", "a b a b", "", None, "y")
-    assert [pairs] == vectors("a b a b")
-    assert sorted(pairs.values()) == pytest.approx(np.sqrt([1 / 7, 2 / 7, 2 / 7, 2 / 7, 1]))
+    _, pairs, empty, null, _ = vectors("x", "a b c a b", "", None, "y")
+    assert [pairs] == vectors("a b c a b")
+    assert sorted(pairs.values()) == pytest.approx(np.sqrt(np.array([1, 1, 1, 2, 2, 2, 9]) / 9))
     assert empty == null == {2**19: 1}
 
 
+def test_stuttering_shares_two_buckets_whatever_the_word():
+    one, other = vectors("la la la la", "Ho. Ho. Ho.")
+    assert len(one.keys() & other.keys() - {2**19}) == 2
+
+
 def test_junk_in_unseen_words_is_recognized_however_rows_are_partitioned(spark):
     texts = [prose(i, 50) if i % 2 else f"junk{i} " * 50 for i in range(90)]
     docs = documents(spark, [*enumerate(texts), *ODD_DOCUMENTS])
