@@ -257,7 +257,8 @@ def _stop_words(spark: SparkSession, args: Args) -> Sequence[str]:
 
 
 def _words(spark: SparkSession, args: Args) -> dict:
-    return {"dim": args.dim, "stop_words": _stop_words(spark, args)}
+    stop_words = _stop_words(spark, args)
+    return {"dim": args.dim, "stop_words": stop_words, "shard_terms": args.shard_terms}
 
 
 def _training(spark: SparkSession, args: Args) -> dict:

@@ -120,3 +120,9 @@ def test_a_classifier_is_as_wide_as_the_saved_chain(spark, on_feed, awkward_dir,
     assert (width == 8) == (kind == "word2vec")
     saved = VersionedTable(spark, f"{tmp_path}/m/versions").latest()
     assert set(saved.select("dim", "shard_rows").collect()) == {(width, 16)}
+
+
+def test_the_size_of_word_vector_shards_reaches_the_saved_features(spark, awkward_dir, tmp_path):
+    corpus = f"--corpus {awkward_dir}/mail.parquet"
+    main(f"fit-features {corpus} --dim 4 --shard-terms 700 --output-dir {tmp_path}".split())
+    assert ModelFolder(spark, str(tmp_path)).features().shard_terms == 700
