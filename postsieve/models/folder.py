@@ -30,7 +30,7 @@ from postsieve.threads import SparkThreads
 MANIFEST_SCHEMA = (
     "feature_id string, kind string, width int, labels array<string>, stop_words array<string>, "
     "dim int, axes array<array<double>>, n_messages bigint, unit_length boolean, "
-    "shard_terms bigint, lineage string"
+    "with_length boolean, shard_terms bigint, lineage string"
 )
 BATCH_FIELDS = "batch bigint, micro_batch bigint, n bigint, feature_id string"
 LOGGED_FIELDS = ("batch", "n", "algo", "accuracy_after", "cluster", "score")
@@ -167,7 +167,8 @@ def _taken_apart(features: Features) -> tuple[dict, DataFrame | None]:
         settings = {"dim": features.dim, "axes": axes, "shard_terms": features.shard_terms}
         return settings | {"kind": "embedding", "stop_words": features.stop_words}, features.words
     if isinstance(features, TfIdf):
-        settings = {"n_messages": features.n_messages, "unit_length": features.unit_length}
+        names = ("n_messages", "unit_length", "with_length")
+        settings = {name: getattr(features, name) for name in names}
         return settings | {"kind": "tfidf", "stop_words": features.stop_words}, features.vocabulary
     return {"kind": "stored"}, None
 
@@ -175,7 +176,8 @@ def _taken_apart(features: Features) -> tuple[dict, DataFrame | None]:
 def _put_together(saved: Row, terms: DataFrame) -> Features:
     if saved.kind == "tfidf":
         settings = (saved.width, saved.n_messages, saved.stop_words, saved.feature_id)
-        return TfIdf(terms, *settings, unit_length=saved.unit_length)
+        options = {"unit_length": saved.unit_length, "with_length": bool(saved.with_length)}
+        return TfIdf(terms, *settings, **options)
     settings = (saved.dim, saved.stop_words, saved.feature_id)
     embedding = Embedding(terms, *settings, shard_terms=saved.shard_terms)
     return embedding if saved.axes is None else embedding.with_axes(np.array(saved.axes))

@@ -21,9 +21,8 @@ from postsieve.operators.features import Features, require_width
 from postsieve.operators.partials import sum_over_partitions
 from postsieve.operators.shard_weights import vectors_of
 
-# The SVM's L2 penalty and the row count its step schedule starts from, and PA-I's largest step.
+# The SVM's L2 penalty and PA-I's largest step.
 L2_PENALTY = 0.0001
-SCHEDULE_START = 1000
 AGGRESSIVENESS = 1.0
 
 SHARD_ROWS = 128
@@ -31,25 +30,33 @@ SHARD_ROWS = 128
 Step = tuple[float, np.ndarray]
 
 
-def svm_rate(t: float) -> float:
-    """The size of the SVM's ``t``-th step, which falls as 1/t (Bottou, 2012)."""
-    return 1 / L2_PENALTY / (SCHEDULE_START + t - 1)
+def svm_rate(t: float, penalty: float = L2_PENALTY) -> float:
+    """The SVM's ``t``-th step, which falls as 1/t from ``penalty ** -0.25`` (Bottou, 2012)."""
+    start = max(round(penalty**-0.75), 2)
+    return 1 / penalty / (start + t - 1)
 
 
-def _hinge_step(margins: np.ndarray, squared_lengths: np.ndarray, t: float) -> Step:
+def _hinge_step(
+    margins: np.ndarray, squared_lengths: np.ndarray, t: float, penalty: float = L2_PENALTY
+) -> Step:
     """Stochastic gradient descent on the hinge loss."""
-    return 1 - L2_PENALTY * svm_rate(t), svm_rate(t) * (margins <= 1)
+    rate = svm_rate(t, penalty)
+    return 1 - penalty * rate, rate * (margins <= 1)
 
 
-def _perceptron_step(margins: np.ndarray, squared_lengths: np.ndarray, t: float) -> Step:
+def _perceptron_step(
+    margins: np.ndarray, squared_lengths: np.ndarray, t: float, step: float = 1.0
+) -> Step:
     """A whole step on every mistake (Rosenblatt, 1958)."""
-    return 1.0, margins <= 0
+    return 1.0, step * (margins <= 0)
 
 
-def _passive_aggressive_step(margins: np.ndarray, squared_lengths: np.ndarray, t: float) -> Step:
+def _passive_aggressive_step(
+    margins: np.ndarray, squared_lengths: np.ndarray, t: float, cap: float = AGGRESSIVENESS
+) -> Step:
     """The step that would restore a margin of one, capped (PA-I: Crammer et al., 2006)."""
     wanted = np.maximum(1 - margins, 0) / np.where(squared_lengths > 0, squared_lengths, np.inf)
-    return 1.0, np.minimum(wanted, AGGRESSIVENESS)
+    return 1.0, np.minimum(wanted, cap)
 
 
 # From the signed scores and squared lengths of the shards' t-th rows, each rule gives the factor by
@@ -114,18 +121,25 @@ def with_scores(rows: DataFrame, features: Features, models: Sequence[LinearMode
     return projected.withColumn("scores", F.expr(f"array({', '.join(scores)})")).drop("projection")
 
 
-def accuracies(models: Sequence[LinearModel], examples: DataFrame, tasks: int) -> np.ndarray:
-    """The share of ``examples``, of which there must be some, that each model gets right."""
+def measure_models(
+    models: Sequence[LinearModel], examples: DataFrame, tasks: int
+) -> tuple[np.ndarray, int | None]:
+    """The share of ``examples``, of which there must be some, that each model gets right.
+
+    For vectors made from text, the same reading adds up the terms that their vocabulary knew.
+    """
+    known = ["n_known"] if "n_known" in examples.columns else []
 
     def count_right(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> None:
         for batch in batches:
             vectors, is_spam = vectors_of(batch, models[0].dim), batch["label"].to_numpy() == 1
             verdicts = (vectors.dot(model.weights) + model.intercept > 0 for model in models)
-            totals += [*(np.sum(flagged == is_spam) for flagged in verdicts), len(is_spam)]
+            n_known = batch["n_known"].to_numpy().sum() if known else 0
+            totals += [*(np.sum(flagged == is_spam) for flagged in verdicts), len(is_spam), n_known]
 
-    labelled = examples.select("label", *_vector_columns(examples))
-    totals = sum_over_partitions(labelled, count_right, (len(models) + 1,), tasks)
-    return totals[:-1] / totals[-1]
+    labelled = examples.select("label", *known, *_vector_columns(examples))
+    *right, n, n_known = sum_over_partitions(labelled, count_right, (len(models) + 2,), tasks)
+    return np.array(right) / n, int(n_known) if known else None
 
 
 def deal_and_update_models(

@@ -1,5 +1,6 @@
 """Principal component analysis of the ``feature`` column, from one pass over the rows."""
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +72,10 @@ def _mean_and_covariance(
 def onto_principal_axes(embedding: Embedding, messages: DataFrame, count: int = 2) -> Embedding:
     """``embedding`` followed by a projection onto the ``count`` principal axes of ``messages``.
 
-    If the messages do not differ, any axes are as good as others and the first are taken.
+    That is a new vector space, with an id of its own. If the messages do not differ, any axes are
+    as good as others and the first are taken.
     """
     fitted = principal_axes(embedding.transform(messages.select("text")), embedding.width, count)
-    return embedding.with_axes(fitted.axes if fitted else np.eye(count, embedding.width))
+    reduced = embedding.with_axes(fitted.axes if fitted else np.eye(count, embedding.width))
+    reduced.feature_id = f"{embedding.feature_id}-pca-{count}-{uuid.uuid4().hex[:12]}"
+    return reduced

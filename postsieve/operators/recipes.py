@@ -1,6 +1,6 @@
 """The choice of features, before they are fitted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,9 @@ from postsieve.operators.projection import onto_principal_axes
 from postsieve.operators.tfidf import TfIdf
 from postsieve.operators.word2vec import SHARD_TERMS, learn_embedding
 
-WORD_VECTORS, TF_IDF = KINDS = ("word2vec", "tfidf")
+WORD_VECTORS, TF_IDF, TF_IDF_AND_LENGTH = KINDS = ("word2vec", "tfidf", "tfidf-length")
+
+FitFeatures = Callable[[DataFrame], Features]
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,8 @@ class FeatureRecipe:
     """Call it on training rows to fit a chain from text to vectors.
 
     The ``kind`` is mean word vectors, ``dim`` wide, learned in shards of ``shard_terms`` and
-    optionally reduced to ``pca_k`` principal components; or TF-IDF vectors of unit length.
+    optionally reduced to ``pca_k`` principal components; or TF-IDF vectors of unit length, alone
+    or followed by the length of the body.
     """
 
     stop_words: Sequence[str]
@@ -30,11 +33,13 @@ class FeatureRecipe:
     def __post_init__(self):
         if self.kind not in KINDS:
             raise ValueError(f"Unknown features {self.kind!r}; choose from {', '.join(KINDS)}.")
-        if self.pca_k is not None and (self.kind == TF_IDF or not 1 <= self.pca_k <= self.dim):
+        components = self.dim if self.kind == WORD_VECTORS else 0
+        if self.pca_k is not None and not 1 <= self.pca_k <= components:
             raise ValueError(f"Only word vectors have principal components, from 1 to {self.dim}.")
 
     def __call__(self, messages: DataFrame) -> Features:
-        if self.kind == TF_IDF:
-            return TfIdf.fit(messages, self.stop_words, unit_length=True)
+        if self.kind != WORD_VECTORS:
+            with_length = self.kind == TF_IDF_AND_LENGTH
+            return TfIdf.fit(messages, self.stop_words, unit_length=True, with_length=with_length)
         embedding = learn_embedding(messages, self.stop_words, self.dim, self.shard_terms)
         return onto_principal_axes(embedding, messages, self.pca_k) if self.pca_k else embedding

@@ -16,6 +16,7 @@ from postsieve.operators.terms import term_frequencies, term_statistics, term_to
 from postsieve.sources.workspace import cached, materialize
 
 VOCABULARY_SIZE = 262_144
+LOG_LENGTH_SCALE = 0.1
 
 
 def rank_terms(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -45,6 +46,7 @@ class TfIdf:
 
     A term weighs ``tf * ln((n_messages + 1) / (df + 1))``. With ``unit_length``, vectors are scaled
     to length one, which keeps a single very long message from swamping an online learner.
+    ``with_length`` adds a last entry, which ``width`` includes: a tenth of ``ln(1 + characters)``.
     """
 
     def __init__(
@@ -56,6 +58,7 @@ class TfIdf:
         feature_id: str,
         *,
         unit_length: bool = False,
+        with_length: bool = False,
         broadcast_bytes: int = BROADCAST_BYTES,
     ):
         self.vocabulary = vocabulary
@@ -64,6 +67,7 @@ class TfIdf:
         self.stop_words = tuple(stop_words)
         self.feature_id = feature_id
         self.unit_length = unit_length
+        self.with_length = with_length
         entries = vocabulary.select("term", F.array("term_index", "idf").alias("numbers"))
         self._lookup = TermLookup(entries, 2, stop_words, broadcast_bytes)
 
@@ -75,15 +79,17 @@ class TfIdf:
         size: int = VOCABULARY_SIZE,
         *,
         unit_length: bool = False,
+        with_length: bool = False,
     ) -> "TfIdf":
         """Fit on the non-null column ``text``. Messages without terms count too."""
         n_messages = messages.count()
         idf = F.log((n_messages + 1) / (F.col("df") + 1))
         statistics = term_statistics(messages.select("text"), stop_words)
         vocabulary = rank_terms(statistics, size).withColumn("idf", idf)
-        width = vocabulary.count()
+        width = vocabulary.count() + with_length
         feature_id = f"tfidf-{width}-{uuid.uuid4().hex[:12]}"
-        return cls(vocabulary, width, n_messages, stop_words, feature_id, unit_length=unit_length)
+        options = {"unit_length": unit_length, "with_length": with_length}
+        return cls(vocabulary, width, n_messages, stop_words, feature_id, **options)
 
     def term_weights(self, messages: DataFrame) -> DataFrame:
         """One row per message and vocabulary ``term`` in it, with its unscaled ``weight``."""
@@ -92,18 +98,26 @@ class TfIdf:
         return counted.select(*messages.drop("text").columns, "term", weight)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """Replace ``text`` by its non-zero weights, ``feature``, and their rising ``indices``."""
+        """Replace ``text`` by its non-zero weights, ``feature``, and their rising ``indices``.
+
+        ``n_known`` counts its occurrences of vocabulary terms, also of those that weigh nothing.
+        """
         unit_length = self.unit_length
 
         def for_table(numbers: np.ndarray):
             def encode(hits: Hits) -> list[pa.Array]:
                 owners, indices, weights = _weigh(hits, numbers, unit_length)
                 bounds = np.searchsorted(owners, np.arange(len(hits.bounds)))
-                return [to_lists(bounds, indices.astype(np.int32)), to_lists(bounds, weights)]
+                entries = [to_lists(bounds, indices.astype(np.int32)), to_lists(bounds, weights)]
+                return [pa.array(np.diff(hits.bounds), pa.int32()), *entries]
 
             return encode
 
-        return self._lookup.encode(messages, for_table, "indices array<int>, feature array<double>")
+        fields = "n_known int, indices array<int>, feature array<double>"
+        if not self.with_length:
+            return self._lookup.encode(messages, for_table, fields)
+        vectors = self._lookup.encode(_with_scaled_length(messages), for_table, fields)
+        return append_entry(vectors, self.width - 1, "_length").drop("_length")
 
     def project(self, messages: DataFrame, directions: np.ndarray) -> DataFrame:
         """Replace ``text`` by ``projection``, its vector's dot product with each direction."""
@@ -119,7 +133,13 @@ class TfIdf:
 
             return encode
 
-        return self._lookup.encode(messages, for_table, "projection array<double>")
+        fields = "projection array<double>"
+        if not self.with_length:
+            return self._lookup.encode(messages, for_table, fields)
+        of_terms = self._lookup.encode(_with_scaled_length(messages), for_table, fields)
+        slopes = F.lit(directions[:, -1].tolist())
+        whole = F.zip_with("projection", slopes, lambda x, slope: x + slope * F.col("_length"))
+        return of_terms.withColumn("projection", whole).drop("_length")
 
 
 def append_entry(vectors: DataFrame, index: int, value: str) -> DataFrame:
@@ -134,6 +154,10 @@ def append_entry(vectors: DataFrame, index: int, value: str) -> DataFrame:
     )
 
 
+def _with_scaled_length(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_length", F.log1p(F.length("text")) * LOG_LENGTH_SCALE)
+
+
 def _weigh(hits: Hits, numbers: np.ndarray, unit_length: bool) -> tuple[np.ndarray, ...]:
     """The message, term index and weight of every non-zero entry, sorted in that order."""
     owners = np.repeat(np.arange(len(hits.n_terms)), np.diff(hits.bounds))

@@ -19,8 +19,8 @@ from postsieve.operators.kmeans import (
 from postsieve.operators.linear import (
     SHARD_ROWS,
     LinearModel,
-    accuracies,
     deal_and_update_models,
+    measure_models,
     update_models,
 )
 
@@ -55,7 +55,8 @@ class ClassifierLearner:
 
     fields: ClassVar[str] = (
         "algo string, dim int, rows_seen bigint, weights array<double>, intercept double, "
-        "steps double, shard_rows int, accuracy_before double, accuracy_after double"
+        "steps double, shard_rows int, accuracy_before double, accuracy_after double, "
+        "n_known bigint"
     )
 
     def models(self, features: Features) -> list[LinearModel]:
@@ -79,8 +80,10 @@ class ClassifierLearner:
         models = self.models(features)
         rows = [model.as_row() | {"shard_rows": self.shard_rows} for model in models]
         if self.measure:
-            shares = accuracies(before.models(features) + models, batch.rows, batch.tasks)
+            both = before.models(features) + models
+            shares, n_known = measure_models(both, batch.rows, batch.tasks)
             for i, row in enumerate(rows):
+                row["n_known"] = n_known
                 row.update(accuracy_before=shares[i], accuracy_after=shares[len(rows) + i])
         return rows
 

@@ -35,7 +35,7 @@ def one_per_batch(versions: DataFrame, part: str) -> DataFrame:
     Rows that come after their batch was learned make a further version with the same key.
     """
     same, n = Window.partitionBy("batch", part), F.col("n")
-    sums = {name: F.sum(name).over(same) for name in ("n", "score", "baseline")}
+    sums = {name: F.sum(name).over(same) for name in ("n", "n_known", "score", "baseline")}
     means = {
         name: F.sum(F.col(name) * n).over(same) / sums["n"]
         for name in ("accuracy_before", "accuracy_after")
