@@ -5,35 +5,47 @@ from ``by_batch_no`` or ``by_second`` in :mod:`postsieve.operators.batches`. A r
 folder supersedes the earlier results and removes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.frames import union_all
 from postsieve.functions.labels import label_of, prediction_of
+from postsieve.functions.vectors import is_finite_vector, plane_point
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import Classifier, Clusterer
 from postsieve.models.verdicts import VerdictTable
 from postsieve.operators.batches import by_batch_no, staged_batches
+from postsieve.operators.cluster_counts import CLUSTER_COUNTS, rate_clusters, train_each_count
+from postsieve.operators.cross_validation import FOLDS, SETTINGS, cross_validate
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.evaluation import score_per_model, summarize_models, summarize_scores
 from postsieve.operators.features import Features, StoredVectors
 from postsieve.operators.kmeans import CLUSTERS
 from postsieve.operators.linear import SHARD_ROWS
 from postsieve.operators.projection import onto_principal_axes
-from postsieve.operators.recipes import FeatureRecipe
+from postsieve.operators.recipes import FeatureRecipe, FitFeatures
 from postsieve.operators.training import ClassifierLearner, ClusterLearner
 from postsieve.operators.word2vec import SHARD_TERMS, WordVectorTrainer, learn_embedding
-from postsieve.sources.tables import labelled, spread
+from postsieve.sources.local import local_table
+from postsieve.sources.tables import labelled, sound_examples, spread
 from postsieve.sources.versioned import publish
 from postsieve.sources.workspace import cached
 from postsieve.threads import SparkThreads
 
 HELD_OUT_ONE_IN = 11
+CENTRES_SCHEMA = (
+    "k int, cluster int, centre array<double>, absorbed bigint, axes array<array<double>>"
+)
+RATINGS_SCHEMA = (
+    "k int, cluster int, centre array<double>, n bigint, ham bigint, spam bigint, "
+    "dist2_sum double, silhouette double"
+)
 
 
-def fit_features(corpus: DataFrame, output_dir: str, recipe: FeatureRecipe) -> Features:
+def fit_features(corpus: DataFrame, output_dir: str, recipe: FitFeatures) -> Features:
     """Fit a chain of features on all labelled messages, save it, and return it as reloaded."""
     folder = ModelFolder(corpus.sparkSession, output_dir)
     folder.save_features(recipe(by_batch_no(spread(labelled(corpus)))))
@@ -150,6 +162,51 @@ def compare_vector_widths(
         return publish(union_all(results), f"{output_dir}/comparison")
 
 
+def tune_settings(
+    vectors: DataFrame,
+    output_dir: str,
+    *,
+    width: int,
+    settings: Mapping[str, Sequence[float]] = SETTINGS,
+    folds: int = FOLDS,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """Cross-validate ``settings`` on stored vectors, and save the results as ``comparison``.
+
+    Rows that are not ham or spam, or whose vector is not ``width`` finite numbers, take no part.
+    """
+    results = cross_validate(sound_examples(vectors, width), width, settings, folds, shard_rows)
+    return publish(results.coalesce(1), f"{output_dir}/comparison")
+
+
+def tune_cluster_count(
+    vectors: DataFrame, output_dir: str, *, axes: np.ndarray, counts: Sequence[int] = CLUSTER_COUNTS
+) -> DataFrame:
+    """Train and rate each number of clusters on stored vectors, in the plane of two ``axes``.
+
+    The models are saved with the axes as ``centres``, and a row per cluster as ``comparison``.
+    Every finite vector that is as wide as the axes takes part, whatever its label.
+    """
+    spark, stored = vectors.sparkSession, StoredVectors(axes.shape[1])
+    sound = vectors.where(is_finite_vector("feature", stored.width))
+    points = stored.project(sound, axes).selectExpr(
+        "bigint(batch_no) AS batch", "row_id", "projection AS feature", "label"
+    )
+    with staged_batches(points) as batches:
+        models = train_each_count(batches, counts)
+        ratings = local_table(spark, rate_clusters(batches.all_rows(), models), RATINGS_SCHEMA)
+    centres = [
+        row | {"k": len(model.counts), "axes": axes.tolist()}
+        for model in models
+        for row in model.as_rows()
+    ]
+    publish(local_table(spark, centres, CENTRES_SCHEMA).coalesce(1), f"{output_dir}/centres")
+    comparison = ratings.withColumns(plane_point("centre")).select(
+        "k", "cluster", "x1", "x2", "n", "ham", "spam", "dist2_sum", "silhouette"
+    )
+    return publish(comparison.coalesce(1), f"{output_dir}/comparison")
+
+
 def save_test_results(scored: DataFrame, output_dir: str) -> DataFrame:
     """Save scored test messages as ``predictions`` and their cells and metrics as ``metrics``."""
     decided = scored.withColumn("prediction", prediction_of())

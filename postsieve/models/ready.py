@@ -51,6 +51,12 @@ class Clusterer:
     def __post_init__(self):
         require_width(self.features, self.axes.shape[1], "cluster model")
 
+    @property
+    def word_axes(self) -> np.ndarray:
+        """The axes as they apply to mean word vectors, through any projection in the features."""
+        earlier = getattr(self.features, "axes", None)
+        return self.axes if earlier is None else self.axes @ earlier
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's point ``x1``, ``x2``, its nearest ``cluster`` and ``dist2`` to it."""
         points = self.features.project(rows, self.axes).withColumns(plane_point("projection"))

@@ -1,5 +1,6 @@
 """k-means on the ``feature`` column: mini-batch updates (Sculley, 2010) and full refinement."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -85,18 +86,28 @@ def squared_distances(points: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def assign(points: DataFrame, positions: np.ndarray, tasks: int | None = None) -> Assignment:
     """Give every point to its nearest centre, the lower one on a tie. No point is shuffled."""
-    k, width = positions.shape
+    return assign_to_each(points, [positions], tasks)[0]
+
+
+def assign_to_each(
+    points: DataFrame, models: Sequence[np.ndarray], tasks: int | None = None
+) -> list[Assignment]:
+    """:func:`assign` for the positions of several ``models``, in one reading of the points."""
+    width, ends = models[0].shape[1], np.cumsum([len(positions) for positions in models])
 
     def add_points(batches, totals: np.ndarray) -> None:
         for batch in batches:
             vectors = to_matrix(batch["feature"], width)
-            dist2 = squared_distances(vectors, positions)
-            members = dist2.argmin(axis=1) == np.arange(k)[:, None]
-            totals += members @ np.column_stack([vectors, dist2.min(axis=1), np.ones(len(vectors))])
+            for positions, sums in zip(models, np.split(totals, ends[:-1]), strict=True):
+                dist2 = squared_distances(vectors, positions)
+                members = dist2.argmin(axis=1) == np.arange(len(positions))[:, None]
+                sums += members @ np.column_stack([vectors, dist2.min(axis=1), np.ones(len(dist2))])
 
-    totals = sum_over_partitions(points.select("feature"), add_points, (k, width + 2), tasks)
-    sums, dist2, counts = totals[:, :width], totals[:, width], totals[:, width + 1]
-    return Assignment(positions, counts.astype(np.int64), sums, dist2)
+    totals = sum_over_partitions(points.select("feature"), add_points, (ends[-1], width + 2), tasks)
+    return [
+        Assignment(positions, sums[:, -1].astype(np.int64), sums[:, :width], sums[:, width])
+        for positions, sums in zip(models, np.split(totals, ends[:-1]), strict=True)
+    ]
 
 
 def seed_along_principal_axis(points: DataFrame, width: int, k: int = CLUSTERS) -> Centres | None:
@@ -111,14 +122,27 @@ def seed_along_principal_axis(points: DataFrame, width: int, k: int = CLUSTERS)
     return Centres.at(spread.mean + np.outer(steps, np.sqrt(spread.variances[0]) * spread.axes[0]))
 
 
+def first_distinct_points(points: DataFrame, count: int, *order: str) -> list[tuple[float, ...]]:
+    """The first ``count`` different points in ``order``, or all if there are fewer.
+
+    Each scan takes the earliest rows unlike those found so far, so the points are never shuffled.
+    """
+    found = []
+    while len(found) < count:
+        earliest = points.orderBy(*order).select("feature").take(count)
+        fresh = dict.fromkeys(tuple(row.feature) for row in earliest)
+        found += fresh
+        if len(earliest) < count:
+            break
+        for point in fresh:
+            points = points.where(F.col("feature") != F.lit(list(point)))
+    return found[:count]
+
+
 def seed_with_first_points(points: DataFrame, *order: str) -> Centres | None:
     """Centres at the first point in ``order`` and at the first that differs from it, if any."""
-    earliest = F.min_by("feature", F.struct(*order))
-    first = points.agg(earliest).first()[0]
-    if first is None:
-        return None
-    second = points.where(F.col("feature") != F.lit(first)).agg(earliest).first()[0]
-    return None if second is None else Centres.at([first, second])
+    seeds = first_distinct_points(points, CLUSTERS, *order)
+    return Centres.at(seeds) if len(seeds) == CLUSTERS else None
 
 
 def refine_until_stable(
