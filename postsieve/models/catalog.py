@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.models.counts import CountsFolder
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import Classifier, Clusterer
 from postsieve.operators.embedding import Embedding
@@ -104,10 +105,13 @@ class Catalog:
         return tables.read_table(self.spark, self.data_dir, name).where("committed")
 
 
-def open_model_store(spark: SparkSession, path: str) -> ModelFolder | Catalog:
+def open_model_store(spark: SparkSession, path: str) -> ModelFolder | CountsFolder | Catalog:
     """The folder of a training job, or else a folder with the catalog's tables.
 
-    Either kind offers ``classifier(algo, dim)`` and ``clusterer(dim)``.
+    Each kind offers ``classifier(algo, dim)`` and ``clusterer(dim)``.
     """
     folder = ModelFolder(spark, path)
-    return folder if folder.has_features else Catalog(spark, path)
+    if folder.has_features:
+        return folder
+    counts = CountsFolder(spark, path)
+    return counts if counts.exists else Catalog(spark, path)

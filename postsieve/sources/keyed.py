@@ -37,10 +37,15 @@ class KeyedTable:
         self._keys, self._merge = keys, merge
         self._rewrite_bytes, self._max_pending = rewrite_bytes, max_pending
 
+    @property
+    def last_version(self) -> int:
+        """The highest version that was upserted, or -1 without any."""
+        return max(self._merged.last_version, self._pending.last_version)
+
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Merge ``changes`` in. Versions must rise; one that was seen before is passed over."""
         base = self._merged.last_version
-        if version <= max(base, self._pending.last_version):
+        if version <= self.last_version:
             return
         is_large = self._merged.size(base) > self._rewrite_bytes
         if is_large and len(self._pending_versions()) < self._max_pending:

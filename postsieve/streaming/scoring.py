@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.frames import union_all
-from postsieve.functions.labels import verdict_of
+from postsieve.functions.labels import prediction_of, verdict_of
 from postsieve.functions.metrics import (
     CELLS,
     CELLS_SCHEMA,
@@ -21,19 +21,27 @@ from postsieve.functions.metrics import (
 )
 from postsieve.models.catalog import open_model_store
 from postsieve.models.ready import IDENTITY_SCHEMA, Classifier
-from postsieve.operators.evaluation import describe_models, score_per_model, with_metrics
+from postsieve.operators.evaluation import (
+    describe_models,
+    score_per_model,
+    summarize_scores,
+    with_metrics,
+)
 from postsieve.operators.features import StoredVectors
 from postsieve.operators.linear import LinearModel
 from postsieve.operators.ranking import running_totals
 from postsieve.sources.feeds import Source, arrival_second
 from postsieve.sources.keyed import KeyedTable
 from postsieve.sources.tables import labelled, sound_examples
-from postsieve.sources.versioned import VersionedTable
+from postsieve.sources.versioned import VersionedTable, publish
 from postsieve.streaming.runner import StreamJob
 
 COUNTS_SCHEMA = f"{IDENTITY_SCHEMA}, {CELLS_SCHEMA}"
 OVERALL_SCHEMA = f"{IDENTITY_SCHEMA}, n bigint, {CELLS_SCHEMA}, {METRICS_SCHEMA}"
 VERDICTS_SCHEMA = f"line_id bigint, pos int, {IDENTITY_SCHEMA}, score double, verdict string"
+PREDICTIONS_SCHEMA = (
+    f"line_id bigint, pos int, {IDENTITY_SCHEMA}, label double, score double, prediction double"
+)
 ASSIGNMENTS_SCHEMA = "line_id bigint, pos int, x1 double, x2 double, y_true double, y_pred int"
 
 
@@ -72,6 +80,27 @@ def evaluate_classifier(
     return overall.latest() if overall.versions else summed(batches.read())
 
 
+def evaluate_each_message(
+    feed: Source, classifier: Classifier, results_dir: str, checkpoint_dir: str
+) -> DataFrame:
+    """Append every labelled message's score to ``predictions``, and return them all.
+
+    When the feed ends, their cells and metrics are saved as ``overall``. A folder that holds the
+    results of another model is refused.
+    """
+    job = StreamJob(feed, results_dir, checkpoint_dir)
+    _require_results_of(classifier, job.table("predictions", PREDICTIONS_SCHEMA).read())
+
+    def predict(messages: DataFrame) -> DataFrame:
+        scored = classifier.score(labelled(messages).select("line_id", "pos", "label", "text"))
+        return scored.withColumn("prediction", prediction_of())
+
+    predictions = job.append(predict, "predictions", PREDICTIONS_SCHEMA)
+    overall = summarize_scores(predictions).withColumns(classifier.identity)
+    publish(overall, f"{results_dir}/overall")
+    return predictions
+
+
 def evaluate_by_second(
     feed: Source,
     model_store: str,

@@ -11,12 +11,14 @@ none is dropped and none is learned twice.
 import logging
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.frames import union_all
+from postsieve.models.counts import CountsFolder
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import Classifier, Clusterer
 from postsieve.operators.batches import (
@@ -30,15 +32,15 @@ from postsieve.operators.batches import (
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.features import Features, StoredVectors
 from postsieve.operators.kmeans import CLUSTERS
-from postsieve.operators.linear import SHARD_ROWS
-from postsieve.operators.recipes import TF_IDF, FeatureRecipe
+from postsieve.operators.linear import ALGOS, SHARD_ROWS
+from postsieve.operators.recipes import TF_IDF, FeatureRecipe, FitFeatures
 from postsieve.operators.training import ClassifierLearner, ClusterLearner, Learner
 from postsieve.operators.word2vec import SHARD_TERMS, learn_embedding
 from postsieve.sources.feeds import Source
 from postsieve.sources.tables import labelled, sound_examples
 from postsieve.streaming.runner import StreamJob
+from postsieve.threads import SparkThreads
 
-FitFeatures = Callable[[DataFrame], Features]
 LOG = logging.getLogger(__name__)
 
 
@@ -167,6 +169,43 @@ def train_on_feed(
     return versions.withColumn("batch_start", F.timestamp_seconds("batch"))
 
 
+def train_on_chains(
+    feed: Source,
+    output_dir: str,
+    checkpoint_dir: str,
+    learner: Learner,
+    chain_dirs: Mapping[str, str],
+    pace: Pace = DEFAULT_PACE,
+) -> DataFrame:
+    """Like :func:`train_on_feed`, for several saved chains of features and one reading of the feed.
+
+    ``chain_dirs`` names the folders that hold them. Nothing is fitted. Each chain's model goes to
+    ``models/<name>``, and all versions are returned with the name of their ``chain``.
+    """
+    trainings = []
+    for name, path in chain_dirs.items():
+        model_dir, chain = f"{output_dir}/models/{name}", ModelFolder(feed.spark, path).features()
+        trainings.append(_Training(feed, model_dir, MESSAGE_SCHEMA, learner, chain, pace))
+
+    def for_each[T](step: Callable[[_Training], T]) -> list[T]:
+        with SparkThreads(feed.spark, len(trainings)) as threads:
+            return list(threads.map(step, trainings))
+
+    def receive(messages: DataFrame, micro_batch: int) -> None:
+        rows = by_second(labelled(messages))
+        for_each(lambda training: training.receive(rows, micro_batch))
+
+    def learn_if_quiet() -> None:
+        for_each(_Training.learn_if_quiet)
+
+    job = StreamJob(feed, output_dir, checkpoint_dir, tick=learn_if_quiet)
+    has_read_all = job.run_on_messages(receive)
+    histories = for_each(lambda training: training.finish(has_read_all))
+    named = zip(chain_dirs, histories, strict=True)
+    versions = union_all([rows.withColumn("chain", F.lit(name)) for name, rows in named])
+    return versions.withColumn("batch_start", F.timestamp_seconds("batch"))
+
+
 def train_on_vectors(
     source: Source,
     model_dir: str,
@@ -221,6 +260,20 @@ def train_tfidf_classifiers(
     return train_on_feed(feed, model_dir, checkpoint_dir, learner, recipe, pace, bootstrap)
 
 
+def train_naive_bayes(
+    feed: Source, model_dir: str, checkpoint_dir: str, *, stop_words: Sequence[str]
+) -> DataFrame:
+    """Add every micro-batch to a naive Bayes filter in ``model_dir``, and return its counts.
+
+    Nothing is fitted beforehand and order does not matter, so no row waits, live or not.
+    """
+    folder = CountsFolder(feed.spark, model_dir)
+    folder.begin(stop_words)
+    job = StreamJob(feed, model_dir, checkpoint_dir)
+    job.run_on_messages(lambda messages, number: folder.learn(number, labelled(messages)))
+    return folder.counts()
+
+
 def train_clusters(
     feed: Source,
     model_dir: str,
@@ -248,6 +301,8 @@ def resume_classifier(
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Carry on training a ``saved`` classifier. New versions go to ``model_dir``, not its store."""
+    if saved.model.algo not in ALGOS:
+        raise ValueError(f"A {saved.model.algo} model can be trained on only in its own folder.")
     learner = ClassifierLearner([saved.model], shard_rows=shard_rows)
     return train_on_feed(feed, model_dir, checkpoint_dir, learner, saved.features, pace)
 
