@@ -1,6 +1,7 @@
 """Train, test and apply spam classifiers and clusters on Spark."""
 
 import argparse
+import json
 import logging
 import signal
 import threading
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve import jobs
 from postsieve.models.catalog import open_model_store
 from postsieve.models.folder import ModelFolder
+from postsieve.operators.bayes import NAIVE_BAYES
+from postsieve.operators.cluster_counts import CLUSTER_COUNTS
+from postsieve.operators.cross_validation import FOLDS, SETTINGS
 from postsieve.operators.evaluation import confusion_cells
 from postsieve.operators.kmeans import CLUSTERS
 from postsieve.operators.linear import ALGOS, SHARD_ROWS
@@ -33,6 +37,7 @@ OPTIONS = {
     "--data-dir": {"required": True, "help": "the folder of input tables"},
     "--save-to": {"help": "keep the result, and all that the query saves, in this folder"},
     "--corpus": {"required": True, "help": "Parquet with mail_id, batch_no, text and class"},
+    "--vectors": {"required": True, "help": "Parquet with row_id, batch_no, feature and label"},
     "--source": {"required": True, "help": "a file, a folder, or socket://HOST:PORT"},
     "--format": {"choices": ["parquet", "text"], "default": "parquet", "help": "of source files"},
     "--live": {"action": "store_true", "help": "look for new files every second until stopped"},
@@ -43,7 +48,7 @@ OPTIONS = {
     "--results-dir": {"required": True},
     "--output-dir": {"required": True},
     "--features-dir": {"required": True, "help": "the folder of a job that saved features"},
-    "--algo": {"choices": ALGOS, "required": True},
+    "--algo": {"choices": (*ALGOS, NAIVE_BAYES), "required": True},
     "--algos": {"choices": ALGOS, "nargs": "+", "default": ALGOS, "help": "trained side by side"},
     "--dim": {"type": int, "default": 32, "help": "width of the word vectors (default: 32)"},
     "--saved-dim": {"type": int, "help": "which width to take from a folder of saved tables"},
@@ -51,6 +56,9 @@ OPTIONS = {
     "--kind": {"choices": KINDS, "default": WORD_VECTORS, "help": "of features"},
     "--pca-k": {"type": int, "help": "reduce word vectors to this many principal components"},
     "--k": {"type": int, "default": CLUSTERS, "help": "the number of clusters"},
+    "--counts": {"type": int, "nargs": "+", "default": CLUSTER_COUNTS, "help": "of clusters"},
+    "--folds": {"type": int, "default": FOLDS, "help": "of the cross-validation"},
+    "--settings": {"type": json.loads, "default": SETTINGS, "help": 'like {"svm": [0.01, 0.1]}'},
     "--shard-rows": {"type": int, "default": SHARD_ROWS, "help": "messages per sequential pass"},
     "--shard-terms": {"type": int, "default": SHARD_TERMS, "help": "terms per word-vector shard"},
     "--bootstrap": {"help": "fit features on this corpus, not on the feed; a live job needs one"},
@@ -80,6 +88,12 @@ def train_tfidf_classifiers(spark: SparkSession, args: Args) -> DataFrame:
     )
 
 
+def train_naive_bayes(spark: SparkSession, args: Args) -> DataFrame:
+    """Train a naive Bayes filter on a feed, with no features fitted beforehand."""
+    folders, stop_words = (args.model_dir, args.checkpoint_dir), _stop_words(spark, args)
+    return training.train_naive_bayes(_feed(spark, args), *folders, stop_words=stop_words)
+
+
 def train_on_features(spark: SparkSession, args: Args) -> DataFrame:
     """Train classifiers on a feed, with features that another job has saved."""
     return training.train_on_feed(
@@ -161,6 +175,20 @@ def cluster_corpus(spark: SparkSession, args: Args) -> DataFrame:
     return jobs.cluster_corpus(corpus, args.output_dir, k=args.k, **_words(spark, args))
 
 
+def tune_settings(spark: SparkSession, args: Args) -> DataFrame:
+    """Choose the classifiers' settings by cross-validation on stored vectors."""
+    vectors = spark.read.parquet(args.vectors)
+    options = {"settings": args.settings, "folds": args.folds, "shard_rows": args.shard_rows}
+    return jobs.tune_settings(vectors, args.output_dir, width=args.dim, **options)
+
+
+def tune_cluster_count(spark: SparkSession, args: Args) -> DataFrame:
+    """Rate several numbers of clusters on stored vectors, in the plane of a saved cluster model."""
+    axes = open_model_store(spark, args.model_store).clusterer(args.saved_dim).word_axes
+    vectors = spark.read.parquet(args.vectors)
+    return jobs.tune_cluster_count(vectors, args.output_dir, axes=axes, counts=args.counts)
+
+
 def classify_corpus(spark: SparkSession, args: Args) -> DataFrame:
     """Bring the stored verdicts on a corpus up to date with a classifier's latest version."""
     classifier = open_model_store(spark, args.model_store).classifier(args.algo, args.saved_dim)
@@ -177,6 +205,7 @@ def run(spark: SparkSession, args: Args) -> DataFrame:
 COMMANDS: dict[Callable[[SparkSession, Args], DataFrame], Sequence[str]] = {
     train_classifiers: (*TRAINING, "--bootstrap", *LEARNERS, *WORDS),
     train_tfidf_classifiers: (*TRAINING, "--bootstrap", *LEARNERS, "--stop-words"),
+    train_naive_bayes: (*FEED, "--model-dir", "--stop-words"),
     train_on_features: (*TRAINING, *LEARNERS, "--features-dir"),
     resume_classifier: (*TRAINING, *SAVED, "--algo", "--shard-rows"),
     train_clusters: (*TRAINING, "--bootstrap", "--k", *WORDS),
@@ -190,6 +219,8 @@ COMMANDS: dict[Callable[[SparkSession, Args], DataFrame], Sequence[str]] = {
     fit_features: ("--corpus", "--output-dir", "--kind", "--pca-k", *WORDS),
     holdout: ("--corpus", "--output-dir", "--algo", "--shard-rows", *WORDS),
     cluster_corpus: ("--corpus", "--output-dir", "--k", *WORDS),
+    tune_settings: ("--vectors", "--output-dir", "--dim", "--settings", "--folds", "--shard-rows"),
+    tune_cluster_count: ("--vectors", "--output-dir", *SAVED, "--counts"),
     classify_corpus: ("--corpus", "--output-dir", *SAVED, "--algo"),
     run: ("query", "--data-dir", "--save-to"),
 }

@@ -1,5 +1,7 @@
 """Whole experiments: fit features, train on one set of messages and test on another."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,20 @@ from postsieve import jobs
 from postsieve.functions.metrics import CELLS, METRICS
 from postsieve.functions.vectors import plane_point
 from postsieve.models.catalog import Catalog
+from postsieve.models.counts import CountsFolder
 from postsieve.models.folder import ModelFolder
 from postsieve.models.ready import SERIES
 from postsieve.operators.batches import by_second
 from postsieve.operators.linear import ALGOS
-from postsieve.plans.common import feed_table, labelled_records, stream_folders
+from postsieve.operators.projection import onto_principal_axes
+from postsieve.operators.recipes import TF_IDF_AND_LENGTH, FeatureRecipe, FitFeatures
+from postsieve.operators.training import ClassifierLearner
+from postsieve.plans.common import feed_table, labelled_records, one_per_batch, stream_folders
 from postsieve.sources import tables
 from postsieve.sources.local import local_table
 from postsieve.sources.workspace import output_folder
 from postsieve.streaming import scoring, training
+from postsieve.threads import SparkThreads
 
 
 def holdout_evaluation(
@@ -46,6 +53,25 @@ def tune_vector_size(
     return comparison.select("algo", "dim", "n", "spam", *CELLS, *METRICS)
 
 
+def cross_validate_settings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The classifiers' penalties and steps, compared by five-fold validation on stored vectors."""
+    vectors = tables.read_table(spark, data_dir, "feature_rows")
+    return jobs.tune_settings(vectors, output_folder(spark, output_dir), width=tables.FEATURE_WIDTH)
+
+
+def compare_cluster_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Two to twelve clusters in the saved plane, each with its classes, spread and silhouette."""
+    return jobs.tune_cluster_count(
+        tables.read_table(spark, data_dir, "feature_rows"),
+        output_folder(spark, output_dir),
+        axes=Catalog(spark, data_dir).clusterer(tables.FEATURE_WIDTH).axes,
+    )
+
+
 def svm_on_projection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +110,49 @@ def train_tfidf_classifier_stream(
     return jobs.save_test_results(scored.select("line_id", "pos", "label", "score"), model_dir)
 
 
+def train_naive_bayes_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The test feed scored by a naive Bayes filter that counted the training feed's terms.
+
+    A score is the log odds of spam. Each version of the filter is tested in a folder of its own.
+    """
+    folder = output_folder(spark, output_dir)
+    model_dir, checkpoint_dir = stream_folders(spark, f"{folder}/model")
+    training.train_naive_bayes(
+        feed_table(spark, data_dir, "train_lines"),
+        model_dir,
+        checkpoint_dir,
+        stop_words=tables.stop_words(spark, data_dir),
+    )
+    saved = CountsFolder(spark, model_dir).classifier()
+    test_feed = feed_table(spark, data_dir, "test_lines")
+    test_folders = stream_folders(spark, f"{folder}/test-{saved.model.save_id}")
+    predictions = scoring.evaluate_each_message(test_feed, saved, *test_folders)
+    return predictions.select("line_id", "pos", "label", "score", "prediction")
+
+
+def train_on_saved_chains_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """An SVM trained on the feed through each of three chains that were fitted on stored mail.
+
+    They are 128-wide word vectors, their principal plane, and TF-IDF with the body's length. Each
+    second tells how many of its terms the chain knew, and its accuracy once it was learned.
+    """
+    folder, checkpoint_dir = stream_folders(spark, output_dir)
+    versions = training.train_on_chains(
+        feed_table(spark, data_dir, "train_lines"),
+        folder,
+        checkpoint_dir,
+        ClassifierLearner(["svm"]),
+        _saved_chains(spark, data_dir, f"{folder}/chains"),
+    )
+    return one_per_batch(versions, "chain").selectExpr(
+        "chain", "batch_start", "dim AS width", "n", "n_known", "accuracy_after AS accuracy"
+    )
+
+
 def train_then_evaluate_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -132,5 +201,24 @@ def train_then_assign_clusters_stream(
     return scoring.assign_clusters(test_feed, model_dir, *stream_folders(spark, f"{folder}/test"))
 
 
+def _saved_chains(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
+    """The folder of each chain. A resumed run keeps those that its models were trained on."""
+    paths = {name: f"{folder}/{name}" for name in ("words", "plane", "tfidf")}
+    mail = tables.read_table(spark, data_dir, "mail")
+    stop_words = tables.stop_words(spark, data_dir)
+
+    def fit_once(name: str, recipe: FitFeatures) -> None:
+        if not ModelFolder(spark, paths[name]).has_features:
+            jobs.fit_features(mail, paths[name], recipe)
+
+    with SparkThreads(spark, 1) as aside:
+        tfidf = aside.submit(fit_once, "tfidf", FeatureRecipe(stop_words, TF_IDF_AND_LENGTH))
+        fit_once("words", FeatureRecipe(stop_words, dim=128))
+        words = ModelFolder(spark, paths["words"]).features()
+        fit_once("plane", partial(onto_principal_axes, words))
+        tfidf.result()
+    return paths
+
+
 def _test_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_records(spark, data_dir, "test_lines").select("line_id", "pos", "label", "text")

@@ -126,3 +126,25 @@ def test_the_size_of_word_vector_shards_reaches_the_saved_features(spark, awkwar
     corpus = f"--corpus {awkward_dir}/mail.parquet"
     main(f"fit-features {corpus} --dim 4 --shard-terms 700 --output-dir {tmp_path}".split())
     assert ModelFolder(spark, str(tmp_path)).features().shard_terms == 700
+
+
+def test_a_naive_bayes_filter_is_tested_and_applied_like_any_other(spark, on_feed, tmp_path):
+    on_feed(f"train-naive-bayes --model-dir {tmp_path}/model")
+    saved = f"--model-store {tmp_path}/model --algo naive_bayes"
+    on_feed(f"evaluate {saved} --results-dir {tmp_path}/test")
+    on_feed(f"classify {saved} --results-dir {tmp_path}/inbound")
+    overall = read_published(spark, f"{tmp_path}/test/overall").first()
+    assert overall.accuracy > 0.8
+    assert VersionedTable(spark, f"{tmp_path}/inbound/verdicts").read().count() >= overall.n
+    with pytest.raises(ValueError, match="its own folder"):
+        on_feed(f"resume-classifier {saved} --model-dir {tmp_path}/other")
+
+
+def test_settings_and_cluster_counts_are_tuned(spark, awkward_dir, tmp_path):
+    vectors = f"--vectors {awkward_dir}/feature_rows.parquet"
+    settings = '--settings {"svm":[0.1,1]} --folds 3'
+    main(f"tune-settings {vectors} {settings} --output-dir {tmp_path}/a".split())
+    assert read_published(spark, f"{tmp_path}/a/comparison").count() == 2 * 3
+    saved = f"--model-store {awkward_dir} --saved-dim 32"
+    main(f"tune-cluster-count {vectors} {saved} --counts 2 5 --output-dir {tmp_path}/b".split())
+    assert read_published(spark, f"{tmp_path}/b/comparison").count() == 2 + 5

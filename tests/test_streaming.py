@@ -1,7 +1,6 @@
 """Stream jobs under cutting, late rows, restarts, replays and crashes."""
 
 import copy
-import os
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -22,50 +21,20 @@ from postsieve.operators.training import ClassifierLearner
 from postsieve.plans.feeds import quarantine_bad_records
 from postsieve.plans.registry import QUERIES
 from postsieve.sources import feeds, versioned
-from postsieve.sources.feeds import Source, parquet_feed, socket_feed, text_feed
+from postsieve.sources.feeds import Source, socket_feed, text_feed
 from postsieve.sources.files import FileSystem
 from postsieve.sources.versioned import MARKER, VersionedTable
 from postsieve.streaming import ingest, runner, scoring, training
 from postsieve.streaming.checkpoints import has_committed
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
+from tests.jobs import Job
 from tests.samples import line
 
 STREAMED_TABLES = ("train_lines", "test_lines", "feature_rows")
 HAM, SPAM = ("lunch notes", "ham"), ("free cash", "spam")
 
 
-class Job:
-    """The folders of one stream job, and a source folder that a test adds files to."""
-
-    def __init__(self, spark, root: Path):
-        self.spark = spark
-        self.source = root / "source"
-        self.source.mkdir(parents=True)
-        self.output, self.checkpoint = self.folders = (str(root / "out"), str(root / "checkpoint"))
-
-    def add(self, *lines: tuple) -> None:
-        """Make one more file appear at once, younger than the others."""
-        number = len(list(self.source.iterdir()))
-        hidden = self.source / "_arriving"
-        samples.write_rows(hidden, "train_lines", list(lines))
-        os.utime(hidden, (time.time() + number,) * 2)
-        hidden.rename(self.source / f"{number}.parquet")
-
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}")
-
-    def feed(self, **options) -> Source:
-        return parquet_feed(self.spark, str(self.source), **options)
-
-    def train(self, features, pace=training.DEFAULT_PACE, algos=ALGOS, **options) -> list[dict]:
-        learner = ClassifierLearner(algos)
-        versions = training.train_on_feed(
-            self.feed(**options), *self.folders, learner, features, pace
-        )
-        return rows_of(versions.drop("micro_batch").orderBy("version", "algo"))
-
-
 @pytest.fixture
 def job(spark, tmp_path):
     return Job(spark, tmp_path)
