@@ -9,7 +9,7 @@ their order follow from the rows alone, so the model does not depend on the part
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +55,13 @@ def _passive_aggressive_step(
     margins: np.ndarray, squared_lengths: np.ndarray, t: float, cap: float = AGGRESSIVENESS
 ) -> Step:
     """The step that would restore a margin of one, capped (PA-I: Crammer et al., 2006)."""
-    wanted = np.maximum(1 - margins, 0) / np.where(squared_lengths > 0, squared_lengths, np.inf)
-    return 1.0, np.minimum(wanted, cap)
+    lacking = (1 - margins) * ((margins < 1) & (squared_lengths > 0))
+    return 1.0, np.minimum(lacking / (squared_lengths + (squared_lengths == 0)), cap)
 
 
 # From the signed scores and squared lengths of the shards' t-th rows, each rule gives the factor by
-# which the weights shrink and the size of each shard's step towards its row.
+# which the weights shrink and the size of each shard's step towards its row. For a lone shard these
+# are plain numbers.
 RULES = {
     "svm": _hinge_step,
     "perceptron": _perceptron_step,
@@ -213,11 +214,38 @@ def _passes(
             if shards[first] != open_shard:
                 yield done, state
                 done, state = 0, start
-            state = _pass_side_by_side(models, state, done, batch[first:end])
+            one_pass = _pass_alone if shards[first] == shards[end - 1] else _pass_side_by_side
+            state = one_pass(models, state, done, batch[first:end])
             open_shard, done = shards[first], done + end - first
     yield done, state
 
 
+def _pass_alone(
+    models: Sequence[LinearModel], states: np.ndarray, done: int, rows: pa.RecordBatch
+) -> np.ndarray:
+    """Each model's weights and intercept after further ``rows`` of one shard.
+
+    A very long shard holds up its whole batch. With no other shard to step beside it, plain numbers
+    are several times faster than arrays of one entry.
+    """
+    vectors, signs = vectors_of(rows, models[0].dim), 2 * rows["label"].to_numpy() - 1
+    examples = list(zip(vectors, signs.tolist(), vectors.squared_lengths.tolist(), strict=True))
+
+    def state_after(model: LinearModel, state: np.ndarray) -> np.ndarray:
+        weights, scale, intercept = state[:-1].copy(), 1.0, float(state[-1])
+        rule, clock = RULES[model.algo], count(model.steps + done + 1)
+        for (at, values), sign, squared_length in examples:
+            margin = sign * (scale * float(values.dot(weights[at])) + intercept)
+            shrink, size = rule(margin, squared_length, next(clock))
+            scale *= shrink
+            if pull := sign * float(size):
+                intercept += pull
+                weights[at] += pull / scale * values
+        return np.append(scale * weights, intercept)
+
+    return np.array(list(map(state_after, models, states)))
+
+
 def _pass_side_by_side(
     models: Sequence[LinearModel], states: np.ndarray, done: int, rows: pa.RecordBatch
 ) -> np.ndarray:

@@ -2,9 +2,13 @@
 
 Both layouts hold no more numbers than the rows they are made for. ``visit(at)`` gives shard ``i``
 the row ``at[i]`` and returns the dot products, ``step`` adds multiples of those rows, and ``mixed``
-is the sum of the shards' weights times their ``shares``.
+is the sum of the shards' weights times their ``shares``. Iterating gives each row as the places of
+the weights that it meets, and its values there.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise, repeat
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,6 +23,9 @@ class DenseRows:
         self._vectors = to_matrix(rows["feature"], width)
         self.squared_lengths = np.einsum("ij,ij->i", self._vectors, self._vectors)
 
+    def __iter__(self) -> Iterator[tuple[slice, np.ndarray]]:
+        return zip(repeat(slice(None)), self._vectors)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return self._vectors @ weights
 
@@ -45,6 +52,10 @@ class SparseRows:
         self._values, self._rows = rows["feature"].flatten().to_numpy(), owners_of(self._bounds)
         self.squared_lengths = np.bincount(self._rows, self._values**2, rows.num_rows)
 
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first, end in pairwise(self._bounds.tolist()):
+            yield self._indices[first:end], self._values[first:end]
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         products = weights[self._indices] * self._values
         return np.bincount(self._rows, products, len(self.squared_lengths))

@@ -121,6 +121,17 @@ def test_many_shards_of_unequal_length_step_side_by_side(spark, sparse):
         np.testing.assert_allclose([*model.weights, model.intercept], total / 400)
 
 
+@pytest.mark.parametrize("shards", [1, 4])
+def test_ties_and_zero_vectors_count_alike_alone_and_side_by_side(spark, shards):
+    cancelling = [([0.1, 0.7], 1.0), ([0.1, 0.7], 0.0), ([0.0, 0.0], 1.0), *FOUR_ROWS]
+    shard = [{"place": i, "feature": x, "label": y} for i, (x, y) in enumerate(cancelling)]
+    rows = [row | {"shard": copy} for copy in range(shards) for row in shard]
+    starts = [LinearModel.untrained(algo, 2) for algo in ALGOS]
+    for model in update_models(starts, spark.createDataFrame(rows, EXAMPLES_SCHEMA), tasks=1):
+        expected = plain.one_pass(model.algo, shard, np.zeros(2), 0.0, 0)
+        np.testing.assert_allclose([*model.weights, model.intercept], expected, atol=1e-12)
+
+
 def test_no_examples_leave_the_model_as_it_is(spark):
     start = LinearModel("svm", np.ones(2), 1.0, rows_seen=3)
     assert update_models([start], spark.createDataFrame([], EXAMPLES_SCHEMA), tasks=2) == [start]
