@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from postsieve.functions.arrow import list_bounds
 from postsieve.functions.ragged import owners_of, ranges
@@ -31,7 +32,8 @@ BLOCK_BYTES = 8 * 2**20
 ITEM_OVERHEAD_BYTES = 16
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
-MATCHES_TYPE = "array<struct<item_id: bigint, start: bigint, length: bigint>>"
+MATCHES_TYPE = "array<struct<item_id: {}, start: bigint, length: bigint>>"
+ID_TYPES = {"bigint": pa.int64(), "string": pa.string()}
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
@@ -55,13 +57,16 @@ def find_contamination(
     - ``n_words``, and ``n_hit``, the words within spans;
     - ``contaminated``: whether any words are hit, and at least ``share`` of all.
 
-    Null texts have no words, and items without words match nothing. Items that share an id, or have
-    none, count as one. Every document row is judged by itself, whatever its id.
+    Null texts have no words, and items without words match nothing. Item ids are integers or
+    strings, and items that share one, or have none, count as one. Every document row is judged by
+    itself, whatever its id.
 
-    The benchmark is broadcast in blocks of ``block_bytes``. Each block after the first costs one
-    more pass, through a copy of the documents in the shared folder.
+    The benchmark is broadcast one block of ``block_bytes`` at a time. Each block after the first
+    costs one more pass, through a copy of the documents in the shared folder.
     """
-    rows = _searched(docs, _blocks(benchmark, block_bytes), window, shard_bytes)
+    has_names = isinstance(benchmark.select("item_id").schema[0].dataType, StringType)
+    id_type = "string" if has_names else "bigint"
+    rows = _searched(docs, _blocks(benchmark, id_type, block_bytes), id_type, window, shard_bytes)
     zero = F.lit(0).cast("bigint")
     n_hit = F.aggregate("spans", zero, lambda total, span: total + span.end - span.start)
     is_enough = n_hit * share.denominator >= F.col("n_words") * share.numerator
@@ -95,10 +100,10 @@ def longest_leaks(findings: DataFrame) -> DataFrame:
     return leaks.select("item_id", "longest.*", "n_docs")
 
 
-def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.RecordBatch]:
+def _blocks(benchmark: DataFrame, id_type: str, size: int) -> Iterator[pa.RecordBatch]:
     """The items in at least one block, each of at most ``size`` bytes and one more item."""
-    schema = pa.schema({"item_id": pa.int64(), "text": pa.binary()})
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(text) AS text")
+    schema = pa.schema({"item_id": ID_TYPES[id_type], "text": pa.binary()})
+    items = benchmark.selectExpr(f"{id_type}(item_id) AS item_id", "binary(text) AS text")
     block, filled = [], 0
     for item in items.where("text IS NOT NULL").toLocalIterator():
         if filled >= size:
@@ -110,29 +115,32 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.RecordBatch]:
 
 
 def _searched(
-    docs: DataFrame, blocks: Iterator[pa.RecordBatch], window: int, shard_bytes: int
+    docs: DataFrame, blocks: Iterator[pa.RecordBatch], id_type: str, window: int, shard_bytes: int
 ) -> DataFrame:
     """The boxed documents with ``n_words``, and the ``spans`` and ``matches`` of all blocks."""
-    no_spans, no_matches = F.array().cast(SPANS_TYPE), F.array().cast(MATCHES_TYPE)
-    rows, last_copy = boxed(docs, no_spans.alias("spans"), no_matches.alias("matches")), []
+    matches_type = MATCHES_TYPE.format(id_type)
+    no_spans, no_matches = F.array().cast(SPANS_TYPE), F.array().cast(matches_type)
+    rows = boxed(docs, no_spans.alias("spans"), no_matches.alias("matches"))
+    items, last_copy = None, []
     with Scratch() as scratch:
-        for number, block in enumerate(blocks):
-            if number:
+        for block in blocks:
+            if items is not None:
                 rows = scratch.store(rows)
                 scratch.release(*last_copy)
                 last_copy = [rows]
+                items.destroy()
             items = docs.sparkSession.sparkContext.broadcast(block)
-            searched = rows.withColumn("found", _search(items, window, shard_bytes))
+            searched = rows.withColumn("found", _search(items, matches_type, window, shard_bytes))
             matches = F.concat("matches", "found.matches").alias("matches")
             rows = searched.select("row", "found.n_words", "found.spans", matches)
         scratch.keep(*last_copy)
     return rows
 
 
-def _search(items: Broadcast, window: int, shard_bytes: int) -> Column:
+def _search(items: Broadcast, matches_type: str, window: int, shard_bytes: int) -> Column:
     """The ``n_words``, the ``spans`` including those found earlier, and the new ``matches``."""
 
-    @F.arrow_udf(f"struct<n_words: bigint, spans: {SPANS_TYPE}, matches: {MATCHES_TYPE}>")
+    @F.arrow_udf(f"struct<n_words: bigint, spans: {SPANS_TYPE}, matches: {matches_type}>")
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         benchmark = _Benchmark(items.value, window)
         for texts, spans in batches:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from postsieve.llm.decontamination import decontaminate, find_contamination, longest_leaks
 from postsieve.llm.suffix_array import SuffixArray
@@ -90,6 +91,21 @@ def test_the_longest_match_of_an_item_is_found_across_shards(spark):
     assert [tuple(row) for row in longest_leaks(found).collect()] == [(7, 2, 1, 2995, 3)]
 
 
+def test_items_may_have_names_for_ids(spark):
+    named = [("quiz/7", "red fox"), ("007", "blue jay"), ("7", "jay"), (None, "fox"), ("x", "owl")]
+    items = spark.createDataFrame(named, "item_id string, text string")
+    [found] = find_contamination(documents(spark, [(1, "Red fox, blue jay")]), items).collect()
+    assert found.matches == [(None, 1, 1), ("007", 2, 2), ("7", 3, 1), ("quiz/7", 0, 2)]
+
+
+def test_only_the_last_block_of_the_benchmark_stays_broadcast(spark, monkeypatch):
+    released, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: released.append(destroy(block)))
+    items = benchmark(spark, [(1, "one"), (2, "two"), (3, "three")])
+    found = find_contamination(documents(spark, [(1, "one two three")]), items, block_bytes=1)
+    assert (len(released), found.first().n_hit) == (2, 3)
+
+
 def test_empty_tables(spark):
     some = [(1, "two words")]
     assert find_contamination(documents(spark, []), benchmark(spark, some)).isEmpty()
