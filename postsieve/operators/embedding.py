@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.arrow import from_matrix
+from postsieve.functions.ragged import run_bounds
 from postsieve.operators.features import require_width
 from postsieve.operators.lookup import BROADCAST_BYTES, Encoder, Hits, TermLookup
 
+# No more word vectors than this are copied at a time, however large the table or long a message.
+SLAB_ROWS = 1_024
+# From this width up, reading a table by rows is faster than by columns.
+WIDE_ROW = 16
+
 
 class Embedding:
     """The frozen chain from text to vector: tokens, stop words, word vectors and optional axes.
@@ -90,20 +97,49 @@ class Embedding:
 
 def _mean_encoder(directions: np.ndarray | None) -> Encoder:
     def for_table(vectors: np.ndarray):
-        # One dimension at a time keeps memory at one number per term, and the lookups in cache.
-        dimensions = vectors.T.copy() if directions is None else directions @ vectors.T
+        table = vectors if directions is None else _projected(vectors, directions)
+        add_up = _sums_by_row if table.shape[1] >= WIDE_ROW else _sums_by_column
 
         def encode(hits: Hits) -> list[pa.Array]:
-            n_known = np.diff(hits.bounds)
-            filled = np.flatnonzero(n_known)
-            starts = hits.bounds[filled]
-            sums = np.zeros((len(dimensions), len(n_known)))
-            for total, values in zip(sums, dimensions, strict=True):
-                total[filled] = np.add.reduceat(values.take(hits.rows), starts, dtype=np.float64)
-            means = sums.T / np.maximum(hits.n_terms, 1)[:, None]
-            counts = [pa.array(count, pa.int32()) for count in (hits.n_terms, n_known)]
+            means = add_up(table, hits) / np.maximum(hits.n_terms, 1)[:, None]
+            counts = [pa.array(count, pa.int32()) for count in (hits.n_terms, np.diff(hits.bounds))]
             return [*counts, from_matrix(means)]
 
         return encode
 
     return for_table
+
+
+def _projected(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """``vectors @ directions.T``, without a copy of all vectors in double precision."""
+    products = np.empty((len(directions), len(vectors)), np.result_type(directions, vectors))
+    for first in range(0, len(vectors), SLAB_ROWS):
+        slab = slice(first, first + SLAB_ROWS)
+        products[:, slab] = directions @ vectors[slab].T
+    return products.T
+
+
+def _sums_by_column(table: np.ndarray, hits: Hits) -> np.ndarray:
+    """The sum of each message's rows of a narrow table, one column at a time."""
+    filled = np.flatnonzero(np.diff(hits.bounds))
+    sums = np.zeros((table.shape[1], len(hits.n_terms)))
+    for total, values in zip(sums, table.T, strict=True):
+        total[filled] = np.add.reduceat(values[hits.rows], hits.bounds[filled], dtype=np.float64)
+    return sums.T
+
+
+def _sums_by_row(table: np.ndarray, hits: Hits) -> np.ndarray:
+    """The same for a wide table. Messages with equally many known terms are added up together."""
+    lengths = np.diff(hits.bounds)
+    by_length = np.argsort(lengths)
+    sums = np.zeros((len(lengths), table.shape[1]))
+    for first, end in pairwise(run_bounds(lengths[by_length]).tolist()):
+        length = lengths[by_length[first]]
+        for done in range(0, length, SLAB_ROWS):
+            places = np.arange(done, min(done + SLAB_ROWS, length))[:, None]
+            together = SLAB_ROWS // len(places)
+            for at in range(first, end, together):
+                messages = by_length[at : min(at + together, end)]
+                vectors = table.take(hits.rows[hits.bounds[messages] + places], axis=0)
+                sums[messages] += vectors.sum(axis=0, dtype=np.float64)
+    return sums

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructType
 
-from postsieve.functions.arrow import list_bounds, to_matrix, tokenize
+from postsieve.functions.arrow import list_bounds, text_slices, to_matrix, tokenize
 from postsieve.functions.ragged import bounds_of
 from postsieve.functions.text import tokens
 from postsieve.functions.vectors import dot
@@ -24,6 +24,8 @@ from postsieve.sources.workspace import materialize
 
 BROADCAST_BYTES = 128 * 2**20
 BLOCK_TEXT_BYTES = 8 * 2**20
+# Tokens take many times the memory of their text, so only this much of it is split at a time.
+SLICE_TEXT_BYTES = 2 * 2**20
 OFFSET_BYTES = 8
 
 
@@ -36,7 +38,20 @@ class Hits(NamedTuple):
     rows: np.ndarray
 
 
-# Given the table's numbers, one row per term, returns the function that encodes a batch.
+class _Table(NamedTuple):
+    """Entries in the layout that encoders read, so that a Python worker holds them only once."""
+
+    terms: pa.Array
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Table, width: int) -> "_Table":
+        numbers = to_matrix(entries["numbers"].combine_chunks(), width, dtype=None)
+        return cls(entries["term"].combine_chunks(), numbers)
+
+
+# Given the table's numbers, one row per term, returns the function that encodes a batch. Every core
+# has the numbers in memory, so an encoder should not copy them.
 Encoder = Callable[[np.ndarray], Callable[[Hits], list[pa.Array]]]
 
 
@@ -66,17 +81,22 @@ class TermLookup:
         schema = StructType(messages.drop("text").schema.fields + StructType.fromDDL(fields).fields)
         width, stop_words, shared = self._width, self._stop_words, self._broadcast
 
-        def encode_batches(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator:
-            known = entries["term"].combine_chunks()
-            encode = encoder(to_matrix(entries["numbers"].combine_chunks(), width, dtype=None))
-            for batch in batches:
-                added = encode(_find_terms(batch["text"], known, stop_words))
+        def encode_batches(batches: Iterable[pa.RecordBatch], table: _Table) -> Iterator:
+            encode = encoder(table.numbers)
+            for batch in text_slices(batches, SLICE_TEXT_BYTES):
+                added = encode(_find_terms(batch["text"], table.terms, stop_words))
                 yield pa.record_batch(batch.drop_columns("text").columns + added, schema.names)
 
+        def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator:
+            # A worker keeps what its earlier tasks freed, and the table would come on top of that.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
+            return encode_batches(batches, shared.value)
+
         valid = messages.withColumn("text", F.make_valid_utf8("text"))
         if shared is None:
             return self._encode_in_blocks(valid, encode_batches, schema)
-        return valid.mapInArrow(lambda batches: encode_batches(batches, shared.value), schema)
+        return valid.mapInArrow(encode_partition, schema)
 
     @property
     def is_broadcast(self) -> bool:
@@ -106,7 +126,8 @@ class TermLookup:
         entry_bytes = F.octet_length("term") + OFFSET_BYTES + self._width * (4 if is_single else 8)
         if (self._entries.agg(F.sum(entry_bytes)).first()[0] or 0) > self._broadcast_bytes:
             return None
-        return self._entries.sparkSession.sparkContext.broadcast(self._entries.toArrow())
+        table = _Table.of(self._entries.toArrow(), self._width)
+        return self._entries.sparkSession.sparkContext.broadcast(table)
 
     def _encode_in_blocks(
         self, messages: DataFrame, encode_batches: Callable, schema: StructType
@@ -118,10 +139,11 @@ class TermLookup:
         blocks = stored.withColumn("_block", F.pmod(F.xxhash64("_row"), F.lit(count))).drop("_row")
         wanted = blocks.select(F.col("_block").alias("_for"), F.explode(tokens()).alias("term"))
         entries = wanted.distinct().join(self._entries, "term")
+        width = self._width
 
         def encode_block(rows: pa.Table, found: pa.Table) -> pa.Table:
             batches = rows.drop_columns("_block").to_batches()
-            return pa.Table.from_batches(encode_batches(batches, found))
+            return pa.Table.from_batches(encode_batches(batches, _Table.of(found, width)))
 
         paired = blocks.groupBy("_block").cogroup(entries.groupBy("_for"))
         return paired.applyInArrow(encode_block, schema)
