@@ -18,7 +18,6 @@ from pyspark.sql.types import FloatType, StructType
 
 from postsieve.functions.arrow import list_bounds, text_slices, to_matrix, tokenize
 from postsieve.functions.ragged import bounds_of
-from postsieve.functions.text import tokens
 from postsieve.functions.vectors import dot
 from postsieve.sources.workspace import materialize
 
@@ -137,8 +136,9 @@ class TermLookup:
         text_bytes = stored.agg(F.sum(F.octet_length("text") + OFFSET_BYTES)).first()[0] or 0
         count = stored.sparkSession.sparkContext.defaultParallelism + text_bytes // BLOCK_TEXT_BYTES
         blocks = stored.withColumn("_block", F.pmod(F.xxhash64("_row"), F.lit(count))).drop("_row")
-        wanted = blocks.select(F.col("_block").alias("_for"), F.explode(tokens()).alias("term"))
-        entries = wanted.distinct().join(self._entries, "term")
+        texts = blocks.select(F.col("_block").alias("_for"), "text").groupBy("_for")
+        wanted = texts.applyInArrow(_tokens_of_block, "_for bigint, term string")
+        entries = wanted.join(self._entries, "term")
         width = self._width
 
         def encode_block(rows: pa.Table, found: pa.Table) -> pa.Table:
@@ -149,6 +149,14 @@ class TermLookup:
         return paired.applyInArrow(encode_block, schema)
 
 
+def _tokens_of_block(texts: pa.Table) -> pa.Table:
+    """Each token of a block once, so that its occurrences never become rows of a shuffle."""
+    slices = text_slices(texts.to_batches(), SLICE_TEXT_BYTES)
+    distinct = pa.concat_arrays([tokenize(part["text"]).flatten().unique() for part in slices])
+    terms = distinct.unique()
+    return pa.table({"_for": pa.repeat(texts["_for"][0], len(terms)), "term": terms})
+
+
 def _find_terms(texts: pa.Array, known: pa.Array, stop_words: Sequence[str]) -> Hits:
     """Match tokens against the ``known`` terms.
 

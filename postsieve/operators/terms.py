@@ -1,11 +1,16 @@
 """Counting the terms of messages. Every function reads the column ``text``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.arrow import list_bounds, text_slices, tokenize
+from postsieve.functions.ragged import owners_of, run_bounds
 from postsieve.functions.text import is_stop_word, terms, tokens
+from postsieve.operators.lookup import SLICE_TEXT_BYTES
 
 
 def term_totals(
@@ -15,6 +20,8 @@ def term_totals(
 
     Tokens are counted inside each task before the shuffle, so a common term costs one row a task.
     """
+    if not by:
+        return _corpus_counts(messages, stop_words).drop("df")
     exploded = messages.select(*by, F.explode(tokens()).alias("term"))
     kept = exploded.where(~is_stop_word(F.col("term"), stop_words))
     return kept.groupBy(*by, "term").agg(F.count("*").alias("n"))
@@ -26,6 +33,8 @@ def term_statistics(messages: DataFrame, stop_words: Sequence[str], *more: Colum
     Each message contributes its terms and then its distinct terms, so both counts come from one
     aggregation by term, with no shuffle by message. ``more`` must not mind repeated rows.
     """
+    if not more:
+        return _corpus_counts(messages, stop_words)
     split = messages.withColumn("terms", terms(stop_words)).withColumn("length", F.size("terms"))
     both = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("at", "term")
     is_occurrence = F.col("at") < F.col("length")
@@ -68,3 +77,22 @@ def term_shares(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum(1 / F.col("of")).alias("share"))
     )
+
+
+def _corpus_counts(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """``n`` and ``df`` per ``term``. With no other column to carry along, Spark need not make a row
+    of every occurrence: it adds up the counts of whole slices of text."""
+
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_TEXT_BYTES):
+            token_lists = tokenize(batch["text"])
+            encoded = token_lists.flatten().dictionary_encode()
+            ids = encoded.indices.to_numpy()
+            pairs = np.sort(owners_of(list_bounds(token_lists)) << 32 | ids)
+            df = np.bincount(pairs[run_bounds(pairs)[:-1]] & 0xFFFFFFFF)
+            yield pa.record_batch({"term": encoded.dictionary, "n": np.bincount(ids), "df": df})
+
+    texts = messages.where("text IS NOT NULL").select(F.make_valid_utf8("text").alias("text"))
+    counted = texts.mapInArrow(count_slices, "term string, n bigint, df bigint")
+    kept = counted.where(~is_stop_word(F.col("term"), stop_words))
+    return kept.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))

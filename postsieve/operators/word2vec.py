@@ -13,6 +13,7 @@ model, and its tasks update it concurrently.
 import math
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.arrow import from_matrix, list_bounds, runs_of, to_lists
+from postsieve.functions.ragged import bounds_of, owners_of, run_bounds
 from postsieve.operators.embedding import Embedding
 from postsieve.operators.lookup import TermLookup
 from postsieve.operators.terms import term_totals
@@ -34,11 +36,15 @@ LEARNING_RATE = 0.5
 # Negative samples are drawn by this power of their frequency.
 NOISE_POWER = 0.75
 SHARD_TERMS = 200_000
-# A task learns shards of about this many terms in all, and sums their vectors before the shuffle.
+# A task learns shards of up to this many terms in all, and sums their vectors before the shuffle.
 TASK_TERMS = 32_000_000
 # A tile of consecutive terms shares its negative samples, which turns the updates into small matrix
 # products (Ji et al., 2016). The vectors move once per step.
 TILE_TERMS, TILE_NEGATIVES, STEP_TERMS = 32, 8, 2_048
+# The vectors of this many tiles stay in the processor's cache through all their products.
+CACHED_TILES = 8
+# Spark does not compile an aggregation of over 100 columns, so vectors are summed in parts.
+PART_WIDTH = 32
 
 
 class WordVectorTrainer:
@@ -66,7 +72,8 @@ class WordVectorTrainer:
         n_terms = counts.agg(F.sum("n")).first()[0] or 1
         cores = messages.sparkSession.sparkContext.defaultParallelism
         self.shards = math.ceil(n_terms / shard_terms)
-        self._tasks = min(self.shards, max(cores, n_terms // TASK_TERMS))
+        # Tasks take equally long, so a last wave that is not full would leave cores idle.
+        self._tasks = min(self.shards, cores * math.ceil(n_terms / (cores * TASK_TERMS)))
 
     def fit(self, dim: int, seed: int = SEED) -> Embedding:
         """Word vectors from one pass over all terms, in a table with each word's count ``n``."""
@@ -85,10 +92,9 @@ class WordVectorTrainer:
             sentences.withColumn("shard", F.pmod(F.hash("place"), F.lit(shards)))
             .repartitionById(self._tasks, F.col("shard") % self._tasks)
             .sortWithinPartitions("shard", "place")
-            .mapInArrow(train, "word_id bigint, weighted array<float>")
+            .mapInArrow(train, "word_id bigint, part int, weighted array<float>")
         )
-        sums = ", ".join(f"sum(get(weighted, {i}))" for i in range(dim))
-        summed = trained.groupBy("word_id").agg(F.expr(f"array({sums})").alias("total"))
+        summed = _sum_by_word(trained, dim)
         mean = F.transform("total", lambda entry: (entry / F.col("n")).cast("float"))
         words = self._vocabulary.join(summed, "word_id").select(
             F.col("term").alias("word"), "n", mean.alias("vector")
@@ -105,6 +111,24 @@ def learn_embedding(
     return WordVectorTrainer(messages, stop_words, shard_terms).fit(dim)
 
 
+def _sum_by_word(parts: DataFrame, dim: int) -> DataFrame:
+    """The ``total`` of each word's vectors, from their rows as :func:`_in_parts` gives them."""
+    sums = ", ".join(f"sum(get(weighted, {i}))" for i in range(min(dim, PART_WIDTH)))
+    summed = parts.groupBy("word_id", "part").agg(F.expr(f"array({sums})").alias("total"))
+    if dim <= PART_WIDTH:
+        return summed.drop("part")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "total")))["total"]
+    return summed.groupBy("word_id").agg(F.slice(F.flatten(in_order), 1, dim).alias("total"))
+
+
+def _in_parts(word_ids: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words' vectors, cut into numbered parts of up to ``PART_WIDTH`` entries."""
+    for part, first in enumerate(range(0, vectors.shape[1], PART_WIDTH)):
+        numbers = np.full(len(word_ids), part, np.int32)
+        entries = from_matrix(vectors[:, first : first + PART_WIDTH])
+        yield pa.record_batch({"word_id": word_ids, "part": numbers, "weighted": entries})
+
+
 def _train_shard(
     batches: Iterator[pa.RecordBatch], dim: int, seed: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
@@ -114,11 +138,12 @@ def _train_shard(
     if len(encoded):
         words, lengths = encoded.indices.to_numpy(), np.diff(list_bounds(sentences))
         owners = np.repeat(np.arange(len(sentences), dtype=np.int32), lengths)
-        start = _start_vectors(encoded.dictionary.to_numpy(), dim, seed)
+        word_ids = encoded.dictionary.to_numpy()
+        start = _start_vectors(word_ids, dim, seed)
         vectors = _skip_gram(words, owners, start, np.random.default_rng([seed, len(words)]))
         vectors -= start * (1 - 1 / math.sqrt(shards))
-        weighted = vectors * np.bincount(words).astype(np.float32)[:, None]
-        yield pa.record_batch({"word_id": encoded.dictionary, "weighted": from_matrix(weighted)})
+        vectors *= np.bincount(words).astype(np.float32)[:, None]
+        yield from _in_parts(word_ids, vectors)
 
 
 def _start_vectors(word_ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
@@ -131,23 +156,37 @@ def _skip_gram(
     words: np.ndarray, owners: np.ndarray, start: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
     """The vectors after one pass over ``words``, where ``owners`` tells the messages apart."""
-    centres, contexts = _AdaGrad(start.copy()), _AdaGrad(np.zeros_like(start))
+    step_targets = STEP_TERMS // TILE_TERMS * (TILE_TERMS + 2 * WINDOW + TILE_NEGATIVES)
+    centres = _AdaGrad(start.copy(), STEP_TERMS)
+    contexts = _AdaGrad(np.zeros_like(start), step_targets)
     noise = np.cumsum(np.bincount(words) ** NOISE_POWER)
     for near, pulls in _tiles(words, owners):
         negatives = np.searchsorted(noise, noise[-1] * random.random((len(near), TILE_NEGATIVES)))
         sources, targets = near[:, WINDOW:-WINDOW], np.hstack([near, negatives])
-        # A term's negative samples together push it as hard as its contexts pull it.
-        pushes = (pulls.sum(axis=2, keepdims=True) / TILE_NEGATIVES).repeat(TILE_NEGATIVES, axis=2)
-
-        u, v = centres.values[sources], contexts.values[targets]
-        believed = 0.5 + 0.5 * np.tanh(0.5 * u @ v.swapaxes(1, 2))
-        errors = -np.dstack([pulls, pushes]) * believed
-        errors[:, :, :-TILE_NEGATIVES] += pulls
-        centres.step(sources, errors @ v)
-        contexts.step(targets, errors.swapaxes(1, 2) @ u)
+        to_centres, to_contexts = centres.gradients_of(sources), contexts.gradients_of(targets)
+        for first in range(0, len(near), CACHED_TILES):
+            some = slice(first, first + CACHED_TILES)
+            u = centres.values.take(sources[some], axis=0)
+            v = contexts.values.take(targets[some], axis=0)
+            errors = _errors(u @ v.swapaxes(1, 2), pulls[some])
+            np.matmul(errors, v, out=to_centres[some])
+            np.matmul(errors.swapaxes(1, 2), u, out=to_contexts[some])
+        centres.step(sources.ravel())
+        contexts.step(targets.ravel())
     return centres.values
 
 
+def _errors(scores: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """How far each term's ``scores`` should rise for its contexts and then its negative samples."""
+    errors = -0.5 - 0.5 * np.tanh(0.5 * scores)
+    of_contexts = errors[:, :, :-TILE_NEGATIVES]
+    of_contexts *= pulls
+    of_contexts += pulls
+    # A term's negative samples together push it as hard as its contexts pull it.
+    errors[:, :, -TILE_NEGATIVES:] *= pulls.sum(axis=2, keepdims=True) / TILE_NEGATIVES
+    return errors
+
+
 def _tiles(words: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per step: tiles of words with a window's margin on either side, and how much each inner word
     counts each word of its tile as context. That falls with distance and ends with the message."""
@@ -164,18 +203,43 @@ def _tiles(words: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 class _AdaGrad:
-    """Vectors with a step size each (Duchi et al., 2011), which suits common and rare words."""
+    """Vectors with a step size each (Duchi et al., 2011), which suits common and rare words.
+
+    A step moves up to ``step_rows`` of them, in buffers that all steps share.
+    """
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, step_rows: int):
         self.values = values
         self._squares = np.ones(len(values), np.float32)
-
-    def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Move ``rows``, which may repeat, along their summed ``gradients``."""
-        dim = self.values.shape[1]
-        touched, slots = np.unique(rows.ravel(), return_inverse=True)
-        summed = np.zeros((len(touched), dim), np.float32)
-        entries = slots[:, None] * dim + np.arange(dim)
-        np.add.at(summed.ravel(), entries.ravel(), gradients.ravel())
-        self._squares[touched] += np.einsum("ij,ij->i", summed, summed)
-        self.values[touched] += summed * (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]
+        self._gradients, self._layered = np.empty((2, step_rows, values.shape[1]), np.float32)
+
+    def gradients_of(self, rows: np.ndarray) -> np.ndarray:
+        """The array to fill with one gradient for each of ``rows`` before the next step."""
+        return self._gradients[: rows.size].reshape(*rows.shape, -1)
+
+    def step(self, rows: np.ndarray) -> None:
+        """Move ``rows``, which may repeat, along their summed gradients."""
+        order, layers = _in_layers(rows)
+        # In its default mode, take would write to a temporary array first.
+        layered = self._gradients.take(order, 0, self._layered[: len(rows)], "clip")
+        touched, moves = rows[order[: layers[1]]], layered[: layers[1]]
+        for first, end in pairwise(layers[1:].tolist()):
+            repeated = moves[: end - first]
+            repeated += layered[first:end]
+        self._squares[touched] += np.einsum("ij,ij->i", moves, moves)
+        moves *= (LEARNING_RATE / np.sqrt(self._squares[touched]))[:, None]
+        moves += self.values.take(touched, 0, self._gradients[: len(touched)], "clip")
+        self.values[touched] = moves
+
+
+def _in_layers(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``rows`` of all first occurrences, then of all second ones and so on, and the
+    bounds of these layers. The commonest rows lead each layer, so it lines up with the start of the
+    first, and adding whole layers does the work of the much slower ``np.add.at``."""
+    places = np.arange(len(rows))
+    by_row = np.sort(rows.astype(np.int64) << 32 | places) & 0xFFFFFFFF
+    runs = run_bounds(rows[by_row])
+    counts = np.diff(runs)
+    layers = bounds_of(len(counts) - np.cumsum(np.bincount(counts))[:-1])
+    firsts, depths = runs[np.argsort(-counts)], owners_of(layers)
+    return by_row[firsts[places - layers[depths]] + depths], layers
