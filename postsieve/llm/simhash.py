Emit SimHash variants only for fingerprints that may have a neighbour

Symptom: group_near_duplicates (op10) wrote and read 1,271 MB of shuffle for 0.51 GB of documents, 2.50 times its input.
Evidence: One exchange carried 1,236 MB of that: 127.8 million variants of all 235,850 distinct fingerprints, which gave only 55,883 link rows.
Fix: A semi join on keys of bit blocks first sets aside the fingerprints that cannot have a neighbour. The keys lengthen with the corpus and are not broadcast. The rest meet in the middle as before, in at least one task per core, and the groups are unchanged.
Effect: at 0.6 GB of input CPU 679 -> 549 s, shuffle 1.90 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 202 -> 118 MB; at 6 GB of input CPU 4812 -> 2489 s, shuffle 26.95 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.54 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 0.6 GB of input CPU 597 -> 477 s, shuffle 1.44 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 202 -> 169 MB.

@@ -4,10 +4,12 @@ Two fingerprints within ``radius`` bits have a common variant about half way bet
 distinct fingerprint emits all its variants within half the radius, the variants are shuffled, and
 fingerprints that collide are verified and linked. Only fingerprints close to a variant can emit it,
 which bounds every group however many documents are alike.
+
+Variants are many, so fingerprints that cannot have a neighbour are set aside beforehand.
 """
 
 from collections.abc import Iterator
-from itertools import batched, islice, repeat
+from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ HASH_SEED = 42
 BITS = 64
 SHINGLES_AT_A_TIME = 2**16
 VARIANTS_PER_TASK = 2_000_000
+# A key shared by chance costs hundreds of variants, so keys have this many values per fingerprint.
+KEY_VALUES_EACH = 1_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -73,6 +77,39 @@ def drop_near_duplicates(
     return unboxed(once_each.join(leaders, "document"))
 
 
+def link_candidates(stored: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
+    """Of a stored table of distinct ones, each ``fingerprint`` that may have a neighbour.
+
+    Cut into blocks of bits, neighbours differ in at most ``radius`` blocks. Every way to leave out
+    that many gives a key, so a fingerprint that shares none of its keys has no neighbour. The
+    result is read from ``scratch``.
+    """
+    masks = F.explode(F.lit(_key_masks(stored.count(), radius))).alias("mask")
+    masked = fanned_out(stored.select("fingerprint")).select("fingerprint", masks)
+    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    counted = masked.groupBy("mask", key.alias("key")).agg(F.count("*").alias("n"))
+    # Adaptive execution splits a crowded key in a join with a table, but not with an aggregation.
+    shared = scratch.store(counted.where("n > 1").selectExpr("mask AS key_mask", "key"))
+    has_key = (F.col("mask") == F.col("key_mask")) & (key == F.col("key"))
+    # Shared keys grow with the corpus, so they are never broadcast.
+    sharing = masked.join(shared.hint("merge"), has_key, "semi")
+    return scratch.store(sharing.select("fingerprint").distinct())
+
+
+def _key_masks(count: int, radius: int) -> np.ndarray:
+    """The bits of each key, from the fewest blocks that tell ``count`` fingerprints apart.
+
+    A key has about half of the bits at least, since unrelated texts also agree in many. More blocks
+    give longer keys and more of them: for a radius of 3, 20 up to 4 million and 56 for a billion.
+    """
+    parts = max(2 * radius, 1)
+    while 2 ** (BITS * (parts - radius) / parts) < count * KEY_VALUES_EACH:
+        parts += 1
+    blocks = [2 ** (BITS * (i + 1) // parts) - 2 ** (BITS * i // parts) for i in range(parts)]
+    masks = [sum(kept) for kept in combinations(blocks, parts - radius)]
+    return np.array(masks, np.uint64).astype(np.int64)
+
+
 def link_fingerprints(stored: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Pairs ``fingerprint``, ``hub`` within ``radius`` bits, for a stored table of distinct ones.
 
@@ -82,7 +119,8 @@ def link_fingerprints(stored: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     variant = F.col("fingerprint").bitwiseXOR(F.col("flips"))
     variants = _variants(stored.select("fingerprint"), radius)
-    tasks = min(1 + variants.count() // VARIANTS_PER_TASK, MAX_TASKS)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(1 + variants.count() // VARIANTS_PER_TASK, cores), MAX_TASKS)
     nearest_first = Window.partitionBy(variant).orderBy(F.bit_count("flips"), "fingerprint")
     hub = F.first("fingerprint").over(nearest_first.rowsBetween(Window.unboundedPreceding, 0))
     collided = variants.repartition(tasks, variant).select("fingerprint", hub.alias("hub"))
@@ -122,7 +160,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
         rows = scratch.store(keyed.select("*", row_number()))
         copies = [F.min("document").alias("first"), F.count("*").alias("n")]
         distinct = scratch.store(rows.groupBy("fingerprint").agg(*copies))
-        roots = connected_components(link_fingerprints(distinct, radius), scratch)
+        candidates = link_candidates(distinct, radius, scratch)
+        roots = connected_components(link_fingerprints(candidates, radius), scratch)
         leaders = scratch.store(_leaders(distinct, roots, scratch))
         led = join_salted(rows, leaders, "fingerprint", F.xxhash64("row_no"))
         return materialize(led.select("document", "fingerprint", "leader"))

@@ -66,6 +66,38 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, radius):
     assert smallest_reachable(found, links) == by_all_pairs(found, radius)
 
 
+def candidates_among(spark, fingerprints: set[int], radius: int) -> Counter:
+    rows = [{"fingerprint": bits} for bits in fingerprints]
+    table = local_table(spark, rows, "fingerprint bigint")
+    with Scratch() as scratch:
+        return Counter(row[0] for row in simhash.link_candidates(table, radius, scratch).collect())
+
+
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 4])
+def test_candidates_hold_every_neighbour_and_no_stranger(spark, radius):
+    chance, close = random.Random(radius), set()
+    for start in [0, 2**63, 2**64 - 1, *(chance.getrandbits(64) for _ in range(500))]:
+        other = start ^ sum(1 << bit for bit in chance.sample(range(64), radius))
+        if other != start:
+            close |= {signed(start), signed(other)}
+    strangers = {signed(chance.getrandbits(64)) for _ in range(300)}
+    assert candidates_among(spark, close | strangers, radius) == Counter(close)
+
+
+def test_fingerprints_with_a_crowded_key_are_candidates_once_each(spark):
+    crowd = {signed(0xABCDEF12 << 32 | low) for low in range(5000)}
+    assert candidates_among(spark, crowd, 3) == Counter(crowd)
+
+
+@pytest.mark.parametrize("count", [0, 10**6, 10**8, 10**9, 10**10])
+def test_some_key_survives_any_three_flips_and_keys_grow_with_the_corpus(count):
+    masks = [mask % 2**64 for mask in simhash._key_masks(count, 3).tolist()]
+    for flips in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(mask & flips for mask in masks)
+    shared_by_chance = sum(count / 2 ** mask.bit_count() for mask in masks)
+    assert shared_by_chance < 0.1
+
+
 def test_components_of_a_path_and_a_hub(spark):
     path = random.Random(1).sample(range(24), 24)
     links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(300, 700))]
@@ -104,5 +136,20 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     assert counted(kept, "doc_id") == Counter((smallest_id(corpus, root),) for root in roots)
 
 
+def test_texts_without_a_neighbour_emit_no_variants_and_keep_their_rows(spark, corpus, monkeypatch):
+    emitting, variants = set(), simhash._variants
+
+    def recorded(fingerprints, radius):
+        emitting.update(row.fingerprint for row in fingerprints.collect())
+        return variants(fingerprints, radius)
+
+    monkeypatch.setattr(simhash, "_variants", recorded)
+    groups = simhash.near_duplicate_groups(documents(spark, ODD_DOCUMENTS))
+    odd = [row for row in corpus if row[:2] in ODD_DOCUMENTS]
+    expected = Counter((id_, bits, smallest_id(odd, root)) for id_, _, bits, root in odd)
+    assert counted(groups, "doc_id", "fingerprint", "component_id") == expected
+    assert not emitting
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
